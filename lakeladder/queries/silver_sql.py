@@ -30,7 +30,10 @@ SILVER_COUNTRY = f"SELECT * EXCLUDE (delivery_no) FROM {FILLED_COUNTRIES}"
 
 SILVER_TOWNS = f"SELECT * EXCLUDE (delivery_no) FROM {FILLED_TOWNS}"
 
-SILVER_BOOKS = f"SELECT * REPLACE (price::VARCHAR AS price) FROM {BOOKS}"
+SILVER_BOOKS = f"""
+SELECT * REPLACE (replace(replace(price::VARCHAR, 'nan', 'NaN'), 'inf', 'Infinity') AS price)
+FROM {BOOKS}
+"""
 
 SILVER_CUSTOMERS = f"SELECT * EXCLUDE (profile) FROM {CUSTOMERS}"
 

@@ -91,11 +91,19 @@ def register(spark: SparkSession, table: str, home: str, version: TableVersion)
         spark.sql(f"ALTER TABLE {staged} SET LOCATION {location}")
     for start in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
         some = partitions[start : start + _PARTITIONS_PER_STATEMENT]
-        spark.sql(f"ALTER TABLE {staged} ADD {' '.join(some)}")
+        _in_utc(spark).sql(f"ALTER TABLE {staged} ADD {' '.join(some)}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
 
 
+def _in_utc(spark: SparkSession) -> SparkSession:
+    """A session that takes any partition time as it is; others skip an hour for summer time."""
+    if spark.conf.get("spark.sql.session.timeZone") not in ("UTC", "Etc/UTC"):
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def _partition_values(path: str) -> str:
     """The folders ``day=2025-01-01/load=2`` as the SQL ``day = '2025-01-01', load = '2'``."""
     pairs = (map(unquote, part.split("=", 1)) for part in path.split("/"))

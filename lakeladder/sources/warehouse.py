@@ -62,6 +62,11 @@ class Warehouse:
         """Whether the table is stored here or known to the catalog."""
         return self.version(table) is not None or self.spark.catalog.tableExists(sql_name(table))
 
+    def tables(self, schema: str) -> list[str]:
+        """The names of the tables stored in a schema."""
+        homes = self.storage.find(f"{self.root}/{schema.lower()}", "*/_versions")
+        return [f"{schema}.{home.partition('/')[0]}" for home in homes]
+
     def read(self, table: str) -> DataFrame:
         """The table's current rows."""
         key, version = table_key(table), self.version(table)
