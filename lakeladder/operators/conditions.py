@@ -1,46 +1,71 @@
-"""Recognising the two shapes of join condition for which there is a better plan.
+"""Picking out of a join condition the comparisons that every matching pair satisfies.
 
-Spark evaluates the condition exactly as it is written. These patterns only pick out a leading
-equality or range, and give up on anything they are not sure of.
+Spark evaluates the condition exactly as it is written. The comparisons only tell which rows have
+to meet in a task, so anything doubtful is left out.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import accumulate
+from typing import NamedTuple
 
-# A column or nested field, perhaps inside functions of one argument: lower(trim(towns.town)).
-_OPERAND = r"(?!not\()((?:\w+\()*[a-z_][\w.]*\)*)"
-_END = r"(?:\s*\Z|\s+and\b)"
-_EQUALITY = rf"\s*{_OPERAND}\s*==?\s*{_OPERAND}{_END}"
-_COMPARISONS = rf"\s*{_OPERAND}\s*>=?\s*{_OPERAND}\s+and\s+\1\s*<=?\s*{_OPERAND}{_END}"
-_BETWEEN = rf"\s*{_OPERAND}\s+between\s+{_OPERAND}\s+and\s+{_OPERAND}{_END}"
+_QUOTED = re.compile(r"""\b[rR](['"]).*?\1|(['"])(?:\\.|[^\\])*?\2|`[^`]*`""", re.DOTALL)
+_HIDES_ITS_TERMS = re.compile(r"\b(or|case)\b|--|/\*")
+_TERM = re.compile(r"(?:\A|\band\b)((?:\bbetween\b.*?\band\b|(?!\band\b).)+)", re.DOTALL)
 
+# An operand holds nothing that binds as loosely as a comparison does.
+_OPERAND = r"((?:(?!\b(?:not|is|in|[ir]?like|regexp|between)\b)[^<>=!])+)"
+_COMPARISON = re.compile(rf"{_OPERAND}(<=>|==?|[<>]=?){_OPERAND}")
+_BETWEEN = re.compile(rf"{_OPERAND}\bbetween\b{_OPERAND}\band\b{_OPERAND}")
 
-def leading_equality(condition: str) -> tuple[str, ...]:
-    """``(a, b)`` for a condition like ``a = b AND ...``, else nothing."""
-    return _operands(_EQUALITY, condition)
 
+class Comparison(NamedTuple):
+    """Two SQL expressions, and which of ``=``, ``<=>`` and ``<=`` holds between them."""
 
-def leading_range(condition: str) -> tuple[str, ...]:
-    """``(x, low, high)`` for ``x >= low AND x < high AND ...`` or BETWEEN, else nothing."""
-    return _operands(_COMPARISONS, condition) or _operands(_BETWEEN, condition)
+    first: str
+    operator: str
+    second: str
 
 
-def root_name(operand: str) -> str:
-    """The alias or column that an operand starts from: ``towns`` in ``lower(towns.town)``."""
-    return operand.rpartition("(")[2].rstrip(")").partition(".")[0]
+def implied_comparisons(condition: str) -> list[Comparison]:
+    """The comparisons among the terms of ``a AND b AND ...``; ``x > y`` counts as ``y <= x``."""
+    condition = condition.strip()
+    outline = _outline(condition)
+    if condition.startswith("(") and re.fullmatch(r"#+\)", outline):
+        return implied_comparisons(condition[1:-1])
+    if _HIDES_ITS_TERMS.search(outline):
+        return []
+
+    def parts(found: re.Match[str]) -> list[str]:
+        return [condition[start:end].strip() for start, end in found.regs[1:]]
+
+    terms = [parts(found)[0] for found in _TERM.finditer(outline)]
+    if len(terms) > 1:
+        return [comparison for term in terms for comparison in implied_comparisons(term)]
+    if found := _BETWEEN.fullmatch(outline):
+        value, low, high = parts(found)
+        return [Comparison(low, "<=", value), Comparison(value, "<=", high)]
+    if found := _COMPARISON.fullmatch(outline):
+        return [_normalised(*parts(found))]
+    return []
 
 
 def mentions(condition: str, name: str, *, unqualified: bool = False) -> bool:
     """Whether the condition may use a name. A false alarm costs a little time and no rows."""
     start = r"(?<![\w.])" if unqualified else r"(?<!\w)"
-    pattern = rf"{start}{re.escape(name.replace('`', '``'))}(?!\w)|[.(,]\s*\*"
+    pattern = rf"{start}{re.escape(name.replace('`', '``'))}(?![\w(])|[.(,]\s*\*"
     return re.search(pattern, condition, re.IGNORECASE) is not None
 
 
-def _operands(pattern: str, condition: str) -> tuple[str, ...]:
-    found = re.match(pattern, condition, re.IGNORECASE)
-    if not found or re.search(r"\bor\b", condition, re.IGNORECASE):
-        return ()
-    balanced = all(operand.count("(") == operand.count(")") for operand in found.groups())
-    return found.groups() if balanced else ()
+def _outline(condition: str) -> str:
+    """The condition in lower case, with ``#`` for each character in quotes or brackets."""
+    bare = _QUOTED.sub(lambda quoted: "#" * len(quoted[0]), condition)
+    depths = accumulate((char in "([") - (char in ")]") for char in bare)
+    return "".join("#" if depth else char.lower()[0] for char, depth in zip(bare, depths))
+
+
+def _normalised(first: str, operator: str, second: str) -> Comparison:
+    if operator in (">", ">="):
+        return Comparison(second, "<=", first)
+    return Comparison(first, {"==": "=", "<": "<="}.get(operator, operator), second)

@@ -11,14 +11,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeladder.errors import RuleError
 from lakeladder.functions.names import find_name, named
-from lakeladder.operators.conditions import leading_equality, leading_range, mentions, root_name
-from lakeladder.operators.joins import Side, balanced_join
+from lakeladder.operators.conditions import implied_comparisons, mentions
+from lakeladder.operators.joins import balanced_join
 from lakeladder.operators.keyless_joins import fan_out, range_join
+from lakeladder.operators.salting import Side
 from lakeladder.rules import JoinRule
 
 log = logging.getLogger(__name__)
@@ -78,7 +79,7 @@ def _apply(
     def with_aliases(rows: DataFrame, aliases: Aliases) -> DataFrame:
         columns = [named(column).alias(inner_name(column)) for column in rows.columns]
         for alias, names in aliases.items():
-            fields = [named(new).alias(own) for own, new in names.items() if mentions(condition, own)]
+            fields = [named(names[own]).alias(own) for own in names if mentions(condition, own)]
             if fields and alias in used:
                 columns.append(F.struct(*fields).alias(alias))
         return rows.select(columns)
@@ -88,28 +89,53 @@ def _apply(
 
 
 def _join(rule: JoinRule, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join by key if the condition starts with an equality, by bucket if with a range."""
+    """Join by key if the condition has equalities, or else by bucket if it has a range."""
     text, condition = rule.join_condition, F.expr(rule.join_condition)
 
-    def within(rows: DataFrame, *operands: str) -> bool:
-        return all(find_name(root_name(operand), rows.columns) for operand in operands)
+    def side(rows: DataFrame, *keys: Column) -> Side:
+        return Side(rows, keys, tested=_columns_read(text, rows))
 
-    def side(rows: DataFrame, operand: str) -> Side:
-        tested = [column for column in rows.columns if mentions(text, column, unqualified=True)]
-        return Side(rows, F.expr(operand), tested)
+    if pairs := _equal_keys(text, left, right):
+        ours, theirs = zip(*pairs)
+        return balanced_join(side(left, *ours), side(right, *theirs), condition, rule.how)
 
-    if equality := leading_equality(text):
-        for ours, theirs in (equality, reversed(equality)):
-            if within(left, ours) and within(right, theirs):
-                return balanced_join(side(left, ours), side(right, theirs), condition, rule.how)
+    if rule.how not in ("right", "full") and (bounded := _point_in_range(text, left, right)):
+        point, low, high = bounded
+        joined = range_join(side(left, point), side(right, low, high), condition, rule.how)
+        if joined is not None:
+            return joined
 
-    if (bounds := leading_range(text)) and rule.how not in ("right", "full"):
-        point, low, high = bounds
-        if within(left, point) and within(right, low, high):
-            points, ranges = side(left, point), side(right, low)
-            joined = range_join(points, ranges, F.expr(high), condition, rule.how)
-            if joined is not None:
-                return joined
-
-    log.warning("%r starts with no equality or range, so its skew is left to Spark.", text)
+    log.warning("%r has no plain equality or range, so its skew is left to Spark.", text)
     return left.join(right, condition, rule.how)
+
+
+def _equal_keys(condition: str, left: DataFrame, right: DataFrame) -> list[tuple[Column, Column]]:
+    """Each left key with the right key that it has to equal. An array lets null equal null."""
+    return [
+        (F.array(F.expr(ours)), F.array(F.expr(theirs)))
+        if operator == "<=>"
+        else (F.expr(ours), F.expr(theirs))
+        for first, operator, second in implied_comparisons(condition)
+        for ours, theirs in [(first, second), (second, first)]
+        if operator != "<=" and _on_own_sides(ours, left, theirs, right)
+    ]
+
+
+def _point_in_range(condition: str, left: DataFrame, right: DataFrame) -> list[Column]:
+    """A left value and the two right values that it has to lie between, if there are such."""
+    ordered = [(low, high) for low, sign, high in implied_comparisons(condition) if sign == "<="]
+    lows = {point: low for low, point in ordered if _on_own_sides(point, left, low, right)}
+    for point, high in ordered:
+        if point in lows and _on_own_sides(point, left, high, right):
+            return [F.expr(point), F.expr(lows[point]), F.expr(high)]
+    return []
+
+
+def _on_own_sides(ours: str, left: DataFrame, theirs: str, right: DataFrame) -> bool:
+    """Whether one expression reads only the left side and the other only the right."""
+    crosses = _columns_read(ours, right) or _columns_read(theirs, left)
+    return bool(_columns_read(ours, left) and _columns_read(theirs, right) and not crosses)
+
+
+def _columns_read(expression: str, rows: DataFrame) -> list[str]:
+    return [column for column in rows.columns if mentions(expression, column, unqualified=True)]

@@ -7,65 +7,14 @@ side is broadcast if its size allows; otherwise hot keys are measured and salted
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from lakeladder.functions.names import named
-from lakeladder.operators.frequent import frequent_values, spread
-from lakeladder.session import materialize, shuffle_partitions
-
-# A hot key is cut into parts of about a quarter of an average shuffle partition.
-_PARTS_PER_PARTITION = 4
-_MIN_HOT_ROWS = 200
-# What xxhash64 gives for null, which is its seed.
-_NULL_HASH = 42
-
-
-@dataclass(frozen=True, eq=False)
-class Side:
-    """One side of a join. Its column names must differ from those of the other side.
-
-    The condition may ask for more, but it must imply that the ``key`` of both sides is equal.
-    ``tested`` names the columns that the condition reads.
-    """
-
-    rows: DataFrame
-    key: Column
-    tested: Sequence[str] = ()
-
-    @cached_property
-    def key_type(self) -> str:
-        data_type = self.rows.select(self.key).schema[0].dataType
-        return "bigint" if isinstance(data_type, IntegralType) else data_type.simpleString()
-
-    @property
-    def key_hash(self) -> Column:
-        return F.xxhash64(self.key.cast("bigint") if self.key_type == "bigint" else self.key)
-
-    @cached_property
-    def hot_keys(self) -> dict[int, int]:
-        """The number of parts that each hot key needs, by its hash; a few keys per partition."""
-        parts = _PARTS_PER_PARTITION * shuffle_partitions(self.rows.sparkSession)
-        found = frequent_values(self.rows, self.key_hash, min_share=1 / parts, error=0.5 / parts)
-        hot = found.where(F.col("estimate") >= _MIN_HOT_ROWS).collect()
-        return {row.value: math.ceil(parts * row.estimate / row.total) for row in hot}
-
-    def distinct_tests(self) -> Side:
-        """One row for each combination of values that the condition can tell apart."""
-        return replace(self, rows=_measured(self.rows.select(*map(named, self.tested)).distinct()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size for the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+from lakeladder.operators.salting import Side, salted_join
+from lakeladder.session import fits_broadcast, materialize
 
 
 def lookup_join(
@@ -80,11 +29,9 @@ def lookup_join(
     ``key`` is what a fact looks up; by default its own column ``on``. In a chain of lookups,
     ``keys_from`` gives the facts as they were before it, so that counting keys repeats no join.
     """
-    key = named(on) if key is None else key
+    asking = Side(facts, [named(on) if key is None else key], counted=keys_from)
     known = lookup.withColumnRenamed(on, "_lookup_key").where("_lookup_key IS NOT NULL")
-    counted = Side(facts if keys_from is None else keys_from, key)
-    joined = _join_unique(Side(facts, key), Side(known, F.col("_lookup_key")), "left", counted)
-    return joined.drop("_lookup_key")
+    return _join_unique(asking, known, "_lookup_key", "left").drop("_lookup_key")
 
 
 def balanced_join(left: Side, right: Side, condition: Column, how: str) -> DataFrame:
@@ -92,14 +39,14 @@ def balanced_join(left: Side, right: Side, condition: Column, how: str) -> DataF
     if how == "inner":
         return _inner_join(left, right, condition)
     if how in ("semi", "anti"):
-        return _existence_join(left, right.distinct_tests(), condition, how)
+        return _existence_join(left, right, condition, how)
     if how == "left":
         return _left_join(left, right, condition)
     if how == "right":
         in_order = map(named, left.rows.columns + right.rows.columns)
         return _left_join(right, left, condition).select(*in_order)
     if how == "full":
-        unmatched = balanced_join(right, left, condition, "anti")
+        unmatched = _existence_join(right, left, condition, "anti")
         return _left_join(left, right, condition).unionByName(unmatched, allowMissingColumns=True)
     raise ValueError(f"Unknown join type {how!r}.")
 
@@ -109,77 +56,43 @@ def _inner_join(left: Side, right: Side, condition: Column) -> DataFrame:
         return left.rows.join(F.broadcast(right.rows), condition)
     if fits_broadcast(left.rows):
         return F.broadcast(left.rows).join(right.rows, condition)
-    return _salted_join(left, right, condition, "inner", _non_null(left), _non_null(right))
+    return salted_join(left, right, condition, "inner")
 
 
 def _left_join(left: Side, right: Side, condition: Column) -> DataFrame:
     if fits_broadcast(right.rows):
         return left.rows.join(F.broadcast(right.rows), condition, "left")
-    if not fits_broadcast(left.rows) and not _non_null(right):
-        return _salted_join(left, right, condition, "left", left.hot_keys, {})
+    if not fits_broadcast(left.rows) and not right.hot_keys:
+        return salted_join(left, right, condition, "left")
     # A left row's partners are spread over many tasks, so none of those can call it unmatched.
-    unmatched = balanced_join(left, right, condition, "anti")
+    unmatched = _existence_join(left, right, condition, "anti")
     return _inner_join(left, right, condition).unionByName(unmatched, allowMissingColumns=True)
 
 
 def _existence_join(left: Side, right: Side, condition: Column, how: str) -> DataFrame:
+    right = _distinct_tests(right)
     if fits_broadcast(right.rows):
         return left.rows.join(F.broadcast(right.rows), condition, how)
-    if not _non_null(right):
-        return _salted_join(left, right, condition, how, left.hot_keys, {})
+    if not right.hot_keys:
+        return salted_join(left, right, condition, how)
     # One key has many distinct partners. An inner join can spread them and tell what has matched.
     tested = F.struct(*map(named, left.tested))
-    pairs = _inner_join(left.distinct_tests(), right, condition)
-    matched = Side(pairs.select(tested.alias("_matched")).distinct(), F.col("_matched"))
-    return _join_unique(Side(left.rows, tested), matched, how)
+    pairs = _inner_join(_distinct_tests(left), right, condition)
+    matched = pairs.select(tested.alias("_matched")).distinct()
+    return _join_unique(Side(left.rows, [tested]), matched, "_matched", how)
 
 
-def _join_unique(left: Side, right: Side, how: str, counted: Side | None = None) -> DataFrame:
-    """Join on the key alone, to a right side with one row per key."""
-    right, condition = replace(right, rows=_measured(right.rows)), left.key == right.key
-    if fits_broadcast(right.rows):
-        return left.rows.join(F.broadcast(right.rows), condition, how)
-    return _salted_join(left, right, condition, how, (counted or left).hot_keys, {})
+def _join_unique(left: Side, right: DataFrame, on: str, how: str) -> DataFrame:
+    """Join by the left side's one key to rows that each have another value of ``on``."""
+    right, condition = _measured(right), left.keys[0] == F.col(on)
+    if fits_broadcast(right):
+        return left.rows.join(F.broadcast(right), condition, how)
+    return salted_join(left, Side(right, [F.col(on)]), condition, how)
 
 
-def _salted_join(
-    left: Side,
-    right: Side,
-    condition: Column,
-    how: str,
-    left_parts: Mapping[int, int],
-    right_parts: Mapping[int, int],
-) -> DataFrame:
-    """Deal each side's rows of a hot key into parts, and copy them to every part of the other."""
-    hashes = sorted({*left_parts, *right_parts})
-    # Equal keys of unlike types hash differently; those joins are left to adaptive execution.
-    if not hashes or left.key_type != right.key_type:
-        return left.rows.join(right.rows, condition, how)
-    counts = {
-        "_hash": hashes,
-        "_left_parts": [left_parts.get(key, 1) for key in hashes],
-        "_right_parts": [right_parts.get(key, 1) for key in hashes],
-    }
-    hot = F.broadcast(left.rows.sparkSession.createDataFrame(pa.table(counts)))
-
-    def salted(side: Side, own: str, other: str) -> DataFrame:
-        return side.rows.join(hot, side.key_hash == F.col("_hash"), "left").select(
-            *map(named, side.rows.columns),
-            F.coalesce(F.pmod(spread(side.rows), f"_{own}_parts"), F.lit(0)).alias(f"_{own}_part"),
-            F.expr(f"explode(sequence(0, coalesce(_{other}_parts, 1) - 1)) AS _for_{other}_part"),
-        )
-
-    same_parts = F.expr("_left_part = _for_left_part AND _right_part = _for_right_part")
-    return (
-        salted(left, "left", "right")
-        .join(salted(right, "right", "left"), condition & same_parts, how)
-        .drop("_left_part", "_for_left_part", "_right_part", "_for_right_part")
-    )
-
-
-def _non_null(side: Side) -> dict[int, int]:
-    """The hot keys that can match. Spark drops null keys of a side whose rows need a partner."""
-    return {key: parts for key, parts in side.hot_keys.items() if key != _NULL_HASH}
+def _distinct_tests(side: Side) -> Side:
+    """One row for each combination of values that the condition can tell apart."""
+    return replace(side, rows=_measured(side.rows.select(*map(named, side.tested)).distinct()))
 
 
 def _measured(rows: DataFrame) -> DataFrame:

@@ -13,23 +13,25 @@ from lakeladder.errors import RuleError
 from lakeladder.functions.buckets import bucket_of
 from lakeladder.functions.names import named
 from lakeladder.functions.times import from_utc_clock
-from lakeladder.operators.joins import Side, balanced_join
+from lakeladder.operators.joins import balanced_join
+from lakeladder.operators.salting import Side
 
 MAX_FAN_OUT = 10_000
 _RANGE_BUCKETS = 4096
 
 
-def range_join(
-    points: Side, ranges: Side, upper: Column, condition: Column, how: str
-) -> DataFrame | None:
+def range_join(points: Side, ranges: Side, condition: Column, how: str) -> DataFrame | None:
     """Join points to the ranges that hold them, or return None if their types do not allow it.
 
-    The condition must imply ``ranges.key <= points.key <= upper``, and ``how`` must not keep
-    unmatched ranges. The axis is cut at quantiles of the lower bounds; a point lies in one bucket,
-    a range is listed in each that it overlaps, and the bucket becomes the key of the join.
+    The condition must imply that the one key of ``points`` lies between the two of ``ranges``, and
+    ``how`` must not keep unmatched ranges. The axis is cut at quantiles of the lower bounds; a
+    point lies in one bucket, a range is listed in each that it overlaps, and the bucket becomes
+    the key of the join.
     """
-    fields = [*points.rows.select(points.key).schema, *ranges.rows.select(ranges.key, upper).schema]
-    kinds = {NumericType if isinstance(f.dataType, NumericType) else type(f.dataType) for f in fields}
+    [point], [low, high] = points.keys, ranges.keys
+    fields = [*points.rows.select(point).schema, *ranges.rows.select(low, high).schema]
+    types = [field.dataType for field in fields]
+    kinds = {NumericType if isinstance(own, NumericType) else type(own) for own in types}
     if kinds not in ({NumericType}, {TimestampType}, {TimestampNTZType}, {DateType}):
         return None
 
@@ -37,16 +39,13 @@ def range_join(
         zoneless = kinds & {TimestampNTZType, DateType}
         return (from_utc_clock(value) if zoneless else value).cast("double")
 
-    shares = [step / _RANGE_BUCKETS for step in range(_RANGE_BUCKETS)]
-    starts = ranges.rows.select(position(ranges.key).alias("start"))
-    quantiles = starts.approxQuantile("start", shares, 1 / _RANGE_BUCKETS)
-    cuts = sorted({cut for cut in quantiles if math.isfinite(cut)})
+    cuts = _quantiles(ranges.rows.select(position(low).alias("start")))
 
     def bucket(value: Column) -> Column:
         return bucket_of(position(value), cuts, "double")
 
-    first, last = bucket(ranges.key), bucket(upper)
-    placed = points.rows.withColumn("_point_bucket", bucket(points.key))
+    first, last = bucket(low), bucket(high)
+    placed = points.rows.withColumn("_point_bucket", bucket(point))
     listed = ranges.rows.where(first <= last)
     listed = listed.withColumn("_range_bucket", F.explode(F.sequence(first, last)))
     return balanced_join(
@@ -71,5 +70,11 @@ def fan_out(left: DataFrame, right: DataFrame) -> DataFrame:
     raise RuleError(f"A join without a condition needs a side of at most {MAX_FAN_OUT} rows.")
 
 
+def _quantiles(starts: DataFrame) -> list[float]:
+    shares = ", ".join(f"{step / _RANGE_BUCKETS}D" for step in range(_RANGE_BUCKETS))
+    found = starts.selectExpr(f"percentile_approx(start, array({shares}))").first()[0]
+    return sorted({cut for cut in found or [] if math.isfinite(cut)})
+
+
 def _keyed_by(side: Side, rows: DataFrame, column: str) -> Side:
-    return replace(side, rows=rows, key=F.col(column), tested=[*side.tested, column])
+    return replace(side, rows=rows, keys=[F.col(column)], tested=[*side.tested, column])

@@ -1,8 +1,8 @@
 """Finding the known keys that are one typing error away, without pairing keys.
 
-Every key is filed under the patterns that leave out one of its characters. Two different keys
-share a pattern exactly if they are one edit apart, and then they share only one. So the known keys
-can be counted per pattern first, and each unknown key adds up the counts of its own patterns.
+Every key is filed under itself and under each rest that leaving out one character gives. Two keys
+are one edit apart exactly if they leave the same rest at the same place, or one is a rest of the
+other. So the known keys can be counted per rest and place, and each unknown key adds up counts.
 """
 
 from __future__ import annotations
@@ -10,47 +10,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KNOWN_IS_LONGER = -1
-_KNOWN_IS_SHORTER = -2
+from lakeladder.session import shuffle_partitions
+
+# Rests that begin alike sort slowly as text, so their hash goes first.
+_REST = ["rest_hash", "rest"]
 
 
 def near_keys(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """For each unknown key with neighbours: ``near_count`` and the smallest as ``suggestion``.
 
     Both inputs have the one column ``key``, without repeats and with no key in common. An edit is
-    the insertion, deletion or replacement of one code point.
+    the insertion, deletion or replacement of one code point. No rest is ever hot, since the
+    alphabet limits how many keys can share it.
     """
-    filed = _patterns(known, unknown, as_longer=_KNOWN_IS_LONGER, as_shorter=_KNOWN_IS_SHORTER)
-    wanted = _patterns(unknown, known, as_longer=_KNOWN_IS_SHORTER, as_shorter=_KNOWN_IS_LONGER)
-    per_pattern = filed.groupBy("edit", "rest").agg(
-        F.count("*").alias("near_count"), F.min("key").alias("suggestion")
+    filed = (
+        _rests(known, unknown)
+        .repartition(*_REST)
+        .groupBy(*_REST, F.col("place").alias("known_place"))
+        .agg(
+            F.count("*").alias("keys"),
+            F.count_if("starts_run").alias("keys_once"),
+            F.min("key").alias("suggestion"),
+        )
     )
-    # Spark's estimate ignores how many patterns a key has, and must not lead to a broadcast.
+    # Spark's estimate ignores how many rests a key has, and must not lead to a broadcast.
     return (
-        wanted.join(per_pattern.hint("merge"), ["edit", "rest"])
+        _rests(unknown, known)
+        .join(filed.hint("merge"), _REST)
+        .where("place = known_place OR place = 0 OR (known_place = 0 AND starts_run)")
         .groupBy("key")
-        .agg(F.sum("near_count").alias("near_count"), F.min("suggestion").alias("suggestion"))
+        .agg(
+            F.expr("sum(if(place = 0, keys_once, keys)) AS near_count"),
+            F.min("suggestion").alias("suggestion"),
+        )
     )
 
 
-def _patterns(keys: DataFrame, others: DataFrame, as_longer: int, as_shorter: int) -> DataFrame:
-    """Each key with its patterns: the kind or place of the ``edit``, and the ``rest`` of the key.
+def _rests(keys: DataFrame, others: DataFrame) -> DataFrame:
+    """Each key with the ``rest`` that leaving out each ``place`` gives; place 0 leaves nothing out.
 
-    Place 0 stands for the whole key. Deleting any character of a run gives the same rest, so only
-    the first of a run counts. Keys too long to have a neighbour are not taken apart at all.
+    All characters of a run give the same rest, so ``starts_run`` marks the one to count. Keys too
+    long to have a neighbour are not taken apart at all.
     """
     longest_other = others.agg(F.max(F.length("key"))).scalar()
     return (
         keys.where(F.length("key") <= longest_other + 1)
+        .repartition(shuffle_partitions(keys.sparkSession), "key")
         .selectExpr("key", "explode(sequence(0, length(key))) AS place")
         .selectExpr(
             "key",
+            "place",
             "left(key, place - 1) || substr(key, place + 1) AS rest",
-            f"""explode(CASE
-                WHEN place = 0 THEN array({as_shorter})
-                WHEN place > 1 AND substr(key, place, 1) = substr(key, place - 1, 1)
-                    THEN array(place)
-                ELSE array(place, {as_longer})
-            END) AS edit""",
+            "place <= 1 OR substr(key, place, 1) != substr(key, place - 1, 1) AS starts_run",
         )
+        .withColumn("rest_hash", F.xxhash64("rest"))
     )

@@ -97,8 +97,9 @@ def load_unparsed_books(env: Environment, folder: str) -> DataFrame:
 
 
 def load_forthcoming_titles(env: Environment, folder: str) -> DataFrame:
-    """Load the lists of forthcoming titles, each a small file with a JSON array."""
-    return _replace(env, "forthcoming_titles", read_json_arrays(env.spark, folder, TITLE_COLUMNS))
+    """Load the lists of forthcoming titles, many small JSON arrays, into a few full-sized files."""
+    titles = read_json_arrays(env.spark, folder, TITLE_COLUMNS)
+    return _replace(env, "forthcoming_titles", titles.hint("rebalance"))
 
 
 def read_customer_export(spark: SparkSession, folder: str) -> DataFrame:

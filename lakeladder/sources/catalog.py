@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -37,14 +39,19 @@ class TableVersion:
     def label(self) -> str:
         return f"lakeladder version {self.number} in {self.folder}"
 
+    def extends(self, old: TableVersion) -> bool:
+        """Whether this version has the old one's definition and all of its partitions."""
+        same_definition = (self.columns, self.partition_by) == (old.columns, old.partition_by)
+        return same_definition and old.partitions.items() <= self.partitions.items()
+
 
 def sql_name(table: str) -> str:
     """A dotted table name with each of its parts quoted."""
     return ".".join(map(quoted, table.split(".")))
 
 
-def is_registered(spark: SparkSession, table: str, version: TableVersion) -> bool:
-    """Whether the catalog already shows this version under the table's name."""
+def shows(spark: SparkSession, table: str, version: TableVersion) -> bool:
+    """Whether the catalog has this version under the table's name."""
     name = sql_name(table)
     return (
         spark.catalog.tableExists(name)
@@ -73,10 +80,6 @@ def register(spark: SparkSession, table: str, home: str, version: TableVersion)
     # Created right on a stream's output, a table would lose its declared schema to an inferred one.
     first_location = sql_text(f"{home}/_versions") if version.streamed else location
     partitioning = ", ".join(map(quoted, version.partition_by))
-    partitions = [
-        f"PARTITION ({_partition_values(path)}) LOCATION {sql_text(f'{home}/{folder}/{path}')}"
-        for path, folder in version.partitions.items()
-    ]
 
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(schema)} LOCATION {sql_text(schema_folder)}")
     spark.sql(f"DROP TABLE IF EXISTS {staged}")
@@ -89,13 +92,41 @@ def register(spark: SparkSession, table: str, home: str, version: TableVersion)
     )
     if version.streamed:
         spark.sql(f"ALTER TABLE {staged} SET LOCATION {location}")
-    for start in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
-        some = partitions[start : start + _PARTITIONS_PER_STATEMENT]
-        _in_utc(spark).sql(f"ALTER TABLE {staged} ADD {' '.join(some)}")
+    _add_partitions(spark, staged, home, version.partitions.items())
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
 
 
+def advance(
+    spark: SparkSession, table: str, home: str, old: TableVersion, new: TableVersion
+) -> None:
+    """Move the entry of ``old`` on to a version that extends it.
+
+    The table never leaves the catalog, and only its new partitions have to be added.
+    """
+    name = sql_name(table)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(f'{home}/{new.folder}')}")
+    _add_partitions(spark, name, home, new.partitions.items() - old.partitions.items())
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (comment = {sql_text(new.label)})")
+
+
+def partition_values(path: str) -> dict[str, str | None]:
+    """The folders ``day=2025-01-01/load=2`` as ``{"day": "2025-01-01", "load": "2"}``."""
+    pairs = (map(unquote, part.split("=", 1)) for part in path.split("/"))
+    return {column: None if value == _NULL_PARTITION else value for column, value in pairs}
+
+
+def _add_partitions(
+    spark: SparkSession, name: str, home: str, partitions: Iterable[tuple[str, str]]
+) -> None:
+    clauses = [
+        f"PARTITION ({_partition_spec(path)}) LOCATION {sql_text(f'{home}/{folder}/{path}')}"
+        for path, folder in partitions
+    ]
+    for some in batched(clauses, _PARTITIONS_PER_STATEMENT):
+        _in_utc(spark).sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(some)}")
+
+
 def _in_utc(spark: SparkSession) -> SparkSession:
     """A session that takes any partition time as it is; others skip an hour for summer time."""
     if spark.conf.get("spark.sql.session.timeZone") not in ("UTC", "Etc/UTC"):
@@ -104,10 +135,8 @@ def _in_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _partition_values(path: str) -> str:
-    """The folders ``day=2025-01-01/load=2`` as the SQL ``day = '2025-01-01', load = '2'``."""
-    pairs = (map(unquote, part.split("=", 1)) for part in path.split("/"))
+def _partition_spec(path: str) -> str:
     return ", ".join(
-        f"{quoted(column)} = {'null' if value == _NULL_PARTITION else sql_text(value)}"
-        for column, value in pairs
+        f"{quoted(column)} = {'null' if value is None else sql_text(value)}"
+        for column, value in partition_values(path).items()
     )

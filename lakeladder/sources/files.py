@@ -75,9 +75,11 @@ def read_json_lines(
     """
     line = F.col("value")
     lines = spark.read.text(folder).where(has_content(line))
+    unexpected = F.array_except(F.json_object_keys(line), F.lit(list(expected)))
+    worth_counting = (F.size("keys") > 0) & is_json_object(line)
     found = (
-        lines.select(F.explode(F.when(is_json_object(line), F.json_object_keys(line))).alias("key"))
-        .where(~F.col("key").isin(list(expected)))
+        lines.withColumn("keys", unexpected)
+        .select(F.explode(F.when(worth_counting, F.col("keys"))).alias("key"))
         .groupBy("key")
         .count()
         .orderBy(F.desc("count"), "key")
@@ -102,14 +104,12 @@ def read_json_arrays(spark: SparkSession, folder: str, schema: str) -> DataFrame
     ``corrupt`` set, so that half a file is never mistaken for the whole.
     """
     element = StructType.fromDDL(schema)
-    items = F.col("items")
+    text, items = F.col("content").cast("string"), F.col("items")
     return (
-        spark.read.text(folder, wholetext=True)
-        .where(has_content("value"))
-        .select(
-            _file_name().alias("file_name"),
-            parse_json_objects(F.col("value"), element).alias("items"),
-        )
+        spark.read.format("binaryFile")
+        .load(folder)
+        .where(has_content(text))
+        .select(_file_name().alias("file_name"), parse_json_objects(text, element).alias("items"))
         .select(
             "file_name",
             F.inline(F.coalesce(items, F.array(F.lit(None).cast(element)))),

@@ -19,6 +19,11 @@ class Storage:
         located = self._path(path)
         return located.getFileSystem(self._settings), located
 
+    def _matches(self, folder: str, pattern: str):
+        """Hadoop's sorted array of the matching files."""
+        system, located = self._locate(f"{escape_glob(folder)}/{pattern}")
+        return system.globStatus(located) or []
+
     def qualify(self, path: str) -> str:
         """The absolute path with its scheme."""
         system, located = self._locate(path)
@@ -34,11 +39,15 @@ class Storage:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder, that match a glob pattern."""
-        system, located = self._locate(f"{escape_glob(folder)}/{pattern}")
         depth = pattern.count("/") + 1
-        paths = [status.getPath().toString() for status in system.globStatus(located) or []]
+        paths = [status.getPath().toString() for status in self._matches(folder, pattern)]
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def find_last(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in the folder that matches a glob pattern."""
+        matches = self._matches(folder, pattern)
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
         with closing(system.open(located)) as stream:

@@ -17,8 +17,10 @@ import json
 import logging
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -53,6 +55,8 @@ class Warehouse:
         self.storage = Storage(spark)
         self.root = self.storage.qualify(root)
         self._provided: dict[str, DataFrame] = {}
+        # Jobs that run side by side may all find the same table missing from the catalog.
+        self._entry_locks: dict[str, Lock] = defaultdict(Lock)
 
     def provide(self, table: str, rows: DataFrame) -> None:
         """Let rules read a DataFrame under a table's name, until such a table is stored."""
@@ -69,14 +73,16 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The table's current rows."""
-        key, version = table_key(table), self.version(table)
-        if version is None:
-            return self._provided[key] if key in self._provided else self.spark.table(table)
-        if not catalog.is_registered(self.spark, key, version):
-            catalog.register(self.spark, key, self._home(table), version)
-        elif version.streamed:
-            self.spark.catalog.refreshTable(sql_name(key))
-        return self.spark.table(sql_name(key))
+        key = table_key(table)
+        with self._entry_locks[key]:
+            version = self.version(table)
+            if version is None:
+                return self._provided[key] if key in self._provided else self.spark.table(table)
+            if not catalog.shows(self.spark, key, version):
+                catalog.register(self.spark, key, self._home(table), version)
+            elif version.streamed:
+                self.spark.catalog.refreshTable(sql_name(key))
+            return self.spark.table(sql_name(key))
 
     def partition_columns(self, table: str) -> list[str]:
         if version := self.version(table):
@@ -86,6 +92,11 @@ class Warehouse:
         columns = self.spark.catalog.listColumns(table)
         return [column.name for column in columns if column.isPartition]
 
+    def partitions(self, table: str) -> list[dict[str, str | None]]:
+        """The partitions that have been written here, each as its values in text, times in UTC."""
+        version = self.version(table)
+        return [catalog.partition_values(path) for path in version.partitions] if version else []
+
     def properties(self, table: str) -> dict[str, str | int]:
         """What jobs have recorded together with the table's rows, such as how far they got."""
         version = self.version(table)
@@ -94,7 +105,11 @@ class Warehouse:
     def write(
         self, table: str, rows: DataFrame, mode: str = "overwrite", partition_by: Sequence[str] = ()
     ) -> bool:
-        """Write in one of Spark's save modes, and tell whether the rows were written."""
+        """Write in one of Spark's save modes, and tell whether the rows were written.
+
+        An append adds files to the current version, and is no safer against a stop than Spark's
+        own. A job that may have to be repeated adds its rows with :meth:`replace_partitions`.
+        """
         mode = mode.lower()
         if mode not in SAVE_MODES:
             raise ValueError(f"Unknown save mode {mode!r}; choose from {', '.join(SAVE_MODES)}.")
@@ -108,9 +123,16 @@ class Warehouse:
             raise TableExistsError(f"The table {table} already exists.")
         return True
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        properties: Mapping[str, str | int] | None = None,
+    ) -> None:
         """Create the table or replace its rows, schema and partitioning. The rows may read it."""
-        self.publish(table, self._write_version(table, rows, partition_by))
+        version = self._write_version(table, rows, partition_by)
+        self.publish(table, replace(version, properties=dict(properties or {})))
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Replace the rows and keep the columns, types and partitioning, like INSERT OVERWRITE."""
@@ -146,18 +168,25 @@ class Warehouse:
         self.publish(table, merged)
 
     def unused_folders(self, table: str) -> list[str]:
-        """The data folders of replaced versions and of writes that have not finished."""
+        """The folders of replaced versions and partitions, and of writes that have not finished."""
         version, home = self.version(table), self._home(table)
-        used = {version.folder, *version.partitions.values()} if version else set()
-        return [f"{home}/{name}" for name in self.storage.find(home, "data-*") if name not in used]
+        unused = []
+        for folder in self.storage.find(home, "data-*"):
+            if version is None or folder not in (version.folder, *version.partitions.values()):
+                unused.append(f"{home}/{folder}")
+            elif folder != version.folder:
+                held = self._partitions_in_folder(table, replace(version, folder=folder))
+                replaced = held.items() - version.partitions.items()
+                unused += [f"{home}/{folder}/{path}" for path, _ in sorted(replaced)]
+        return unused
 
     def version(self, table: str) -> TableVersion | None:
         """The table's current version, or None if it is not stored here."""
         records = f"{self._home(table)}/_versions"
-        names = self.storage.find(records, "*.json")
-        if not names:
+        newest = self.storage.find_last(records, "*.json")
+        if newest is None:
             return None
-        return TableVersion(**json.loads(self.storage.read_text(f"{records}/{names[-1]}")))
+        return TableVersion(**json.loads(self.storage.read_text(f"{records}/{newest}")))
 
     def draft(self, table: str, schema: StructType, partition_by: Sequence[str]) -> TableVersion:
         """The table's next version, with a new data folder. It counts once it is published."""
@@ -178,10 +207,15 @@ class Warehouse:
 
     def publish(self, table: str, version: TableVersion) -> None:
         """Make a version the table."""
-        home = self._home(table)
-        record = f"{home}/_versions/{version.number:010d}.json"
-        self.storage.create_text(record, json.dumps(asdict(version)))
-        catalog.register(self.spark, table_key(table), home, version)
+        key, home = table_key(table), self._home(table)
+        with self._entry_locks[key]:
+            old = self.version(table)
+            record = f"{home}/_versions/{version.number:010d}.json"
+            self.storage.create_text(record, json.dumps(asdict(version)))
+            if old and version.extends(old) and catalog.shows(self.spark, key, old):
+                catalog.advance(self.spark, key, home, old, version)
+            else:
+                catalog.register(self.spark, key, home, version)
         log.info("Published version %d of %s", version.number, table)
 
     def _home(self, table: str) -> str:

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeladder.errors import RuleError
-from lakeladder.operators.conditions import leading_equality, leading_range
+from lakeladder.operators.conditions import implied_comparisons
 from lakeladder.operators.enrich import enrich
 from lakeladder.operators.frequent import frequent_values
-from lakeladder.operators.joins import Side, balanced_join, lookup_join
+from lakeladder.operators.joins import lookup_join
 from lakeladder.operators.keyless_joins import MAX_FAN_OUT, fan_out
 from lakeladder.rules import JoinRule
 from tests.support import assert_rows, frame, largest_task_share, plan_of, rows_of
@@ -77,8 +77,36 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, configure):
 
 def test_keys_of_unlike_types_still_match(spark, as_if_large):
     left, right = skewed(spark, "k", "x", 1), frame(spark, "j string", ["01"])
-    joined = balanced_join(Side(left, F.col("k")), Side(right, F.col("j")), F.expr("k = j"), "inner")
-    assert joined.count() == left.where("k = 1").count()
+    assert by_rule(left, right, "k = j", "inner").count() == left.where("k = 1").count()
+
+
+def test_keys_that_are_equal_only_by_their_collation_still_match(spark, as_if_large):
+    left = spark.range(900).selectExpr("if(id < 0, 'b', 'a') COLLATE UTF8_LCASE AS k", "id AS x")
+    right = spark.range(2).selectExpr("if(id = 0, 'B', 'A') COLLATE UTF8_LCASE AS j")
+    assert by_rule(left, right, "k = j", "inner").count() == 900
+
+
+def test_a_hot_column_is_not_salted_if_the_whole_key_is_not_hot(spark, as_if_large):
+    left, right = skewed(spark, "k", "x", 1), skewed(spark, "j", "y", 1)
+    joined = by_rule(left, right, "k = j AND x = y", "inner")
+    assert "explode" not in plan_of(joined)
+    assert joined.count() == left.dropna().count()
+
+
+@pytest.mark.parametrize("how", ["inner", "full", "anti"])
+@pytest.mark.parametrize("condition", ["x > y AND (k = j AND x % 2 = y % 2)", "k <=> j AND y < 9"])
+def test_keys_are_found_anywhere_in_the_condition(spark, as_if_large, how, condition):
+    left, right = skewed(spark, "k", "x", 1), skewed(spark, "j", "y", 1, rows=24)
+    joined = by_rule(left, right, condition, how)
+    assert_rows(joined, rows_of(left.join(right, F.expr(condition), how)))
+    assert largest_task_share(joined) < 0.35
+
+
+def test_rows_without_a_key_are_spread_and_kept(spark, as_if_large):
+    left, right = skewed(spark, "k", "x", "null"), skewed(spark, "j", "y", "null")
+    joined = by_rule(left, right, "k = j", "left")
+    assert_rows(joined, rows_of(left.join(right, F.expr("k = j"), "left")))
+    assert largest_task_share(joined) < 0.3
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -111,18 +139,41 @@ def test_any_other_condition_is_left_to_spark(spark):
     [
         "a.k = b.k OR a.x = b.x",
         "a.k = b.k AND a.x = 1 OR true",
+        "(a.k = b.k) OR (a.x = b.x)",
         "not(a.k = b.k)",
         "not(a.flag) = b.flag",
-        "a.k = b.brand + 1",
-        "a.k <=> b.k",
+        "!a.flag = b.flag",
+        "a.k != b.k AND a.k <> b.j",
         "a.k = b.k IS NULL",
+        "a.k = (b.k)in(false)",
         "a.k NOT BETWEEN b.low AND b.high",
-        "a.k >= b.low AND a.j < b.high",
-        "a.k >= b.low AND a.k < b.high + 1",
+        "a.flag BETWEEN false AND a.k = b.k",
+        "CASE WHEN a.x AND a.k = b.k AND a.y THEN false ELSE true END",
+        "true -- AND a.k = b.k",
+        r"a.k = b.k AND a.p = r'\' OR a.q = r'\'",
     ],
 )
-def test_conditions_that_imply_no_key_are_not_mistaken_for_one(condition):
-    assert leading_equality(condition) == leading_range(condition) == ()
+def test_conditions_that_imply_no_comparison_are_not_mistaken_for_one(condition):
+    assert implied_comparisons(condition) == []
+
+
+@pytest.mark.parametrize(
+    ("condition", "comparisons"),
+    [
+        ("a.k == b.brand + 1", ["a.k = b.brand + 1"]),
+        ("((a.k <=> b.k)) and (a.x = 1 OR a.y = 2)", ["a.k <=> b.k"]),
+        ("`a and b` = ' or \\'(' AND f(x, y = 1) > z", ["`a and b` = ' or \\'('", "z <= f(x, y = 1)"]),
+        ("k BETWEEN low AND high + 1 AND x < y", ["low <= k", "k <= high + 1", "x <= y"]),
+    ],
+)
+def test_comparisons_keep_their_whole_operands(condition, comparisons):
+    assert [" ".join(found) for found in implied_comparisons(condition)] == comparisons
+
+
+@pytest.mark.parametrize("condition", ["k >= j AND x < j + 9", "j + 9 > k AND j - 1 <= k"])
+def test_only_bounds_on_one_value_make_a_range(spark, condition):
+    left, right = skewed(spark, "k", "x", 1, rows=90), spark.range(0, 20, 3).toDF("j")
+    assert_rows(by_rule(left, right, condition, "inner"), rows_of(left.join(right, F.expr(condition))))
 
 
 def test_fan_out_takes_the_short_list_from_either_side(spark):

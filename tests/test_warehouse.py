@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakeladder.errors import SchemaChangeError, TableExistsError
+from lakeladder.session import in_parallel
 from lakeladder.shop.geography import partition_towns_by_code
 from lakeladder.sources.storage import Storage
 from lakeladder.sources.warehouse import Warehouse
@@ -74,6 +75,33 @@ def test_tables_outlive_the_catalog(spark, env, warehouse, table):
     assert_rows(reopened.read(f"spark_catalog.{table.upper()}"), [(1, "a")])
 
 
+def test_jobs_side_by_side_can_read_a_table_that_the_catalog_lacks(spark, warehouse, table):
+    warehouse.replace(table, spark.range(5))
+    spark.sql(f"DROP TABLE {table}")
+    assert in_parallel(spark, [lambda: warehouse.read(table).count()] * 4) == [5] * 4
+
+
+def test_a_table_that_keeps_its_definition_keeps_its_catalog_entry(spark, warehouse, table):
+    warehouse.replace(table, spark.range(5))
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES (steward = 'sales')")
+    warehouse.replace(table, warehouse.read(table).where("id < 2"))
+    assert_rows(spark.table(table), [0, 1])
+    assert ("steward", "sales") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {table}"))
+
+
+@pytest.mark.parametrize("statement", [1, 2, 3])
+def test_adding_partitions_survives_a_stop(spark, warehouse, table, monkeypatch, statement):
+    def add(n):
+        warehouse.replace_partitions(table, frame(spark, COLUMNS, [(n, str(n))]), ["part"])
+
+    add(1)
+    stop_at(monkeypatch, spark, "sql", call=statement)
+    with pytest.raises(Stop):
+        add(2)
+    add(3)
+    assert_rows(spark.table(table).select("n"), [1, 2, 3])
+
+
 def test_the_slower_of_two_writers_is_refused(spark, warehouse, table):
     slower = warehouse.draft(table, spark.range(1).schema, [])
     warehouse.replace(table, spark.range(3))
@@ -117,7 +145,9 @@ def test_replacing_partitions_carries_the_others_over(spark, warehouse, table):
     warehouse.replace_partitions(table, frame(spark, COLUMNS, [(4, "b"), (5, "c")]), ["part"], {"y": 2})
     warehouse.write(table, frame(spark, COLUMNS, [(6, "a"), (7, "d")]), "append")
     assert_rows(warehouse.read(table), [(1, "a"), (3, None), (4, "b"), (5, "c"), (6, "a"), (7, "d")])
-    assert (warehouse.properties(table), warehouse.unused_folders(table)) == ({"x": 1, "y": 2}, [])
+    assert warehouse.properties(table) == {"x": 1, "y": 2}
+    [replaced] = warehouse.unused_folders(table)
+    assert_rows(spark.read.parquet(replaced), [2])
 
 
 def test_a_managed_table_can_be_read_and_appended_to_but_is_never_dropped(spark, env, warehouse):
