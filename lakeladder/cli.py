@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from lakeladder.plans.environment import Environment
-from lakeladder.plans.stages import conform_all, enrich_all
+from lakeladder.plans.stages import conform_all, enrich_all, preview_conform
 from lakeladder.rules import ConformRule, IngestRule, JoinRule, Rule, read_rules, rules_for
 from lakeladder.session import build_session
-from lakeladder.shop.bronze import ingest_rules, load_file_tables
+from lakeladder.shop.bronze import ingest_rules, load_file_tables, register_functions
 from lakeladder.shop.pipeline import run_pipeline
 from lakeladder.shop.rules import conform_rules, join_rules
 from lakeladder.shop.silver import QUOTE_RANGE, fill_silver
-from lakeladder.sources.warehouse import Warehouse
+from lakeladder.sources.warehouse import SAVE_MODES, Warehouse
 from lakeladder.streaming.ingest import ingest_all
 
 
@@ -30,7 +30,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _run(env: Environment, args: argparse.Namespace) -> None:
     conform = _rules(env, ConformRule, args.conform_rules, conform_rules(env))
     joins = _rules(env, JoinRule, args.join_rules, join_rules(env))
-    run_pipeline(env, args.landing, args.source, seed=args.seed, conform=conform, joins=joins)
+    run_pipeline(
+        env,
+        args.landing,
+        args.source,
+        seed=args.seed,
+        conform=conform,
+        joins=joins,
+        incremental=args.incremental,
+    )
 
 
 def _ingest(env: Environment, args: argparse.Namespace) -> None:
@@ -44,7 +52,10 @@ def _load(env: Environment, args: argparse.Namespace) -> None:
 
 def _conform(env: Environment, args: argparse.Namespace) -> None:
     rules = _rules(env, ConformRule, args.rules, conform_rules(env), args.table)
-    conform_all(env.warehouse, rules, quarantine=args.quarantine)
+    if args.dry_run:
+        preview_conform(env.warehouse, rules).show(len(rules), truncate=False)
+    else:
+        conform_all(env.warehouse, rules, quarantine=args.quarantine, incremental=args.incremental)
 
 
 def _fill(env: Environment, args: argparse.Namespace) -> None:
@@ -56,19 +67,29 @@ def _enrich(env: Environment, args: argparse.Namespace) -> None:
     enrich_all(env.warehouse, rules, stamped=not args.no_stamp)
 
 
-def _show(env: Environment, args: argparse.Namespace) -> None:
-    env.warehouse.read(args.table.replace("{env}", env.name)).show(args.rows)
+def _sql(env: Environment, args: argparse.Namespace) -> None:
+    register_functions(env, args.seed)
+    rows, table = env.sql(args.query), args.into.replace("{env}", env.name)
+    if not table:
+        rows.show(args.rows)
+    elif args.mode == "rows":
+        env.warehouse.replace_rows(table, rows)
+    else:
+        env.warehouse.write(table, rows, args.mode, args.partition_by)
 
 
 def _unused(env: Environment, args: argparse.Namespace) -> None:
-    for schema in (env.bronze_schema, env.silver_schema):
-        for table in env.warehouse.tables(schema):
-            for folder in env.warehouse.unused_folders(table):
-                print(folder)
+    for table in env.tables():
+        for folder in env.warehouse.unused_folders(table):
+            print(folder)
 
 
 def _rules(
-    env: Environment, kind: type[Rule], path: str | None, default: list[Rule], table: str | None = None
+    env: Environment,
+    kind: type[Rule],
+    path: str | None,
+    default: list[Rule],
+    table: str | None = None,
 ) -> list[Rule]:
     rules = read_rules(env.spark, kind, path, env.name) if path else default
     return rules_for(rules, table) if table else rules
@@ -101,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
 
     conform = command("conform", _conform, "conform bronze to silver")
     conform.add_argument("--quarantine", action="store_true", help="set aside rows with bad values")
+    conform.add_argument("--dry-run", action="store_true", help="only count what each rule changes")
 
     fill = command("fill", _fill, "fill missing values in silver")
     fill.add_argument("--quote-range", nargs=2, type=float, default=QUOTE_RANGE, metavar="N")
@@ -108,15 +130,25 @@ def _parser() -> argparse.ArgumentParser:
     enrich = command("enrich", _enrich, "build the enriched tables")
     enrich.add_argument("--no-stamp", action="store_true", help="leave ExtractedAt as it is")
 
-    show = command("show", _show, "print the first rows of a table")
-    show.add_argument("table", help="such as silver_{env}.orders")
-    show.add_argument("--rows", type=int, default=20)
+    sql = command("sql", _sql, "print or store the result of a query on tables or files")
+    sql.add_argument("query", help="such as SELECT * FROM silver_{env}.orders")
+    sql.add_argument("--rows", type=int, default=20, help="number of rows to print")
+    sql.add_argument("--into", default="", help="table to store it in, even one that it reads")
+    sql.add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN")
+    sql.add_argument(
+        "--mode",
+        choices=[*SAVE_MODES, "rows"],
+        default="overwrite",
+        help="a save mode, or rows to replace the rows and keep the table's definition",
+    )
 
     command("unused", _unused, "list the data folders that no table uses any more")
 
     for stage in (run, load):
         stage.add_argument("--source", required=True, help="folder that holds the exports")
-    for stage in (run, load, fill):
+    for stage in (run, conform):
+        stage.add_argument("--incremental", action="store_true", help="conform new loads only")
+    for stage in (run, load, fill, sql):
         stage.add_argument("--seed", type=int, default=0, help="seed of the random values")
     for stage in (conform, enrich):
         stage.add_argument("--rules", help="CSV file to use instead of the shop's")

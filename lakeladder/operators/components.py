@@ -64,7 +64,7 @@ def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _link_merger(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that merges links. It is self-contained, so executors need not import this module."""
+    """The task that merges links; self-contained, so executors need not import this module."""
 
     def merge(links: pa.Table) -> pa.RecordBatch:
         a, b, priority_a, priority_b = (column.to_numpy() for column in links.columns)

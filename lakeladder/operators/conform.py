@@ -8,17 +8,20 @@ from functools import cache
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructField, StructType
 
 from lakeladder.errors import RuleError
 from lakeladder.functions.casts import is_missing, lenient_cast
 from lakeladder.functions.json_text import parse_json_object
 from lakeladder.functions.names import find_name, named
 from lakeladder.functions.times import STAMP, STAMP_DAY, utc_day
+from lakeladder.operators.profile import one_row_each
 from lakeladder.rules import ConformRule
 
 REJECTED = "rejected_columns"
 
+_ALTERABLE = (StringType, NumericType)
+
 
 def conform(rows: DataFrame, rules: Sequence[ConformRule]) -> DataFrame:
     """Put each rule's result in the place of its source column; other columns pass through.
@@ -68,6 +71,28 @@ def rejected_values(rejected: DataFrame, source_id: str) -> DataFrame:
     )
 
 
+def rule_effects(rows: DataFrame, rules: Sequence[ConformRule]) -> DataFrame:
+    """For each rule's ``column_name``, what it would do to the values, counted in one pass.
+
+    ``nulled_count`` values would be lost, and ``altered_count`` lose their padding or decimals.
+    """
+
+    def measures(rule: ConformRule) -> Column:
+        field = _source_field(rows.schema, rule)
+        converted = _converted(field, rule)
+        types = field.dataType, rows.select(converted).schema[0].dataType
+        comparable = any(all(isinstance(own, kind) for own in types) for kind in _ALTERABLE)
+        altered = converted != named(field.name) if comparable else F.lit(False)
+        return F.struct(
+            F.lit(rule.output_column).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(_is_lost(field, converted)).alias("nulled_count"),
+            F.count_if(altered).alias("altered_count"),
+        )
+
+    return one_row_each(rows, map(measures, rules))
+
+
 def stamp(rows: DataFrame) -> DataFrame:
     """Set ``ExtractedAt`` to the time of this query or micro-batch, replacing any such column."""
     return rows.withColumn(STAMP, F.current_timestamp())

@@ -31,6 +31,10 @@ class Fill:
         self.method = method
         self.options = options
 
+    def __repr__(self) -> str:
+        method = getattr(self.method, "__name__", self.method)
+        return f"Fill({self.column!r}, {method}, **{self.options!r})"
+
     def __call__(self, rows: DataFrame) -> DataFrame:
         return self.method(rows, self.column, **self.options)
 

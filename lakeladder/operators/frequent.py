@@ -31,7 +31,9 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float, error: flo
         # Grouping by a constant gives no row for no input, where there would be no sketch to read.
         .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(part, {tracked}) AS sketch"), F.expr("sum(n) AS total"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {wanted})) AS (value, estimate)", "total")
+        .selectExpr(
+            f"inline(approx_top_k_estimate(sketch, {wanted})) AS (value, estimate)", "total"
+        )
         .where(F.col("estimate") >= F.col("total") * min_share)
     )
 

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from lakeladder.functions.buckets import bucket_of
 from lakeladder.operators.frequent import spread
-from lakeladder.session import shuffle_partitions
+from lakeladder.session import materialize, shuffle_partitions
 
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 16
-_AFTER_EVERY_TIE = 2**63 - 1
 
 
 def running_max(
@@ -72,26 +71,22 @@ def last_known(
 
 
 def as_of_join(
-    facts: DataFrame, changes: DataFrame, key: str, time: str, changed_at: str, tiebreak: str
+    facts: DataFrame, changes: DataFrame, key: str, time: str, changed_at: str, *tiebreak: str
 ) -> DataFrame:
     """Add ``change``: the last row of ``changes`` with the fact's key at or before its time.
 
-    Changes at the same time are ordered by the integer column ``tiebreak``. Both inputs go through
-    one sort; no fact is ever paired with all the changes of its key.
+    Of several changes at the same time, the greatest by the ``tiebreak`` columns counts. Both
+    inputs go through one sort; no fact is ever paired with all the changes of its key.
     """
-    timeline = facts.withColumns(
-        {"_at": F.unix_micros(time), "_tie": F.lit(_AFTER_EVERY_TIE)}
-    ).unionByName(
-        changes.dropna(subset=[key, changed_at]).select(
-            key,
-            F.unix_micros(changed_at).alias("_at"),
-            F.col(tiebreak).alias("_tie"),
-            F.struct("*").alias("_change"),
-        ),
-        allowMissingColumns=True,
+    deciding = (
+        changes.dropna(subset=[key, changed_at])
+        .groupBy(key, F.unix_micros(changed_at).alias("_at"))
+        .agg(F.max(F.struct(*tiebreak, F.struct("*").alias("_row")))["_row"].alias("_change"))
     )
-    order = [F.col("_at"), F.col("_tie")]
-    found = last_known(timeline, F.col(key), order, F.col("_change"), "change")
+    timeline = facts.withColumn("_at", F.unix_micros(time)).unionByName(
+        materialize(deciding), allowMissingColumns=True
+    )
+    found = last_known(timeline, F.col(key), [F.col("_at")], F.col("_change"), "change")
     return found.where("_change IS NULL").select(*facts.columns, "change")
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeladder.functions.casts import is_missing
 from lakeladder.functions.draws import hashable_columns
 from lakeladder.functions.names import named
 from lakeladder.functions.text import trimmed_or_null
@@ -20,11 +21,12 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     def measures(name: str) -> Column:
         hashed = F.when(named(name).isNotNull(), F.xxhash64(named(name)))
+        sketch = F.hll_sketch_agg(hashed, _SKETCH_BITS)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(named(name).isNull()).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("distinct_estimate"),
+            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
         )
 
     return one_row_each(rows, map(measures, hashable_columns(rows)))
@@ -75,6 +77,38 @@ def gap_counts(rows: DataFrame) -> DataFrame:
     return one_row_each(rows, [measures(*column) for column in rows.dtypes])
 
 
+def gap_drift(
+    rows: DataFrame, delivery: str, min_shift: float = 0.05, min_deviations: float = 4
+) -> DataFrame:
+    """For each column and delivery: ``row_count``, ``missing_count`` and whether it ``drifted``.
+
+    A column drifts if its share of missing values moves from the previous delivery's by at least
+    ``min_shift``, and by more standard errors than ``min_deviations``, so that small deliveries
+    raise no false alarm. Only the counts, one row per delivery, pass through a window.
+    """
+    gaps = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(is_missing(named(field.name), field.dataType)).alias("missing_count"),
+        )
+        for field in rows.schema
+        if field.name != delivery
+    ]
+    counts = rows.groupBy(delivery).agg(F.array(*gaps).alias("gaps"))
+
+    in_order = Window.partitionBy("column_name").orderBy(delivery)
+    size, missing = F.col("row_count"), F.col("missing_count")
+    size_before, missing_before = F.lag(size).over(in_order), F.lag(missing).over(in_order)
+    shift = F.abs(missing / size - missing_before / size_before)
+    pooled = (missing + missing_before) / (size + size_before)
+    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / size + 1 / size_before))
+    drifted = (shift >= min_shift) & (shift > min_deviations * standard_error)
+    return counts.select(delivery, F.inline("gaps")).withColumn(
+        "drifted", F.coalesce(drifted, F.lit(False))
+    )
+
+
 def one_row_each(rows: DataFrame, measures: Iterable[Column]) -> DataFrame:
     """Compute several structs of aggregates in one scan, and give each its own row."""
     return rows.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))

@@ -27,7 +27,8 @@ class Environment:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Environment:
         """A new, empty environment in the session's shared scratch folder."""
-        return cls(f"trial_{uuid.uuid4().hex[:12]}", Warehouse(spark, scratch_folder(spark, "trial")))
+        warehouse = Warehouse(spark, scratch_folder(spark, "trial"))
+        return cls(f"trial_{uuid.uuid4().hex[:12]}", warehouse)
 
     @property
     def spark(self) -> SparkSession:
@@ -64,3 +65,13 @@ class Environment:
 
     def read_silver(self, table: str) -> DataFrame:
         return self.warehouse.read(self.silver(table))
+
+    def tables(self) -> list[str]:
+        """The names of the stored bronze and silver tables."""
+        return self.warehouse.tables(self.bronze_schema) + self.warehouse.tables(self.silver_schema)
+
+    def sql(self, query: str) -> DataFrame:
+        """Query this environment's tables, or files, with its name in place of ``{env}``."""
+        for table in self.tables():
+            self.warehouse.read(table)
+        return self.spark.sql(query.replace("{env}", self.name))

@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 
 from lakeladder.errors import RuleError
 from lakeladder.functions.names import named
-from lakeladder.operators.conform import conform, split_rejects, stamp, with_partition_column
+from lakeladder.operators.audit import stacked
+from lakeladder.operators.conform import (
+    conform,
+    rule_effects,
+    split_rejects,
+    stamp,
+    with_partition_column,
+)
 from lakeladder.operators.enrich import enrich
 from lakeladder.operators.fill import Fill
+from lakeladder.plans.loads import is_new_load, load_recipe
 from lakeladder.rules import ConformRule, JoinRule, rules_for, targets_of
 from lakeladder.session import in_parallel
 from lakeladder.sources.warehouse import Warehouse, table_key
@@ -40,22 +48,29 @@ def conform_table(
     fills: Sequence[Fill] = (),
     *,
     quarantine: bool = False,
+    incremental: bool = False,
 ) -> DataFrame:
     """Replace one silver table with its conformed source, and return it as stored.
 
     ``fills`` are applied in the same pass, which saves rewriting the table for each. With
     ``quarantine``, rows that would lose a value go to ``<target>_quarantine`` as they came.
+
+    With ``incremental``, a table whose source is fed by ingest only gains the loads that it lacks,
+    and the fills see only those. It is still rebuilt whenever its rules, its fills or its source's
+    columns have changed, or the source has been reset.
     """
     own = _agreeing(rules_for(rules, target))
     source, target, partition = own[0].source, own[0].target, own[0].partition_column
-    rows = warehouse.read(source)
-    rejected = None
+    rows, store = warehouse.read(source), warehouse.replace
+    recipe = load_recipe(warehouse, own, fills, quarantine) if incremental else {}
+    if recipe and warehouse.properties(target) == recipe:
+        rows, store = rows.where(is_new_load(warehouse, target)), warehouse.replace_partitions
+
+    accepted, rejected = split_rejects(rows, own) if quarantine else (rows, None)
+    silver = with_partition_column(apply_fills(conform(accepted, own), fills), partition)
     if quarantine:
-        rows, rejected = split_rejects(rows, own)
-    rows = with_partition_column(apply_fills(conform(rows, own), fills), partition)
-    if rejected is not None:
-        warehouse.replace(quarantine_of(target), rejected)
-    warehouse.replace(target, rows, [partition] if partition else [])
+        store(quarantine_of(target), rejected, [partition] if recipe else [])
+    store(target, silver, [partition] if partition else [], recipe)
     return warehouse.read(target)
 
 
@@ -65,17 +80,27 @@ def conform_all(
     fills: Mapping[str, Sequence[Fill]] | None = None,
     *,
     quarantine: bool = False,
+    incremental: bool = False,
 ) -> dict[str, DataFrame]:
     """Conform every target of the rules. ``fills`` is keyed by the rules' ``target_table``."""
+    build = partial(conform_table, warehouse, rules, quarantine=quarantine, incremental=incremental)
     jobs = []
     for target in targets_of(rules):
         first = _agreeing(rules_for(rules, target))[0]
-        own_fills = (fills or {}).get(first.target_table, ())
-        run = partial(conform_table, warehouse, rules, target, own_fills, quarantine=quarantine)
+        run = partial(build, target, (fills or {}).get(first.target_table, ()))
         jobs.append(_TableJob(run, reads=[first.source], writes=first.target))
     return _run_all(warehouse, jobs)
 
 
+def preview_conform(warehouse: Warehouse, rules: Sequence[ConformRule]) -> DataFrame:
+    """Report by ``table_name`` how many values each rule would null or alter; nothing is stored."""
+    reports = {}
+    for target in targets_of(rules):
+        own = _agreeing(rules_for(rules, target))
+        reports[own[0].target] = rule_effects(warehouse.read(own[0].source), own)
+    return stacked(reports, "table_name")
+
+
 def quarantine_of(table: str) -> str:
     return f"{table}_quarantine"
 
@@ -92,7 +117,7 @@ def fill_table(
     target: str | None = None,
     mode: str = "overwrite",
 ) -> list[FillReport]:
-    """Apply fills in their order and write the result back, or to ``target``, partitioned as before.
+    """Apply fills in order and write the result back, or to ``target``, partitioned as before.
 
     The table is written once however many fills there are, and counted during that write.
     """
@@ -113,7 +138,7 @@ def preview_fills(rows: DataFrame, fills: Sequence[Fill]) -> list[FillReport]:
 def enriched_rows(
     warehouse: Warehouse, rules: Sequence[JoinRule], target: str, *, stamped: bool = True
 ) -> DataFrame:
-    """One target with all its joins and, if ``stamped``, a new ``ExtractedAt``; nothing is stored."""
+    """One target with all its joins and, if ``stamped``, a new ``ExtractedAt``; not stored."""
     own = rules_for(rules, target)
     rows = enrich(warehouse.read(own[0].target_table), own, warehouse.read)
     return stamp(rows) if stamped else rows

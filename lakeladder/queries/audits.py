@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from lakeladder.operators.audit import duplicate_keys, join_size, match_histogram, stacked
 from lakeladder.operators.frequent import frequent_values
 from lakeladder.operators.json_fields import json_fields
-from lakeladder.operators.profile import column_profile, suggest_types
-from lakeladder.queries.snapshot import BRONZE_TABLES, read_table
+from lakeladder.operators.profile import column_profile, gap_drift, suggest_types
+from lakeladder.plans.stages import preview_conform
+from lakeladder.queries.snapshot import BRONZE_TABLES, bronze_environment, read_table
 from lakeladder.shop.orders import order_lines, unreconciled_orders
+from lakeladder.shop.rules import conform_rules
 
 # The table and key on both sides of the shop's two joins, and of one that has been proposed.
 _JOINS = {
     "orders_customers": [("book_orders", "customer_id"), ("shop_customers", "customer_id")],
-    "customers_country": [("shop_customers", "trim(iso_code)"), ("landing_country", "trim(country_code)")],
+    "customers_country": [
+        ("shop_customers", "trim(iso_code)"),
+        ("landing_country", "trim(country_code)"),
+    ],
     "towns_currency": [("landing_towns", "trim(country)"), ("landing_currency", "trim(country)")],
 }
 
@@ -48,7 +53,12 @@ def approx_hot_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business keys that repeat in bronze, telling plain re-sends from conflicting versions."""
-    keys = {"orders": "order_id", "customers": "customer_id", "books": "book_id", "country": "country_code"}
+    keys = {
+        "orders": "order_id",
+        "customers": "customer_id",
+        "books": "book_id",
+        "country": "country_code",
+    }
     repeats = {
         table: duplicate_keys(
             read_table(spark, data_dir, BRONZE_TABLES[table]), key, ignore=["row_id", "delivery_no"]
@@ -64,7 +74,7 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_cast_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each landed text column should get in the conform rules, from all its values."""
+    """The type that each landed text column should get in its rule, from all its values."""
     tables = ("landing_country", "landing_currency", "landing_towns", "shop_customers")
     found = {table: suggest_types(read_table(spark, data_dir, table)) for table in tables}
     return stacked(found, "table_name")
@@ -77,6 +87,20 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(found, "table_name")
 
 
+def conform_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values each conform rule would null, trim or round, to check rules before a run."""
+    env = bronze_environment(spark, data_dir, *BRONZE_TABLES)
+    effects = preview_conform(env.warehouse, conform_rules(env))
+    return effects.withColumn("table_name", F.substring_index("table_name", ".", -1))
+
+
+def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in each column of each delivery, flagged where a source has changed or broken."""
+    tables = ("landing_country", "landing_currency", "landing_towns", "book_orders", "book_changes")
+    found = {name: gap_drift(read_table(spark, data_dir, name), "delivery_no") for name in tables}
+    return stacked(found, "table_name")
+
+
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and type in the order feed, with the delivery that first brought it."""
     fields = json_fields(read_table(spark, data_dir, "order_feed"), "raw_line", "delivery_no")

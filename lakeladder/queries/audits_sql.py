@@ -3,6 +3,7 @@
 from lakeladder.queries.sql_parts import (
     LINES,
     integer,
+    iso_time,
     json_object,
     present,
     trim,
@@ -12,7 +13,13 @@ from lakeladder.queries.sql_parts import (
 
 _JOINS = [
     ("orders_customers", "book_orders", "customer_id", "shop_customers", "customer_id"),
-    ("customers_country", "shop_customers", trim("iso_code"), "landing_country", trim("country_code")),
+    (
+        "customers_country",
+        "shop_customers",
+        trim("iso_code"),
+        "landing_country",
+        trim("country_code"),
+    ),
     ("towns_currency", "landing_towns", trim("country"), "landing_currency", trim("country")),
 ]
 
@@ -51,7 +58,12 @@ DUPLICATE_KEY_AUDIT = union_all(
         count(*) AS row_count, count(DISTINCT row({content})) AS version_count
     FROM {table} GROUP BY key_value HAVING key_value IS NOT NULL AND count(*) > 1"""
     for name, table, key, content in [
-        ("orders", "book_orders", "order_id", "order_timestamp, customer_id, quantity, total, books"),
+        (
+            "orders",
+            "book_orders",
+            "order_id",
+            "order_timestamp, customer_id, quantity, total, books",
+        ),
         ("customers", "shop_customers", "customer_id", "email, profile, updated, iso_code"),
         ("books", "shop_books", "book_id", "title, author, category, price"),
         ("country", "landing_country", "country_code", "country, citizens, continent, oceans"),
@@ -106,6 +118,61 @@ COLUMN_COUNTS = union_all(
     for column in columns.split()
 )
 
+# Each ruled column, how its rule reads it, and whether the result can be compared with it.
+_RULED_COLUMNS = [
+    ("country", "landing_country", "country citizens continent oceans country_code", trim, True),
+    ("currency", "landing_currency", "country currency", trim, True),
+    ("currency", "landing_currency", "value", integer, False),
+    ("towns", "landing_towns", "country town cod_town", trim, True),
+    ("books", "shop_books", "book_id title author category", trim, True),
+    ("books", "shop_books", "price", str, False),
+    ("customers", "shop_customers", "customer_id", str, False),
+    ("customers", "shop_customers", "email iso_code", trim, True),
+    ("customers", "shop_customers", "profile", json_object, False),
+    ("customers", "shop_customers", "updated", iso_time, False),
+    ("orders", "book_orders", "order_id order_timestamp customer_id books", str, False),
+    ("orders", "book_orders", "quantity total", whole, True),
+]
+
+CONFORM_DRY_RUN = union_all(
+    f"""SELECT '{name}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+        count({present(f"{column}::VARCHAR")}) FILTER ({read(column)} IS NULL) AS nulled_count,
+        count(*) FILTER ({f"{read(column)} != {column}" if comparable else False}) AS altered_count
+    FROM {table}"""
+    for name, table, columns, read, comparable in _RULED_COLUMNS
+    for column in columns.split()
+)
+
+_GAPS_PER_DELIVERY = union_all(
+    f"""SELECT '{table}' AS table_name, delivery_no, '{column}' AS column_name,
+        count(*) AS row_count, count(*) - count({present(f"{column}::VARCHAR")}) AS missing_count
+    FROM {table} GROUP BY delivery_no"""
+    for table, columns in [
+        ("landing_country", "row_id country citizens continent oceans country_code"),
+        ("landing_currency", "row_id country currency value"),
+        ("landing_towns", "row_id country town cod_town province"),
+        ("book_orders", "order_id order_timestamp customer_id quantity total books"),
+        ("book_changes", "change_id book_id title author category price change_type changed_at"),
+    ]
+    for column in columns.split()
+)
+
+DELIVERY_DRIFT_REPORT = f"""
+WITH compared AS (
+    SELECT *, lag(row_count) OVER earlier AS rows_before,
+        lag(missing_count) OVER earlier AS missing_before,
+        abs(missing_count / row_count - missing_before / rows_before) AS shift,
+        (missing_count + missing_before) / (row_count + rows_before) AS pooled
+    FROM ({_GAPS_PER_DELIVERY})
+    WINDOW earlier AS (PARTITION BY table_name, column_name ORDER BY delivery_no)
+)
+SELECT table_name, delivery_no, column_name, row_count, missing_count,
+    coalesce(shift >= 0.05
+        AND shift > 4 * sqrt(pooled * (1 - pooled) * (1 / row_count + 1 / rows_before)), false)
+        AS drifted
+FROM compared
+"""
+
 INFER_JSON_SCHEMA = f"""
 WITH RECURSIVE found(path, content, delivery_no) AS (
     SELECT NULL::VARCHAR, {json_object("raw_line")}, delivery_no FROM order_feed

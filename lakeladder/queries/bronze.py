@@ -16,7 +16,9 @@ from lakeladder.streaming.ingest import ingest_all
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the country, currency and town folders into bronze; return all three tables' rows."""
     env = Environment.scratch(spark)
-    landing = restore_deliveries(env, data_dir, "landing_country", "landing_currency", "landing_towns")
+    landing = restore_deliveries(
+        env, data_dir, "landing_country", "landing_currency", "landing_towns"
+    )
     tables = ingest_all(env.warehouse, bronze.ingest_rules(env, landing))
     return stacked(tables, "table_name").drop("ExtractedAt")
 
@@ -25,9 +27,16 @@ def bronze_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the four file-based bronze tables; return each one's rows and distinct ids, counted."""
     env = Environment.scratch(spark)
     source = restore_deliveries(env, data_dir, "customer_export", "book_export", "book_orders")
-    ids = {"customers": "customer_id", "orders": "order_id", "books": "book_id", "books_unparsed": "_c0"}
+    ids = {
+        "customers": "customer_id",
+        "orders": "order_id",
+        "books": "book_id",
+        "books_unparsed": "_c0",
+    }
     counts = {
-        name: table.agg(F.count("*").alias("row_count"), F.count_distinct(ids[name]).alias("id_count"))
+        name: table.agg(
+            F.count("*").alias("row_count"), F.count_distinct(ids[name]).alias("id_count")
+        )
         for name, table in bronze.load_file_tables(env, source).items()
     }
     return stacked(counts, "table_name")
@@ -42,7 +51,7 @@ def bronze_customers_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_books_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the semicolon-separated catalogue exports into declared columns, skipping stray files."""
+    """Load the semicolon-separated catalogue exports into declared columns, skipping strays."""
     env = Environment.scratch(spark)
     source = restore_deliveries(env, data_dir, "book_export")
     return bronze.load_books(env, f"{source}/{bronze.BOOK_FOLDER}")

@@ -8,6 +8,7 @@ from lakeladder.plans.environment import Environment
 from lakeladder.queries.snapshot import bronze_environment, read_table, restore_deliveries
 from lakeladder.shop import catalogue, customers, geography, orders
 from lakeladder.shop.bronze import BOOK_FOLDER, CUSTOMER_FOLDER
+from lakeladder.shop.silver import conformed
 
 
 def customers_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,11 @@ def customers_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     env = bronze_environment(spark, data_dir, "customers")
     return customers.build_current_customers(env).selectExpr(
         "bigint(customer_id) AS customer_id",
-        *("email", "profile.address.city", "updated", "iso_code", "row_count"),
+        "email",
+        "profile.address.city",
+        "updated",
+        "iso_code",
+        "row_count",
     )
 
 
@@ -63,6 +68,13 @@ def order_lines_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.lines_with_list_price(read_table(spark, data_dir, "book_orders"), changes)
 
 
+def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order, once, with the version of its customer that was current when it was placed."""
+    env = bronze_environment(spark, data_dir, "orders", "customers")
+    placed = conformed(env, "orders").select("order_id", "order_timestamp", "customer_id", "total")
+    return customers.with_customer_at_order_time(env, placed)
+
+
 def sales_by_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, buyers and revenue per customer country and book category."""
     return orders.sales_summary(

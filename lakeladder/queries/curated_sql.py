@@ -8,6 +8,7 @@ from lakeladder.queries.sql_parts import (
     EXPORTED_BOOKS,
     EXPORTED_CUSTOMERS,
     LINES,
+    ORDERS,
     QUOTES,
     TOWNS,
     iso_time,
@@ -85,7 +86,8 @@ BOOK_HISTORY = f"""
 SELECT change_id, book_id, title, category, price, changed_at AS valid_from, valid_to,
     valid_to IS NULL AS is_current
 FROM (
-    SELECT *, lead(changed_at) OVER (PARTITION BY book_id ORDER BY changed_at, change_id) AS valid_to
+    SELECT *,
+        lead(changed_at) OVER (PARTITION BY book_id ORDER BY changed_at, change_id) AS valid_to
     FROM {CHANGES})
 WHERE change_type != 'delete'
 """
@@ -131,6 +133,19 @@ FROM {LINES} l LEFT JOIN periods p
     ON l.book_id = p.book_id AND order_timestamp >= changed_at AND order_timestamp < replaced_at
 """
 
+ORDERS_CUSTOMER_AS_OF = f"""
+WITH periods AS (
+    SELECT *, lead(updated, 1, 'infinity') OVER (
+        PARTITION BY customer_id
+        ORDER BY updated, email NULLS FIRST, iso_code NULLS FIRST) AS replaced_at
+    FROM {CUSTOMERS} WHERE updated IS NOT NULL
+)
+SELECT order_id, order_timestamp, o.customer_id, total, updated, email, iso_code
+FROM {ORDERS} o LEFT JOIN periods p
+    ON o.customer_id = p.customer_id
+    AND order_timestamp >= updated AND order_timestamp < replaced_at
+"""
+
 SALES_BY_COUNTRY_CATEGORY = f"""
 WITH categories AS (
     SELECT book_id, min(lower(nullif(category, ''))) AS category FROM {BOOKS} GROUP BY book_id

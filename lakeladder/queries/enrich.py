@@ -25,8 +25,16 @@ def enrich_customers_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched customers table: each customer with the filled country rows of its code."""
     env = silver_environment(spark, data_dir, "customers", "country", filled=True)
     return enrich_table(env.warehouse, join_rules(env), "customers").select(
-        *("customer_id", "email", "profile.address.city", "iso_code"),
-        *("row_id", "country", "citizens", "continent", "oceans", "country_code"),
+        "customer_id",
+        "email",
+        "profile.address.city",
+        "iso_code",
+        "row_id",
+        "country",
+        "citizens",
+        "continent",
+        "oceans",
+        "country_code",
     )
 
 
@@ -34,10 +42,19 @@ def enrich_orders_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched orders table: each order with its customer's details."""
     env = silver_environment(spark, data_dir, "orders", "customers")
     return enrich_table(env.warehouse, join_rules(env), "orders").select(
-        *("order_id", "order_timestamp", "customer_id", "quantity", "total"),
+        "order_id",
+        "order_timestamp",
+        "customer_id",
+        "quantity",
+        "total",
         F.array_size("books").alias("line_count"),
-        *("customer_id_customers", "email", "profile.first_name", "profile.last_name"),
-        *("profile.address.city", "updated", "iso_code"),
+        "customer_id_customers",
+        "email",
+        "profile.first_name",
+        "profile.last_name",
+        "profile.address.city",
+        "updated",
+        "iso_code",
     )
 
 
@@ -51,7 +68,9 @@ def silver_enrich_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         stacked(tables, "table_name")
         .groupBy("table_name", "iso_code")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("customer_id").alias("customer_count"))
+        .agg(
+            F.count("*").alias("row_count"), F.count_distinct("customer_id").alias("customer_count")
+        )
     )
 
 
@@ -83,7 +102,9 @@ def enrich_right_books(spark: SparkSession, data_dir: str) -> DataFrame:
     env = silver_environment(spark, data_dir, "books")
     lines = order_lines(read_table(spark, data_dir, "book_orders"), "order_id")
     env.warehouse.provide(env.silver("lines"), lines)
-    sales = _enrich(env, "lines", ("right", "books", "catalogue", "lines.book_id = catalogue.book_id"))
+    sales = _enrich(
+        env, "lines", ("right", "books", "catalogue", "lines.book_id = catalogue.book_id")
+    )
     return sales.select("order_id", "book_id", "subtotal", "book_id_catalogue", "title", "category")
 
 
@@ -138,8 +159,15 @@ def enrich_chain_orders_country(spark: SparkSession, data_dir: str) -> DataFrame
         ("inner", "customers", "customers", _SAME_CUSTOMER),
         ("left", "country", "country", "customers.iso_code = country.country_code"),
     ).select(
-        *("order_id", "delivery_no", "customer_id", "customer_id_customers", "iso_code"),
-        *("row_id", "delivery_no_country", "country", "continent"),
+        "order_id",
+        "delivery_no",
+        "customer_id",
+        "customer_id_customers",
+        "iso_code",
+        "row_id",
+        "delivery_no_country",
+        "country",
+        "continent",
     )
 
 
@@ -152,8 +180,15 @@ def enrich_same_table_twice(spark: SparkSession, data_dir: str) -> DataFrame:
         ("left", "country", "market", "customers.iso_code = market.country_code"),
         ("left", "country", "home", "customers.profile.address.country = home.country"),
     ).selectExpr(
-        *("customer_id", "iso_code", "profile.address.country AS address_country"),
-        *("row_id", "country", "continent", "row_id_home", "country_home", "continent_home"),
+        "customer_id",
+        "iso_code",
+        "profile.address.country AS address_country",
+        "row_id",
+        "country",
+        "continent",
+        "row_id_home",
+        "country_home",
+        "continent_home",
     )
 
 

@@ -64,7 +64,8 @@ FULL JOIN (SELECT {trimmed("town", "airport_code")} FROM town_codes) a
 
 ENRICH_CROSS_BOOK_MARKETS = f"""
 SELECT book_id, title,
-    unnest((SELECT list(DISTINCT lower(continent)) FROM {COUNTRIES} WHERE continent != '')) AS market
+    unnest((SELECT list(DISTINCT lower(continent)) FROM {COUNTRIES} WHERE continent != ''))
+        AS market
 FROM {BOOKS}
 """
 

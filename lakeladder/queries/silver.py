@@ -122,7 +122,9 @@ def conform_array_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         _rule(env, "orders", "books", f"by_{match_by}", struct_fields=fields, match_by=match_by)
         for match_by, fields in field_lists.items()
     ]
-    return conform_table(env.warehouse, rules, "orders").select("order_id", "by_name", "by_position")
+    return conform_table(env.warehouse, rules, "orders").select(
+        "order_id", "by_name", "by_position"
+    )
 
 
 def conform_cast_and_rename(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ from lakeladder.queries.sql_parts import (
 
 def _each_book(**fields: str) -> str:
     struct = ", ".join(f"{name} := {value}" for name, value in fields.items())
-    return f"list_transform(books, lambda b: CASE WHEN b IS NOT NULL THEN struct_pack({struct}) END)"
+    book = f"CASE WHEN b IS NOT NULL THEN struct_pack({struct}) END"
+    return f"list_transform(books, lambda b: {book})"
 
 
 SILVER_COUNTRY = f"SELECT * EXCLUDE (delivery_no) FROM {FILLED_COUNTRIES}"

@@ -40,7 +40,8 @@ def decimal(text: str) -> str:
 
 def iso_time(text: str) -> str:
     """An ISO date or date-time as UTC clock time."""
-    shape = r"^(\d{4}-\d\d-\d\d)(?:([T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|([+-])(\d\d):?(\d\d)?)?)?$"
+    clock, zone = r"([T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)", r"(?:Z|([+-])(\d\d):?(\d\d)?)"
+    shape = rf"^(\d\d\d\d-\d\d-\d\d)(?:{clock}{zone}?)?$"
     day, time, sign, hours, minutes = (
         f"regexp_extract({trim(text)}, '{shape}', {group})" for group in range(1, 6)
     )

@@ -18,7 +18,13 @@ def stream_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         accepted.withColumn("status", F.lit("ok"))
         .unionByName(quarantined, allowMissingColumns=True)
         .select(
-            *("line_id", "status", "order_id", "order_timestamp", "customer_id", "quantity", "total"),
+            "line_id",
+            "status",
+            "order_id",
+            "order_timestamp",
+            "customer_id",
+            "quantity",
+            "total",
             F.array_size("books").alias("line_count"),
         )
     )
@@ -28,8 +34,14 @@ def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform orders and join their customers as they land, instead of rebuilding the table."""
     env = silver_environment(spark, data_dir, "customers")
     return streams.enrich_landed_orders(env, stream_table(spark, data_dir, "book_orders")).select(
-        *("order_id", "order_timestamp", "delivery_no", "customer_id", "total"),
-        *("email", "profile.address.city", "iso_code"),
+        "order_id",
+        "order_timestamp",
+        "delivery_no",
+        "customer_id",
+        "total",
+        "email",
+        "profile.address.city",
+        "iso_code",
     )
 
 
@@ -44,8 +56,14 @@ def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only the current version of each order, with when it first came and how often."""
     orders = stream_table(spark, data_dir, "book_orders")
     return streams.upsert_orders(Environment.scratch(spark), orders).select(
-        *("order_id", "order_timestamp", "customer_id", "quantity", "total"),
-        *("delivery_no", "first_delivery", "times_sent"),
+        "order_id",
+        "order_timestamp",
+        "customer_id",
+        "quantity",
+        "total",
+        "delivery_no",
+        "first_delivery",
+        "times_sent",
     )
 
 

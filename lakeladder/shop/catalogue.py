@@ -11,6 +11,7 @@ from lakeladder.operators.learned import is_held_out, predict_amount, predict_la
 from lakeladder.operators.ordered import with_next_time
 from lakeladder.operators.versions import differences
 from lakeladder.plans.environment import Environment
+from lakeladder.session import materialize
 from lakeladder.shop.bronze import read_book_export
 
 
@@ -28,10 +29,11 @@ def usable_changes(changes: DataFrame) -> DataFrame:
 
 def build_book_history(env: Environment, changes: DataFrame) -> DataFrame:
     """Store ``book_history``: every version of a book, valid until its next change or deletion."""
-    once = usable_changes(changes).select(
+    usable = usable_changes(changes).select(
         "change_id", "book_id", "title", "category", "price", "deleted", "changed_at"
     )
-    periods = with_next_time(once.distinct(), "book_id", "changed_at", "change_id", "valid_to")
+    once = materialize(usable.distinct())
+    periods = with_next_time(once, "book_id", "changed_at", "change_id", "valid_to")
     history = (
         periods.where(~F.col("deleted"))
         .drop("deleted")

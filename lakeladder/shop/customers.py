@@ -9,15 +9,17 @@ from lakeladder.functions.text import match_key, trimmed_or_null
 from lakeladder.operators.components import connected_components
 from lakeladder.operators.conform import conform
 from lakeladder.operators.joins import lookup_join
+from lakeladder.operators.ordered import as_of_join
 from lakeladder.operators.versions import latest_per_key, merge_newer
 from lakeladder.plans.environment import Environment
 from lakeladder.shop.bronze import CUSTOMER_FIELDS, read_customer_export
 from lakeladder.shop.rules import conform_rules
+from lakeladder.shop.silver import conformed
 
 # An e-mail address on more accounts than this is a placeholder, not a person's.
 MAX_ACCOUNTS_PER_EMAIL = 10
 
-_NEWEST_FIRST = ["updated", "email", "iso_code", "profile"]
+_VERSION_ORDER = ["updated", "email", "iso_code", "profile"]
 
 
 def build_current_customers(env: Environment) -> DataFrame:
@@ -45,9 +47,21 @@ def merge_customer_export(env: Environment, folder: str) -> DataFrame:
     return env.store(table, merged)
 
 
+def with_customer_at_order_time(env: Environment, orders: DataFrame) -> DataFrame:
+    """Add to conformed orders the ``updated``, ``email`` and ``iso_code`` their buyer had then.
+
+    Unlike a join on the id it keeps each order once, however many versions the customer has.
+    """
+    details = ["updated", "email", "iso_code"]
+    versions = conformed(env, "customers").select("customer_id", *details)
+    found = as_of_join(orders, versions, "customer_id", "order_timestamp", *details)
+    return found.select(*orders.columns, *(f"change.{name}" for name in details))
+
+
 def customer_countries(customers: DataFrame) -> DataFrame:
     """One ``iso_code`` per ``customer_id``: the smallest among its versions."""
-    return customers.groupBy("customer_id").agg(F.min(trimmed_or_null("iso_code")).alias("iso_code"))
+    smallest = F.min(trimmed_or_null("iso_code"))
+    return customers.groupBy("customer_id").agg(smallest.alias("iso_code"))
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:
@@ -73,5 +87,6 @@ def _latest(env: Environment, customers: DataFrame, **totals: Column) -> DataFra
     """Conform and keep the latest version of each id. Only the winners' profiles are parsed."""
     rules = conform_rules(env, "customers")
     typed = conform(customers, [rule for rule in rules if not rule.parses_json])
-    latest = latest_per_key(typed.where("customer_id != ''"), "customer_id", _NEWEST_FIRST, **totals)
+    identified = typed.where("customer_id != ''")
+    latest = latest_per_key(identified, "customer_id", _VERSION_ORDER, **totals)
     return conform(latest, [rule for rule in rules if rule.parses_json])

@@ -17,7 +17,7 @@ from lakeladder.shop.silver import conformed
 def build_country_dimension(env: Environment) -> DataFrame:
     """Store ``country_dimension``: one row per country, so joining to it multiplies nothing.
 
-    It holds the latest known continent and code, the latest readable quote, and the number of towns.
+    It holds the latest known continent and code, the latest readable quote and the town count.
     """
 
     def per_country(table: str, *measures: Column) -> DataFrame:
@@ -28,8 +28,13 @@ def build_country_dimension(env: Environment) -> DataFrame:
         landed = F.when(usable, F.struct("delivery_no", "row_id", column))
         return F.max(landed)[column].alias(column)
 
-    countries = per_country("country", *(latest(c, ~is_blank(c)) for c in ("continent", "country_code")))
-    quotes = per_country("currency", *(latest(c, F.isnotnull("value")) for c in ("currency", "value")))
+    countries = per_country(
+        "country",
+        latest("continent", ~is_blank("continent")),
+        latest("country_code", ~is_blank("country_code")),
+    )
+    readable = F.isnotnull("value")
+    quotes = per_country("currency", latest("currency", readable), latest("value", readable))
     towns = per_country("towns", F.count_distinct(match_key("town")).alias("town_count"))
     dimension = countries.join(quotes, "country_key", "left").join(towns, "country_key", "left")
     return env.store(env.silver("country_dimension"), dimension.fillna({"town_count": 0}))
@@ -52,5 +57,8 @@ def unmatched_towns(towns: DataFrame, airports: DataFrame) -> DataFrame:
     wanting = towns.where(is_blank("cod_town")).select(key).dropna().groupBy("key").count()
     missed = materialize(wanting.join(known, "key", "anti"))
     return missed.join(near_keys(missed.select("key"), known), "key", "left").selectExpr(
-        "key AS town_key", "count AS row_count", "coalesce(near_count, 0) AS near_count", "suggestion"
+        "key AS town_key",
+        "count AS row_count",
+        "coalesce(near_count, 0) AS near_count",
+        "suggestion",
     )

@@ -51,7 +51,7 @@ def build_order_lines(env: Environment) -> DataFrame:
 
 
 def lines_with_list_price(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each order line with the ``list_price`` that its book had then, and the change that set it."""
+    """Each order line with the ``list_price`` its book had then, and the change that set it."""
     prices = usable_changes(changes).selectExpr(
         "book_id", "changed_at", "change_id", "if(deleted, null, price) AS list_price"
     )

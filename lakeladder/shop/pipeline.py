@@ -24,12 +24,15 @@ def run_pipeline(
     seed: int = 0,
     conform: Sequence[ConformRule] | None = None,
     joins: Sequence[JoinRule] | None = None,
+    incremental: bool = False,
 ) -> dict[str, DataFrame]:
     """Load bronze, conform and fill silver, enrich, and return the enriched tables by name.
 
-    ``conform`` and ``joins`` take the place of the shop's rule files. A stage that fails stops the
-    later ones. To recover, run again: streams resume from their checkpoints, and every other table
-    is replaced whole.
+    ``conform`` and ``joins`` take the place of the shop's rule files. With ``incremental``, only
+    the new loads of the streamed tables are conformed.
+
+    A stage that fails stops the later ones. To recover, run again: streams resume from their
+    checkpoints, and every other write takes effect whole or not at all.
     """
     conform = conform_rules(env) if conform is None else conform
     joins = join_rules(env) if joins is None else joins
@@ -40,5 +43,5 @@ def run_pipeline(
             lambda: load_file_tables(env, source, seed=seed, refresh_orders=False),
         ],
     )
-    conform_all(env.warehouse, conform, shop_fills(seed))
+    conform_all(env.warehouse, conform, shop_fills(seed), incremental=incremental)
     return enrich_all(env.warehouse, joins)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,6 @@ from lakeladder.operators.conform import conform
 from lakeladder.operators.fill import Fill, fill_at_random, fill_from_map
 from lakeladder.plans.environment import Environment
 from lakeladder.plans.stages import FillReport, apply_fills, fill_table, preview_fills
-from lakeladder.session import in_parallel
 from lakeladder.shop.lookups import COUNTRY_CODES, COUNTRY_SEAS, TOWN_AIRPORTS
 from lakeladder.shop.rules import conform_rules
 from lakeladder.sources.warehouse import Warehouse
@@ -44,12 +43,19 @@ def shop_fills(
 
 
 def fill_silver(
-    env: Environment, seed: int = 0, quote_range: tuple[float, float] = QUOTE_RANGE
+    env: Environment,
+    seed: int = 0,
+    quote_range: tuple[float, float] = QUOTE_RANGE,
+    targets: Mapping[str, str] | None = None,
 ) -> dict[str, list[FillReport]]:
-    """Run the four fills on the stored silver tables, in place, and report on each by table."""
-    fills = shop_fills(seed, quote_range)
-    jobs = [partial(fill_table, env.warehouse, env.silver(table), fills[table]) for table in fills]
-    return dict(zip(fills, in_parallel(env.spark, jobs)))
+    """Run the four fills in order on the stored silver tables, and report on each by table.
+
+    A table is written back in place, unless ``targets`` names another table for it.
+    """
+    return {
+        table: fill_table(env.warehouse, env.silver(table), fills, (targets or {}).get(table))
+        for table, fills in shop_fills(seed, quote_range).items()
+    }
 
 
 def fill_blank_country_fields(

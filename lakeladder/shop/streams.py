@@ -66,14 +66,14 @@ def split_order_feed(env: Environment, lines: DataFrame) -> tuple[DataFrame, Dat
 
 
 def enrich_landed_orders(env: Environment, orders: DataFrame) -> DataFrame:
-    """Append new orders to ``orders_cust_stream``, by the conform and join rules of the batch job."""
+    """Append new orders to ``orders_cust_stream``, by the batch job's conform and join rules."""
     table, joins = env.silver("orders_cust_stream"), rules_for(join_rules(env), "orders")
-    for_each_batch(
-        env.warehouse,
-        stamp(conform(orders, conform_rules(env, "orders"))),
-        env.checkpoint("orders_cust_stream"),
-        lambda batch: batch.append(table, enrich(batch.rows, joins, env.warehouse.read)),
-    )
+
+    def append_enriched(batch: Batch) -> None:
+        typed = stamp(conform(batch.rows, conform_rules(env, "orders")))
+        batch.append(table, enrich(typed, joins, env.warehouse.read))
+
+    for_each_batch(env.warehouse, orders, env.checkpoint("orders_cust_stream"), append_enriched)
     return env.warehouse.read(table)
 
 
@@ -120,7 +120,7 @@ def upsert_orders(
 
 
 def merge_book_changes(env: Environment, changes: DataFrame, buckets: int = 16) -> DataFrame:
-    """Apply the change feed to ``catalogue``, which starts as the bronze books; return what is left.
+    """Apply the change feed to ``catalogue``, which starts as the bronze books, and return it.
 
     A deleted book keeps a row marked ``deleted``, so that an older change arriving later cannot
     bring it back. The number of buckets must stay the same for the life of the table.
@@ -131,7 +131,7 @@ def merge_book_changes(env: Environment, changes: DataFrame, buckets: int = 16)
         standing = latest_per_key(books.select(_BOOK_FIELDS), "book_id", ["price"]).selectExpr(
             "*", "timestamp(null) AS changed_at", "bigint(null) AS change_id", "false AS deleted"
         )
-        env.warehouse.replace(table, in_buckets(standing, bucket), [BUCKET])
+        env.warehouse.replace(table, in_buckets(standing, bucket, buckets), [BUCKET])
 
     def combine(versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, "book_id", ["changed_at", "change_id"])
@@ -176,10 +176,9 @@ def set_aside_late_orders(
 ) -> DataFrame:
     """Append orders to ``orders_on_time`` or to ``orders_late``, and return the late ones."""
     main, late = env.silver("orders_on_time"), env.silver("orders_late")
-    for_each_batch(
-        env.warehouse,
-        orders,
-        env.checkpoint("orders_late"),
-        lambda batch: route_late_rows(batch, main, late, "order_timestamp", "delivery_no", allowance),
-    )
+
+    def route(batch: Batch) -> None:
+        route_late_rows(batch, main, late, "order_timestamp", "delivery_no", allowance)
+
+    for_each_batch(env.warehouse, orders, env.checkpoint("orders_late"), route)
     return env.warehouse.read(late)

@@ -77,7 +77,7 @@ def _write_parts(parts: DataFrame, folder: str) -> None:
 
 
 def _file_writer(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that writes files. It is self-contained, so executors need not import this module."""
+    """The task that writes files; self-contained, so executors need not import this module."""
 
     def runs_of_one_file(batches):
         for batch in batches:

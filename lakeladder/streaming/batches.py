@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from lakeladder.errors import CheckpointError
 from lakeladder.functions.names import quoted
+from lakeladder.session import fits_broadcast
 from lakeladder.sources.warehouse import Warehouse
 from lakeladder.streaming.runs import run_until_caught_up
 
 BATCH = "batch_no"
 BUCKET = "bucket_no"
 
+_MAX_FILES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -39,12 +42,17 @@ class Batch:
     def append_unseen(self, table: str, rows: DataFrame) -> None:
         """Add the distinct rows that the table lacks, null being equal to null.
 
-        The table is the only memory, so a repeat is recognised however late it comes.
+        The table is the only memory, so a repeat is recognised however late it comes. For a
+        small batch the table is only scanned and not shuffled.
         """
         unseen = rows.distinct().alias("new")
         if self.warehouse.exists(table):
-            same = " AND ".join(f"new.{name} <=> old.{name}" for name in map(quoted, rows.columns))
-            unseen = unseen.join(self.warehouse.read(table).alias("old"), F.expr(same), "anti")
+            names = map(quoted, rows.columns)
+            same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in names))
+            seen = self.warehouse.read(table).alias("old")
+            if fits_broadcast(unseen):
+                seen = seen.join(F.broadcast(unseen), same, "semi")
+            unseen = unseen.join(seen, same, "anti")
         self.append(table, unseen)
 
     def merge(
@@ -57,11 +65,11 @@ class Batch:
         """
         if self._is_in(table):
             return
+        touched = [row[0] for row in rows.select(bucket).dropna().distinct().collect()]
         if self.warehouse.exists(table):
-            touched = [row[0] for row in rows.select(bucket).distinct().collect()]
             stored = self.warehouse.read(table).where(F.col(BUCKET).isin(touched))
             rows = stored.drop(BUCKET).unionByName(rows)
-        self._store(table, in_buckets(combine(rows), bucket), BUCKET)
+        self._store(table, in_buckets(combine(rows), bucket, len(touched)), BUCKET)
 
     def _is_in(self, table: str) -> bool:
         progress = self.warehouse.properties(table)
@@ -87,12 +95,14 @@ def for_each_batch(
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(Batch(rows, number, stream_id, warehouse))
 
-    run_until_caught_up(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+    run_until_caught_up(writer, checkpoint)
 
 
-def in_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
-    """Add the bucket column and group rows into few files per bucket, splitting large buckets."""
-    return rows.withColumn(BUCKET, bucket.cast("int")).hint("rebalance", BUCKET)
+def in_buckets(rows: DataFrame, bucket: Column, bucket_count: int) -> DataFrame:
+    """Add the bucket column. With many buckets, gather their rows so that each gets few files."""
+    rows = rows.withColumn(BUCKET, bucket.cast("int"))
+    return rows.hint("rebalance", BUCKET) if bucket_count > _MAX_FILES_PER_TASK else rows
 
 
 @contextmanager

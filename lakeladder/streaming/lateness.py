@@ -25,7 +25,8 @@ def route_late_rows(
     A row is late if its time is more than ``allowance`` before ``seen_until``, the greatest time in
     any lower delivery. Late rows are stored with that column.
     """
-    rows = lookup_join(batch.rows, _seen_until(batch, f"{main_table}_reached", time, delivery), delivery)
+    seen_until = _seen_until(batch, f"{main_table}_reached", time, delivery)
+    rows = lookup_join(batch.rows, seen_until, delivery)
     behind = F.unix_micros("seen_until") - F.unix_micros(time)
     is_late = F.coalesce(behind > allowance // timedelta(microseconds=1), F.lit(False))
     in_parallel(
@@ -43,7 +44,8 @@ def _seen_until(batch: Batch, progress_table: str, time: str, delivery: str) ->
     times = batch.rows.select(delivery, F.col(time).alias("reached"))
     if warehouse.exists(progress_table):
         times = times.unionByName(warehouse.read(progress_table))
-    warehouse.replace(progress_table, times.groupBy(delivery).agg(F.max("reached").alias("reached")))
+    furthest = times.groupBy(delivery).agg(F.max("reached").alias("reached"))
+    warehouse.replace(progress_table, furthest)
     return running_max(
         warehouse.read(progress_table),
         key=F.lit(0),

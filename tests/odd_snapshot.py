@@ -15,6 +15,7 @@ COUNTRIES = ["España", " ESPAÑA ", "Espana", "India\t", "Suiza", "turquia", "N
 CODES = ["ES", " ES ", "es", "CH", "XX", "\t", *BLANKS]
 TOWNS = ["Roma", " ROMA ", "Roma ", "Rom", "Romma", "Asunción", "Asuncion", "𝒜b", "b", *BLANKS]
 AIRPORTS = ["FCO", " FCO", "CIA", "abc", "Ä", *BLANKS]
+CURRENCIES = ["Euro", " EURO", "Lira", *BLANKS]
 QUOTES = ["7", " +8\t", "-0", "007", "7.9", "7,9", ".5", "1e3", "12d", "2147483648", "٣", *BLANKS]
 BOOK_IDS = ["B1", " B1 ", "b1", "B2", "B3", "B4\t", *BLANKS]
 TITLES = ["Red Sky", " Red  Sky ", "Ünï; code", "𝒜", "￮", *BLANKS]
@@ -47,7 +48,8 @@ TIME_TEXTS = [
 ]
 JUNK_LINES = ["", " \t", "#ERR", "null", "12", '"text"', "[]", "{", "{}", "{'customer_id': 1}"]
 PROFILES = [
-    '{"first_name":" Añá ","last_name":"B\\u00f3","gender":1,"address":{"city":"Z","country":"Suiza"}}',
+    '{"first_name":" Añá ","last_name":"B\\u00f3","gender":1,'
+    + '"address":{"city":"Z","country":"Suiza"}}',
     '{"address":{"country":" ESPAÑA ","street":"1 Way","floor":2},"first_name":true}',
     '{"first_name":"C","address":"unknown","last_name":"D"}',
     '{"first_name":"E","address":[{"city":"no"}],"gender":null}',
@@ -73,7 +75,9 @@ CSV_LINES = [
     "  \t",
 ]
 JSON_FILES = {
-    "plain.json": '[\n {"book_id": 1, "title": " T ", "author": "Ñ", "price": 2},\n {"book_id": 1}\n]',
+    "plain.json": (
+        '[\n {"book_id": 1, "title": " T ", "author": "Ñ", "price": 2},\n {"book_id": 1}\n]'
+    ),
     "with space+plus%.json": '{"book_id": 9223372036854775807, "price": 1.5, "extra": [1]}',
     "_underscore.json": '[{"book_id": "3", "price": "4", "Title": "x", "author": null}]',
     "colon:star*.json": '[{"book_id": 1.0, "title": "x"}, {"book_id": 9223372036854775808}]',
@@ -129,7 +133,9 @@ def _tables(rng):
         table = pa.table(columns)
         return pa.concat_tables([table, table.slice(0, 6)])
 
-    book_type = pa.struct({"book_id": pa.string(), "quantity": pa.int64(), "subtotal": pa.float64()})
+    book_type = pa.struct(
+        {"book_id": pa.string(), "quantity": pa.int64(), "subtotal": pa.float64()}
+    )
     lists = [None, [], [None], [book(), None, book()], *([book()] * (n % 2 + 1) for n in range(40))]
     book_fields = dict(book_id=BOOK_IDS, title=TITLES, author=TITLES, category=CATEGORIES)
     change_types = ["INSERT", "UPDATE", "update", "DELETE", " UPDATE", "?", None]
@@ -149,7 +155,14 @@ def _tables(rng):
         customer_id=[1, "1", {"id": 1}, None],
         quantity=[1, 2, 3, 0, "1", 2**31, True],
         total=[1, -2.5e-3, "3", "NaN", [4]],
-        books=[[], None, "[1]", {}, [7, {"quantity": 0}], [{"book_id": 'a": 1, "', "x9": [[1], []]}]],
+        books=[
+            [],
+            None,
+            "[1]",
+            {},
+            [7, {"quantity": 0}],
+            [{"book_id": 'a": 1, "', "x9": [[1], []]}],
+        ],
     )
     return {
         "landing_country": landed(
@@ -162,13 +175,15 @@ def _tables(rng):
             country_code=CODES,
         ),
         "landing_currency": landed(
-            "row_id", 90, country=COUNTRIES, currency=["Euro", " EURO", "Lira", *BLANKS], value=QUOTES
+            "row_id", 90, country=COUNTRIES, currency=CURRENCIES, value=QUOTES
         ),
         "landing_towns": landed(
             "row_id", 120, country=COUNTRIES, town=TOWNS, cod_town=AIRPORTS, province=TITLES
         ),
         "town_codes": with_repeats(
-            mixed(20, town=["Roma", "ROMA ", "Asuncion", "ab", "Roa", *BLANKS], airport_code=AIRPORTS)
+            mixed(
+                20, town=["Roma", "ROMA ", "Asuncion", "ab", "Roa", *BLANKS], airport_code=AIRPORTS
+            )
         ),
         "book_orders": with_repeats(
             {
@@ -204,7 +219,9 @@ def _tables(rng):
                 "draft_1.csv": [header, "B11;Draft;Hal;Art;1", '"B12, quoted",rest'],
             }
         ),
-        "book_json_files": pa.table({"file_name": list(JSON_FILES), "raw_text": JSON_FILES.values()}),
+        "book_json_files": pa.table(
+            {"file_name": list(JSON_FILES), "raw_text": JSON_FILES.values()}
+        ),
         "book_changes": with_repeats(
             {
                 "change_id": [2**63 - 1, -(2**63), *rng.sample(range(1000), 68)],
@@ -218,7 +235,9 @@ def _tables(rng):
                 "event_id": list(range(20)),
                 "ts": mix(TIMES, 20, TIME).cast(pa.timestamp("us")),
                 **mixed(20, user_id=[1, 2, 3, 9, None], event_type=TITLES, value=TOTALS),
-                "props": mix(['{"k": 5}', '{"K": 5}', '{"k": "5"}', '{"k": 5.0}', '{"k": 5}}', None], 20),
+                "props": mix(
+                    ['{"k": 5}', '{"K": 5}', '{"k": "5"}', '{"k": 5.0}', '{"k": 5}}', None], 20
+                ),
             }
         ),
         "customer": pa.table(

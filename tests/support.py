@@ -60,7 +60,8 @@ def assert_matches_sql(result, sql, data_dir):
 
 def largest_task_share(rows):
     """The share of all rows that the busiest task of the final stage produces."""
-    sizes = Counter(rows_of(rows.select(F.spark_partition_id(), F.struct("*")).toArrow().select([0])))
+    placed = rows.select(F.spark_partition_id(), F.struct("*")).toArrow()
+    sizes = Counter(placed[0].to_pylist())
     return max(sizes.values()) / sizes.total()
 
 
@@ -68,6 +69,10 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def partitioning_of(spark, table):
+    return [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+
+
 def files_under(location):
     """Every Parquet file below a local folder, with the time it was last written."""
     folder = Path(location.removeprefix("file:"))

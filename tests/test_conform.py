@@ -8,7 +8,7 @@ from lakeladder.errors import RuleError
 from lakeladder.operators.conform import conform
 from lakeladder.plans.stages import conform_all, conform_table
 from lakeladder.rules import ConformRule
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, partitioning_of, plan_of
 
 BOOKS = "id int, books array<struct<sku:string,n:bigint>>"
 
@@ -31,8 +31,14 @@ def test_only_the_type_string_trims_and_unruled_columns_pass(spark, rule):
 
 
 def test_any_spark_type_can_be_asked_for(spark, rule):
-    rules = [rule("x", target_column_name=f"as{n}", cast_type=t) for n, t in enumerate(["decimal(4,1)", "boolean"])]
-    assert conform(frame(spark, "x string"), rules).dtypes == [("as0", "decimal(4,1)"), ("as1", "boolean")]
+    rules = [
+        rule("x", target_column_name=f"as{n}", cast_type=t)
+        for n, t in enumerate(["decimal(4,1)", "boolean"])
+    ]
+    assert conform(frame(spark, "x string"), rules).dtypes == [
+        ("as0", "decimal(4,1)"),
+        ("as1", "boolean"),
+    ]
 
 
 def test_json_becomes_a_nested_struct(spark, rule):
@@ -49,12 +55,16 @@ def test_json_without_a_field_list_stays_text(spark, rule):
 
 def test_exploding_keeps_rows_without_elements(spark, rule):
     rows = frame(spark, BOOKS, [(1, [("a", 1), None, ("b", 2**40)]), (2, []), (3, None)])
-    result = conform(rows, [rule("books", cast_type="array_struct", struct_fields="sku:STRING,n:INT")])
+    result = conform(
+        rows, [rule("books", cast_type="array_struct", struct_fields="sku:STRING,n:INT")]
+    )
     assert_rows(result, [(1, ("a", 1)), (1, None), (1, ("b", None)), (2, None), (3, None)])
 
 
 def test_a_list_is_cast_in_place_under_any_other_type_name(spark, rule):
-    cast = rule("books", source_field_type="array_struct", cast_type="fields", struct_fields="n:INT")
+    cast = rule(
+        "books", source_field_type="array_struct", cast_type="fields", struct_fields="n:INT"
+    )
     assert_rows(conform(frame(spark, BOOKS, [(1, [("a", 5)])]), [cast]), [(1, [(5,)])])
 
 
@@ -75,7 +85,9 @@ def test_a_strict_rule_fails_on_a_bad_value_but_not_on_a_missing_one(spark, rule
         ("books", {"struct_fields": "a:INT"}, "by position"),
     ],
 )
-def test_a_faulty_rule_fails_before_anything_is_written(spark, env, rule, column, fields, complaint):
+def test_a_faulty_rule_fails_before_anything_is_written(
+    spark, env, rule, column, fields, complaint
+):
     env.warehouse.provide(env.bronze("t"), frame(spark, BOOKS))
     with pytest.raises(RuleError, match=complaint):
         conform_table(env.warehouse, [rule(column, **fields)], "t", quarantine=True)
@@ -89,7 +101,9 @@ def test_rules_of_one_target_must_agree(env, rule):
 
 def test_the_stamp_is_added_only_where_the_source_has_none(spark, env, rule):
     then = datetime(2025, 1, 1, 23, 30, 0, 123456)
-    env.warehouse.provide(env.bronze("old"), frame(spark, "x int, extractedat timestamp", [(1, then)]))
+    env.warehouse.provide(
+        env.bronze("old"), frame(spark, "x int, extractedat timestamp", [(1, then)])
+    )
     env.warehouse.provide(env.bronze("t"), frame(spark, "x int", [1]))
     fresh = rule("x", partition_column="ExtractedAt")
     kept = replace(fresh, source_table="old", target_table="kept")
@@ -99,7 +113,7 @@ def test_the_stamp_is_added_only_where_the_source_has_none(spark, env, rule):
     assert env.read_silver("t").first().ExtractedAt > then
     assert_rows(env.read_silver("kept"), [("1", then)])
     assert_rows(env.read_silver("daily"), [("1", then, date(2025, 1, 1))])
-    assert [c.name for c in spark.catalog.listColumns(env.silver("t")) if c.isPartition] == ["ExtractedAt"]
+    assert partitioning_of(spark, env.silver("t")) == ["ExtractedAt"]
 
 
 def test_quarantine_and_silver_share_out_the_rows(spark, env, rule):
@@ -112,7 +126,9 @@ def test_quarantine_and_silver_share_out_the_rows(spark, env, rule):
 
 def test_conforming_neither_shuffles_nor_reads_unwanted_columns(spark, rule, data_root):
     orders = spark.read.parquet(str(data_root / "sf0.001/book_orders.parquet"))
-    typed = conform(orders, [rule("total", cast_type="int"), rule("books", struct_fields="quantity:INT")])
+    typed = conform(
+        orders, [rule("total", cast_type="int"), rule("books", struct_fields="quantity:INT")]
+    )
     plan = plan_of(typed.where("delivery_no = 1").select("total"))
     assert "Exchange" not in plan and "EqualTo(delivery_no,1)" in plan
     assert "struct<total:double,delivery_no:int>" in plan

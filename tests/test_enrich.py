@@ -14,15 +14,23 @@ THEN = datetime(2025, 1, 1)
 def join(spark, env):
     """Provide three small tables, and make rules that join them."""
     tables = {
-        "orders": frame(spark, "id int, id_type string, buyer int, ExtractedAt timestamp", [(1, "web", 7, THEN)]),
-        "people": frame(spark, "ID int, id_type string, home struct<code:string>", [(7, "web", ("ES",))]),
-        "country": frame(spark, "code string, Country string, ExtractedAt timestamp", [("ES", "España", THEN)]),
+        "orders": frame(
+            spark, "id int, id_type string, buyer int, ExtractedAt timestamp", [(1, "web", 7, THEN)]
+        ),
+        "people": frame(
+            spark, "ID int, id_type string, home struct<code:string>", [(7, "web", ("ES",))]
+        ),
+        "country": frame(
+            spark, "code string, Country string, ExtractedAt timestamp", [("ES", "España", THEN)]
+        ),
     }
     for name, rows in tables.items():
         env.warehouse.provide(env.silver(name), rows)
 
     def make(table, alias, condition, target="orders", **fields):
-        names = dict(target_table=env.silver(target), join_table=env.silver(table), join_alias=alias)
+        names = dict(
+            target_table=env.silver(target), join_table=env.silver(table), join_alias=alias
+        )
         return JoinRule(**names | dict(join_type="left", join_condition=condition) | fields)
 
     return make
@@ -38,7 +46,12 @@ def test_clashing_names_get_the_alias_even_when_they_differ_by_case(env, join):
 def test_a_later_rule_sees_earlier_aliases_and_result_names(env, join):
     rules = [
         join("people", "p", "buyer = p.id"),
-        join("country", "country", "p.home.code = country.code AND ID_p = p.id", join_source_alias="p"),
+        join(
+            "country",
+            "country",
+            "p.home.code = country.code AND ID_p = p.id",
+            join_source_alias="p",
+        ),
         join("country", "again", "country.country = again.country AND orders.id = 1"),
     ]
     result = enriched_rows(env.warehouse, rules, "orders")
@@ -48,7 +61,13 @@ def test_a_later_rule_sees_earlier_aliases_and_result_names(env, join):
 def test_the_stamp_is_renewed_and_the_first_rule_names_the_output(env, join):
     rules = [
         join("country", "c", "c.code = 'ES'", enriched_table_name=env.silver("first")),
-        join("people", "p", "buyer = p.id", enriched_table_name=env.silver("second"), join_type="semi"),
+        join(
+            "people",
+            "p",
+            "buyer = p.id",
+            enriched_table_name=env.silver("second"),
+            join_type="semi",
+        ),
     ]
     [row] = enrich_table(env.warehouse, rules, "orders").collect()
     assert row.ExtractedAt > row.ExtractedAt_c
@@ -66,12 +85,16 @@ def test_enriching_in_place_a_second_time_is_refused(env, join):
 
 def test_an_alias_names_one_table(env, join):
     with pytest.raises(RuleError, match="alias p twice"):
-        enriched_rows(env.warehouse, [join("people", "p", "true"), join("country", "p", "true")], "orders")
+        enriched_rows(
+            env.warehouse, [join("people", "p", "true"), join("country", "p", "true")], "orders"
+        )
 
 
 def test_a_target_can_build_on_an_earlier_one(env, join):
     rules = [
-        join("country", "c", "home.code = c.code", "people", enriched_table_name=env.silver("placed")),
+        join(
+            "country", "c", "home.code = c.code", "people", enriched_table_name=env.silver("placed")
+        ),
         join("placed", "p", "buyer = p.id", enriched_table_name=env.silver("final")),
     ]
     assert_rows(enrich_all(env.warehouse, rules)[env.silver("final")].select("Country"), ["España"])
@@ -79,7 +102,9 @@ def test_a_target_can_build_on_an_earlier_one(env, join):
 
 def test_aliases_do_not_get_in_the_way_of_pruning(spark, env, join, data_root):
     for name, source in {"orders": "book_orders", "people": "shop_customers"}.items():
-        env.warehouse.provide(env.silver(name), spark.read.parquet(f"{data_root}/sf0.001/{source}.parquet"))
+        env.warehouse.provide(
+            env.silver(name), spark.read.parquet(f"{data_root}/sf0.001/{source}.parquet")
+        )
     rule = join("people", "p", "orders.customer_id = p.customer_id AND p.iso_code = 'ES'")
     plan = plan_of(enriched_rows(env.warehouse, [rule], "orders").select("order_id", "email"))
     assert "struct<order_id:bigint,customer_id:bigint>" in plan

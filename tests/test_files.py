@@ -26,10 +26,23 @@ def test_spark_defaults_infer_types_and_take_options(spark, tmp_path):
 
 
 def test_json_lines_keep_every_field_and_every_unreadable_line(spark, tmp_path):
-    lines = ['{"id": 1, "ID": true, "a.b": {"x": [1]}, "": 0}', " ", '[{"id": 2}]', '{"corrupt_record": "no"}']
+    lines = [
+        '{"id": 1, "ID": true, "a.b": {"x": [1]}, "": 0}',
+        " ",
+        '[{"id": 2}]',
+        '{"corrupt_record": "no"}',
+    ]
     (tmp_path / "a.json.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     rows = read_json_lines(spark, str(tmp_path), expected=["id", "never_sent"])
-    assert rows.columns == ["id", "never_sent", "_2", "ID_2", "a.b", "corrupt_record_2", "corrupt_record"]
+    assert rows.columns == [
+        "id",
+        "never_sent",
+        "_2",
+        "ID_2",
+        "a.b",
+        "corrupt_record_2",
+        "corrupt_record",
+    ]
     assert_rows(
         rows,
         [
@@ -61,14 +74,20 @@ def test_plain_csv_splits_at_commas_and_keeps_the_header(spark, tmp_path):
 
 def test_a_broken_array_file_gives_one_corrupt_row(spark, tmp_path):
     files = {"a b.json": '[{"id": 1},\n{"id": "2"}]', "b.json": '[{"id": 3}, {"id', "c.json": "[]"}
-    land_named_texts(frame(spark, "file_name string, raw_text string", files.items()), str(tmp_path))
+    land_named_texts(
+        frame(spark, "file_name string, raw_text string", files.items()), str(tmp_path)
+    )
     assert {path.read_text() for path in tmp_path.iterdir()} == set(files.values())
     rows = read_json_arrays(spark, str(tmp_path), "id int")
-    assert_rows(rows, [("a%20b.json", 1, False), ("a%20b.json", None, False), ("b.json", None, True)])
+    assert_rows(
+        rows, [("a%20b.json", 1, False), ("a%20b.json", None, False), ("b.json", None, True)]
+    )
 
 
 def test_landing_writes_lines_in_order_under_their_file_names(spark, tmp_path):
-    lines = frame(spark, LINES, [(9, "a.csv", "ñ"), (5, "../b.csv", "only"), (-1, "a.csv", "first")])
+    lines = frame(
+        spark, LINES, [(9, "a.csv", "ñ"), (5, "../b.csv", "only"), (-1, "a.csv", "first")]
+    )
     folder = tmp_path / "with space"
     land_named_lines(lines, str(folder))
     written = {path.name: path.read_text() for path in folder.iterdir()}
@@ -78,7 +97,9 @@ def test_landing_writes_lines_in_order_under_their_file_names(spark, tmp_path):
 @pytest.mark.parametrize("pattern", ["big.csv", "*"])
 def test_a_large_file_lands_in_pieces_with_one_header(spark, as_if_large, tmp_path, pattern):
     texts = [""] * 300 + ["n"] + [str(n) for n in range(1000)]
-    land_named_lines(frame(spark, LINES, [(n - 500, "big.csv", t) for n, t in enumerate(texts)]), str(tmp_path))
+    land_named_lines(
+        frame(spark, LINES, [(n - 500, "big.csv", t) for n, t in enumerate(texts)]), str(tmp_path)
+    )
     assert len(list(tmp_path.iterdir())) == 8
     assert_rows(read_delimited(spark, str(tmp_path), pattern, "n int"), range(1000))
     assert read_plain_csv(spark, str(tmp_path)).count() == 1001
@@ -95,6 +116,11 @@ def test_json_fields_at_any_depth(spark):
     ]
     found = json_fields(frame(spark, "n int, line string", lines), "line", "n")
     expected = [("a1", "number", 3, 1), ("a1", "string", 1, 2), ("s", "string", 1, 2)]
-    expected += [("ñ", "array", 1, 2), ("ñ[]", "array", 2, 2), ("ñ[]", "null", 1, 2), ("ñ[][]", "boolean", 1, 2)]
+    expected += [
+        ("ñ", "array", 1, 2),
+        ("ñ[]", "array", 2, 2),
+        ("ñ[]", "null", 1, 2),
+        ("ñ[][]", "boolean", 1, 2),
+    ]
     expected += [(".".join("d" * n), "object" if n < 50 else "number", 1, 4) for n in range(1, 51)]
     assert_rows(found, expected)

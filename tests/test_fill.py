@@ -22,7 +22,14 @@ from lakeladder.shop.rules import conform_rules
 from lakeladder.shop.silver import fill_blank_country_fields, fill_silver
 from tests.support import assert_rows, frame, rows_of
 
-KEYED = [("España", None), (" ESPAÑA", " "), ("España", "x "), ("españa", "\t"), ("Espana", ""), (None, None)]
+KEYED = [
+    ("España", None),
+    (" ESPAÑA", " "),
+    ("España", "x "),
+    ("españa", "\t"),
+    ("Espana", ""),
+    (None, None),
+]
 
 
 @pytest.mark.parametrize("source", ["map", "table"])
@@ -39,7 +46,13 @@ def test_lookup_fills(spark, source, options, values):
     entries = [("España", " ES"), ("España", "ZZ"), ("España", " "), (None, "NO"), ("Espana", None)]
     fill = {
         "map": Fill("v", fill_from_map, key="k", values={"España": "ES"}, **options),
-        "table": Fill("v", fill_from_table, key="k", lookup=frame(spark, "k string, v string", entries), **options),
+        "table": Fill(
+            "v",
+            fill_from_table,
+            key="k",
+            lookup=frame(spark, "k string, v string", entries),
+            **options,
+        ),
     }[source]
     result = fill.flagged(frame(spark, "k string, v string", KEYED), "changed")
     assert_rows(result, [(key, new, new != old) for (key, old), new in zip(KEYED, values)])
@@ -62,7 +75,16 @@ def test_random_fill_is_repeatable_and_keeps_present_values(spark):
 
 
 def test_a_tied_vote_goes_to_the_smallest_value(spark):
-    rows = [("a", "Y"), ("A", "Y"), ("a", "X"), ("a", "X"), ("a", "W"), ("a ", ""), ("", "Z"), ("", None)]
+    rows = [
+        ("a", "Y"),
+        ("A", "Y"),
+        ("a", "X"),
+        ("a", "X"),
+        ("a", "W"),
+        ("a ", ""),
+        ("", "Z"),
+        ("", None),
+    ]
     result = fill_by_vote(frame(spark, "k string, v string", rows), "v", "k")
     assert_rows(result, [("a ", "X", 2) if row == ("a ", "") else (*row, None) for row in rows])
 
@@ -74,15 +96,27 @@ def test_median_is_one_of_the_keys_own_values(spark):
 
 
 def test_forward_fill_never_looks_ahead_or_across_blank_keys(spark):
-    rows = frame(spark, "n int, k string, v int", [(1, "a", None), (2, "a", 7), (3, "A ", None), (4, "", 8), (5, "", None)])
-    expected = [(1, "a", None, None), (2, "a", 7, 2), (3, "A ", 7, 2), (4, "", 8, 4), (5, "", None, None)]
+    rows = frame(
+        spark,
+        "n int, k string, v int",
+        [(1, "a", None), (2, "a", 7), (3, "A ", None), (4, "", 8), (5, "", None)],
+    )
+    expected = [
+        (1, "a", None, None),
+        (2, "a", 7, 2),
+        (3, "A ", 7, 2),
+        (4, "", 8, 4),
+        (5, "", None, None),
+    ]
     assert_rows(fill_forward(rows, "v", "k", ["n"], origin="n"), expected)
 
 
 def test_a_fill_can_go_to_another_table_in_any_mode(spark, env):
     source, target, then = env.silver("source"), env.silver("target"), datetime(2025, 1, 1)
     rows = [("a", None, then), ("b", "", then), ("b", None, then)]
-    env.store(source, frame(spark, "k string, v string, ExtractedAt timestamp", rows), ["ExtractedAt"])
+    env.store(
+        source, frame(spark, "k string, v string, ExtractedAt timestamp", rows), ["ExtractedAt"]
+    )
     fills = [Fill("v", fill_from_map, key="k", values={"a": "A"})]
 
     assert fill_table(env.warehouse, source, fills, target) == [FillReport("v", 3, 1, 2)]
@@ -96,7 +130,9 @@ def test_filling_silver_keeps_the_stamps_and_a_second_run_changes_nothing(spark,
     tables = {"country": ["country_code", "oceans"], "towns": ["cod_town"], "currency": ["value"]}
     env = bronze_environment(spark, odd_snapshot, *tables)
     conform_all(env.warehouse, conform_rules(env, *tables))
-    others = {table: rows_of(env.read_silver(table).drop(*filled)) for table, filled in tables.items()}
+    others = {
+        table: rows_of(env.read_silver(table).drop(*filled)) for table, filled in tables.items()
+    }
 
     first = fill_silver(env)
     stored = {table: rows_of(env.read_silver(table)) for table in tables}
@@ -109,6 +145,15 @@ def test_filling_silver_keeps_the_stamps_and_a_second_run_changes_nothing(spark,
         assert env.warehouse.partition_columns(env.silver(table)) == ["ExtractedAt"]
 
 
+def test_filling_silver_can_leave_a_table_alone_and_write_another(spark, odd_snapshot):
+    env = bronze_environment(spark, odd_snapshot, "country", "towns", "currency")
+    conform_all(env.warehouse, conform_rules(env, "country", "towns", "currency"))
+    reports = fill_silver(env, quote_range=(3, 3), targets={"currency": env.silver("quotes")})
+    gaps = env.read_silver("currency").where("value IS NULL").count()
+    assert 0 < gaps == reports["currency"][0].changed_count
+    assert env.read_silver("quotes").where("value = 3").count() == gaps
+
+
 @pytest.mark.parametrize("save", [True, False])
 def test_cautious_country_fill_takes_column_names_and_may_leave_the_table_alone(spark, env, save):
     before = [("suiza ", None, "wrong"), ("India", "XX", " "), ("Other", None, None)]
@@ -123,7 +168,10 @@ def test_cautious_country_fill_takes_column_names_and_may_leave_the_table_alone(
 
 
 def test_labels_follow_tokens_and_fall_back_on_the_commonest(spark):
-    rows = [(["gun"], "crime")] * 3 + [(["elf"], "fantasy")] * 2 + [(["elf", "new"], None), ([], None)]
+    rows = [(["gun"], "crime")] * 3 + [(["elf"], "fantasy")] * 2 + [
+        (["elf", "new"], None),
+        ([], None),
+    ]
     table = frame(spark, "t array<string>, label string", rows)
     found = predict_label(table, F.col("t"), F.col("label"), "guess").where("label IS NULL")
     assert_rows(found.drop("label"), [(["elf", "new"], "fantasy"), ([], "crime")])
@@ -135,7 +183,10 @@ def test_nothing_is_predicted_without_training_rows(spark):
     assert predict_amount(rows, [F.col("label")], F.col("amount"), "guess").first().guess is None
 
 
-@pytest.mark.parametrize(("learn", "answer", "other"), [(learn_categories, "category", "x"), (learn_prices, "price", 9e9)])
+@pytest.mark.parametrize(
+    ("learn", "answer", "other"),
+    [(learn_categories, "category", "x"), (learn_prices, "price", 9e9)],
+)
 def test_models_ignore_held_out_answers_and_row_order(spark, data_root, learn, answer, other):
     books = read_table(spark, str(data_root / "sf0.001"), "shop_books")
     first = learn(books)
@@ -143,5 +194,8 @@ def test_models_ignore_held_out_answers_and_row_order(spark, data_root, learn, a
     rows = rows_of(altered.select(books.columns))
     random.Random(6).shuffle(rows)
     second = learn(frame(spark, books.schema.toDDL(), rows).repartition(5))
-    predictions = [sorted(map(repr, run.select("title", "held_out", "predicted").collect())) for run in (first, second)]
+    predictions = [
+        sorted(map(repr, run.select("title", "held_out", "predicted").collect()))
+        for run in (first, second)
+    ]
     assert predictions[0] == predictions[1]

@@ -12,7 +12,7 @@ from lakeladder.functions.json_text import is_json_object
 from lakeladder.functions.sql_functions import register_choice, register_email_url
 from lakeladder.functions.text import is_blank, match_key, words
 from lakeladder.functions.times import utc_day
-from tests.support import assert_rows, frame, plain, plan_of, rows_of
+from tests.support import frame, plain, plan_of, rows_of
 
 
 def check(spark, source_type, make, cases):
@@ -81,12 +81,18 @@ def test_clock_times_and_days_are_utc(spark, any_session):
         ("id:int", "name", (7,)),
     ],
 )
-def test_lists_keep_their_shape_and_lose_only_unfit_fields(spark, any_session, fields, match_by, element):
+def test_lists_keep_their_shape_and_lose_only_unfit_fields(
+    spark, any_session, fields, match_by, element
+):
     cases = {(("7", 2**40), None): (element, None), (): (), None: None}
-    check_cast(spark, "array<struct<id:string,n:bigint>>", f"array<struct<{fields}>>", cases, match_by)
+    check_cast(
+        spark, "array<struct<id:string,n:bigint>>", f"array<struct<{fields}>>", cases, match_by
+    )
 
 
-@pytest.mark.parametrize(("fields", "match_by"), [("a:int", ""), ("id:int", "position"), ("a:int,b:int", "name")])
+@pytest.mark.parametrize(
+    ("fields", "match_by"), [("a:int", ""), ("id:int", "position"), ("a:int,b:int", "name")]
+)
 def test_fields_that_cannot_pair_up_are_refused(spark, fields, match_by):
     with pytest.raises(RuleError, match="Cannot match"):
         check_cast(spark, "struct<id:string,n:bigint>", f"struct<{fields}>", {}, match_by)
@@ -97,7 +103,9 @@ def test_only_one_whole_object_is_a_json_object(spark):
     # Made-up corruptions, most of which a plain from_json lets through.
     others = ['{"a": 1} x', '{"a": 1}, {}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}', '{"a": "\\x"}']
     others += ['{"a": 1,}', '{"a": 01}', '{"a": 1', "[{}]", "null", "1", '"{}"', "", None]
-    check(spark, "string", is_json_object, dict.fromkeys(objects, True) | dict.fromkeys(others, False))
+    check(
+        spark, "string", is_json_object, dict.fromkeys(objects, True) | dict.fromkeys(others, False)
+    )
 
 
 def test_only_spaces_are_padding(spark):
@@ -114,7 +122,11 @@ def test_bucket_counts_the_cuts_at_or_below(spark, cuts):
 
 def test_email_url_runs_without_python(spark):
     register_email_url(spark, "url_test")
-    cases = {"a@B.example ": "https://www.B.example ", "a@b@c": "https://www.b", "a@": "https://www."}
+    cases = {
+        "a@B.example ": "https://www.B.example ",
+        "a@b@c": "https://www.b",
+        "a@": "https://www.",
+    }
     check(spark, "string", lambda _: F.expr("url_test(x)"), cases | {"nobody": None, None: None})
     assert "Python" not in plan_of(spark.range(1).selectExpr("url_test(string(id))"))
 
@@ -127,4 +139,6 @@ def test_choice_is_even_and_follows_key_and_seed(spark):
     keyed = draws("pick_test(id)", 1, 1)
     assert keyed == draws("pick_test(id)", 1, 7) != draws("pick_test(id)", 2, 1)
     for drawn in (keyed, draws("pick_test()", 1, 2)):
-        assert Counter(drawn) == pytest.approx({("a",): 1000, ("b",): 1000, ("it's",): 1000}, abs=160)
+        assert Counter(drawn) == pytest.approx(
+            {("a",): 1000, ("b",): 1000, ("it's",): 1000}, abs=160
+        )

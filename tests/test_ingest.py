@@ -12,7 +12,7 @@ from lakeladder.errors import CheckpointError, RuleError, SchemaChangeError, Tab
 from lakeladder.shop.bronze import ingest_rules
 from lakeladder.streaming import ingest
 from lakeladder.streaming.ingest import ingest_all, ingest_table
-from tests.support import Stop, assert_rows, files_under, rows_of, stop_at
+from tests.support import Stop, assert_rows, files_under, partitioning_of, rows_of, stop_at
 
 
 @pytest.fixture
@@ -43,7 +43,7 @@ def test_each_file_is_taken_once_and_keeps_its_stamp(spark, env, rule):
     assert_rows(stored.where("n = 1"), first)
     [(_, later)] = rows_of(stored.where("n = 2"))
     assert later > first[0][1] > datetime(2025, 1, 1)
-    assert [c.name for c in spark.catalog.listColumns(rule.target) if c.isPartition] == ["ExtractedAt"]
+    assert partitioning_of(spark, rule.target) == ["ExtractedAt"]
 
 
 @pytest.mark.parametrize("partition", ["ExtractedAt", "ExtractedOn", "n", ""])
@@ -72,7 +72,9 @@ def test_a_run_that_failed_halfway_resumes(env, rule, monkeypatch):
         os.utime(land(rule, n=[n]), (1e9 + n, 1e9 + n))
     stamp = ingest.stamp
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(ingest, "stamp", lambda rows: stamp(rows.where("assert_true(n != 1) IS NULL")))
+        patch.setattr(
+            ingest, "stamp", lambda rows: stamp(rows.where("assert_true(n != 1) IS NULL"))
+        )
         ingest_table(env.warehouse, rule, tags={"run": 1}, max_files=1)
     assert_rows(env.warehouse.read(rule.target).select("n"), [0])
     stored = ingest_table(env.warehouse, rule, tags={"run": 2})

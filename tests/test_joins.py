@@ -24,7 +24,9 @@ def skewed(spark, key, value, hot_key, rows=3000):
 
 
 def by_rule(left, right, condition, how):
-    rule = JoinRule(target_table="a", join_table="b", join_alias="b", join_type=how, join_condition=condition)
+    rule = JoinRule(
+        target_table="a", join_table="b", join_alias="b", join_type=how, join_condition=condition
+    )
     return enrich(left, [rule], lambda _: right)
 
 
@@ -51,7 +53,9 @@ def test_a_key_that_is_hot_on_both_sides_meets_each_partner_once(spark, as_if_la
     assert largest_task_share(joined) < 0.25
 
 
-@pytest.mark.parametrize(("how", "hot_side"), [("inner", 0), ("left", 0), ("left", 1), ("full", 1), ("semi", 0)])
+@pytest.mark.parametrize(
+    ("how", "hot_side"), [("inner", 0), ("left", 0), ("left", 1), ("full", 1), ("semi", 0)]
+)
 def test_no_task_gets_a_whole_hot_key(spark, as_if_large, how, hot_side):
     tables = [skewed(spark, "k", "x", 1), spark.range(500).toDF("j")]
     left, right = reversed(tables) if hot_side else tables
@@ -70,7 +74,9 @@ def test_exact_copies_are_spread_too(spark, as_if_large):
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", 20_000)
     facts, many = spark.range(100), spark.range(100_000)
-    assert "Broadcast" not in plan_of(lookup_join(facts, many.selectExpr("id", "hash(id) AS h"), "id"))
+    assert "Broadcast" not in plan_of(
+        lookup_join(facts, many.selectExpr("id", "hash(id) AS h"), "id")
+    )
     few_groups = many.groupBy((F.col("id") % 3).alias("id")).count()
     assert "BroadcastHashJoin" in plan_of(lookup_join(facts, few_groups, "id"))
 
@@ -110,7 +116,9 @@ def test_rows_without_a_key_are_spread_and_kept(spark, as_if_large):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-@pytest.mark.parametrize("condition", ["a.k >= b.low AND a.k < b.high", "k BETWEEN low AND high AND x != 2"])
+@pytest.mark.parametrize(
+    "condition", ["a.k >= b.low AND a.k < b.high", "k BETWEEN low AND high AND x != 2"]
+)
 def test_ranges_are_joined_by_bucket(spark, as_if_large, how, condition):
     ranges = [(float(n), n + n % 9 - 1.0) for n in range(0, 480, 3)]
     ranges += [(None, 5.0), (5.0, None), (float("-inf"), 1.0), (490.0, float("nan"))]
@@ -120,18 +128,28 @@ def test_ranges_are_joined_by_bucket(spark, as_if_large, how, condition):
     assert_rows(joined, rows_of(points.alias("a").join(ranges.alias("b"), F.expr(condition), how)))
 
 
-@pytest.mark.parametrize("axis", ["date_from_unix_date(int({}))", "timestamp_seconds({})", "string({})"])
+@pytest.mark.parametrize(
+    "axis", ["date_from_unix_date(int({}))", "timestamp_seconds({})", "string({})"]
+)
 def test_ranges_of_other_types(spark, axis):
     points = spark.range(40).selectExpr(f"{axis.format('id')} AS k")
-    ranges = spark.range(0, 40, 7).selectExpr(f"{axis.format('id')} AS low", f"{axis.format('id + 9')} AS high")
+    ranges = spark.range(0, 40, 7).selectExpr(
+        f"{axis.format('id')} AS low", f"{axis.format('id + 9')} AS high"
+    )
     condition = "k > low AND k <= high"
-    assert_rows(by_rule(points, ranges, condition, "left"), rows_of(points.join(ranges, F.expr(condition), "left")))
+    assert_rows(
+        by_rule(points, ranges, condition, "left"),
+        rows_of(points.join(ranges, F.expr(condition), "left")),
+    )
 
 
 def test_any_other_condition_is_left_to_spark(spark):
     left, right = spark.range(5).toDF("k"), spark.range(5).toDF("j")
     condition = "k = j AND k > 3 OR k = j + 3"
-    assert_rows(by_rule(left, right, condition, "full"), rows_of(left.join(right, F.expr(condition), "full")))
+    assert_rows(
+        by_rule(left, right, condition, "full"),
+        rows_of(left.join(right, F.expr(condition), "full")),
+    )
 
 
 @pytest.mark.parametrize(
@@ -162,7 +180,10 @@ def test_conditions_that_imply_no_comparison_are_not_mistaken_for_one(condition)
     [
         ("a.k == b.brand + 1", ["a.k = b.brand + 1"]),
         ("((a.k <=> b.k)) and (a.x = 1 OR a.y = 2)", ["a.k <=> b.k"]),
-        ("`a and b` = ' or \\'(' AND f(x, y = 1) > z", ["`a and b` = ' or \\'('", "z <= f(x, y = 1)"]),
+        (
+            "`a and b` = ' or \\'(' AND f(x, y = 1) > z",
+            ["`a and b` = ' or \\'('", "z <= f(x, y = 1)"],
+        ),
         ("k BETWEEN low AND high + 1 AND x < y", ["low <= k", "k <= high + 1", "x <= y"]),
     ],
 )
@@ -173,7 +194,9 @@ def test_comparisons_keep_their_whole_operands(condition, comparisons):
 @pytest.mark.parametrize("condition", ["k >= j AND x < j + 9", "j + 9 > k AND j - 1 <= k"])
 def test_only_bounds_on_one_value_make_a_range(spark, condition):
     left, right = skewed(spark, "k", "x", 1, rows=90), spark.range(0, 20, 3).toDF("j")
-    assert_rows(by_rule(left, right, condition, "inner"), rows_of(left.join(right, F.expr(condition))))
+    assert_rows(
+        by_rule(left, right, condition, "inner"), rows_of(left.join(right, F.expr(condition)))
+    )
 
 
 def test_fan_out_takes_the_short_list_from_either_side(spark):
@@ -187,6 +210,10 @@ def test_fan_out_takes_the_short_list_from_either_side(spark):
 
 
 def test_frequent_values_among_far_more_values_than_the_sketch_holds(spark):
-    value = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 200 = 1 THEN -2 WHEN id % 300 = 2 THEN -3 ELSE id END"
-    found = rows_of(frequent_values(spark.range(600_000, numPartitions=5), F.expr(value), 0.0045, 0.0004))
-    assert {value: count for value, count, _ in found} == pytest.approx({-1: 6000, -2: 3000}, abs=240)
+    value = "if(id % 100 = 0, -1, if(id % 200 = 1, -2, if(id % 300 = 2, -3, id)))"
+    found = rows_of(
+        frequent_values(spark.range(600_000, numPartitions=5), F.expr(value), 0.0045, 0.0004)
+    )
+    assert {value: count for value, count, _ in found} == pytest.approx(
+        {-1: 6000, -2: 3000}, abs=240
+    )

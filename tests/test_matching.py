@@ -37,7 +37,10 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark, links_per_
 
 def test_an_address_on_too_many_accounts_links_nobody(spark):
     # Made-up addresses: one on ten accounts, one on eleven, and text that is no address.
-    rows = [(n, " Ten@x.example") for n in range(10)] + [(9, "ten@x.example"), (None, "ten@x.example")]
+    rows = [(n, " Ten@x.example") for n in range(10)] + [
+        (9, "ten@x.example"),
+        (None, "ten@x.example"),
+    ]
     rows += [(n, "many@x.example") for n in range(20, 31)] + [(20, "none"), (21, "none")]
     expected = [(n, 0, 10) for n in range(10)] + [(n, n, 1) for n in range(20, 31)]
     assert_rows(identity_groups(frame(spark, "customer_id bigint, email string", rows)), expected)

@@ -37,7 +37,9 @@ def test_running_max(spark, inclusive, share_known):
 
 
 def test_one_value_carries_across_all_blocks_without_a_hot_task(spark, as_if_large):
-    rows = spark.range(20_000, numPartitions=40).selectExpr("sign(id) AS step", "if(id = 0, 'x', null) AS v")
+    rows = spark.range(20_000, numPartitions=40).selectExpr(
+        "sign(id) AS step", "if(id = 0, 'x', null) AS v"
+    )
     found = last_known(rows, F.lit("one key"), [F.col("step")], F.col("v"), "known")
     assert found.where("known = 'x'").count() == 20_000
     assert largest_task_share(found) < 0.4
@@ -50,20 +52,35 @@ def test_as_of_join_takes_the_last_change_at_or_before(spark):
     facts = [(rng.choice(KEYS + ["unknown"]), rng.choice(times)) for _ in range(1500)]
 
     def deciding(key, time):
-        usable = [(at, n) for k, at, n in changes if None not in (k, at, time) and k == key and at <= time]
+        usable = [
+            (at, n) for k, at, n in changes if None not in (k, at, time) and k == key and at <= time
+        ]
         return max(usable, default=(None, None))[1]
 
     found = as_of_join(
         frame(spark, "k string, t timestamp", [(k, moment(t)) for k, t in facts]),
-        frame(spark, "k string, at timestamp, n bigint", [(k, moment(t), n) for k, t, n in changes * 2]),
-        *("k", "t", "at", "n"),
+        frame(
+            spark,
+            "k string, at timestamp, n bigint",
+            [(k, moment(t), n) for k, t, n in changes * 2],
+        ),
+        "k",
+        "t",
+        "at",
+        "n",
+    )
+    assert_rows(
+        found.select("k", "t", "change.n"), [(k, moment(t), deciding(k, t)) for k, t in facts]
     )
-    assert_rows(found.select("k", "t", "change.n"), [(k, moment(t), deciding(k, t)) for k, t in facts])
 
 
 def test_next_time_breaks_ties_by_id(spark):
     rng = random.Random(3)
-    rows = sorted((rng.choice(KEYS[:-1]), moment(rng.randrange(-50, 50)), n) for n in range(-400, 400))
+    rows = sorted(
+        (rng.choice(KEYS[:-1]), moment(rng.randrange(-50, 50)), n) for n in range(-400, 400)
+    )
     following = [after[1] if after[0] == row[0] else None for row, after in zip(rows, rows[1:])]
-    found = with_next_time(frame(spark, "k string, t timestamp, n bigint", rows), "k", "t", "n", "next")
+    found = with_next_time(
+        frame(spark, "k string, t timestamp, n bigint", rows), "k", "t", "n", "next"
+    )
     assert_rows(found, [(*row, time) for row, time in zip(rows, [*following, None])])

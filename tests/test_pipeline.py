@@ -15,7 +15,16 @@ from lakeladder.shop.pipeline import run_pipeline
 from lakeladder.sources.warehouse import Warehouse
 from tests.support import Stop, assert_rows, files_under, frame, rows_of, stop_at
 
-SILVER_TABLES = "books country currency customers customers_silver orders orders_cust_silver towns".split()
+SILVER_TABLES = [
+    "books",
+    "country",
+    "currency",
+    "customers",
+    "customers_silver",
+    "orders",
+    "orders_cust_silver",
+    "towns",
+]
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +76,14 @@ def test_a_failed_load_stops_the_later_stages(env, landing, tmp_path):
 def test_stages_run_one_by_one_in_an_environment_of_their_own(spark, landing, undisturbed, capsys):
     env = Environment(f"{undisturbed.name}_b", undisturbed.warehouse)
     untouched = undisturbed.warehouse.version(undisturbed.silver("orders"))
-    for command in [["ingest", "--landing", landing], ["load", "--source", landing], ["conform"], ["fill"], ["enrich"], ["unused"]]:
+    for command in [
+        ["ingest", "--landing", landing],
+        ["load", "--source", landing],
+        ["conform"],
+        ["fill"],
+        ["enrich"],
+        ["unused"],
+    ]:
         main(["--warehouse", env.warehouse.root, "--env", env.name, *command], spark)
 
     assert silver_content(env) == silver_content(undisturbed)
@@ -97,11 +113,14 @@ def test_merging_the_same_export_again_changes_no_customer(spark, odd_snapshot,
 
 
 @pytest.mark.parametrize("stop_after_publishing", [False, True])
-def test_a_refresh_rewrites_nothing_and_doubles_nothing(spark, env, odd_snapshot, monkeypatch, stop_after_publishing):
+def test_a_refresh_rewrites_nothing_and_doubles_nothing(
+    spark, env, odd_snapshot, monkeypatch, stop_after_publishing
+):
     orders = read_table(spark, odd_snapshot, "book_orders")
     assert refresh_daily_orders(env, orders.limit(0)) is None
     assert refresh_daily_orders(env, orders.where("delivery_no <= 8")) == 1
-    old_files, old_paths = files_under(env.warehouse.root), env.warehouse.version(env.silver(DAILY_ORDERS)).partitions
+    old_files = files_under(env.warehouse.root)
+    old_paths = env.warehouse.version(env.silver(DAILY_ORDERS)).partitions
 
     stop_at(monkeypatch, Warehouse, "publish", after=stop_after_publishing)
     with pytest.raises(Stop):

@@ -1,4 +1,4 @@
-"""Every query against its SQL, or against the bounds that it promises where it has no one result."""
+"""Every query against its SQL, or against the bounds it promises where it has no one result."""
 
 import math
 import statistics
@@ -29,21 +29,25 @@ from lakeladder.shop.lookups import COUNTRY_CODES
 from tests.odd_snapshot import write_odd_snapshot
 from tests.support import assert_matches_sql, rows_of, run_sql
 
-MODULES = [
-    (audits, audits_sql),
-    (bronze, bronze_sql),
-    (curated, curated_sql),
-    (enrich, enrich_sql),
-    (fill, fill_sql),
-    (pipelines, pipelines_sql),
-    (silver, silver_sql),
-    (streams, streams_sql),
-]
+
+def queries_with_sql(module, statements):
+    """A module's queries by name, each with its SQL or None."""
+    return {
+        name: (query, getattr(statements, name.upper(), None))
+        for name, query in vars(module).items()
+        if isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 QUERIES = {
-    name: (query, getattr(statements, name.upper(), None))
-    for module, statements in MODULES
-    for name, query in vars(module).items()
-    if isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    **queries_with_sql(audits, audits_sql),
+    **queries_with_sql(bronze, bronze_sql),
+    **queries_with_sql(curated, curated_sql),
+    **queries_with_sql(enrich, enrich_sql),
+    **queries_with_sql(fill, fill_sql),
+    **queries_with_sql(pipelines, pipelines_sql),
+    **queries_with_sql(silver, silver_sql),
+    **queries_with_sql(streams, streams_sql),
 }
 
 
@@ -54,12 +58,15 @@ def test_result_equals_sql(spark, snapshot, name):
 
 
 def test_every_query_without_sql_has_a_test_of_its_own():
-    assert [name for name, (_, sql) in QUERIES.items() if not sql and f"test_{name}" not in globals()] == []
+    without_sql = [name for name, (_, sql) in QUERIES.items() if not sql]
+    assert [name for name in without_sql if f"test_{name}" not in globals()] == []
 
 
 def test_landing_to_enriched(spark, snapshot):
     orders = pipelines.landing_to_enriched(spark, snapshot)
-    assert_matches_sql(orders.drop("iso_code"), pipelines_sql.ENRICHED_ORDERS_WITHOUT_CODES, snapshot)
+    assert_matches_sql(
+        orders.drop("iso_code"), pipelines_sql.ENRICHED_ORDERS_WITHOUT_CODES, snapshot
+    )
     assert {code for (code,) in rows_of(orders.select("iso_code"))} <= set(COUNTRY_CODES.values())
 
 
@@ -75,7 +82,10 @@ def test_silver_currency(spark, snapshot):
 
 def test_fill_currency_median(spark, snapshot):
     quotes = fill.fill_currency_median(spark, snapshot)
-    before = f"SELECT row_id, lower(currency) AS currency, parsed_value FROM ({silver_sql.QUOTES_BEFORE_FILL})"
+    before = f"""
+        SELECT row_id, lower(currency) AS currency, parsed_value
+        FROM ({silver_sql.QUOTES_BEFORE_FILL})
+    """
     assert_matches_sql(quotes.drop("value"), before, snapshot)
     known, filled = defaultdict(list), defaultdict(set)
     for _, currency, parsed, value in rows_of(quotes):
@@ -112,7 +122,9 @@ def test_approx_hot_join_keys(spark, snapshot):
 def test_fill_book_category_learned(spark, data_root, size):
     data_dir = str(data_root / size)
     result = fill.fill_book_category_learned(spark, data_dir)
-    labels = "SELECT book_id, title, lower(nullif(trim(category, ' '), '')) AS label FROM shop_books"
+    labels = """
+        SELECT book_id, title, lower(nullif(trim(category, ' '), '')) AS label FROM shop_books
+    """
     assert_matches_sql(result.select("book_id", "title", "label"), labels, data_dir)
 
     books = result.collect()
@@ -129,7 +141,9 @@ def test_fill_book_category_learned(spark, data_root, size):
 def test_fill_book_price_learned(spark, data_root, size):
     data_dir = str(data_root / size)
     result = fill.fill_book_price_learned(spark, data_dir)
-    assert_matches_sql(result.select("book_id", "price"), "SELECT book_id, price FROM shop_books", data_dir)
+    assert_matches_sql(
+        result.select("book_id", "price"), "SELECT book_id, price FROM shop_books", data_dir
+    )
 
     books = result.collect()
     priced = [book for book in books if book.price]
@@ -143,7 +157,9 @@ def test_fill_book_price_learned(spark, data_root, size):
 
 
 def test_learned_fills_predict_for_awkward_books(spark, odd_snapshot):
-    assert all(book.predicted for book in fill.fill_book_category_learned(spark, odd_snapshot).collect())
+    assert all(
+        book.predicted for book in fill.fill_book_category_learned(spark, odd_snapshot).collect()
+    )
     for book in fill.fill_book_price_learned(spark, odd_snapshot).collect():
         assert 0 < book.predicted < math.inf and 0 < book.filled_price < math.inf
 

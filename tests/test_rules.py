@@ -14,7 +14,10 @@ from lakeladder.rules import (
 from lakeladder.shop.rules import conform_rules, join_rules
 from tests.support import frame
 
-HEADER = "source_schema,source_table,source_column_name,target_catalog,target_schema,target_table,struct_fields\n"
+HEADER = (
+    "source_schema,source_table,source_column_name,"
+    "target_catalog,target_schema,target_table,struct_fields\n"
+)
 
 
 def join_rule(**fields):
@@ -24,7 +27,9 @@ def join_rule(**fields):
 
 def test_rule_file_with_environment_and_quoted_field_list(spark, tmp_path):
     path = tmp_path / "rules.csv"
-    path.write_text(HEADER + 'in_{env},t,c,main,out_{env},t,"a:INT,b:STRUCT<c:INT,d:INT>"\n', "utf-8-sig")
+    path.write_text(
+        HEADER + 'in_{env},t,c,main,out_{env},t,"a:INT,b:STRUCT<c:INT,d:INT>"\n', "utf-8-sig"
+    )
     [rule] = read_rules(spark, ConformRule, str(path), env="dev")
     assert (rule.source, rule.target) == ("in_dev.t", "main.out_dev.t")
     assert rule.struct_fields == "a:INT,b:STRUCT<c:INT,d:INT>"
@@ -32,7 +37,9 @@ def test_rule_file_with_environment_and_quoted_field_list(spark, tmp_path):
 
 def test_rules_from_a_dataframe_may_carry_other_columns(spark):
     names = "table_name landing_path checkpoint_path schema_name table_type owner".split()
-    rows = frame(spark, ", ".join(f"{n} string" for n in names), [("t", "/in", "/ck", "b_{env}", None, "x")])
+    rows = frame(
+        spark, ", ".join(f"{n} string" for n in names), [("t", "/in", "/ck", "b_{env}", None, "x")]
+    )
     [rule] = load_rules(IngestRule, rows, "prod")
     assert (rule.target, rule.source_folder) == ("b_prod.t", "/in/tables/t")
     assert rule.partition_column == "ExtractedAt"
@@ -67,7 +74,9 @@ def test_faulty_joins_are_refused():
 
 
 def test_choosing_a_target():
-    rules = [join_rule(target_table=name, join_type="left") for name in ("s.a", "t.a", "s.ba", "S.A")]
+    rules = [
+        join_rule(target_table=name, join_type="left") for name in ("s.a", "t.a", "s.ba", "S.A")
+    ]
     assert targets_of(rules) == ["s.a", "t.a", "s.ba"]
     assert rules_for(rules, "s.a") == [rules[0], rules[3]]
     assert rules_for(rules, "ba") == [rules[2]]

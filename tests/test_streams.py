@@ -1,5 +1,6 @@
 """Fed in several runs and stopped on the way, a streaming job must still equal its batch SQL."""
 
+import json
 import os
 
 import pyarrow.compute as pc
@@ -16,7 +17,10 @@ from lakeladder.streaming.batches import for_each_batch
 from lakeladder.streaming.runs import parquet_stream
 from tests.support import assert_matches_sql, assert_rows, frame, stop_at
 
-ORDER = "order_id bigint, order_timestamp timestamp, customer_id bigint, quantity bigint, total double, delivery_no int"
+ORDER = (
+    "order_id bigint, order_timestamp timestamp, customer_id bigint, quantity bigint, "
+    "total double, delivery_no int"
+)
 
 
 @pytest.mark.parametrize(
@@ -32,12 +36,16 @@ ORDER = "order_id bigint, order_timestamp timestamp, customer_id bigint, quantit
         ("stream_late_orders", "book_orders", "ascending", 2),
     ],
 )
-def test_restart_after_a_stop(spark, env, odd_snapshot, tmp_path, monkeypatch, name, source, direction, stopping_write):
+def test_restart_after_a_stop(
+    spark, env, odd_snapshot, tmp_path, monkeypatch, name, source, direction, stopping_write
+):
     rows = pq.read_table(f"{odd_snapshot}/{source}.parquet")
     rows = rows.take(pc.sort_indices(rows, [("delivery_no", direction)]))
     quarter = -(-len(rows) // 4)
     monkeypatch.setattr(Environment, "scratch", lambda _: env)
-    monkeypatch.setattr(queries, "stream_table", lambda *_: parquet_stream(spark, str(tmp_path), max_files=1))
+    monkeypatch.setattr(
+        queries, "stream_table", lambda *_: parquet_stream(spark, str(tmp_path), max_files=1)
+    )
 
     def land_and_run(*parts):
         for part in parts:
@@ -86,7 +94,9 @@ def test_late_and_timely_orders_add_up(spark, env, odd_snapshot):
 
 
 def test_the_feed_stores_books_with_orders_and_raw_text_in_quarantine(spark, env, tmp_path):
-    good = '{"order_id": 1, "order_timestamp": "2025-01-01", "quantity": 2, "books": [{"book_id": "B"}]}'
+    good = json.dumps(
+        {"order_id": 1, "order_timestamp": "2025-01-01", "quantity": 2, "books": [{"book_id": "B"}]}
+    )
     lines = frame(spark, "line_id bigint, raw_line string", [(1, good), (2, good[:20])])
     lines.write.mode("append").parquet(str(tmp_path))
     accepted, quarantined = streams.split_order_feed(env, parquet_stream(spark, str(tmp_path)))
@@ -99,7 +109,9 @@ def test_a_table_does_not_take_batches_from_another_checkpoint(spark, env, tmp_p
 
     def run(checkpoint):
         stream = parquet_stream(spark, str(tmp_path))
-        for_each_batch(env.warehouse, stream, checkpoint, lambda b: b.append(env.silver("t"), b.rows))
+        for_each_batch(
+            env.warehouse, stream, checkpoint, lambda b: b.append(env.silver("t"), b.rows)
+        )
 
     run(env.checkpoint("one"))
     with pytest.raises(StreamingQueryException, match="another checkpoint"):

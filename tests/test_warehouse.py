@@ -27,7 +27,9 @@ def warehouse(env):
 def test_a_table_is_replaced_from_itself_with_new_columns_and_partitions(spark, warehouse, table):
     warehouse.replace(table, frame(spark, COLUMNS, [(1, "a"), (2, "b")]), ["part"])
     old_files = files_under(warehouse.root)
-    warehouse.replace(table, warehouse.read(table).selectExpr("n * 10 AS m", "n > 1 AS big"), ["big"])
+    warehouse.replace(
+        table, warehouse.read(table).selectExpr("n * 10 AS m", "n > 1 AS big"), ["big"]
+    )
 
     assert_rows(spark.sql(f"SELECT * FROM {table}"), [(10, False), (20, True)])
     assert_rows(spark.sql(f"SHOW PARTITIONS {table}"), ["big=false", "big=true"])
@@ -37,7 +39,10 @@ def test_a_table_is_replaced_from_itself_with_new_columns_and_partitions(spark,
 
 def test_awkward_partition_values_and_folders_come_back(spark, tmp_path, table, configure):
     configure("spark.sql.session.timeZone", "America/New_York")
-    times = [datetime(2025, 11, 2, hour, 30, 0, 1) for hour in (5, 6)] + [datetime(2025, 3, 9, 2, 30), None]
+    times = [datetime(2025, 11, 2, hour, 30, 0, 1) for hour in (5, 6)] + [
+        datetime(2025, 3, 9, 2, 30),
+        None,
+    ]
     rows = list(zip(range(4), times, ["a/b=c", "it's 100%", "a b+\\", None]))
     warehouse = Warehouse(spark, str(tmp_path / "it's a folder"))
     warehouse.replace(table, frame(spark, "n int, at timestamp, part string", rows), ["at", "part"])
@@ -47,14 +52,21 @@ def test_awkward_partition_values_and_folders_come_back(spark, tmp_path, table,
 def test_a_failing_write_leaves_the_old_table(spark, warehouse, table):
     warehouse.replace(table, spark.range(100, numPartitions=4))
     with pytest.raises(PySparkException, match="halfway"):
-        warehouse.replace(table, warehouse.read(table).where("assert_true(id < 90, 'halfway') IS NULL"))
+        warehouse.replace(
+            table, warehouse.read(table).where("assert_true(id < 90, 'halfway') IS NULL")
+        )
     assert_rows(warehouse.read(table), range(100))
 
 
 @pytest.mark.parametrize("statement", [None, *range(1, 7)])
-def test_a_rewrite_that_stops_anywhere_leaves_a_whole_version(spark, env, table, monkeypatch, statement):
+def test_a_rewrite_that_stops_anywhere_leaves_a_whole_version(
+    spark, env, table, monkeypatch, statement
+):
     columns = "country string, town string, cod_town string, province string, delivery_no int"
-    old, new = [("x", " A", "", "p", 1), ("y", "B", "C", None, 2)], [("x", "A", "", 1, False), ("y", "B", "C", 2, True)]
+    old, new = [("x", " A", "", "p", 1), ("y", "B", "C", None, 2)], [
+        ("x", "A", "", 1, False),
+        ("y", "B", "C", 2, True),
+    ]
     env.store(table, frame(spark, columns, old), ["delivery_no"])
     if statement:
         stop_at(monkeypatch, spark, "sql", call=statement)
@@ -111,7 +123,12 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse, table):
 
 
 @pytest.mark.parametrize(
-    ("mode", "kept"), [("Overwrite", [2, 3]), ("append", [1, 2, 3]), ("ignore", [1]), ("error", [1])]
+    ("mode", "kept"), [
+        ("Overwrite", [2, 3]),
+        ("append", [1, 2, 3]),
+        ("ignore", [1]),
+        ("error", [1]),
+    ]
 )
 def test_save_modes(spark, warehouse, table, mode, kept):
     warehouse.write(table, frame(spark, COLUMNS, [(1, "a")]), mode, ["part"])
@@ -135,16 +152,25 @@ def test_replacing_rows_keeps_the_definition(spark, warehouse, table):
     warehouse.replace(table, frame(spark, "n bigint, part string", [(1, "a")]), ["part"])
     warehouse.replace_rows(table, frame(spark, "PART string, n int", [("b", 2)]))
     assert warehouse.read(table).dtypes == [("n", "bigint"), ("part", "string")]
-    assert (rows_of(warehouse.read(table)), warehouse.partition_columns(table)) == ([(2, "b")], ["part"])
+    assert (rows_of(warehouse.read(table)), warehouse.partition_columns(table)) == (
+        [(2, "b")],
+        ["part"],
+    )
     with pytest.raises(SchemaChangeError):
         warehouse.replace_rows(table, warehouse.read(table).withColumn("extra", F.lit(1)))
 
 
 def test_replacing_partitions_carries_the_others_over(spark, warehouse, table):
-    warehouse.replace_partitions(table, frame(spark, COLUMNS, [(1, "a"), (2, "b"), (3, None)]), ["part"], {"x": 1})
-    warehouse.replace_partitions(table, frame(spark, COLUMNS, [(4, "b"), (5, "c")]), ["part"], {"y": 2})
+    warehouse.replace_partitions(
+        table, frame(spark, COLUMNS, [(1, "a"), (2, "b"), (3, None)]), ["part"], {"x": 1}
+    )
+    warehouse.replace_partitions(
+        table, frame(spark, COLUMNS, [(4, "b"), (5, "c")]), ["part"], {"y": 2}
+    )
     warehouse.write(table, frame(spark, COLUMNS, [(6, "a"), (7, "d")]), "append")
-    assert_rows(warehouse.read(table), [(1, "a"), (3, None), (4, "b"), (5, "c"), (6, "a"), (7, "d")])
+    assert_rows(
+        warehouse.read(table), [(1, "a"), (3, None), (4, "b"), (5, "c"), (6, "a"), (7, "d")]
+    )
     assert warehouse.properties(table) == {"x": 1, "y": 2}
     [replaced] = warehouse.unused_folders(table)
     assert_rows(spark.read.parquet(replaced), [2])
