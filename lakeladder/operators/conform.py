@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, Stru
 
 from lakeladder.errors import RuleError
 from lakeladder.functions.casts import is_missing, lenient_cast
-from lakeladder.functions.json_text import parse_json_object
+from lakeladder.functions.json_text import is_json_object, parse_json_object
 from lakeladder.functions.names import find_name, named
 from lakeladder.functions.times import STAMP, STAMP_DAY, utc_day
 from lakeladder.operators.profile import one_row_each
@@ -51,7 +51,7 @@ def split_rejects(rows: DataFrame, rules: Sequence[ConformRule]) -> tuple[DataFr
     checks = []
     for rule in rules:
         field = _source_field(rows.schema, rule)
-        checks.append(F.when(_is_lost(field, _converted(field, rule)), field.name))
+        checks.append(F.when(_is_lost(field, rule), field.name))
     rejected = F.array_distinct(F.array_compact(F.array(*checks)))
     accepted = F.coalesce(*checks).isNull()
     return rows.where(accepted), rows.where(~accepted).withColumn(REJECTED, rejected)
@@ -86,7 +86,7 @@ def rule_effects(rows: DataFrame, rules: Sequence[ConformRule]) -> DataFrame:
         return F.struct(
             F.lit(rule.output_column).alias("column_name"),
             F.count("*").alias("row_count"),
-            F.count_if(_is_lost(field, converted)).alias("nulled_count"),
+            F.count_if(_is_lost(field, rule)).alias("nulled_count"),
             F.count_if(altered).alias("altered_count"),
         )
 
@@ -125,7 +125,7 @@ def _output(field: StructField, rule: ConformRule) -> Column:
     if rule.on_bad_value == "fail":
         complaint = F.lit(f"Bad value in {rule.source}.{field.name}: ")
         failure = F.raise_error(F.concat(complaint, named(field.name).cast("string")))
-        value = F.when(_is_lost(field, value), failure).otherwise(value)
+        value = F.when(_is_lost(field, rule), failure).otherwise(value)
     return F.explode_outer(value) if rule.explodes else value
 
 
@@ -133,7 +133,7 @@ def _converted(field: StructField, rule: ConformRule) -> Column:
     value, source = named(field.name), field.dataType
     if rule.struct_fields:
         struct = _parse_type(f"struct<{rule.struct_fields}>")
-        if rule.parses_json and isinstance(source, StringType):
+        if _parses_text(field, rule):
             return parse_json_object(value, struct)
         if isinstance(source, StructType) and not rule.explodes:
             return lenient_cast(value, source, struct, rule.match_by)
@@ -148,8 +148,15 @@ def _converted(field: StructField, rule: ConformRule) -> Column:
     return F.trim(value) if rule.cast_type.lower() == "string" else value
 
 
-def _is_lost(field: StructField, converted: Column) -> Column:
-    return ~is_missing(named(field.name), field.dataType) & converted.isNull()
+def _is_lost(field: StructField, rule: ConformRule) -> Column:
+    present = ~is_missing(named(field.name), field.dataType)
+    if _parses_text(field, rule):
+        return present & ~is_json_object(named(field.name))
+    return present & _converted(field, rule).isNull()
+
+
+def _parses_text(field: StructField, rule: ConformRule) -> bool:
+    return bool(rule.parses_json and rule.struct_fields and isinstance(field.dataType, StringType))
 
 
 @cache

@@ -8,7 +8,7 @@ rewritten as text. Catalyst optimises the structs away.
 
 from __future__ import annotations
 
-import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +18,10 @@ from lakeladder.errors import RuleError
 from lakeladder.functions.names import find_name, named
 from lakeladder.operators.conditions import implied_comparisons, mentions
 from lakeladder.operators.joins import balanced_join
-from lakeladder.operators.keyless_joins import fan_out, range_join
+from lakeladder.operators.keyless_joins import block_join, fan_out, range_join
 from lakeladder.operators.salting import Side
 from lakeladder.rules import JoinRule
 
-log = logging.getLogger(__name__)
-
 # For each alias, its table's own column names and the names that they have in the result.
 Aliases = Mapping[str, Mapping[str, str]]
 
@@ -95,6 +93,9 @@ def _join(rule: JoinRule, left: DataFrame, right: DataFrame) -> DataFrame:
     def side(rows: DataFrame, *keys: Column) -> Side:
         return Side(rows, keys, tested=_columns_read(text, rows))
 
+    if _reads_ungroupable(text, left) or _reads_ungroupable(text, right):
+        return left.join(right, condition, rule.how)
+
     if pairs := _equal_keys(text, left, right):
         ours, theirs = zip(*pairs)
         return balanced_join(side(left, *ours), side(right, *theirs), condition, rule.how)
@@ -105,8 +106,7 @@ def _join(rule: JoinRule, left: DataFrame, right: DataFrame) -> DataFrame:
         if joined is not None:
             return joined
 
-    log.warning("%r has no plain equality or range, so its skew is left to Spark.", text)
-    return left.join(right, condition, rule.how)
+    return block_join(side(left), side(right), condition, rule.how)
 
 
 def _equal_keys(condition: str, left: DataFrame, right: DataFrame) -> list[tuple[Column, Column]]:
@@ -137,5 +137,12 @@ def _on_own_sides(ours: str, left: DataFrame, theirs: str, right: DataFrame) ->
     return bool(_columns_read(ours, left) and _columns_read(theirs, right) and not crosses)
 
 
+def _reads_ungroupable(condition: str, rows: DataFrame) -> bool:
+    """Balancing groups rows by what the condition reads, which maps and variants do not allow."""
+    types = dict(rows.dtypes)
+    read = [types[column] for column in _columns_read(condition, rows)]
+    return any(re.search(r"\bmap<|\bvariant\b(?!:)", data_type) for data_type in read)
+
+
 def _columns_read(expression: str, rows: DataFrame) -> list[str]:
     return [column for column in rows.columns if mentions(expression, column, unqualified=True)]

@@ -13,7 +13,7 @@ from lakeladder.functions.draws import hashable_columns, uniform
 from lakeladder.functions.names import named
 from lakeladder.functions.text import match_key, trimmed_or_null
 from lakeladder.functions.times import STAMP, STAMP_DAY
-from lakeladder.operators.joins import lookup_join
+from lakeladder.operators.joins import lookup_where
 from lakeladder.operators.ordered import last_known
 
 # The approximate median is off by at most one rank in this many.
@@ -84,8 +84,7 @@ def fill_from_table(
     values = lookup.groupBy(keyed(lookup_key).alias("_key")).agg(
         F.min(trimmed_or_null(lookup_value)).alias("_found")
     )
-    joined = lookup_join(rows, values, "_key", keyed(key))
-    return _put(joined, column, F.col("_found"), overwrite).drop("_found")
+    return _put_by_key(rows, column, keyed(key), values, overwrite)
 
 
 def fill_at_random(
@@ -121,17 +120,15 @@ def fill_by_vote(rows: DataFrame, column: str, key: str) -> DataFrame:
 
     Adds ``votes``, the number of rows behind a filled value; it is null on all other rows.
     """
-    missing = _missing(rows, column)
     winners = (
-        rows.where(~missing)
+        rows.where(~_missing(rows, column))
         .groupBy(match_key(key).alias("_key"), named(column).alias("value"))
         .agg((-F.count("*")).alias("rank"))
         .groupBy("_key")
         .agg(F.min(F.struct("rank", "value")).alias("best"))
         .selectExpr("_key", "best.value AS _found", "-best.rank AS votes")
     )
-    joined = lookup_join(rows, winners, "_key", F.when(missing, match_key(key)))
-    return _put(joined, column, F.col("_found")).drop("_found")
+    return _put_by_key(rows, column, match_key(key), winners)
 
 
 def fill_with_median(rows: DataFrame, column: str, key: str) -> DataFrame:
@@ -139,8 +136,7 @@ def fill_with_median(rows: DataFrame, column: str, key: str) -> DataFrame:
     medians = rows.groupBy(match_key(key).alias("_key")).agg(
         F.percentile_approx(named(column), 0.5, _MEDIAN_ACCURACY).alias("_found")
     )
-    joined = lookup_join(rows, medians, "_key", match_key(key))
-    return _put(joined, column, F.col("_found")).drop("_found")
+    return _put_by_key(rows, column, match_key(key), medians)
 
 
 def fill_forward(
@@ -163,6 +159,15 @@ def fill_forward(
     return _put(traced, column, known["value"]).drop("_known")
 
 
+def _put_by_key(
+    rows: DataFrame, column: str, key: Column, values: DataFrame, overwrite: bool = False
+) -> DataFrame:
+    """Put in the value ``_found`` that ``values`` has for each ``_key``."""
+    wanted = F.lit(True) if overwrite else _missing(rows, column)
+    joined = lookup_where(rows, wanted, values, "_key", key)
+    return _put(joined, column, F.col("_found"), overwrite).drop("_found")
+
+
 def _put(rows: DataFrame, column: str, found: Column, overwrite: bool = False) -> DataFrame:
     wanted = found if overwrite else F.when(_missing(rows, column), found)
     return rows.withColumn(column, F.coalesce(wanted, named(column)))

@@ -30,8 +30,19 @@ def lookup_join(
     ``keys_from`` gives the facts as they were before it, so that counting keys repeats no join.
     """
     asking = Side(facts, [named(on) if key is None else key], counted=keys_from)
-    known = lookup.withColumnRenamed(on, "_lookup_key").where("_lookup_key IS NOT NULL")
-    return _join_unique(asking, known, "_lookup_key", "left").drop("_lookup_key")
+    return _join_unique(asking, _measured(lookup), on, "left")
+
+
+def lookup_where(
+    facts: DataFrame, wanted: Column, lookup: DataFrame, on: str, key: Column
+) -> DataFrame:
+    """Like :func:`lookup_join` for the ``wanted`` facts. The others get nulls and no shuffle."""
+    lookup = _measured(lookup)
+    if fits_broadcast(lookup):
+        return _join_unique(Side(facts, [F.when(wanted, key)]), lookup, on, "left")
+    others = facts.where(~wanted.eqNullSafe(True))
+    found = _join_unique(Side(facts.where(wanted), [key]), lookup, on, "left")
+    return found.unionByName(others, allowMissingColumns=True)
 
 
 def balanced_join(left: Side, right: Side, condition: Column, how: str) -> DataFrame:
@@ -78,16 +89,19 @@ def _existence_join(left: Side, right: Side, condition: Column, how: str) -> Dat
     # One key has many distinct partners. An inner join can spread them and tell what has matched.
     tested = F.struct(*map(named, left.tested))
     pairs = _inner_join(_distinct_tests(left), right, condition)
-    matched = pairs.select(tested.alias("_matched")).distinct()
+    matched = _measured(pairs.select(tested.alias("_matched")).distinct())
     return _join_unique(Side(left.rows, [tested]), matched, "_matched", how)
 
 
 def _join_unique(left: Side, right: DataFrame, on: str, how: str) -> DataFrame:
-    """Join by the left side's one key to rows that each have another value of ``on``."""
-    right, condition = _measured(right), left.keys[0] == F.col(on)
+    """Join by the left side's one key to rows that differ in ``on``, and leave that column out."""
+    key = F.col("_lookup_key")
+    right = right.withColumnRenamed(on, "_lookup_key")
     if fits_broadcast(right):
-        return left.rows.join(F.broadcast(right), condition, how)
-    return salted_join(left, Side(right, [F.col(on)]), condition, how)
+        joined = left.rows.join(F.broadcast(right), left.keys[0] == key, how)
+    else:
+        joined = salted_join(left, Side(right, [key]), left.keys[0] == key, how)
+    return joined.drop("_lookup_key")
 
 
 def _distinct_tests(side: Side) -> Side:

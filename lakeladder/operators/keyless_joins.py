@@ -1,7 +1,8 @@
-"""Joins whose condition has no equality, done without comparing every row with every other."""
+"""Joins whose condition has no equality, kept balanced and free of unchecked broadcasts."""
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import replace
 
@@ -9,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from lakeladder.errors import RuleError
 from lakeladder.functions.buckets import bucket_of
 from lakeladder.functions.names import named
 from lakeladder.functions.times import from_utc_clock
 from lakeladder.operators.joins import balanced_join
 from lakeladder.operators.salting import Side
 
+log = logging.getLogger(__name__)
+
 MAX_FAN_OUT = 10_000
 _RANGE_BUCKETS = 4096
 
@@ -56,18 +58,35 @@ def range_join(points: Side, ranges: Side, condition: Column, how: str) -> DataF
     ).drop("_point_bucket", "_range_bucket")
 
 
-def fan_out(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pair every row of one side with each row of the other, which has to be a short list.
+def fan_out(left: DataFrame, right: DataFrame, max_listed: int = MAX_FAN_OUT) -> DataFrame:
+    """Pair every row of one side with each row of the other, which is meant to be a short list.
 
-    The list is counted, packed into one array and unpacked beside each row, so the work grows
-    only with the long side. Two long sides are refused, since their pairs could not be stored.
+    The list is counted, packed into one array and unpacked beside each row, so nothing is
+    shuffled. If both sides are longer than ``max_listed``, they are paired block by block.
     """
     for long, short in ((left, right), (right, left)):
-        if short.limit(MAX_FAN_OUT + 1).count() <= MAX_FAN_OUT:
+        if short.limit(max_listed + 1).count() <= max_listed:
             packed = short.agg(F.collect_list(F.struct("*"))).scalar()
             paired = long.withColumn("_partners", packed).select("*", F.inline("_partners"))
             return paired.select(*map(named, left.columns + right.columns))
-    raise RuleError(f"A join without a condition needs a side of at most {MAX_FAN_OUT} rows.")
+    return block_join(Side(left, []), Side(right, []), F.lit(True), "inner")
+
+
+def block_join(left: Side, right: Side, condition: Column, how: str) -> DataFrame:
+    """The last resort, for a condition that says nothing about which rows can match.
+
+    Spark would broadcast one side of an outer join whatever its size. Giving all rows the same
+    key instead broadcasts only a small side, and cuts two large ones into blocks like any hot key.
+    """
+    log.warning("A join with neither an equality nor a range has to try every pair of rows.")
+    # Always 0, but unlike a literal it is not optimised out of the joins that use it as a key.
+    zero = F.least(F.spark_partition_id(), F.lit(0))
+    return balanced_join(
+        _keyed_by(left, left.rows.withColumn("_left_key", zero), "_left_key"),
+        _keyed_by(right, right.rows.withColumn("_right_key", zero), "_right_key"),
+        condition,
+        how,
+    ).drop("_left_key", "_right_key")
 
 
 def _quantiles(starts: DataFrame) -> list[float]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeladder.functions.draws import uniform
-from lakeladder.operators.joins import lookup_join
+from lakeladder.operators.joins import lookup_join, lookup_where
 from lakeladder.session import materialize
 
 MAX_LABELS = 100
@@ -77,7 +77,7 @@ def predict_label(
         .agg(F.expr(f"array({', '.join(scores)}) AS scores"))
         .select("_text", F.element_at(names, best_slot).alias(name))
     )
-    predicted = lookup_join(rows, predictions, "_text", text_id)
+    predicted = lookup_where(rows, wanted, predictions, "_text", text_id)
     return predicted.withColumn(name, F.when(wanted, F.coalesce(name, F.lit(labels[0].label))))
 
 

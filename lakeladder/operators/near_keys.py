@@ -55,7 +55,7 @@ def _rests(keys: DataFrame, others: DataFrame) -> DataFrame:
     longest_other = others.agg(F.max(F.length("key"))).scalar()
     return (
         keys.where(F.length("key") <= longest_other + 1)
-        .repartition(shuffle_partitions(keys.sparkSession), "key")
+        .repartition(shuffle_partitions(keys.sparkSession))
         .selectExpr("key", "explode(sequence(0, length(key))) AS place")
         .selectExpr(
             "key",

@@ -43,21 +43,26 @@ def ingest_rules(env: Environment, landing_path: str, *tables: str) -> list[Inge
 
 
 def load_file_tables(
-    env: Environment, source: str, *, seed: int = 0, refresh_orders: bool = True
+    env: Environment, source: str, *, seed: int = 0, single_pass: bool = False
 ) -> dict[str, DataFrame]:
     """Create or replace customers, orders, books_unparsed and books from a source folder.
 
-    With ``refresh_orders``, the orders are read once more after they are created, to take in files
-    that landed in the meantime.
+    The customers are then rewritten with an ``iso_code``, and the orders are read once more to
+    take in files that landed in the meantime. With ``single_pass`` every table is written once:
+    customers get their code on the way, and later order files wait for the next load.
     """
+    customer_folder, order_folder = f"{source}/{CUSTOMER_FOLDER}", f"{source}/{ORDER_FOLDER}"
 
     def customers() -> DataFrame:
-        load_customers(env, f"{source}/{CUSTOMER_FOLDER}")
+        if single_pass:
+            exported = read_customer_export(env.spark, customer_folder)
+            return _replace(env, "customers", _with_iso_codes(env, exported, seed))
+        load_customers(env, customer_folder)
         return assign_iso_codes(env, seed)
 
     def orders() -> DataFrame:
-        created = load_orders(env, f"{source}/{ORDER_FOLDER}")
-        return reload_orders(env, f"{source}/{ORDER_FOLDER}") if refresh_orders else created
+        created = load_orders(env, order_folder)
+        return created if single_pass else reload_orders(env, order_folder)
 
     loads = {
         "customers": customers,
@@ -121,11 +126,7 @@ def assign_iso_codes(env: Environment, seed: int = 0) -> DataFrame:
 
     The draw follows the id, so a customer keeps its market in all its versions and in every load.
     """
-    register_functions(env, seed)
-    draw_key = "coalesce(trim(string(customer_id)), to_json(struct(*)))"
-    customers = env.read_bronze("customers").drop("iso_code")
-    coded = customers.selectExpr("*", f"get_country_{env.name}({draw_key}) AS iso_code")
-    return _replace(env, "customers", coded)
+    return _replace(env, "customers", _with_iso_codes(env, env.read_bronze("customers"), seed))
 
 
 def customer_domains(env: Environment) -> DataFrame:
@@ -135,5 +136,11 @@ def customer_domains(env: Environment) -> DataFrame:
     return customers.selectExpr("email", f"get_url_{env.name}(email) AS domain")
 
 
+def _with_iso_codes(env: Environment, customers: DataFrame, seed: int) -> DataFrame:
+    register_functions(env, seed)
+    draw = f"get_country_{env.name}(coalesce(trim(string(customer_id)), to_json(struct(*))))"
+    return customers.drop("iso_code").selectExpr("*", f"{draw} AS iso_code")
+
+
 def _replace(env: Environment, table: str, rows: DataFrame) -> DataFrame:
     return env.store(env.bronze(table), rows)

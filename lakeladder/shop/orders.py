@@ -146,9 +146,11 @@ def daily_order_report(env: Environment, load_no: int | None) -> DataFrame:
 def _with_details(
     lines: DataFrame, books: DataFrame, customers: DataFrame, keys_from: DataFrame | None = None
 ) -> DataFrame:
+    """Add the buyer's short country code first, so that no shuffle has to carry the book's text."""
     keys_from = lines if keys_from is None else keys_from
-    with_book = lookup_join(lines, books, "book_id", keys_from=keys_from)
-    return lookup_join(with_book, customer_countries(customers), "customer_id", keys_from=keys_from)
+    placed = lookup_join(lines, customer_countries(customers), "customer_id", keys_from=keys_from)
+    detailed = lookup_join(placed, books, "book_id", keys_from=keys_from)
+    return detailed.select(*lines.columns, *books.drop("book_id").columns, "iso_code")
 
 
 def _finite_or_zero(amount: Column) -> Column:

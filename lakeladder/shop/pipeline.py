@@ -40,7 +40,7 @@ def run_pipeline(
         env.spark,
         [
             lambda: ingest_all(env.warehouse, ingest_rules(env, landing_path)),
-            lambda: load_file_tables(env, source, seed=seed, refresh_orders=False),
+            lambda: load_file_tables(env, source, seed=seed, single_pass=True),
         ],
     )
     conform_all(env.warehouse, conform, shop_fills(seed), incremental=incremental)

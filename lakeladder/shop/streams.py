@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from lakeladder.rules import rules_for
 from lakeladder.shop.catalogue import usable_changes
 from lakeladder.shop.rules import conform_rules, join_rules
 from lakeladder.shop.silver import shop_fills
-from lakeladder.streaming.batches import BUCKET, Batch, cached, for_each_batch, in_buckets
+from lakeladder.streaming.batches import Batch, cached, for_each_batch
 from lakeladder.streaming.lateness import route_late_rows
+from lakeladder.streaming.merges import KeyedTable
 
 # The books are read as text first: a mistyped element would derail the parse of the whole order.
 FEED_ORDER = (
@@ -90,59 +92,47 @@ def append_unseen_towns(env: Environment, towns: DataFrame) -> DataFrame:
     return env.warehouse.read(table)
 
 
-def upsert_orders(
-    env: Environment, orders: DataFrame, ids_per_bucket: int = 2**26, buckets: int = 16384
-) -> DataFrame:
-    """Keep in ``orders_current`` the last delivered version of each order, and how often it came.
-
-    Buckets are runs of neighbouring ids, so a delivery of recent orders rewrites few of them. The
-    two sizes must stay the same for the life of the table.
-    """
-    table = env.silver("orders_current")
-    bucket = F.expr(f"pmod(order_id div {int(ids_per_bucket)}, {int(buckets)})")
-
-    def combine(versions: DataFrame) -> DataFrame:
-        return latest_per_key(
-            versions,
-            "order_id",
-            ["delivery_no", "order_timestamp", "total", "quantity", "customer_id"],
-            first_delivery=F.min("first_delivery"),
-            times_sent=F.sum("times_sent"),
-        )
-
+def upsert_orders(env: Environment, orders: DataFrame) -> DataFrame:
+    """Keep in ``orders_current`` each order's last delivered version, and how often it came."""
+    last_delivered = partial(
+        latest_per_key,
+        key="order_id",
+        order=["delivery_no", "order_timestamp", "total", "quantity", "customer_id"],
+        first_delivery=F.min("first_delivery"),
+        times_sent=F.sum("times_sent"),
+    )
+    table = KeyedTable(env.silver("orders_current"), "order_id", last_delivered, rising_key=True)
     for_each_batch(
         env.warehouse,
         orders.selectExpr("*", "delivery_no AS first_delivery", "1L AS times_sent"),
         env.checkpoint("orders_current"),
-        lambda batch: batch.merge(table, batch.rows, combine, bucket),
+        lambda batch: batch.merge(table, batch.rows),
     )
-    return env.warehouse.read(table)
+    return env.warehouse.read(table.name)
 
 
-def merge_book_changes(env: Environment, changes: DataFrame, buckets: int = 16) -> DataFrame:
+def merge_book_changes(env: Environment, changes: DataFrame) -> DataFrame:
     """Apply the change feed to ``catalogue``, which starts as the bronze books, and return it.
 
     A deleted book keeps a row marked ``deleted``, so that an older change arriving later cannot
-    bring it back. The number of buckets must stay the same for the life of the table.
+    bring it back. Among the bronze rows of a book, which have no change, the dearest counts.
     """
-    table, bucket = env.silver("catalogue"), F.pmod(F.xxhash64("book_id"), buckets)
-    if not env.warehouse.exists(table):
+    deciding = partial(latest_per_key, key="book_id", order=["changed_at", "change_id", "price"])
+    table = KeyedTable(env.silver("catalogue"), "book_id", deciding)
+    if not env.warehouse.exists(table.name):
         books = env.read_bronze("books").withColumn("book_id", trimmed_or_null("book_id"))
-        standing = latest_per_key(books.select(_BOOK_FIELDS), "book_id", ["price"]).selectExpr(
+        standing = books.select(_BOOK_FIELDS).selectExpr(
             "*", "timestamp(null) AS changed_at", "bigint(null) AS change_id", "false AS deleted"
         )
-        env.warehouse.replace(table, in_buckets(standing, bucket, buckets), [BUCKET])
-
-    def combine(versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, "book_id", ["changed_at", "change_id"])
+        table.merge(env.warehouse, standing)
 
     for_each_batch(
         env.warehouse,
         usable_changes(changes).select(*_BOOK_FIELDS, "changed_at", "change_id", "deleted"),
         env.checkpoint("catalogue"),
-        lambda batch: batch.merge(table, batch.rows, combine, bucket),
+        lambda batch: batch.merge(table, batch.rows),
     )
-    return env.warehouse.read(table).where(~F.col("deleted"))
+    return env.warehouse.read(table.name).where(~F.col("deleted"))
 
 
 def update_daily_sales(env: Environment, orders: DataFrame) -> DataFrame:

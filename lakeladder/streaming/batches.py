@@ -10,19 +10,17 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeladder.errors import CheckpointError
 from lakeladder.functions.names import quoted
 from lakeladder.session import fits_broadcast
 from lakeladder.sources.warehouse import Warehouse
+from lakeladder.streaming.merges import KeyedTable
 from lakeladder.streaming.runs import run_until_caught_up
 
 BATCH = "batch_no"
-BUCKET = "bucket_no"
-
-_MAX_FILES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -37,7 +35,8 @@ class Batch:
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, as a partition of their own."""
         if not self._is_in(table):
-            self._store(table, rows.withColumn(BATCH, F.lit(self.number).cast("bigint")), BATCH)
+            numbered = rows.withColumn(BATCH, F.lit(self.number).cast("bigint"))
+            self.warehouse.replace_partitions(table, numbered, [BATCH], self._progress)
 
     def append_unseen(self, table: str, rows: DataFrame) -> None:
         """Add the distinct rows that the table lacks, null being equal to null.
@@ -55,21 +54,14 @@ class Batch:
             unseen = unseen.join(seen, same, "anti")
         self.append(table, unseen)
 
-    def merge(
-        self, table: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], bucket: Column
-    ) -> None:
-        """Fold rows into a table that has one row per key, rewriting only the buckets they touch.
+    def merge(self, table: KeyedTable, rows: DataFrame) -> None:
+        """Fold rows into a table that has one row per key."""
+        if not self._is_in(table.name):
+            table.merge(self.warehouse, rows, self._progress)
 
-        ``combine`` reduces any mix of stored and new rows to one per key, and ``bucket`` assigns
-        each key to one of a fixed number of partitions.
-        """
-        if self._is_in(table):
-            return
-        touched = [row[0] for row in rows.select(bucket).dropna().distinct().collect()]
-        if self.warehouse.exists(table):
-            stored = self.warehouse.read(table).where(F.col(BUCKET).isin(touched))
-            rows = stored.drop(BUCKET).unionByName(rows)
-        self._store(table, in_buckets(combine(rows), bucket, len(touched)), BUCKET)
+    @property
+    def _progress(self) -> dict[str, str | int]:
+        return {"stream_id": self.stream_id, "last_batch": self.number}
 
     def _is_in(self, table: str) -> bool:
         progress = self.warehouse.properties(table)
@@ -77,10 +69,6 @@ class Batch:
             raise CheckpointError(f"{table} was written with another checkpoint.")
         return progress.get("last_batch", -1) >= self.number
 
-    def _store(self, table: str, rows: DataFrame, partition: str) -> None:
-        progress = {"stream_id": self.stream_id, "last_batch": self.number}
-        self.warehouse.replace_partitions(table, rows, [partition], progress)
-
 
 def for_each_batch(
     warehouse: Warehouse,
@@ -99,12 +87,6 @@ def for_each_batch(
     run_until_caught_up(writer, checkpoint)
 
 
-def in_buckets(rows: DataFrame, bucket: Column, bucket_count: int) -> DataFrame:
-    """Add the bucket column. With many buckets, gather their rows so that each gets few files."""
-    rows = rows.withColumn(BUCKET, bucket.cast("int"))
-    return rows.hint("rebalance", BUCKET) if bucket_count > _MAX_FILES_PER_TASK else rows
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that go to several tables; a lost executor only means computing them again."""

@@ -14,7 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from lakeladder.errors import CheckpointError, RuleError, SchemaChangeError, TableExistsError
 from lakeladder.functions.names import find_name
@@ -56,9 +56,9 @@ def ingest_table(
 ) -> DataFrame:
     """Append the files that are new since the last run, and return the table.
 
-    Rows get ``ExtractedAt`` and the constant columns in ``tags``. A column that is new in the
-    files is added to the table, and is null in older rows. With ``reset`` the whole folder is
-    read again into a new version of the table, which replaces the old one once it is complete.
+    Rows get ``ExtractedAt`` and the constant columns in ``tags``. A column or nested field that is
+    new in the files is added to the table, and is null in older rows. With ``reset`` the whole
+    folder is read again into a new version of the table, which takes over once it is complete.
     """
     spark, table = warehouse.spark, rule.target
     current = None if reset else _streamed_version(warehouse, table)
@@ -93,7 +93,9 @@ def _streamed_version(warehouse: Warehouse, table: str) -> TableVersion | None:
     return version
 
 
-def _landed_schema(warehouse: Warehouse, rule: IngestRule, current: TableVersion | None):
+def _landed_schema(
+    warehouse: Warehouse, rule: IngestRule, current: TableVersion | None
+) -> StructType:
     """All columns that the landed files have, or had before they were archived."""
     known = StructType.fromDDL(current.properties["landed_columns"]) if current else StructType()
     try:
@@ -136,13 +138,19 @@ def _version_to_write(
     return current if replace(grown, number=current.number) == current else grown
 
 
-def _widened(known: StructType, incoming: StructType, table: str) -> StructType:
-    """The known columns followed by the new ones; a known column must keep its type."""
-    added = []
-    for field in incoming:
-        name = find_name(field.name, known.names)
-        if name is None:
-            added.append(field)
-        elif (old := known[name].dataType.simpleString()) != (new := field.dataType.simpleString()):
-            raise SchemaChangeError(f"{table}.{name} has changed its type from {old} to {new}.")
-    return StructType(known.fields + added)
+def _widened(known: DataType, incoming: DataType, path: str) -> DataType:
+    """The known fields followed by the new ones, at any depth; a known field must keep its type."""
+    match known, incoming:
+        case StructType(), StructType():
+            types = {field.name: field.dataType for field in known}
+            for field in incoming:
+                if name := find_name(field.name, known.names):
+                    types[name] = _widened(types[name], field.dataType, f"{path}.{name}")
+                else:
+                    types[field.name] = field.dataType
+            return StructType([StructField(name, own) for name, own in types.items()])
+        case ArrayType(), ArrayType():
+            return ArrayType(_widened(known.elementType, incoming.elementType, path))
+    if (old := known.simpleString()) != (new := incoming.simpleString()):
+        raise SchemaChangeError(f"{path} has changed its type from {old} to {new}.")
+    return known

@@ -56,6 +56,17 @@ def test_new_columns_are_added_to_the_table(env, rule, partition):
     assert_rows(stored.select("n", "gone", "new", "run"), [(1, "a", None, None), (2, None, "b", 2)])
 
 
+def test_new_fields_inside_structs_and_lists_are_added_too(env, rule):
+    land(rule, home=[{"city": "A"}], books=[[{"id": 1}]])
+    ingest_table(env.warehouse, rule)
+    land(rule, home=[{"zip": 9, "city": "B"}], books=[[{"id": 2, "gift": True}]])
+    ingest_table(env.warehouse, rule)
+    grown = env.warehouse.version(rule.target)
+    stored = ingest_table(env.warehouse, rule).select("home", "books")
+    assert_rows(stored, [(("A", None), [(1, None)]), (("B", 9), [(2, True)])])
+    assert env.warehouse.version(rule.target) == grown
+
+
 @pytest.mark.parametrize("beside_old_files", [True, False])
 def test_a_changed_type_stops_the_ingest(env, rule, tmp_path, beside_old_files):
     land(rule, n=[1])

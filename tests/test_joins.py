@@ -5,7 +5,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lakeladder.errors import RuleError
 from lakeladder.operators.conditions import implied_comparisons
 from lakeladder.operators.enrich import enrich
 from lakeladder.operators.frequent import frequent_values
@@ -143,7 +142,22 @@ def test_ranges_of_other_types(spark, axis):
     )
 
 
-def test_any_other_condition_is_left_to_spark(spark):
+@pytest.mark.parametrize("how", ["inner", "full", "semi"])
+def test_large_sides_are_not_broadcast_for_lack_of_a_key(spark, as_if_large, how):
+    left, right = skewed(spark, "k", "x", 1, 600), skewed(spark, "j", "y", 900, 300)
+    condition = "k = j OR x = y + 500"
+    joined = by_rule(left, right, condition, how)
+    assert "NestedLoop" not in plan_of(joined) and "Cartesian" not in plan_of(joined)
+    assert_rows(joined, rows_of(left.join(right, F.expr(condition), how)))
+
+
+def test_a_condition_may_read_a_map(spark):
+    right = spark.range(3).selectExpr("map('key', id) AS attributes")
+    joined = by_rule(spark.range(5).toDF("k"), right, "k = b.attributes['key']", "semi")
+    assert_rows(joined, range(3))
+
+
+def test_any_other_condition_gives_the_rows_of_a_plain_join(spark):
     left, right = spark.range(5).toDF("k"), spark.range(5).toDF("j")
     condition = "k = j AND k > 3 OR k = j + 3"
     assert_rows(
@@ -205,8 +219,13 @@ def test_fan_out_takes_the_short_list_from_either_side(spark):
         assert "Join" not in plan_of(paired)
         assert_rows(paired, [(n, tag) for n in range(MAX_FAN_OUT + 1) for tag in ("a", "a", None)])
     assert fan_out(long, short.limit(0)).count() == 0
-    with pytest.raises(RuleError, match="at most"):
-        fan_out(long, long.toDF("other"))
+
+
+def test_fan_out_pairs_two_long_sides_in_blocks(spark, as_if_large):
+    paired = fan_out(spark.range(210), spark.range(220).toDF("other"), max_listed=200)
+    assert "NestedLoop" not in plan_of(paired) and "Cartesian" not in plan_of(paired)
+    assert_rows(paired, [(a, b) for a in range(210) for b in range(220)])
+    assert largest_task_share(paired) < 0.3
 
 
 def test_frequent_values_among_far_more_values_than_the_sketch_holds(spark):

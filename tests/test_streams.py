@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lakeladder.plans.environment import Environment
 from lakeladder.queries import streams as queries
@@ -14,14 +15,10 @@ from lakeladder.queries import streams_sql
 from lakeladder.shop import streams
 from lakeladder.sources.warehouse import Warehouse
 from lakeladder.streaming.batches import for_each_batch
+from lakeladder.streaming.merges import KeyedTable
 from lakeladder.streaming.runs import parquet_stream
 from tests.support import assert_matches_sql, assert_rows, frame, stop_at
 
-ORDER = (
-    "order_id bigint, order_timestamp timestamp, customer_id bigint, quantity bigint, "
-    "total double, delivery_no int"
-)
-
 
 @pytest.mark.parametrize(
     ("name", "source", "direction", "stopping_write"),
@@ -60,17 +57,23 @@ def test_restart_after_a_stop(
     assert_matches_sql(land_and_run(2, 3), getattr(streams_sql, name.upper()), odd_snapshot)
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, env, tmp_path):
-    def deliver(delivery, *ids):
-        orders = frame(spark, ORDER, [(n, None, None, None, None, delivery) for n in ids])
-        orders.write.mode("append").parquet(str(tmp_path))
-        streams.upsert_orders(env, parquet_stream(spark, str(tmp_path)), ids_per_bucket=10)
-        return env.warehouse.version(env.silver("orders_current")).partitions
+@pytest.mark.parametrize("rising_key", [True, False])
+def test_buckets_grow_with_the_table_and_only_touched_ones_are_rewritten(spark, env, rising_key):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("times").alias("times"))
+
+    table = KeyedTable(env.silver("t"), "id", summed, rising_key, rows_per_bucket=64)
+
+    def deliver(*ids):
+        table.merge(env.warehouse, frame(spark, "id bigint, times bigint", [(n, 1) for n in ids]))
+        return env.warehouse.version(table.name).partitions
 
-    before, after = deliver(1, 1, 11, 12), deliver(2, 12, 21)
-    assert [name for name in after if after[name] == before.get(name)] == ["bucket_no=0"]
-    current = env.read_silver("orders_current").select("order_id", "delivery_no", "times_sent")
-    assert_rows(current, [(1, 1, 1), (11, 1, 1), (12, 2, 2), (21, 2, 1)])
+    assert len(deliver(*range(10), None)) == 1
+    grown = deliver(*range(300))
+    assert len(grown) == 8 and deliver() == grown
+    assert len(deliver(7, 7).items() - grown.items()) == 1
+    expected = [(n, 1 + (n < 10) + 2 * (n == 7)) for n in range(300)]
+    assert_rows(env.read_silver("t").select("id", "times"), expected)
 
 
 def test_a_late_older_change_does_not_revive_a_deleted_book(spark, env, tmp_path):
