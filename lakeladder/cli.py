@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from lakeladder.errors import PipelineError
 from lakeladder.plans.environment import Environment
 from lakeladder.plans.stages import conform_all, enrich_all, preview_conform
 from lakeladder.rules import ConformRule, IngestRule, JoinRule, Rule, read_rules, rules_for
@@ -24,7 +25,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lakeladder").setLevel(logging.INFO)
-    args.run(Environment(args.env, Warehouse(spark or build_session(), args.warehouse)), args)
+    env = Environment(args.env, Warehouse(spark or build_session(), args.warehouse))
+    try:
+        args.run(env, args)
+    except PipelineError as error:
+        others = getattr(error, "__notes__", [])
+        raise SystemExit("\n".join([f"lakeladder: {error}", *others])) from error
 
 
 def _run(env: Environment, args: argparse.Namespace) -> None:

@@ -1,17 +1,21 @@
 """Errors that tell the person running a job what to correct."""
 
 
-class RuleError(ValueError):
+class PipelineError(Exception):
+    """A job cannot go on until its rules, input or tables have been corrected."""
+
+
+class RuleError(PipelineError):
     """A rule is missing, incomplete or does not fit the table it names."""
 
 
-class SchemaChangeError(ValueError):
+class SchemaChangeError(PipelineError):
     """Incoming data does not fit the columns or types of its table."""
 
 
-class TableExistsError(RuntimeError):
+class TableExistsError(PipelineError):
     """A write would replace a table that it has to leave alone."""
 
 
-class CheckpointError(RuntimeError):
+class CheckpointError(PipelineError):
     """A stream's checkpoint does not belong to the table that the stream writes."""

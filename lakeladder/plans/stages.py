@@ -26,7 +26,7 @@ from lakeladder.operators.fill import Fill
 from lakeladder.plans.loads import is_new_load, load_recipe
 from lakeladder.rules import ConformRule, JoinRule, rules_for, targets_of
 from lakeladder.session import in_parallel
-from lakeladder.sources.warehouse import Warehouse, table_key
+from lakeladder.sources.warehouse import Warehouse, in_few_files, table_key
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +69,7 @@ def conform_table(
     accepted, rejected = split_rejects(rows, own) if quarantine else (rows, None)
     silver = with_partition_column(apply_fills(conform(accepted, own), fills), partition)
     if quarantine:
-        store(quarantine_of(target), rejected, [partition] if recipe else [])
+        store(quarantine_of(target), in_few_files(rejected), [partition] if recipe else [])
     store(target, silver, [partition] if partition else [], recipe)
     return warehouse.read(target)
 

@@ -24,6 +24,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A few megabytes of Parquet hold many rows, so they are worth splitting between cores.
     "spark.sql.files.openCostInBytes": "512k",
+    # A task that writes only a few partitions then need not sort its rows by partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.ui.enabled": "false",
 }
 

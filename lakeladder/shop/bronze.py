@@ -16,6 +16,7 @@ from lakeladder.sources.files import (
     read_json_lines,
     read_plain_csv,
 )
+from lakeladder.sources.warehouse import in_few_files
 
 STREAMED_TABLES = ("country", "currency", "towns")
 
@@ -104,7 +105,7 @@ def load_unparsed_books(env: Environment, folder: str) -> DataFrame:
 def load_forthcoming_titles(env: Environment, folder: str) -> DataFrame:
     """Load the lists of forthcoming titles, many small JSON arrays, into a few full-sized files."""
     titles = read_json_arrays(env.spark, folder, TITLE_COLUMNS)
-    return _replace(env, "forthcoming_titles", titles.hint("rebalance"))
+    return _replace(env, "forthcoming_titles", in_few_files(titles))
 
 
 def read_customer_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from lakeladder.rules import rules_for
 from lakeladder.shop.catalogue import usable_changes
 from lakeladder.shop.rules import conform_rules, join_rules
 from lakeladder.shop.silver import shop_fills
+from lakeladder.sources.warehouse import in_few_files
 from lakeladder.streaming.batches import Batch, cached, for_each_batch
 from lakeladder.streaming.lateness import route_late_rows
 from lakeladder.streaming.merges import KeyedTable
@@ -61,7 +62,7 @@ def split_order_feed(env: Environment, lines: DataFrame) -> tuple[DataFrame, Dat
     def split(batch: Batch) -> None:
         with cached(batch.rows) as rows:
             batch.append(accepted, rows.where("status = 'ok'").drop("raw_line", "status"))
-            batch.append(quarantine, rows.where("status != 'ok'"))
+            batch.append(quarantine, in_few_files(rows.where("status != 'ok'")))
 
     for_each_batch(env.warehouse, parse_order_feed(lines), env.checkpoint("order_feed"), split)
     return env.warehouse.read(accepted), env.warehouse.read(quarantine)

@@ -44,6 +44,11 @@ def table_key(table: str) -> str:
     return key if "." in key else f"default.{key}"
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather rows that are thinly spread over tasks, which would each write a tiny file."""
+    return rows.hint("rebalance")
+
+
 class Warehouse:
     """The tables under one root folder. Each table takes one writer at a time.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeladder.operators.joins import lookup_join
 from lakeladder.operators.ordered import running_max
 from lakeladder.session import in_parallel
+from lakeladder.sources.warehouse import in_few_files
 from lakeladder.streaming.batches import Batch
 
 
@@ -32,7 +33,7 @@ def route_late_rows(
     in_parallel(
         batch.warehouse.spark,
         [
-            lambda: batch.append(late_table, rows.where(is_late)),
+            lambda: batch.append(late_table, in_few_files(rows.where(is_late))),
             lambda: batch.append(main_table, rows.where(~is_late).drop("seen_until")),
         ],
     )

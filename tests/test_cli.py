@@ -38,3 +38,8 @@ def test_a_dry_run_counts_and_stores_nothing(spark, env, run, tmp_path, capsys):
     run("conform", "--rules", str(rules), "--dry-run")
     assert "|total|5|1|2|" in capsys.readouterr().out.replace(" ", "")
     assert env.tables() == [env.bronze("t")]
+
+
+def test_a_mistake_in_the_rules_ends_the_command_with_its_message(run):
+    with pytest.raises(SystemExit, match="lakeladder: There are no rules for the table nope"):
+        run("conform", "--table", "nope")
