@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeladder.functions.names import named
 from lakeladder.operators.salting import Side, salted_join
-from lakeladder.session import fits_broadcast, materialize
+from lakeladder.operators.sizes import fits_broadcast, measured
 
 
 def lookup_join(
@@ -30,14 +30,14 @@ def lookup_join(
     ``keys_from`` gives the facts as they were before it, so that counting keys repeats no join.
     """
     asking = Side(facts, [named(on) if key is None else key], counted=keys_from)
-    return _join_unique(asking, _measured(lookup), on, "left")
+    return _join_unique(asking, measured(lookup), on, "left")
 
 
 def lookup_where(
     facts: DataFrame, wanted: Column, lookup: DataFrame, on: str, key: Column
 ) -> DataFrame:
     """Like :func:`lookup_join` for the ``wanted`` facts. The others get nulls and no shuffle."""
-    lookup = _measured(lookup)
+    lookup = measured(lookup)
     if fits_broadcast(lookup):
         return _join_unique(Side(facts, [F.when(wanted, key)]), lookup, on, "left")
     others = facts.where(~wanted.eqNullSafe(True))
@@ -89,7 +89,7 @@ def _existence_join(left: Side, right: Side, condition: Column, how: str) -> Dat
     # One key has many distinct partners. An inner join can spread them and tell what has matched.
     tested = F.struct(*map(named, left.tested))
     pairs = _inner_join(_distinct_tests(left), right, condition)
-    matched = _measured(pairs.select(tested.alias("_matched")).distinct())
+    matched = measured(pairs.select(tested.alias("_matched")).distinct())
     return _join_unique(Side(left.rows, [tested]), matched, "_matched", how)
 
 
@@ -106,9 +106,4 @@ def _join_unique(left: Side, right: DataFrame, on: str, how: str) -> DataFrame:
 
 def _distinct_tests(side: Side) -> Side:
     """One row for each combination of values that the condition can tell apart."""
-    return replace(side, rows=_measured(side.rows.select(*map(named, side.tested)).distinct()))
-
-
-def _measured(rows: DataFrame) -> DataFrame:
-    """Grouped rows with their true size, where Spark would guess the size of their input."""
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return replace(side, rows=measured(side.rows.select(*map(named, side.tested)).distinct()))

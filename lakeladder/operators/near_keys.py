@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeladder.session import shuffle_partitions
+from lakeladder.operators.sizes import for_costly_work
 
 # Rests that begin alike sort slowly as text, so their hash goes first.
 _REST = ["rest_hash", "rest"]
@@ -54,8 +54,8 @@ def _rests(keys: DataFrame, others: DataFrame) -> DataFrame:
     """
     longest_other = others.agg(F.max(F.length("key"))).scalar()
     return (
-        keys.where(F.length("key") <= longest_other + 1)
-        .repartition(shuffle_partitions(keys.sparkSession))
+        for_costly_work(keys)
+        .where(F.length("key") <= longest_other + 1)
         .selectExpr("key", "explode(sequence(0, length(key))) AS place")
         .selectExpr(
             "key",

@@ -1,8 +1,8 @@
 """Looking back along each key's rows in order, without sorting a whole key in one task.
 
-A window per key would send a busy key to a single task. Here the rows are cut into blocks of about
-equal size along (key, order). Windows run inside the blocks, and a key that spans several blocks
-hands one value from each to the next.
+A window per key would send a busy key to a single task. Here a busy key's rows are cut, in their
+order, into blocks of about equal size. Windows run inside the blocks, and each block hands one
+value on to the next.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def running_max(
     suppliers = marked.where("_value IS NOT NULL")
     suppliers = suppliers.withColumn("_place", F.array("_hash", *steps, F.lit(0)))
 
-    cuts = _cut_points(placed.select("_place"))
+    cuts = _cut_points(placed.select("_hash", "_place"))
     cut_hashes = [cut[0] for cut in cuts]
     spans_blocks = F.expr(f"_hash IN ({', '.join(map(str, set(cut_hashes))) or 'null'})")
     block = F.when(spans_blocks, bucket_of(F.col("_place"), cuts, "array<bigint>")).otherwise(0)
@@ -98,12 +98,16 @@ def with_next_time(rows: DataFrame, key: str, time: str, tiebreak: str, name: st
 
 
 def _cut_points(places: DataFrame) -> list[list[int | None]]:
-    """Block boundaries, from a sample of fixed size. They steer the work and never the result."""
+    """Block boundaries inside the busy keys, from a sample of fixed size.
+
+    They steer the work and never the result, and there are a few per shuffle partition at most.
+    """
     wanted = _SAMPLES_PER_BLOCK * _BLOCKS_PER_PARTITION * shuffle_partitions(places.sparkSession)
-    fraction = wanted / max(places.count(), wanted)
-    drawn = [row[0] for row in places.sample(fraction, seed=0).collect()]
-    drawn.sort(key=lambda place: [(step is not None, step) for step in place])
-    return drawn[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]
+    drawn = places.sample(wanted / max(places.count(), wanted), seed=0)
+    rank = F.row_number().over(Window.partitionBy("_hash").orderBy("_place"))
+    cuts = drawn.withColumn("_rank", rank).where(F.col("_rank") % _SAMPLES_PER_BLOCK == 0)
+    found = [row["_place"] for row in cuts.collect()]
+    return sorted(found, key=lambda place: [(step is not None, step) for step in place])
 
 
 def _handed_over(suppliers: DataFrame, cut_hashes: list[int]) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegralType
 
 from lakeladder.functions.names import named
 from lakeladder.operators.frequent import frequent_values, spread
+from lakeladder.operators.sizes import skew_sample
 from lakeladder.session import shuffle_partitions
 
 # A hot key is cut into parts of about a quarter of an average shuffle partition.
@@ -60,7 +61,7 @@ class Side:
     def parts_needed(self) -> dict[int, int]:
         """The number of parts for each hot key hash. There are a few per partition at most."""
         parts = _total_parts(self.rows.sparkSession)
-        rows = self.rows if self.counted is None else self.counted
+        rows = skew_sample(self.rows if self.counted is None else self.counted)
         found = frequent_values(rows, self.key_hash, min_share=1 / parts, error=0.5 / parts)
         hot = found.where(F.col("estimate") >= _MIN_HOT_ROWS).collect()
         return {row.value: math.ceil(parts * row.estimate / row.total) for row in hot}

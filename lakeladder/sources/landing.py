@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeladder.functions.text import has_content
 from lakeladder.operators.joins import lookup_join
-from lakeladder.session import shuffle_partitions
+from lakeladder.operators.sizes import for_costly_work
 from lakeladder.sources.files import PIECE_MARK, percent_decoded
 from lakeladder.sources.storage import Storage
 
@@ -62,8 +62,7 @@ def land_named_texts(files: DataFrame, folder: str) -> None:
         F.lit(True).alias("opens"),
         F.col("raw_text").alias("text"),
     )
-    # The cost lies in the number of files, which the size of the input says little about.
-    _write_parts(parts.repartition(shuffle_partitions(files.sparkSession), "file_name"), folder)
+    _write_parts(for_costly_work(parts), folder)
 
 
 def archived_name(landed_name: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeladder.errors import CheckpointError
 from lakeladder.functions.names import quoted
-from lakeladder.session import fits_broadcast
+from lakeladder.operators.sizes import fits_broadcast
 from lakeladder.sources.warehouse import Warehouse
 from lakeladder.streaming.merges import KeyedTable
 from lakeladder.streaming.runs import run_until_caught_up

@@ -10,6 +10,8 @@ from lakeladder.operators.enrich import enrich
 from lakeladder.operators.frequent import frequent_values
 from lakeladder.operators.joins import lookup_join
 from lakeladder.operators.keyless_joins import MAX_FAN_OUT, fan_out
+from lakeladder.operators.salting import Side
+from lakeladder.operators.sizes import skew_sample
 from lakeladder.rules import JoinRule
 from tests.support import assert_rows, frame, largest_task_share, plan_of, rows_of
 
@@ -70,6 +72,13 @@ def test_exact_copies_are_spread_too(spark, as_if_large):
     assert largest_task_share(joined) < 0.4
 
 
+def test_the_hot_key_of_a_large_table_shows_in_a_sample(spark):
+    rows = spark.range(30_000_000).selectExpr("if(id % 3 = 0, 0, id) AS k")
+    assert skew_sample(rows).count() < 5_000_000
+    # A third of the rows needs a third of the 32 parts that eight shuffle partitions are cut into.
+    assert list(Side(rows, [F.col("k")]).hot_keys.values()) == [11]
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", 20_000)
     facts, many = spark.range(100), spark.range(100_000)
