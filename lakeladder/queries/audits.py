@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeladder.operators.audit import duplicate_keys, join_size, match_histogram, stacked
 from lakeladder.operators.frequent import frequent_values
 from lakeladder.operators.json_fields import json_fields
+from lakeladder.operators.overlaps import overlapping_columns
 from lakeladder.operators.profile import column_profile, gap_drift, suggest_types
 from lakeladder.plans.stages import preview_conform
 from lakeladder.queries.snapshot import BRONZE_TABLES, bronze_environment, read_table
@@ -80,6 +81,15 @@ def suggest_cast_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(found, "table_name")
 
 
+def suggest_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of different bronze tables that share many values, as candidates for joins."""
+    tables = {
+        name: read_table(spark, data_dir, source).drop("row_id", "delivery_no")
+        for name, source in BRONZE_TABLES.items()
+    }
+    return overlapping_columns(tables)
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values of the bronze columns, to choose join keys and partitions."""
     tables = ("book_orders", "shop_customers", "shop_books", "landing_towns")

@@ -105,6 +105,29 @@ SELECT *, CASE WHEN value_count = 0 THEN 'string'
 FROM ({_TEXT_COUNTS})
 """
 
+_DISTINCT_VALUES = union_all(
+    f"""SELECT DISTINCT '{name}' AS owner, '{name}.{column}' AS place,
+        {present(f"{column}::VARCHAR")} AS content
+    FROM {table} WHERE content IS NOT NULL"""
+    for name, table, columns in [
+        ("country", "landing_country", "country citizens continent oceans country_code"),
+        ("currency", "landing_currency", "country currency value"),
+        ("towns", "landing_towns", "country town cod_town province"),
+        ("books", "shop_books", "book_id title author category"),
+        ("customers", "shop_customers", "customer_id email profile updated iso_code"),
+        ("orders", "book_orders", "order_id customer_id quantity"),
+    ]
+    for column in columns.split()
+)
+
+SUGGEST_JOIN_KEYS = f"""
+WITH cells AS (SELECT *, count(*) OVER (PARTITION BY place) AS own FROM ({_DISTINCT_VALUES}))
+SELECT a.place AS left_column, b.place AS right_column, a.own AS left_values,
+    b.own AS right_values, count(*) AS shared_values
+FROM cells a JOIN cells b ON a.content = b.content AND a.owner < b.owner
+GROUP BY ALL HAVING count(*) * 100 >= 30 * greatest(left_values, right_values)
+"""
+
 COLUMN_COUNTS = union_all(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
         count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count

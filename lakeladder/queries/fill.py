@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeladder.operators.audit import stacked
+from lakeladder.operators.backtest import fill_errors
+from lakeladder.operators.conform import conform
 from lakeladder.operators.fill import (
     Fill,
+    fill_at_random,
     fill_by_vote,
     fill_forward,
     fill_from_map,
     fill_from_table,
     fill_with_median,
 )
-from lakeladder.operators.audit import stacked
-from lakeladder.operators.conform import conform
 from lakeladder.plans.stages import conform_all
 from lakeladder.queries.snapshot import bronze_environment, read_table
 from lakeladder.shop.catalogue import learn_categories, learn_prices
@@ -91,6 +93,18 @@ def fill_currency_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_with_median(quotes, "value", key="currency")
 
 
+def fill_method_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the random, median and last-known fills are off on quotes hidden from them."""
+    quotes = conformed(bronze_environment(spark, data_dir, "currency"), "currency")
+    in_order = ["delivery_no", "row_id"]
+    fills = {
+        "random": Fill("value", fill_at_random),
+        "median": Fill("value", fill_with_median, key="currency"),
+        "last_known": Fill("value", fill_forward, key="country", order=in_order, origin="row_id"),
+    }
+    return fill_errors(quotes, fills, "row_id")
+
+
 def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The towns that the airport lookup leaves blank, with a likely spelling where there is one."""
     towns = read_table(spark, data_dir, "landing_towns")

@@ -11,13 +11,13 @@ from dataclasses import replace
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from lakeladder.errors import CheckpointError, RuleError, SchemaChangeError, TableExistsError
-from lakeladder.functions.names import find_name
+from lakeladder.functions.names import find_name, named
 from lakeladder.operators.conform import stamp, with_partition_column
 from lakeladder.rules import IngestRule, rules_for, targets_of
 from lakeladder.session import in_parallel
@@ -62,7 +62,9 @@ def ingest_table(
     """
     spark, table = warehouse.spark, rule.target
     current = None if reset else _streamed_version(warehouse, table)
-    landed = _landed_schema(warehouse, rule, current)
+    known = StructType.fromDDL(current.properties["landed_columns"]) if current else StructType()
+    files = _landed_files(spark, rule.source_folder, may_be_empty=current is not None)
+    landed = _widened(known, files.schema, table)
     rows = stamp(parquet_stream(spark, rule.source_folder, landed, max_files))
     rows = rows.withColumns({name: F.lit(value) for name, value in (tags or {}).items()})
     rows = with_partition_column(rows, rule.partition_column)
@@ -83,7 +85,10 @@ def ingest_table(
     run_until_caught_up(writer.outputMode("append").partitionBy(version.partition_by), checkpoint)
     if reset:
         warehouse.publish(table, version)
-    return warehouse.read(table)
+    stored = warehouse.read(table)
+    if current and (added := landed.names[len(known) :]):
+        _check_none_missed(files, stored, added, table)
+    return stored
 
 
 def _streamed_version(warehouse: Warehouse, table: str) -> TableVersion | None:
@@ -93,23 +98,25 @@ def _streamed_version(warehouse: Warehouse, table: str) -> TableVersion | None:
     return version
 
 
-def _landed_schema(
-    warehouse: Warehouse, rule: IngestRule, current: TableVersion | None
-) -> StructType:
-    """All columns that the landed files have, or had before they were archived."""
-    known = StructType.fromDDL(current.properties["landed_columns"]) if current else StructType()
+def _landed_files(spark: SparkSession, folder: str, may_be_empty: bool) -> DataFrame:
+    """The files that are there now, with all the columns that any of them has."""
     try:
-        files = warehouse.spark.read.option("mergeSchema", True).parquet(rule.source_folder)
+        return spark.read.option("mergeSchema", True).parquet(folder)
     except (PySparkException, Py4JJavaError) as error:
         if "CANNOT_MERGE" in str(error):
-            raise SchemaChangeError(
-                f"A column has changed its type between the files in {rule.source_folder}."
-            ) from error
-        no_files = isinstance(error, AnalysisException) and "UNABLE_TO_INFER_SCHEMA" in str(error)
-        if current and no_files:
-            return known
+            complaint = f"A column has changed its type between the files in {folder}."
+            raise SchemaChangeError(complaint) from error
+        if may_be_empty and "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return spark.range(0).select()
         raise
-    return _widened(known, files.schema, rule.target)
+
+
+def _check_none_missed(files: DataFrame, stored: DataFrame, added: list[str], table: str) -> None:
+    """A file that lands just as a run starts is taken with the columns found a moment before."""
+    counts = [F.count(named(column)) for column in added]
+    compared = zip(added, files.agg(*counts).first(), stored.agg(*counts).first())
+    if missed := [column for column, landed, kept in compared if kept < landed]:
+        raise SchemaChangeError(f"{table} took files before it had {missed}; ingest with a reset.")
 
 
 def _version_to_write(

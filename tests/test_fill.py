@@ -1,10 +1,12 @@
 import random
+import statistics
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from lakeladder.operators.backtest import fill_errors
 from lakeladder.operators.fill import (
     Fill,
     fill_at_random,
@@ -14,7 +16,7 @@ from lakeladder.operators.fill import (
     fill_from_table,
     fill_with_median,
 )
-from lakeladder.operators.learned import predict_amount, predict_label
+from lakeladder.operators.learned import is_held_out, predict_amount, predict_label
 from lakeladder.plans.stages import FillReport, conform_all, fill_table
 from lakeladder.queries.snapshot import bronze_environment, read_table
 from lakeladder.shop.catalogue import learn_categories, learn_prices
@@ -111,6 +113,25 @@ def test_forward_fill_never_looks_ahead_or_across_blank_keys(spark):
     assert_rows(fill_forward(rows, "v", "k", ["n"], origin="n"), expected)
 
 
+def test_a_backtest_scores_fills_on_values_that_they_cannot_see(spark):
+    rows = [(n, "a" if n % 7 else None, n * n if n % 5 else None) for n in range(200)]
+    table = frame(spark, "n int, k string, v int", rows)
+    hidden = rows_of(table.where(is_held_out(F.col("n")) & F.isnotnull("v")))
+    visible = [row for row in rows if row not in hidden and None not in row]
+    gaps = [[v - earlier for m, _, earlier in visible if m < n] for n, k, v in hidden if k]
+    errors = {"zero": [v for *_, v in hidden], "forward": [min(own) for own in gaps if own]}
+
+    fills = {
+        "zero": Fill("v", fill_at_random, low=0, high=0),
+        "forward": Fill("v", fill_forward, key="k", order=["n"], origin="n"),
+    }
+    expected = [
+        (method, len(hidden), len(own), statistics.fmean(own), statistics.median_low(own))
+        for method, own in errors.items()
+    ]
+    assert_rows(fill_errors(table, fills, "n"), expected)
+
+
 def test_a_fill_can_go_to_another_table_in_any_mode(spark, env):
     source, target, then = env.silver("source"), env.silver("target"), datetime(2025, 1, 1)
     rows = [("a", None, then), ("b", "", then), ("b", None, then)]

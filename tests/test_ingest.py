@@ -67,6 +67,30 @@ def test_new_fields_inside_structs_and_lists_are_added_too(env, rule):
     assert env.warehouse.version(rule.target) == grown
 
 
+def test_a_column_that_lands_while_a_run_starts_is_not_lost_unnoticed(env, rule, monkeypatch):
+    land(rule, n=[1])
+    run_stream = ingest.run_until_caught_up
+
+    def land_and_run(*args):
+        land(rule, n=[2], late=["x"])
+        run_stream(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "run_until_caught_up", land_and_run)
+        ingest_table(env.warehouse, rule)
+    with pytest.raises(SchemaChangeError, match="late.*reset"):
+        ingest_table(env.warehouse, rule)
+    stored = ingest_table(env.warehouse, rule, reset=True)
+    assert_rows(stored.select("n", "late"), [(1, None), (2, "x")])
+
+
+def test_an_emptied_landing_folder_leaves_the_table_as_it_is(env, rule):
+    archived = land(rule, n=[1])
+    ingest_table(env.warehouse, rule)
+    archived.unlink()
+    assert_rows(ingest_table(env.warehouse, rule).select("n"), [1])
+
+
 @pytest.mark.parametrize("beside_old_files", [True, False])
 def test_a_changed_type_stops_the_ingest(env, rule, tmp_path, beside_old_files):
     land(rule, n=[1])

@@ -1,3 +1,4 @@
+from lakeladder.operators.overlaps import overlapping_columns
 from lakeladder.operators.profile import gap_drift
 from tests.support import assert_rows, frame
 
@@ -18,3 +19,10 @@ def test_drift_needs_a_shift_that_is_large_and_beyond_chance(spark):
     ]
     found = gap_drift(frame(spark, "delivery int, code string", rows), "delivery")
     assert_rows(found.drop("column_name"), deliveries)
+
+
+def test_overlaps_are_found_across_types_and_among_many_columns(spark):
+    wide = spark.range(10).selectExpr(*(f"id + {100 * n} AS c{n}" for n in range(70)))
+    rows = [(" 1 ", 6900), ("2", 6901), ("3", 6902), ("3", None), ("", 500), (None, 501)]
+    found = overlapping_columns({"a": wide, "b": frame(spark, "code string, n int", rows)})
+    assert_rows(found, [("a.c0", "b.code", 10, 3, 3), ("a.c69", "b.n", 10, 5, 3)])

@@ -101,6 +101,14 @@ def test_fill_currency_median(spark, snapshot):
         assert sum(value > median for value in values) <= 0.51 * len(values)
 
 
+def test_fill_method_backtest(spark, snapshot):
+    found = {row.method: row for row in fill.fill_method_backtest(spark, snapshot).collect()}
+    [hidden] = {row.hidden_count for row in found.values()}
+    assert set(found) == {"random", "median", "last_known"}
+    assert found["random"].filled_count == hidden > 0
+    assert all(row.filled_count <= hidden for row in found.values())
+
+
 def test_approx_column_profile(spark, snapshot):
     exact = {row[:4]: row[4] for row in rows_of(run_sql(audits_sql.COLUMN_COUNTS, snapshot))}
     found = {row[:4]: row[4] for row in rows_of(audits.approx_column_profile(spark, snapshot))}
