@@ -124,7 +124,9 @@ def fill_table(
     rows, seen = warehouse.read(source), Observation()
     flagged, flags, counts = _counted_fills(rows, fills)
     filled = flagged.observe(seen, counts).drop(*flags)
-    if not warehouse.write(target or source, filled, mode, warehouse.partition_columns(source)):
+    if mode.lower() == "overwrite" and table_key(target or source) == table_key(source):
+        warehouse.rewrite(source, filled)
+    elif not warehouse.write(target or source, filled, mode, warehouse.partition_columns(source)):
         return []
     return _reports(fills, seen.get["counts"])
 

@@ -126,7 +126,8 @@ def refresh_daily_orders(env: Environment, orders: DataFrame) -> int | None:
         .hint("rebalance", "order_date")
     )
     reached = {} if newest is None else {"last_delivery": newest, "last_load": load_no}
-    env.warehouse.replace_partitions(table, rows, ["order_date", "load_no"], reached)
+    store = env.warehouse.replace_partitions if progress else env.warehouse.replace
+    store(table, rows, ["order_date", "load_no"], reached)
     return reached.get("last_load")
 
 

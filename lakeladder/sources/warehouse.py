@@ -25,7 +25,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakeladder.errors import SchemaChangeError, TableExistsError
+from lakeladder.errors import PipelineError, SchemaChangeError, TableExistsError
 from lakeladder.functions.names import find_name
 from lakeladder.sources import catalog
 from lakeladder.sources.catalog import PARTITION_ZONE, TableVersion, sql_name
@@ -37,11 +37,14 @@ SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
 
 def table_key(table: str) -> str:
-    """One spelling for a table: lower case, with its schema and without the default catalog."""
+    """A table's name in the session catalog: ``schema.table`` in lower case.
+
+    That catalog has two levels, so ``sales.silver.t`` is kept as ``sales__silver.t``.
+    """
     if not re.fullmatch(r"\w+(\.\w+){0,2}", table, re.ASCII):
         raise ValueError(f"{table!r} is not a table name like schema.table.")
-    key = table.lower().removeprefix("spark_catalog.")
-    return key if "." in key else f"default.{key}"
+    schema, _, name = table.rpartition(".")
+    return f"{_schema_key(schema)}.{name.lower()}"
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def in_few_files(rows: DataFrame) -> DataFrame:
 class Warehouse:
     """The tables under one root folder. Each table takes one writer at a time.
 
-    Tables that other tools have put in the session's catalog can be read by name as well.
+    Tables that other tools keep, in any catalog of the session, can be read by name as well.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -69,11 +72,11 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether the table is stored here or known to the catalog."""
-        return self.version(table) is not None or self.spark.catalog.tableExists(sql_name(table))
+        return bool(self.version(table)) or self.spark.catalog.tableExists(self._sql_name(table))
 
     def tables(self, schema: str) -> list[str]:
         """The names of the tables stored in a schema."""
-        homes = self.storage.find(f"{self.root}/{schema.lower()}", "*/_versions")
+        homes = self.storage.find(f"{self.root}/{_schema_key(schema)}", "*/_versions")
         return [f"{schema}.{home.partition('/')[0]}" for home in homes]
 
     def read(self, table: str) -> DataFrame:
@@ -82,7 +85,8 @@ class Warehouse:
         with self._entry_locks[key]:
             version = self.version(table)
             if version is None:
-                return self._provided[key] if key in self._provided else self.spark.table(table)
+                provided = self._provided.get(key)
+                return self.spark.table(self._sql_name(table)) if provided is None else provided
             if not catalog.shows(self.spark, key, version):
                 catalog.register(self.spark, key, self._home(table), version)
             elif version.streamed:
@@ -94,7 +98,7 @@ class Warehouse:
             return version.partition_by
         if table_key(table) in self._provided:
             return []
-        columns = self.spark.catalog.listColumns(table)
+        columns = self.spark.catalog.listColumns(self._sql_name(table))
         return [column.name for column in columns if column.isPartition]
 
     def partitions(self, table: str) -> list[dict[str, str | None]]:
@@ -139,9 +143,13 @@ class Warehouse:
         version = self._write_version(table, rows, partition_by)
         self.publish(table, replace(version, properties=dict(properties or {})))
 
+    def rewrite(self, table: str, rows: DataFrame) -> None:
+        """Replace the rows and schema, and keep the partitioning and what jobs have recorded."""
+        self.replace(table, rows, self.partition_columns(table), self.properties(table))
+
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Replace the rows and keep the columns, types and partitioning, like INSERT OVERWRITE."""
-        self.replace(table, self._fitted(table, rows), self.partition_columns(table))
+        self.rewrite(table, self._fitted(table, rows))
 
     def replace_partitions(
         self,
@@ -195,6 +203,8 @@ class Warehouse:
 
     def draft(self, table: str, schema: StructType, partition_by: Sequence[str]) -> TableVersion:
         """The table's next version, with a new data folder. It counts once it is published."""
+        if self._is_in_other_catalog(table):
+            raise PipelineError(f"{table} belongs to another catalog; write to another name.")
         catalog.check_replaceable(self.spark, table_key(table))
         spelled = [find_name(column, schema.names) for column in partition_by]
         if None in spelled:
@@ -223,6 +233,16 @@ class Warehouse:
                 catalog.register(self.spark, key, home, version)
         log.info("Published version %d of %s", version.number, table)
 
+    def _is_in_other_catalog(self, table: str) -> bool:
+        first = table.partition(".")[0]
+        configured = self.spark.conf.get(f"spark.sql.catalog.{first}", None) is not None
+        return configured and first not in (table, "spark_catalog")
+
+    def _sql_name(self, table: str) -> str:
+        """The name of a table or view that is not stored here, in a form Spark can look up."""
+        unknown_catalog = table.count(".") == 2 and not self._is_in_other_catalog(table)
+        return sql_name(table_key(table) if unknown_catalog else table)
+
     def _home(self, table: str) -> str:
         return f"{self.root}/{table_key(table).replace('.', '/')}"
 
@@ -245,7 +265,8 @@ class Warehouse:
         version = self.version(table)
         if version:
             _check_not_streamed(table, version)
-        self._fitted(table, rows).write.insertInto(sql_name(table))
+        name = sql_name(table_key(table)) if version else self._sql_name(table)
+        self._fitted(table, rows).write.insertInto(name)
         if version:
             partitions = {**self._partitions_in_folder(table, version), **version.partitions}
             self.publish(table, replace(version, number=version.number + 1, partitions=partitions))
@@ -258,6 +279,10 @@ class Warehouse:
         return rows.to(schema)
 
 
+def _schema_key(schema: str) -> str:
+    return schema.lower().removeprefix("spark_catalog.").replace(".", "__") or "default"
+
+
 def _check_not_streamed(table: str, version: TableVersion) -> None:
     if version.streamed:
         raise TableExistsError(f"{table} is fed by a stream; land files to add rows to it.")

@@ -7,6 +7,7 @@ as needed and the table is rewritten once, so nobody has to foresee how large it
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -40,33 +41,38 @@ class KeyedTable:
     def merge(
         self, warehouse: Warehouse, rows: DataFrame, progress: Mapping[str, str | int] | None = None
     ) -> None:
-        """Fold rows into the table, and record ``progress`` in its properties in the same step."""
+        """Fold rows into the table, and record ``progress`` in its properties in the same step.
+
+        A table that was written some other way is put into buckets by its first merge.
+        """
         layout = warehouse.properties(self.name)
-        buckets = layout.get("buckets", 1)
+        bucketed, buckets = "buckets" in layout, layout.get("buckets", 1)
         run_length = layout.get("run_length", self._first_run_length())
         rows = rows.where(named(self.key).isNotNull())
-        size, touched = rows.agg(
+        new_keys, touched = rows.agg(
             F.approx_count_distinct(named(self.key)),
             F.collect_set(self._bucket(buckets, run_length)),
         ).first()
 
-        stored = warehouse.read(self.name) if layout else rows.limit(0).withColumn(BUCKET, F.lit(0))
-        affected = stored.where(F.col(BUCKET).isin(touched))
-        size += affected.count()
-        growth = 1
-        while size > growth * len(touched) * self.rows_per_bucket:
-            growth *= 2
+        stored = warehouse.read(self.name) if warehouse.exists(self.name) else rows.limit(0)
+        affected = stored.where(F.col(BUCKET).isin(touched)) if bucketed else stored
+        growth = self._growth((affected.count() + new_keys) / max(len(touched), 1))
+        if bucketed and growth == 1:
+            rewritten, store = affected, warehouse.replace_partitions
+        else:
+            rewritten, store, buckets = stored, warehouse.replace, buckets * growth
 
-        rewritten = stored if growth > 1 else affected
         merged = self.combine(rewritten.drop(BUCKET).unionByName(rows))
-        merged = merged.withColumn(BUCKET, self._bucket(buckets * growth, run_length))
-        if buckets * growth > _MAX_FILES_PER_TASK:
+        merged = merged.withColumn(BUCKET, self._bucket(buckets, run_length))
+        if buckets > _MAX_FILES_PER_TASK:
             merged = merged.hint("rebalance", BUCKET)
-        properties = {**layout, **(progress or {})}
-        properties.update(buckets=buckets * growth, run_length=run_length)
-        store = warehouse.replace if growth > 1 else warehouse.replace_partitions
+        properties = {**layout, **(progress or {}), "buckets": buckets, "run_length": run_length}
         store(self.name, merged, [BUCKET], properties)
 
+    def _growth(self, bucket_size: float) -> int:
+        """The power of two by which buckets of this size have to be multiplied to fit."""
+        return 2 ** math.ceil(math.log2(max(bucket_size / self.rows_per_bucket, 1)))
+
     def _first_run_length(self) -> int:
         """How many neighbouring keys stay together; 0 stands for dealing by hash."""
         return max(self.rows_per_bucket // _RUNS_PER_BUCKET, 1) if self.rising_key else 0

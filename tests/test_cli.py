@@ -43,3 +43,29 @@ def test_a_dry_run_counts_and_stores_nothing(spark, env, run, tmp_path, capsys):
 def test_a_mistake_in_the_rules_ends_the_command_with_its_message(run):
     with pytest.raises(SystemExit, match="lakeladder: There are no rules for the table nope"):
         run("conform", "--table", "nope")
+
+
+def test_a_source_described_only_in_rule_files_with_three_part_names(spark, env, run, tmp_path):
+    visits = frame(spark, "Page string, Hits string", [(" home ", "3"), ("gone", "x")])
+    visits.write.parquet(str(tmp_path / "tables/visits"))
+    run("sql", "SELECT 'home' AS page, 'Start' AS title", "--into", "web.clean_{env}.pages")
+    rule_files = {
+        "ingest": [
+            "table_name,landing_path,checkpoint_path,schema_name",
+            f"visits,{tmp_path},{tmp_path},web.raw_{{env}}",
+        ],
+        "conform": [
+            f"source_catalog,target_catalog,{RULE_HEADER}",
+            "web,web,raw_{env},visits,Page,clean_{env},visits,string",
+            "web,web,raw_{env},visits,Hits,clean_{env},visits,int",
+        ],
+        "enrich": [
+            "target_table,join_table,join_alias,join_type,join_condition",
+            "web.clean_{env}.visits,web.clean_{env}.pages,p,LEFT,visits.page = p.page",
+        ],
+    }
+    for stage, lines in rule_files.items():
+        (tmp_path / f"{stage}.csv").write_text("\n".join(lines))
+        run(stage, "--rules", str(tmp_path / f"{stage}.csv"))
+    enriched = env.warehouse.read(f"web.clean_{env.name}.visits").drop("ExtractedAt")
+    assert_rows(enriched, [("home", 3, "home", "Start"), ("gone", None, None, None)])

@@ -8,8 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from lakeladder.operators.fill import Fill, fill_at_random
 from lakeladder.plans.environment import Environment
+from lakeladder.plans.stages import fill_table
 from lakeladder.queries import streams as queries
 from lakeladder.queries import streams_sql
 from lakeladder.shop import streams
@@ -57,11 +60,24 @@ def test_restart_after_a_stop(
     assert_matches_sql(land_and_run(2, 3), getattr(streams_sql, name.upper()), odd_snapshot)
 
 
+def summed(rows):
+    return rows.groupBy("id").agg(F.sum("times").alias("times"))
+
+
+def test_a_merge_takes_over_a_plain_table_and_a_fill_keeps_its_progress(spark, env):
+    table, columns = KeyedTable(env.silver("t"), "id", summed), "id bigint, times bigint"
+    env.store(table.name, frame(spark, columns, [(1, 1), (2, None)]))
+    table.merge(env.warehouse, frame(spark, columns, [(1, 1)]), {"last_batch": 4})
+    ten = Fill("times", fill_at_random, low=10, high=10, data_type=LongType())
+    fill_table(env.warehouse, table.name, [ten])
+    assert env.warehouse.properties(table.name)["last_batch"] == 4
+
+    table.merge(env.warehouse, frame(spark, columns, [(2, 1)]))
+    assert_rows(env.read_silver("t").select("id", "times"), [(1, 2), (2, 11)])
+
+
 @pytest.mark.parametrize("rising_key", [True, False])
 def test_buckets_grow_with_the_table_and_only_touched_ones_are_rewritten(spark, env, rising_key):
-    def summed(rows):
-        return rows.groupBy("id").agg(F.sum("times").alias("times"))
-
     table = KeyedTable(env.silver("t"), "id", summed, rising_key, rows_per_bucket=64)
 
     def deliver(*ids):

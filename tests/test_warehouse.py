@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakeladder.errors import SchemaChangeError, TableExistsError
+from lakeladder.errors import PipelineError, SchemaChangeError, TableExistsError
 from lakeladder.session import in_parallel
 from lakeladder.shop.geography import partition_towns_by_code
 from lakeladder.sources.storage import Storage
@@ -184,3 +184,22 @@ def test_a_managed_table_can_be_read_and_appended_to_but_is_never_dropped(spark,
         warehouse.replace(managed, spark.range(1))
     assert_rows(warehouse.read(managed), [(1, "a"), (2, "b")])
     assert warehouse.partition_columns(managed) == ["part"]
+
+
+def test_a_catalog_that_the_session_lacks_becomes_part_of_the_schema(spark, warehouse, table):
+    for mode in ("error", "append"):
+        warehouse.write(f"Sales.{table}", spark.range(2), mode)
+    assert_rows(spark.table(f"sales__{table}"), [0, 0, 1, 1])
+    assert warehouse.tables(f"sales.{table.partition('.')[0]}") == [f"sales.{table}"]
+    assert not warehouse.exists(table)
+
+
+def test_nothing_is_stored_in_the_name_of_a_configured_catalog(spark, warehouse, table, configure):
+    configure("spark.sql.catalog.theirs", "made.up.Catalog")
+    with pytest.raises(PipelineError, match="another catalog"):
+        warehouse.replace(f"theirs.{table}", spark.range(1))
+
+
+def test_a_temporary_view_can_be_read_by_name(spark, env, warehouse):
+    spark.range(2).createTempView(env.name)
+    assert_rows(warehouse.read(env.name), [0, 1])
