@@ -8,16 +8,14 @@ Papenbrock and Naumann, "Scaling out the discovery of inclusion dependencies", 2
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from lakeladder.functions.names import named
+from lakeladder.functions.names import named, sql_text
 from lakeladder.functions.text import trimmed_or_null
-
-_COLUMNS_PER_MASK = 63
+from lakeladder.operators.audit import stacked
 
 
 def overlapping_columns(tables: Mapping[str, DataFrame], min_percent: int = 30) -> DataFrame:
@@ -55,33 +53,29 @@ def overlapping_columns(tables: Mapping[str, DataFrame], min_percent: int = 30)
 def _values_per_column_set(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each set of ``columns`` with the ``count`` of values that just these columns hold.
 
-    While values are grouped, a set is a few bit masks, which tasks can combine before the shuffle.
+    While values are grouped, a set is a few 64-bit masks, which tasks combine before the shuffle.
     """
-    places = [
-        (table, field.name)
-        for table, rows in tables.items()
-        for field in rows.schema
-        if isinstance(field.dataType, StringType | IntegralType)
-    ]
-    bits = {
-        place: (f"mask{index // _COLUMNS_PER_MASK}", F.expr(f"{1 << index % _COLUMNS_PER_MASK}L"))
-        for index, place in enumerate(places)
+    places, cells = [], {}
+    for table, rows in tables.items():
+        columns = [f.name for f in rows.schema if isinstance(f.dataType, StringType | IntegralType)]
+        values = F.array(*(trimmed_or_null(named(column)) for column in columns))
+        numbered = rows.select(F.posexplode(values).alias("place", "value"))
+        cells[table] = numbered.withColumn("place", F.col("place") + len(places))
+        places += [f"array({sql_text(table)}, {sql_text(column)})" for column in columns]
+
+    masks = {
+        f"mask{n}": f"bit_or(if(place div 64 = {n}, shiftleft(1L, place % 64), 0))"
+        for n in range(len(places) // 64 + 1)
     }
-    masks = sorted({mask for mask, _ in bits.values()})
-    cells = [
-        tables[table].select(trimmed_or_null(named(column)).alias("value"), bit.alias(mask))
-        for (table, column), (mask, bit) in bits.items()
-    ]
-    holders = [
-        F.when(F.col(mask).bitwiseAND(bit) != 0, F.lit(list(place)))
-        for place, (mask, bit) in bits.items()
-    ]
+    holders = ", ".join(
+        f"if(getbit(mask{n // 64}, {n % 64}) = 1, {place}, null)" for n, place in enumerate(places)
+    )
     return (
-        reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), cells)
+        stacked(cells, "table")
         .dropna(subset="value")
         .groupBy("value")
-        .agg(*(F.bit_or(mask).alias(mask) for mask in masks))
+        .agg(*(F.expr(bits).alias(mask) for mask, bits in masks.items()))
         .groupBy(*masks)
         .count()
-        .select(F.array_compact(F.array(*holders)).alias("columns"), "count")
+        .selectExpr(f"array_compact(array({holders})) AS columns", "count")
     )
