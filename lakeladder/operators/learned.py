@@ -6,7 +6,6 @@ over whole numbers, which makes a prediction independent of how the rows are spl
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +13,8 @@ from pyspark.sql import functions as F
 
 from lakeladder.functions.draws import uniform
 from lakeladder.operators.joins import lookup_join, lookup_where
-from lakeladder.session import materialize
 
-MAX_LABELS = 100
-_SMOOTHING = 0.3
+_FULL_VOTE = 10_000
 _PRIOR_ROWS = 1
 _SCALE = 1_000_000
 
@@ -28,57 +25,45 @@ def is_held_out(key: Column, share: float = 0.2, seed: int = 0) -> Column:
 
 
 def predict_label(
-    rows: DataFrame,
-    tokens: Column,
-    label: Column,
-    name: str,
-    *,
-    wanted: Column | None = None,
-    max_labels: int = MAX_LABELS,
+    rows: DataFrame, tokens: Column, label: Column, name: str, *, wanted: Column | None = None
 ) -> DataFrame:
-    """Add ``name``: the likeliest label for each row's array of tokens, by naive Bayes.
+    """Add ``name``: the label that each row's array of tokens votes for.
 
-    The model learns from the rows whose ``label`` is not null, and chooses among the ``max_labels``
-    commonest. A row without known tokens gets the commonest. The prediction is null if there is
-    nothing to learn from, and outside the rows that are ``wanted``, by default all.
+    The model learns from the rows whose ``label`` is not null. A token votes for the label that it
+    has most often, and the square of that label's share is its weight, so a word found under every
+    label counts for little. A row without known tokens gets the commonest label. The prediction is
+    null if there is nothing to learn from, and outside the ``wanted`` rows, by default all.
     """
     wanted = F.lit(True) if wanted is None else wanted
-    training = rows.select(tokens.alias("tokens"), label.alias("label")).dropna(subset="label")
-    labels = (
-        training.groupBy("label")
-        .agg(F.count("*").alias("rows"), F.sum(F.size("tokens")).alias("tokens"))
-        .orderBy(F.desc("rows"), "label")
-        .take(max_labels)
-    )
-    if not labels:
+    training = rows.withColumn("_label", label).where("_label IS NOT NULL")
+    commonest = training.groupBy("_label").count().orderBy(F.desc("count"), "_label").first()
+    if commonest is None:
         return rows.withColumn(name, F.lit(None).cast("string"))
-    names, slots = F.lit([row.label for row in labels]), range(1, len(labels) + 1)
 
-    counts = materialize(
-        training.select(F.explode("tokens").alias("token"), "label")
-        .withColumn("slot", F.array_position(names, F.col("label")))
+    each_token = F.explode(tokens).alias("token")
+    heaviest_label = F.expr("min(struct(-weight, _label))._label")
+    share = F.max("weight") / (F.sum("weight") + _PRIOR_ROWS)
+    votes = (
+        training.select(each_token, "_label")
+        .groupBy("token", "_label")
+        .agg(F.count("*").alias("weight"))
         .groupBy("token")
-        .agg(*(F.expr(f"count_if(slot = {slot}) AS n{slot}") for slot in slots))
+        .agg(heaviest_label.alias("_label"), F.ceil(_FULL_VOTE * share * share).alias("weight"))
     )
-    vocabulary = max(counts.count(), 1)
-    scores = [
-        f"{round(_SCALE * math.log(row.rows))} + sum(bigint({_SCALE} * "
-        f"ln((n{slot} + {_SMOOTHING}D) / {row.tokens + _SMOOTHING * vocabulary}D)))"
-        for slot, row in zip(slots, labels)
-    ]
 
+    # Rows with the same tokens are scored together, which scales all their votes alike.
     text_id = F.unhex(F.md5(F.to_json(tokens)))
-    texts = rows.where(wanted).select(text_id.alias("_text"), tokens.alias("tokens")).distinct()
-    best_slot = F.array_position("scores", F.array_max("scores")).cast("int")
+    voters = rows.where(wanted).withColumn("_text", text_id).select("_text", each_token)
     predictions = (
-        lookup_join(texts.select("_text", F.explode("tokens").alias("token")), counts, "token")
-        .where("n1 IS NOT NULL")
+        lookup_join(voters, votes, "token")
+        .where("_label IS NOT NULL")
+        .groupBy("_text", "_label")
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("_text")
-        .agg(F.expr(f"array({', '.join(scores)}) AS scores"))
-        .select("_text", F.element_at(names, best_slot).alias(name))
+        .agg(heaviest_label.alias(name))
     )
     predicted = lookup_where(rows, wanted, predictions, "_text", text_id)
-    return predicted.withColumn(name, F.when(wanted, F.coalesce(name, F.lit(labels[0].label))))
+    return predicted.withColumn(name, F.when(wanted, F.coalesce(name, F.lit(commonest["_label"]))))
 
 
 def predict_amount(

@@ -198,6 +198,13 @@ def test_labels_follow_tokens_and_fall_back_on_the_commonest(spark):
     assert_rows(found.drop("label"), [(["elf", "new"], "fantasy"), ([], "crime")])
 
 
+def test_even_the_rarest_of_many_labels_can_be_predicted(spark, as_if_large):
+    rows = [([f"word{n}", "the"], f"label{n}") for n in range(500)] + [(["the"], "label0")] * 99
+    table = frame(spark, "t array<string>, label string", rows)
+    found = predict_label(table, F.col("t"), F.col("label"), "guess")
+    assert_rows(found, [(tokens, label, label) for tokens, label in rows])
+
+
 def test_nothing_is_predicted_without_training_rows(spark):
     rows = frame(spark, "t array<string>, label string, amount double", [(["x"], None, None)])
     assert predict_label(rows, F.col("t"), F.col("label"), "guess").first().guess is None
