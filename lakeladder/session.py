@@ -26,6 +26,10 @@ _DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A task that writes only a few partitions then need not sort its rows by partition.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A run is many small queries and streams: let them share compiled code and plan quickly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             # As on a cluster, a failed task is tried again.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "managed"),
