@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from lakeladder.functions.names import named
 from lakeladder.operators.salting import Side, salted_join
-from lakeladder.operators.sizes import fits_broadcast, measured
+from lakeladder.operators.sizes import measured
+
+_LOOKUP_KEY = "_lookup_key"
 
 
 def lookup_join(
@@ -30,18 +32,18 @@ def lookup_join(
     ``keys_from`` gives the facts as they were before it, so that counting keys repeats no join.
     """
     asking = Side(facts, [named(on) if key is None else key], counted=keys_from)
-    return _join_unique(asking, measured(lookup), on, "left")
+    return _join_unique(asking, _lookup_side(lookup, on), "left")
 
 
 def lookup_where(
     facts: DataFrame, wanted: Column, lookup: DataFrame, on: str, key: Column
 ) -> DataFrame:
     """Like :func:`lookup_join` for the ``wanted`` facts. The others get nulls and no shuffle."""
-    lookup = measured(lookup)
-    if fits_broadcast(lookup):
-        return _join_unique(Side(facts, [F.when(wanted, key)]), lookup, on, "left")
+    known = _lookup_side(lookup, on)
+    if known.is_small:
+        return _join_unique(Side(facts, [F.when(wanted, key)]), known, "left")
     others = facts.where(~wanted.eqNullSafe(True))
-    found = _join_unique(Side(facts.where(wanted), [key]), lookup, on, "left")
+    found = _join_unique(Side(facts.where(wanted), [key]), known, "left")
     return found.unionByName(others, allowMissingColumns=True)
 
 
@@ -63,17 +65,17 @@ def balanced_join(left: Side, right: Side, condition: Column, how: str) -> DataF
 
 
 def _inner_join(left: Side, right: Side, condition: Column) -> DataFrame:
-    if fits_broadcast(right.rows):
+    if right.is_small:
         return left.rows.join(F.broadcast(right.rows), condition)
-    if fits_broadcast(left.rows):
+    if left.is_small:
         return F.broadcast(left.rows).join(right.rows, condition)
     return salted_join(left, right, condition, "inner")
 
 
 def _left_join(left: Side, right: Side, condition: Column) -> DataFrame:
-    if fits_broadcast(right.rows):
+    if right.is_small:
         return left.rows.join(F.broadcast(right.rows), condition, "left")
-    if not fits_broadcast(left.rows) and not right.hot_keys:
+    if not left.is_small and not right.hot_keys:
         return salted_join(left, right, condition, "left")
     # A left row's partners are spread over many tasks, so none of those can call it unmatched.
     unmatched = _existence_join(left, right, condition, "anti")
@@ -82,26 +84,27 @@ def _left_join(left: Side, right: Side, condition: Column) -> DataFrame:
 
 def _existence_join(left: Side, right: Side, condition: Column, how: str) -> DataFrame:
     right = _distinct_tests(right)
-    if fits_broadcast(right.rows):
+    if right.is_small:
         return left.rows.join(F.broadcast(right.rows), condition, how)
     if not right.hot_keys:
         return salted_join(left, right, condition, how)
     # One key has many distinct partners. An inner join can spread them and tell what has matched.
     tested = F.struct(*map(named, left.tested))
     pairs = _inner_join(_distinct_tests(left), right, condition)
-    matched = measured(pairs.select(tested.alias("_matched")).distinct())
-    return _join_unique(Side(left.rows, [tested]), matched, "_matched", how)
-
-
-def _join_unique(left: Side, right: DataFrame, on: str, how: str) -> DataFrame:
-    """Join by the left side's one key to rows that differ in ``on``, and leave that column out."""
-    key = F.col("_lookup_key")
-    right = right.withColumnRenamed(on, "_lookup_key")
-    if fits_broadcast(right):
-        joined = left.rows.join(F.broadcast(right), left.keys[0] == key, how)
-    else:
-        joined = salted_join(left, Side(right, [key]), left.keys[0] == key, how)
-    return joined.drop("_lookup_key")
+    matched = pairs.select(tested.alias("tested")).distinct()
+    return _join_unique(Side(left.rows, [tested]), _lookup_side(matched, "tested"), how)
+
+
+def _lookup_side(rows: DataFrame, on: str) -> Side:
+    return Side(measured(rows).withColumnRenamed(on, _LOOKUP_KEY), [F.col(_LOOKUP_KEY)])
+
+
+def _join_unique(left: Side, lookup: Side, how: str) -> DataFrame:
+    """Join on one key alone to a side that has one row per key, and leave that side's key out."""
+    condition = left.keys[0] == lookup.keys[0]
+    if lookup.is_small:
+        return left.rows.join(F.broadcast(lookup.rows), condition, how).drop(_LOOKUP_KEY)
+    return salted_join(left, lookup, condition, how).drop(_LOOKUP_KEY)
 
 
 def _distinct_tests(side: Side) -> Side:

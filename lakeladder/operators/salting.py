@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType
 
 from lakeladder.functions.names import named
 from lakeladder.operators.frequent import frequent_values, spread
-from lakeladder.operators.sizes import skew_sample
+from lakeladder.operators.sizes import fits_broadcast, looks_small, skew_sample
 from lakeladder.session import shuffle_partitions
 
 # A hot key is cut into parts of about a quarter of an average shuffle partition.
@@ -42,6 +42,10 @@ class Side:
     tested: Sequence[str] = ()
     counted: DataFrame | None = None
 
+    @cached_property
+    def is_small(self) -> bool:
+        return fits_broadcast(self.rows)
+
     @cached_property
     def key_types(self) -> list[str]:
         types = [field.dataType for field in self.rows.select(*self.keys).schema]
@@ -79,11 +83,11 @@ def salted_join(left: Side, right: Side, condition: Column, how: str) -> DataFra
     adaptive execution.
     """
     if left.key_types != right.key_types or any(" collate " in own for own in left.key_types):
-        return left.rows.join(right.rows, condition, how)
+        return _shuffled_join(left.rows, right.rows, condition, how)
     left_parts = left.parts_needed if how in ("left", "anti") else left.hot_keys
     right_parts = right.hot_keys if how == "inner" else {}
     if not left_parts and not right_parts:
-        return left.rows.join(right.rows, condition, how)
+        return _shuffled_join(left.rows, right.rows, condition, how)
 
     grid = F.broadcast(_grid(left.rows.sparkSession, left_parts, right_parts))
 
@@ -97,10 +101,17 @@ def salted_join(left: Side, right: Side, condition: Column, how: str) -> DataFra
     left_rows = dealt(left.rows, left.key_hash, "left", "right")
     right_rows = dealt(right.rows.where(right.has_key), right.key_hash, "right", "left")
     same_parts = F.expr("_left_part = _for_left_part AND _right_part = _for_right_part")
-    joined = left_rows.join(right_rows, condition & same_parts, how)
+    joined = _shuffled_join(left_rows, right_rows, condition & same_parts, how)
     return joined.drop("_left_part", "_for_left_part", "_right_part", "_for_right_part")
 
 
+def _shuffled_join(left: DataFrame, right: DataFrame, condition: Column, how: str) -> DataFrame:
+    """Left to itself, Spark would broadcast a side that looks small but has proved not to be."""
+    if looks_small(left) or looks_small(right):
+        right = right.hint("merge")
+    return left.join(right, condition, how)
+
+
 def _grid(spark: SparkSession, left: Mapping[int, int], right: Mapping[int, int]) -> DataFrame:
     """Each hot key hash with its parts on both sides.
 

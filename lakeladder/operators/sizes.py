@@ -1,39 +1,59 @@
-"""Choices that depend on how large Spark takes some rows to be, which for files is their size."""
+"""Choices that depend on how large some rows are."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeladder.session import materialize, shuffle_partitions
 
+# The threshold is meant for compressed files, whose rows may take this many times their size.
+_USUAL_COMPRESSION = 8
+_FIELD_BYTES = 16
+
 _COSTLY_BYTES_PER_TASK = 64 * 1024
 _SAMPLE_BYTES = 32 * 1024**2
 _MIN_SAMPLE_SHARE = 0.01
 
 
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _size_in_bytes(rows) <= limit
+    """Whether the rows look small, and prove to be when their bytes are added up.
+
+    The estimate goes by file sizes. It misses exploded lists, and copies that compress to nothing.
+    """
+    if not looks_small(rows):
+        return False
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _FIELD_BYTES * len(rows.columns)
+    total = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return total <= _USUAL_COMPRESSION * _broadcast_threshold(rows.sparkSession)
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """Grouped rows with their true size, where Spark would go by the size of their input."""
-    return rows if fits_broadcast(rows) else materialize(rows)
+    """Grouped rows with an estimate of their own, where Spark would go by that of their input."""
+    return rows if looks_small(rows) else materialize(rows)
 
 
 def for_costly_work(rows: DataFrame) -> DataFrame:
     """Spread rows that take far longer to process than their size suggests over more tasks."""
-    wanted = _size_in_bytes(rows) // _COSTLY_BYTES_PER_TASK + 1
+    wanted = _estimated_bytes(rows) // _COSTLY_BYTES_PER_TASK + 1
     return rows.repartition(min(wanted, shuffle_partitions(rows.sparkSession)))
 
 
 def skew_sample(rows: DataFrame) -> DataFrame:
     """Enough of the rows to show which keys are hot. It may steer work, but never a result."""
-    share = _SAMPLE_BYTES / max(_size_in_bytes(rows), 1)
+    share = _SAMPLE_BYTES / max(_estimated_bytes(rows), 1)
     return rows if share >= 1 else rows.sample(max(share, _MIN_SAMPLE_SHARE), seed=0)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
+def _estimated_bytes(rows: DataFrame) -> int:
     """The figure that ``explain("cost")`` prints, which PySpark has no other way to return."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -89,6 +89,17 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, configure):
     assert "BroadcastHashJoin" in plan_of(lookup_join(facts, few_groups, "id"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+@pytest.mark.parametrize("hot_key", [1, "id"])
+def test_a_side_that_only_looks_small_is_not_broadcast(spark, configure, how, hot_key):
+    configure("spark.sql.autoBroadcastJoinThreshold", 2_000)
+    left = skewed(spark, "k", "x", hot_key)
+    right = spark.range(1).selectExpr("explode(sequence(id, 5000)) AS j")
+    plain, joined = left.join(right, F.expr("k = j"), how), by_rule(left, right, "k = j", how)
+    assert "SortMergeJoin" in plan_of(joined) and "SortMergeJoin" not in plan_of(plain)
+    assert_rows(joined, rows_of(plain))
+
+
 def test_keys_of_unlike_types_still_match(spark, as_if_large):
     left, right = skewed(spark, "k", "x", 1), frame(spark, "j string", ["01"])
     assert by_rule(left, right, "k = j", "inner").count() == left.where("k = 1").count()
