@@ -6,13 +6,14 @@ over whole numbers, which makes a prediction independent of how the rows are spl
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeladder.functions.draws import uniform
 from lakeladder.operators.joins import lookup_join, lookup_where
+from lakeladder.session import materialize
 
 _FULL_VOTE = 10_000
 _PRIOR_ROWS = 1
@@ -43,7 +44,7 @@ def predict_label(
     each_token = F.explode(tokens).alias("token")
     heaviest_label = F.expr("min(struct(-weight, _label))._label")
     share = F.max("weight") / (F.sum("weight") + _PRIOR_ROWS)
-    votes = (
+    votes = materialize(
         training.select(each_token, "_label")
         .groupBy("token", "_label")
         .agg(F.count("*").alias("weight"))
@@ -72,30 +73,34 @@ def predict_amount(
     """Add ``name``: a typical amount, times one multiplier for each of the row's factors.
 
     The model learns from the rows whose ``amount`` is not null, which must be positive. Each factor
-    explains what those before it have left, and a value with few rows is trusted less.
+    explains what those before it have left, and a value with few rows is trusted less. The rows
+    are summed up once per combination of factors, and the model is fitted to those sums.
     """
-    scored = rows.withColumns({"_target": F.ln(amount), "_estimate": F.lit(0.0)})
-    typical = scored.agg(_mean_residual(prior_rows=0)).first()[0]
+    levels = {f"_level{index}": factor for index, factor in enumerate(factors)}
+    levelled = rows.withColumns(levels)
+    logarithm = (_SCALE * F.ln(amount)).cast("decimal(18, 0)")
+    sums = materialize(
+        levelled.where(amount.isNotNull())
+        .groupBy(*levels)
+        .agg(F.sum(logarithm).alias("total"), F.count("*").cast("decimal(18, 0)").alias("size"))
+    )
+    typical = sums.selectExpr("sum(total) div sum(size)").first()[0]
     if typical is None:
         return rows.withColumn(name, F.lit(None).cast("double"))
 
-    scored = scored.withColumn("_estimate", F.lit(typical))
-    for factor in factors:
-        effects = (
-            scored.where("_target IS NOT NULL")
-            .groupBy(factor.alias("_level"))
-            .agg(_mean_residual(_PRIOR_ROWS).alias("_effect"))
-        )
-        scored = (
-            lookup_join(scored, effects, "_level", factor, keys_from=rows)
-            .withColumn("_estimate", F.expr("_estimate + coalesce(_effect, 0)"))
-            .drop("_effect")
-        )
-    within_doubles = F.expr("exp(greatest(least(_estimate, 700), -700))")
-    return scored.withColumn(name, within_doubles).drop("_target", "_estimate")
-
-
-def _mean_residual(prior_rows: int) -> Column:
-    """The mean of what is still unexplained, counting ``prior_rows`` more rows of zero."""
-    total = f"double(sum(cast({_SCALE} * (_target - _estimate) AS decimal(18, 0))))"
-    return F.expr(f"try_divide({total}, count(_target) + {prior_rows}) / {_SCALE}")
+    def estimated(base: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+        scored = base.withColumn("_estimate", F.lit(typical).cast("bigint"))
+        for level, effect in effects.items():
+            scored = lookup_join(scored, effect, level, keys_from=base)
+            estimate = F.col("_estimate") + F.zeroifnull("_effect")
+            scored = scored.withColumn("_estimate", estimate).drop("_effect")
+        return scored
+
+    effects: dict[str, DataFrame] = {}
+    unexplained = F.expr(f"sum(total - size * _estimate) div (sum(size) + {_PRIOR_ROWS})")
+    for level in levels:
+        effect = estimated(sums, effects).groupBy(level).agg(unexplained.alias("_effect"))
+        effects[level] = materialize(effect)
+
+    within_doubles = F.expr(f"exp(greatest(least(_estimate / {_SCALE}, 700), -700))")
+    return estimated(levelled, effects).withColumn(name, within_doubles).drop("_estimate", *levels)
