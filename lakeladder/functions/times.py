@@ -9,12 +9,14 @@ STAMP = "ExtractedAt"
 STAMP_DAY = "ExtractedOn"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROS_PER_DAY = 86_400_000_000
 
 # The parts of an ISO 8601 date-time.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _MINUTE = r"[T ]\d\d:\d\d"
 _SECOND = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_END_OF_DAY = rf"[T ]24:00(?::00(?:\.0+)?)?{_ZONE}?\z"
 
 
 def parse_iso_time(text: Column | str) -> Column:
@@ -30,7 +32,10 @@ def parse_iso_time(text: Column | str) -> Column:
         .when(text.rlike(rf"\A{_DATE}{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
         .when(text.rlike(rf"\A{_DATE}{_MINUTE}{_ZONE}\z"), F.regexp_replace(text, _MINUTE, "$0:00"))
     )
-    return complete.try_cast("timestamp")
+    # A cast refuses 24:00, which ISO 8601 allows for the end of a day.
+    day_start = F.unix_micros(F.overlay(complete, F.lit("00"), 12).try_cast("timestamp"))
+    day_end = F.when(text.rlike(_END_OF_DAY), F.timestamp_micros(day_start + _MICROS_PER_DAY))
+    return F.coalesce(complete.try_cast("timestamp"), day_end)
 
 
 def from_utc_clock(clock: Column) -> Column:

@@ -58,8 +58,11 @@ def test_iso_times_default_to_utc(spark, any_session):
         "2025-03-05T05:22-02": datetime(2025, 3, 5, 7, 22),
         "2025-03-05 05:22": datetime(2025, 3, 5, 5, 22),
         "2024-02-29": datetime(2024, 2, 29),
+        "2024-02-29T24:00:00.000Z": datetime(2024, 3, 1),
+        "2024-02-29 24:00+01:00": datetime(2024, 2, 29, 23),
     }
     bad = ["2025-02-29", "2025-03-05T25:00:00", "2025", "05:22:50", "05/03/2025", "0000-01-01", ""]
+    bad += ["2025-03-05T24:00:01", "2025-02-29T24:00:00"]
     check_cast(spark, "string", "timestamp", good | dict.fromkeys(bad))
 
 
