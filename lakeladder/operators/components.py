@@ -4,7 +4,8 @@ In each pass every node moves to a nearby node of lower random priority, and the
 between the nodes that remain. That removes a constant share of the nodes on average, so the number
 of passes grows with the logarithm of the graph's size and not with the length of its chains
 (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Each task first
-merges the links that it holds, a bounded number at a time, which saves most of the passes.
+merges the links that it holds, a bounded number at a time, which saves most of the passes. The last
+pass comes when no more than that number of links is left.
 """
 
 from __future__ import annotations
@@ -30,12 +31,13 @@ def connected_components(links: DataFrame, links_per_merge: int = LINKS_PER_MERG
     """
     links = materialize(_between_distinct_nodes(links))
     passes: list[DataFrame] = []
-    while not passes or not links.isEmpty():
+    while links.count() > links_per_merge:
         moves = materialize(_moves(links, len(passes), links_per_merge))
         passes.append(moves)
         moved = lookup_join(links, moves.toDF("a", "new_a"), "a")
         moved = lookup_join(moved, moves.toDF("b", "new_b"), "b", keys_from=links)
         links = materialize(_between_distinct_nodes(moved.selectExpr("new_a AS a", "new_b AS b")))
+    passes.append(materialize(_moves(links.coalesce(1), len(passes), links_per_merge)))
 
     roots = reduce(_followed_by, reversed(passes))
     groups = roots.groupBy("target").agg(

@@ -18,7 +18,7 @@ _MIN_SAMPLE_SHARE = 0.01
 
 def looks_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+    return _estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -30,7 +30,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
         return False
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _FIELD_BYTES * len(rows.columns)
     total = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return total <= _USUAL_COMPRESSION * _broadcast_threshold(rows.sparkSession)
+    return total <= _USUAL_COMPRESSION * broadcast_threshold(rows.sparkSession)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -55,5 +55,6 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
+def broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

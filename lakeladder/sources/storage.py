@@ -54,11 +54,14 @@ class Storage:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all; fail if it is already there."""
         system, located = self._locate(path)
         unfinished = self._path(located.getParent(), f".{uuid.uuid4().hex}.tmp")
         with closing(system.create(unfinished)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if system.exists(located) or not system.rename(unfinished, located):
             raise FileExistsError(f"{path} was created by another writer.")
 
