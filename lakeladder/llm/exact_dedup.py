@@ -70,7 +70,7 @@ def heavy_hitters(digests: DataFrame, counters: int | None = None) -> DataFrame:
     if counters < 1:
         raise ValueError("A summary needs at least one counter.")
     error = digests.count() / (counters + 1)
-    summarise = partial(_misra_gries, counters=counters)
+    summarise = partial(misra_gries, counters=counters)
     candidates = (
         map_batches(digests.select("digest"), summarise, "digest binary, count long")
         .groupBy("digest")
@@ -90,7 +90,7 @@ def _digest() -> Column:
     return F.unhex(F.sha2(lowered, 256))
 
 
-def _misra_gries(batches: Batches, counters: int) -> Batches:
+def misra_gries(batches: Batches, counters: int) -> Batches:
     """Add each batch to the counters, then lower all of them until no more than allowed remain."""
     summary = pa.table({"digest": pa.array([], pa.binary()), "count": pa.array([], pa.int64())})
     for batch in batches:
