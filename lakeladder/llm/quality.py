@@ -66,7 +66,9 @@ def fit_quality_model(
     shuffled = map_batches(examples, _with_features, schema).repartition(1)
     solve = partial(_solve, max_ngrams=max_ngrams, cost=cost)
     schema = "ratios binary, weights binary, bias double, slope double, intercept double"
-    (fit,) = map_batches(shuffled.sortWithinPartitions("draw", "label"), solve, schema).collect()
+    fit = map_batches(shuffled.sortWithinPartitions("draw", "label"), solve, schema).first()
+    if fit is None:
+        return fit_support_vectors([], np.zeros(0, int), cost)
     ratios, weights = (np.frombuffer(values, np.float32) for values in (fit.ratios, fit.weights))
     return QualityModel(ratios, weights, fit.bias, Sigmoid(fit.slope, fit.intercept))
 
