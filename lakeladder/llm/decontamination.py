@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -102,16 +102,16 @@ class _Index:
 
     @classmethod
     def of(cls, items: pa.Table) -> _Index:
-        """Index each item as it is written and in lower case, where names look like words."""
+        """Index each item as it is written and then in lower case, where names look like words."""
         item_ids, parts = [], [canonicalise([])[0]]
         for batch, texts in text_batches(items.to_batches()):
-            item_ids += 2 * batch["item_id"].to_pylist()
-            parts.append(canonicalise([*texts, *map(str.lower, texts)])[0])
+            item_ids += batch["item_id"].to_pylist()
+            parts.append(canonicalise([form for text in texts for form in (text, text.lower())])[0])
         templates = Templates.joined(parts)
         keys, item, place = _windows(templates)
         _, distinct = np.unique(row_hashes([keys, item]), return_index=True)
         order = distinct[np.argsort(keys[distinct])]
-        needed = np.minimum(np.bincount(item[order], minlength=len(item_ids)), _MIN_HITS)
+        needed = np.minimum(np.bincount(item[order], minlength=2 * len(item_ids)), _MIN_HITS)
         occupied = np.zeros(_FILTER_SLOTS_PER_KEY * len(order) + 1, bool)
         occupied[keys % len(occupied)] = True
         where = (column[order].astype(np.int32) for column in (item, place))
@@ -170,10 +170,13 @@ def _leaks(texts: list[str], shared: Broadcast[_Index], rule: LeakRule) -> pa.Ar
     templates, starts, ends = canonicalise(texts)
     leaks: list[dict[int | None, list[dict]]] = [{} for _ in texts]
     for text, item, shifts in index.passages(templates):
-        if match := _match(index.templates.of_text(item), templates.of_text(text), shifts, rule):
+        number, lowered = divmod(item, 2)
+        # Without its names an item's slots cannot be checked, so only copies of it count.
+        applied = replace(rule, min_coverage=math.inf) if lowered else rule
+        if match := _match(index.templates.of_text(item), templates.of_text(text), shifts, applied):
             places, coverage, changed_slots = match
             places = places + templates.bounds[text]
-            item_id, start, end = index.item_ids[item], starts[places].min(), ends[places].max()
+            item_id, start, end = index.item_ids[number], starts[places].min(), ends[places].max()
             leak = dict(zip(_LEAK.names, (item_id, start, end, coverage, changed_slots)))
             leaks[text].setdefault(item_id, []).append(leak)
     listed = [[leak for own in found.values() for leak in _best_apart(own)] for found in leaks]

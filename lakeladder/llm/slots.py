@@ -16,13 +16,13 @@ WORD, NUMBER, NAME, UNIT, PRONOUN = range(5)
 
 # English words by the part that they play in a template. A common word is never taken for a name.
 _LEXICON = {
-    NUMBER: """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
-        fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty
-        ninety hundred thousand million billion dozen""",
-    UNIT: """$ € £ ¥ % ° percent dollar dollars cent cents euro euros pound pounds pence yen usd eur
-        mm cm m km millimeter millimeters centimeter centimeters meter meters kilometer kilometers
-        millimetre millimetres centimetre centimetres metre metres kilometre kilometres inch inches
-        ft foot feet yard yards mi mile miles acre acres hectare hectares mg g kg gram grams
+    NUMBER: """zero one two three four five six seven eight nine ten eleven twelve thirteen
+        fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
+        eighty ninety hundred thousand million billion dozen""",
+    UNIT: """$ € £ ¥ % ° percent dollar dollars cent cents euro euros pound pounds pence yen usd
+        eur mm cm m km millimeter millimeters centimeter centimeters meter meters kilometer
+        kilometers millimetre millimetres centimetre centimetres metre metres kilometre kilometres
+        inch inches ft foot feet yard yards mi mile miles acre acres hectare hectares mg g kg gram grams
         kilogram kilograms ton tons tonne tonnes oz ounce ounces lb lbs ml l liter liters litre
         litres cup cups pint pints quart quarts gallon gallons ms sec second seconds min minute
         minutes h hr hour hours day days week weeks month months year years mph kph degree degrees
@@ -82,8 +82,8 @@ def canonicalise(texts: Sequence[str]) -> tuple[Templates, np.ndarray, np.ndarra
     roles[listed], values[listed] = listed_roles[entries[listed]], listed_values[entries[listed]]
 
     follows = np.flatnonzero((roles[1:] == roles[:-1]) & (roles[1:] != WORD)) + 1
-    follows = follows[starts[follows] - ends[follows - 1] <= 1]
     follows = follows[tokens.owner[follows] == tokens.owner[follows - 1]]
+    follows = follows[_continues(chars, ends[follows - 1], starts[follows], ends[follows])]
     slots = np.delete(np.arange(len(values) + 1), follows)
     first, last = slots[:-1], slots[1:] - 1
     place = follows - first[np.searchsorted(first, follows) - 1]
@@ -103,6 +103,15 @@ def is_consistent(roles: np.ndarray, original: np.ndarray, found: np.ndarray) ->
     return len(dict(pairs)) == len(pairs) and len({new for _, new in names}) == len(names)
 
 
+def _continues(
+    chars: Characters, last_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """Whether tokens go on with the last: digits as decimals or thousands, words after one mark."""
+    mark = chars.points[last_ends]
+    same_number = (mark == ord(".")) | (mark == ord(",")) & (ends - starts == 3)
+    return (starts - last_ends <= 1) & (same_number | (chars.kinds[starts] != DIGIT))
+
+
 @cache
 def _lexicon() -> tuple[pd.Index, np.ndarray, np.ndarray]:
     """Each listed word's hash, role and value. A unit in the plural has its singular's value."""
