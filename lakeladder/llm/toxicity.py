@@ -4,7 +4,7 @@ A word scores its log-odds of being in a toxic rather than a clean document, shr
 prior (Monroe, Colaresi and Quinn, 2008), less a toll that makes ordinary text lose score. One scan
 finds all maximal segments (Ruzzo and Tompa, 1999). In clean text their scores have an exponential
 tail, so the best follows an extreme-value law (Karlin and Altschul, 1990). That law tells how
-surprising a passage is in a text of a given length, and a document's surprises add up to its score.
+significant a passage is in a text of a given length, and so how far it counts towards the score.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeladder.llm.arrays import mixed, numbered, owners, row_hashes, sets_of
+from lakeladder.llm.arrays import mixed, numbered, offsets, owners, row_hashes, sets_of
 from lakeladder.llm.characters import Characters, Spans
 from lakeladder.llm.documents import isolated
 from lakeladder.llm.examples import FOLDS, Sigmoid, labelled_texts
@@ -75,8 +75,9 @@ class Lexicon:
         for units in levels:
             entry = self.units.get_indexer(units)
             scores[entry >= 0] = self.scores[entry[entry >= 0]]
-        for first, beyond in zip(words.bounds, words.bounds[1:]):
-            starts, ends = words.starts[first:beyond], words.ends[first:beyond]
+        origins = offsets([len(text) + 1 for text in texts])
+        for origin, first, beyond in zip(origins, words.bounds, words.bounds[1:]):
+            starts, ends = words.starts[first:beyond] - origin, words.ends[first:beyond] - origin
             found = maximal_segments(scores[word[first:beyond]] - TOLL)
             yield beyond - first, [(starts[a], ends[b - 1], score) for a, b, score in found]
 
@@ -88,13 +89,13 @@ class ExtremeValues:
     rate: float
     decay: float
 
-    def log_expected(self, scores: np.ndarray, words: int) -> np.ndarray:
-        """The log of how many segments as good as these a clean text of this length has."""
-        return np.log(self.rate * max(words, 1)) - self.decay * (scores - _TAIL_START)
+    def p_values(self, scores: np.ndarray, words: int) -> np.ndarray:
+        """Gumbel's law: the chance that a clean text of this length has a segment so good."""
+        return -np.expm1(-self.rate * words * np.exp(-self.decay * (scores - _TAIL_START)))
 
     def evidence(self, scores: np.ndarray, words: int) -> float:
-        """All segments' surprises together. One that chance explains adds next to nothing."""
-        return float(np.log1p(np.logaddexp(0, -self.log_expected(scores, words)).sum()))
+        """The log of all segments' scores, each counted as far as chance does not explain it."""
+        return float(np.log1p(scores @ (1 - self.p_values(scores, words))))
 
 
 @dataclass(frozen=True)
@@ -264,7 +265,7 @@ def _judge(texts: list[str], shared: Broadcast[ToxicityModel], significance: flo
     model, results = shared.value, []
     for words, segments in model.lexicon.segments(texts):
         scores = np.array([score for _, _, score in segments])
-        chances = -np.expm1(-np.exp(model.extremes.log_expected(scores, words)))
+        chances = model.extremes.p_values(scores, words)
         passages = [(*own, p) for own, p in zip(segments, chances) if p <= significance]
         results.append((model.sigmoid(model.extremes.evidence(scores, words)), passages))
     return pa.array(results, _RESULT)
