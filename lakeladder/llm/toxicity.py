@@ -37,6 +37,7 @@ _MIN_LOG_ODDS = 1.0
 # About one word in a thousand is taken to be toxic before any is counted.
 _PRIOR_LOG_ODDS = -7.0
 _TAIL_START = 1.0
+_FAMILY_SHINGLE = 5
 _FAMILY_SKETCHES = 3
 
 _PASSAGE = pa.struct({"start": "int64", "end": "int64", "score": "double", "p_value": "double"})
@@ -198,7 +199,7 @@ def _min_hashes(texts: list[str]) -> pa.Array:
     words, word, levels = _units(texts)
     seeds, sketches = np.arange(_FAMILY_SKETCHES, dtype=np.uint64), []
     for own in np.split(levels[-1][word], words.bounds[1:-1]):
-        shingles = row_hashes(np.roll(own, earlier) for earlier in range(3))
+        shingles = row_hashes(np.roll(own, earlier) for earlier in range(_FAMILY_SHINGLE))
         hashes = mixed(shingles + seeds[:, None]).view(np.int64)
         sketches.append(hashes.min(axis=1, initial=np.iinfo(np.int64).max))
     return pa.array(sketches)
