@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+_LEAP = 40
 _ANCHOR = 8
 _ANCHOR_REACH = 48
 
@@ -14,7 +15,13 @@ def is_similar(left: str, right: str, similarity: float) -> bool:
     allowed = math.floor((1 - similarity) * max(len(left), len(right)) + 1e-9)
     if abs(len(left) - len(right)) > allowed:
         return False
-    return _edits_at_most(left, right) <= allowed or levenshtein(left, right) <= allowed
+    # Two ever closer upper bounds accept nearly all similar pairs at a fraction of the cost.
+    gaps = _unshared(left, right)
+    return (
+        sum(max(map(len, gap)) for gap in gaps) <= allowed
+        or sum(levenshtein(*gap) for gap in gaps) <= allowed
+        or levenshtein(left, right) <= allowed
+    )
 
 
 def levenshtein(left: str, right: str) -> int:
@@ -33,13 +40,17 @@ def levenshtein(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
-def _edits_at_most(left: str, right: str) -> int:
-    """The cost of a quick alignment, which rewrites whatever lies between shared stretches."""
-    edits = left_done = right_done = 0
-    for start in range(0, len(left), _ANCHOR):
-        anchor, skipped = left[start : start + _ANCHOR], start - left_done
-        found = right.find(anchor, right_done, right_done + skipped + _ANCHOR_REACH)
+def _unshared(left: str, right: str) -> list[tuple[str, str]]:
+    """What a quick alignment leaves on either side between the stretches that they share."""
+    gaps, start, left_done, right_done = [], 0, 0, 0
+    while anchor := left[start : start + _LEAP]:
+        found = right_done
+        if not right.startswith(anchor, found):
+            anchor = anchor[:_ANCHOR]
+            found = right.find(anchor, found, found + start - left_done + _ANCHOR_REACH)
         if found >= 0:
-            edits += max(skipped, found - right_done)
+            if start > left_done or found > right_done:
+                gaps.append((left[left_done:start], right[right_done:found]))
             left_done, right_done = start + len(anchor), found + len(anchor)
-    return edits + max(len(left) - left_done, len(right) - right_done)
+        start += len(anchor)
+    return [*gaps, (left[left_done:], right[right_done:])]

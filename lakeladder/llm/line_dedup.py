@@ -7,7 +7,6 @@ Only those that turn out to have a neighbour fetch their text, to be verified by
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,13 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeladder.llm import simhash
-from lakeladder.llm.arrays import mixed, offsets, owners, ranges, run_bounds, sets_of
+from lakeladder.llm.arrays import mixed, offsets, owners, ranges, row_hashes, run_bounds, sets_of
 from lakeladder.llm.bk_trees import hamming
 from lakeladder.llm.characters import DIGIT, Characters
 from lakeladder.llm.documents import doc_key, first_of_each, isolated, restored, sifted
 from lakeladder.llm.edit_distance import is_similar
-from lakeladder.llm.tasks import Batches, map_batches, map_groups, text_batches
-from lakeladder.session import materialize
+from lakeladder.llm.tasks import Batches, map_batches, map_groups, stored, text_batches
 
 MAX_DISTANCE = 6
 MIN_SIMILARITY = 0.8
@@ -35,6 +33,8 @@ _SHORT_LINE, _LONG_LINE = 128, 288
 # Lines that share both blocks with more than this many are all verified, without a first sifting.
 _LONGEST_SIFTED_RUN = 512
 
+_SUSPECT = "shard long, node long, fingerprint long, bucket long"
+
 
 def dedup_lines(
     docs: DataFrame,
@@ -116,11 +116,12 @@ def _deduplicated(docs: DataFrame, radius: int, similarity: float, shard_weight:
     dealt = simhash.deal(forms.drop("first"), masks, weight or 0, shard_weight)
 
     sift = partial(_having_neighbours, masks=masks, radius=radius)
-    suspects = map_groups(dealt.where("parts = 1"), ["shard"], sift, dealt.schema.simpleString())
-    suspects = materialize(suspects.unionByName(dealt.where("parts > 1")))
-    lines = _lines_of(materialize(forms.join(suspects, "node", "semi")), rows)
+    whole = dealt.where("parts = 1").select("shard", "node", "fingerprint", "table")
+    found = map_groups(whole, ["shard"], sift, _SUSPECT)
+    suspects = stored(found.unionByName(dealt.where("parts > 1"), allowMissingColumns=True))
+    lines = _lines_of(stored(forms.join(suspects, "node", "semi")), rows)
     visit = partial(_verify_meetings, radius=radius, similarity=similarity)
-    groups = simhash.linked_groups(materialize(suspects.join(lines, "node")), visit, shard_weight)
+    groups = simhash.linked_groups(stored(suspects.join(lines, "node")), visit, shard_weight)
 
     winners = forms.join(groups, "node").groupBy("group_id").agg(F.min("first").alias("first"))
     staying = forms.join(groups, "node", "anti").select("first.*").union(winners.select("first.*"))
@@ -132,7 +133,7 @@ def _distinct_forms(rows: DataFrame) -> DataFrame:
     """Each normalised line once: ``node``, ``fingerprint``, ``weight`` and ``first`` occurrence."""
     key_type = rows.schema["doc"].dataType.simpleString()
     schema = f"doc {key_type}, line_no int, digest long, fingerprint long, weight int"
-    return materialize(
+    return stored(
         map_batches(rows.select("doc", "text"), _hash_lines, schema)
         .groupBy("digest", "fingerprint", "weight")
         .agg(F.min(F.struct("doc", "line_no")).alias("first"))
@@ -201,66 +202,56 @@ def _hash_lines(batches: Batches) -> Batches:
             yield pa.record_batch(hashed).filter(ends > starts)
 
 
-def _finer_runs(members: pa.Table, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Orders of the members, cut into runs, so that any close pair of a bucket shares some run.
-
-    These blocks take bits in turn, so each has its share of those that the bucket leaves open.
-    """
-    buckets, fingerprints = members["bucket"].to_numpy(), members["fingerprint"].to_numpy()
-    for block in range(radius + 1):
-        keys = buckets ^ (fingerprints & (1 << np.arange(block, simhash.BITS, radius + 1)).sum())
-        order = np.argsort(keys)
-        yield order, run_bounds(keys[order])
-
-
 def _having_neighbours(members: pa.Table, masks: np.ndarray, radius: int) -> pa.Table:
     """The members with a close fingerprint in their bucket that no earlier table has shown them."""
     fingerprints, tables = members["fingerprint"].to_numpy(), members["table"].to_numpy()
+    buckets = row_hashes([tables, fingerprints & masks[tables]]).view(np.int64)
     suspect = np.zeros(members.num_rows, bool)
-    for order, bounds in _finer_runs(members, radius):
-        run, ordered = owners(bounds), fingerprints[order]
-        long = np.diff(bounds)[run] > _LONGEST_SIFTED_RUN
-        suspect[order[long]] = True
-        followers = np.where(long, 0, bounds[run + 1] - np.arange(len(run)) - 1).astype(np.int16)
-        most_first = np.argsort(-followers, kind="stable")
-        leading = ordered[most_first]
-        for gap, count in enumerate(len(run) - np.bincount(followers).cumsum()[:-1], start=1):
-            left = most_first[:count]
-            left = left[hamming(leading[:count], ordered[gap:].take(left)) <= radius]
-            if len(left):
-                agree = ((ordered[left] ^ ordered[left + gap])[:, None] & masks) == 0
-                left = left[agree.argmax(axis=1) == tables[order[left]]]
-                suspect[order[left]] = suspect[order[left + gap]] = True
-    return members.filter(suspect)
+    for block in range(radius + 1):
+        # These blocks take bits in turn, so each has its share of those that a bucket leaves open.
+        mask = (1 << np.arange(block, simhash.BITS, radius + 1)).sum()
+        keys = mixed(buckets ^ (fingerprints & mask)).astype(np.uint16)
+        long = np.bincount(keys)[keys] > _LONGEST_SIFTED_RUN
+        short = np.flatnonzero(~long)
+        left, right = short[_close_pairs(keys[short], fingerprints[short], radius)]
+        agreeing = ((fingerprints[left] ^ fingerprints[right])[:, None] & masks) == 0
+        new = (agreeing.argmax(axis=1) == tables[left]) & (buckets[left] == buckets[right])
+        suspect[long] = suspect[left[new]] = suspect[right[new]] = True
+    return members.drop_columns("table").append_column("bucket", [buckets]).filter(suspect)
+
+
+def _close_pairs(keys: np.ndarray, fingerprints: np.ndarray, radius: int) -> np.ndarray:
+    """Join on the keys: sort by them, and compare fingerprints that lie ever further apart."""
+    order = np.argsort(keys, kind="stable")
+    bounds, ordered = run_bounds(keys[order]), fingerprints[order]
+    followers = (bounds[1:].repeat(np.diff(bounds)) - np.arange(len(keys)) - 1).astype(np.int16)
+    most_first = np.argsort(-followers, kind="stable")
+    leading, found = ordered[most_first], [most_first[:0]]
+    for gap, count in enumerate(len(keys) - np.bincount(followers).cumsum()[:-1], start=1):
+        left = most_first[:count]
+        found.append(left[hamming(leading[:count], ordered[gap:].take(left)) <= radius])
+    left, gaps = np.concatenate(found), owners(offsets([len(own) for own in found]))
+    return order[[left, left + gaps]]
 
 
 def _verified_links(members: pa.Table, radius: int, similarity: float) -> pa.Table:
     """Grow each group outwards from one line, so that lines already in it are not compared."""
-    fingerprints = members["fingerprint"].to_numpy()
-    lines: list[str] = []
+    members = members.sort_by("bucket")
+    fingerprints, lines = members["fingerprint"].to_numpy(), []
     for _, some in text_batches(members.select(["line"]).rename_columns(["text"]).to_batches()):
         chars = normalised(some)
         lines += chars.strings(chars.bounds[:-1], chars.bounds[1:] - 1)
 
-    run_of, waiting = [], []
-    for order, bounds in _finer_runs(members, radius):
-        run_of.append((len(waiting) + owners(bounds))[np.argsort(order)])
-        waiting += [order[start:end] for start, end in zip(bounds.tolist(), bounds[1:].tolist())]
-    runs_of = np.stack(run_of, axis=1).tolist()
-
-    groups = np.full(len(lines), -1)
-    for first in range(len(lines)):
-        if groups[first] >= 0:
-            continue
-        groups[first], frontier = first, [first]
-        while frontier:
+    groups = np.arange(len(lines))
+    for waiting in np.split(groups.copy(), run_bounds(members["bucket"].to_numpy())):
+        frontier: list[int] = []
+        while len(waiting):
+            if not frontier:
+                frontier, waiting = [waiting[0]], waiting[1:]
             line = frontier.pop()
-            for run in runs_of[line]:
-                waiting[run] = waiting[run][groups[waiting[run]] < 0]
-            others = np.concatenate([waiting[run] for run in runs_of[line]])
-            close = others[hamming(fingerprints[others], fingerprints[line]) <= radius]
-            for other in set(close.tolist()):
-                if is_similar(lines[line], lines[other], similarity):
-                    groups[other] = first
-                    frontier.append(other)
+            close = waiting[hamming(fingerprints[waiting], fingerprints[line]) <= radius].tolist()
+            if linked := [at for at in close if is_similar(lines[line], lines[at], similarity)]:
+                groups[linked] = groups[line]
+                frontier += linked
+                waiting = waiting[groups[waiting] == waiting]
     return simhash.spanning_links(members["node"].to_numpy(), groups)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from lakeladder.llm.arrays import slices_within
-from lakeladder.session import scratch_folder
+from lakeladder.session import materialize, scratch_folder
 from lakeladder.sources.storage import Storage
 
 BATCH_BYTES = 1 << 20
@@ -26,6 +26,7 @@ _ROW_BYTES = 32
 
 Batches = Iterator[pa.RecordBatch]
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LIBRARY = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -79,6 +80,17 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: compute(group), schema)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Materialise rows, and free the shuffle files behind them at once instead of some time."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Let executors import this library, including those that join the cluster later."""
     if spark.sparkContext in _supplied:
