@@ -27,8 +27,8 @@ ODD_ROWS = [
 ]
 
 # Names that the operators use for their own columns, one in another case, and one with a dot.
-CLASHING = """doc rank listed kept lines first score digest size winner claim fingerprint queue leaks
-    own label weight _other_1 _word TEXT a.b""".split()
+CLASHING = """doc rank listed kept lines first score digest size winner claim fingerprint queue
+    leaks own label weight _other_1 _word TEXT a.b""".split()
 
 
 def prose(seed, words, alphabet=string.ascii_lowercase):

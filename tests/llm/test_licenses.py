@@ -55,7 +55,8 @@ def test_every_notice_is_found_at_any_offset_and_with_edits(spark, as_if_large):
 @pytest.mark.parametrize("containment", [0.3, 0.8, 1])
 def test_the_bands_keep_the_promised_chance_for_any_template(containment):
     hashes = 2 * band_count(containment, 1e-4)
-    assert all((1 - least_similarity(size, containment)) ** hashes <= 1e-4 for size in range(1, 999))
+    for size in range(1, 1000):
+        assert (1 - least_similarity(size, containment)) ** hashes <= 1e-4
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -90,8 +90,8 @@ def test_odd_rows_keep_their_texts_and_come_back_once(spark):
 
 
 def test_a_document_that_loses_all_its_words_goes(spark):
-    rows = [(1, "a b\nc d", 0), (2, "C, D!\n--", 0), (None, "a b\nnew", 0), (4, "", 9), (5, None, 9)]
-    docs = frame(spark, f"{DOCS}, n_chars int", rows)
+    rows = [(1, "a b\nc d", 0), (2, "C, D!\n--", 0), (None, "a b\nnew", 0)]
+    docs = frame(spark, f"{DOCS}, n_chars int", [*rows, (4, "", 9), (5, None, 9)])
     kept = drop_repeated_lines(docs, length_column="n_chars")
     assert kept.dtypes == docs.dtypes
     assert_rows(kept, [(1, "a b\nc d", 7), (None, "new", 3), (4, "", 0), (5, None, None)])

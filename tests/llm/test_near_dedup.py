@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from lakeladder.llm import queries
@@ -65,8 +65,10 @@ def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates(frame(spark, DOCS)).count() == 0
 
 
-@settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 2), st.integers(-600, 600)), min_size=1), st.integers(0, 5))
+@given(
+    members=st.lists(st.tuples(st.integers(0, 2), st.integers(-600, 600)), min_size=1),
+    radius=st.integers(0, 5),
+)
 def test_trees_find_exactly_the_neighbours_in_a_bucket(members, radius):
     buckets, prints = np.array(members).T
     found = Forest.grow(buckets, prints).neighbours(buckets, prints, radius)

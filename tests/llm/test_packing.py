@@ -49,7 +49,7 @@ def served_one_by_one(sizes, weights, cycle_tokens):
     return stream
 
 
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
 def test_encoding_by_chunks_gives_the_tokenizers_own_ids(encoders, texts):
     tokenizer, encoder = encoders
@@ -57,8 +57,10 @@ def test_encoding_by_chunks_gives_the_tokenizers_own_ids(encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
-@settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 9)), min_size=1, max_size=5), st.data())
+@given(
+    queues=st.lists(st.tuples(st.integers(0, 60), st.integers(0, 9)), min_size=1, max_size=5),
+    data=st.data(),
+)
 def test_resuming_anywhere_matches_serving_from_the_start(queues, data):
     sizes, weights = np.array(queues).T
     cycle_tokens = data.draw(st.integers(1, 12))

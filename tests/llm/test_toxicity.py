@@ -51,7 +51,8 @@ def test_the_job_predicts_held_out_labels(spark, data_root):
 
 def test_every_passage_of_a_long_text_is_found_and_a_copied_texts_words_are_spared(spark):
     rows = [(at, ordinary(at, 100)) for at in range(300)]
-    rows += [(at, f"{ordinary(at, 90)} {INSULTS[at % 3]} {INSULTS[at % 2]}") for at in range(300, 380)]
+    for at in range(300, 380):
+        rows.append((at, f"{ordinary(at, 90)} {INSULTS[at % 3]} {INSULTS[at % 2]}"))
     much_copied = prose(5, 300)
     rows += [(at, f"{edited(much_copied, at)} {INSULTS[0]}") for at in range(380, 440)]
     labels = frame(spark, LABELS, [(at, int(at >= 300)) for at, _ in rows])
