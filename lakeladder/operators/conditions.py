@@ -1,71 +1,154 @@
-"""Picking out of a join condition the comparisons that every matching pair satisfies.
+"""What Spark's own parse of a join condition says about which rows have to meet.
 
-Spark evaluates the condition exactly as it is written. The comparisons only tell which rows have
-to meet in a task, so anything doubtful is left out.
+Spark evaluates the condition exactly as it is written. The comparisons that are picked out of it
+here only decide where rows are sent.
 """
 
 from __future__ import annotations
 
-import re
-from itertools import accumulate
-from typing import NamedTuple
-
-_QUOTED = re.compile(r"""\b[rR](['"]).*?\1|(['"])(?:\\.|[^\\])*?\2|`[^`]*`""", re.DOTALL)
-_HIDES_ITS_TERMS = re.compile(r"\b(or|case)\b|--|/\*")
-_TERM = re.compile(r"(?:\A|\band\b)((?:\bbetween\b.*?\band\b|(?!\band\b).)+)", re.DOTALL)
-
-# An operand holds nothing that binds as loosely as a comparison does.
-_OPERAND = r"((?:(?!\b(?:not|is|in|[ir]?like|regexp|between)\b)[^<>=!])+)"
-_COMPARISON = re.compile(rf"{_OPERAND}(<=>|==?|[<>]=?){_OPERAND}")
-_BETWEEN = re.compile(rf"{_OPERAND}\bbetween\b{_OPERAND}\band\b{_OPERAND}")
-
-
-class Comparison(NamedTuple):
-    """Two SQL expressions, and which of ``=``, ``<=>`` and ``<=`` holds between them."""
-
-    first: str
-    operator: str
-    second: str
-
-
-def implied_comparisons(condition: str) -> list[Comparison]:
-    """The comparisons among the terms of ``a AND b AND ...``; ``x > y`` counts as ``y <= x``."""
-    condition = condition.strip()
-    outline = _outline(condition)
-    if condition.startswith("(") and re.fullmatch(r"#+\)", outline):
-        return implied_comparisons(condition[1:-1])
-    if _HIDES_ITS_TERMS.search(outline):
-        return []
-
-    def parts(found: re.Match[str]) -> list[str]:
-        return [condition[start:end].strip() for start, end in found.regs[1:]]
-
-    terms = [parts(found)[0] for found in _TERM.finditer(outline)]
-    if len(terms) > 1:
-        return [comparison for term in terms for comparison in implied_comparisons(term)]
-    if found := _BETWEEN.fullmatch(outline):
-        value, low, high = parts(found)
-        return [Comparison(low, "<=", value), Comparison(value, "<=", high)]
-    if found := _COMPARISON.fullmatch(outline):
-        return [_normalised(*parts(found))]
-    return []
-
-
-def mentions(condition: str, name: str, *, unqualified: bool = False) -> bool:
-    """Whether the condition may use a name. A false alarm costs a little time and no rows."""
-    start = r"(?<![\w.])" if unqualified else r"(?<!\w)"
-    pattern = rf"{start}{re.escape(name.replace('`', '``'))}(?![\w(])|[.(,]\s*\*"
-    return re.search(pattern, condition, re.IGNORECASE) is not None
-
-
-def _outline(condition: str) -> str:
-    """The condition in lower case, with ``#`` for each character in quotes or brackets."""
-    bare = _QUOTED.sub(lambda quoted: "#" * len(quoted[0]), condition)
-    depths = accumulate((char in "([") - (char in ")]") for char in bare)
-    return "".join("#" if depth else char.lower()[0] for char, depth in zip(bare, depths))
-
-
-def _normalised(first: str, operator: str, second: str) -> Comparison:
-    if operator in (">", ">="):
-        return Comparison(second, "<=", first)
-    return Comparison(first, {"==": "=", "<": "<="}.get(operator, operator), second)
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Spark's names for the nodes of an expression.
+_EQUALITIES = ("EqualTo", "EqualNullSafe")
+_ASCENDING = ("LessThan", "LessThanOrEqual")
+_DESCENDING = ("GreaterThan", "GreaterThanOrEqual")
+_NAMES = ("UnresolvedAttribute", "UnresolvedNamedLambdaVariable")
+_MAY_NAME_ANYTHING = ("UnresolvedStar", "Exists", "ListQuery", "ScalarSubquery")
+
+
+@dataclass(frozen=True)
+class Route:
+    """A ``test`` by which rows can find their partners without trying all pairs.
+
+    Either both sides' keys are equal one by one, or one side has a single key that lies between the
+    other side's two.
+    """
+
+    test: Column
+    left_keys: list[Column]
+    right_keys: list[Column]
+
+    @property
+    def is_range(self) -> bool:
+        return len(self.left_keys) != len(self.right_keys)
+
+
+def names_in(spark: SparkSession, condition: str) -> set[tuple[str, ...]] | None:
+    """The dotted names that a condition uses, in lower case; None if it may use any."""
+    names, pending = set(), [_parsed(spark, condition)]
+    while pending:
+        node = pending.pop()
+        if (kind := node.nodeName()) in _MAY_NAME_ANYTHING:
+            return None
+        if kind in _NAMES:
+            names.add(tuple(part.lower() for part in _items(node.nameParts())))
+        pending += _items(node.children())
+    return names
+
+
+class JoinCondition:
+    """A condition on two sides whose column names differ."""
+
+    def __init__(self, condition: str, left: DataFrame, right: DataFrame):
+        self._spark, self._left_columns = left.sparkSession, set(left.columns)
+        self._tree = _parsed(self._spark, condition)
+        # Names and types are resolved against this, which is never run.
+        self._both = left.join(right, F.lit(False))
+
+    def columns_read(self) -> set[str]:
+        return self._reads(self._tree)
+
+    def routes(self) -> list[Route]:
+        """Routes of which every matching pair passes at least one; none if there are no such."""
+        return self._routes(self._tree)
+
+    def _routes(self, node: JavaObject) -> list[Route]:
+        terms = _operands_of("And", node)
+        if route := self._by_equality(terms):
+            return [route]
+        for choice in (term for term in terms if term.nodeName() == "Or"):
+            branches = [self._routes(branch) for branch in _operands_of("Or", choice)]
+            if all(branches):
+                return [route for branch in branches for route in branch]
+        return [route] if (route := self._by_range(terms)) else []
+
+    def _by_equality(self, terms: list[JavaObject]) -> Route | None:
+        tests, keys = [], {"left": [], "right": []}
+        for term in (term for term in terms if term.nodeName() in _EQUALITIES):
+            operands = {self._side(operand): operand for operand in _items(term.children())}
+            if operands.keys() == keys.keys():
+                tests.append(self._column(term))
+                compared = self._resolved(term).expressions().head().child()
+                for side, operand in operands.items():
+                    key = self._column(operand)
+                    if compared.nodeName() in _EQUALITIES and _is_coerced(compared):
+                        key = key.try_cast(compared.left().dataType().sql())
+                    # An array lets null equal null.
+                    keys[side].append(F.array(key) if term.nodeName() == "EqualNullSafe" else key)
+        return Route(reduce(and_, tests), keys["left"], keys["right"]) if tests else None
+
+    def _by_range(self, terms: list[JavaObject]) -> Route | None:
+        ordered = [
+            pair
+            for term in terms
+            for pair in _orderings(term)
+            if set(map(self._side, pair)) == {"left", "right"}
+        ]
+        for low, point in ordered:
+            for high in (high for same, high in ordered if same.equals(point)):
+                value, bounds = self._column(point), [self._column(low), self._column(high)]
+                keys = ([value], bounds) if self._side(point) == "left" else (bounds, [value])
+                return Route(value.between(*bounds), *keys)
+        return None
+
+    def _side(self, node: JavaObject) -> str | None:
+        """The side that an expression reads, unless it reads both or neither."""
+        sides = {"left" if name in self._left_columns else "right" for name in self._reads(node)}
+        return sides.pop() if len(sides) == 1 else None
+
+    def _reads(self, node: JavaObject) -> set[str]:
+        return {column.name() for column in _items(self._resolved(node).references().toSeq())}
+
+    def _resolved(self, node: JavaObject) -> JavaObject:
+        return self._both.select(self._column(node).alias("value"))._jdf.queryExecution().analyzed()
+
+    def _column(self, node: JavaObject) -> Column:
+        convert = getattr(self._spark._jvm, "org.apache.spark.sql.classic.ExpressionUtils")
+        return Column(convert.column(node))
+
+
+def _parsed(spark: SparkSession, condition: str) -> JavaObject:
+    return spark._jsparkSession.sessionState().sqlParser().parseExpression(condition)
+
+
+def _operands_of(operator: str, node: JavaObject) -> list[JavaObject]:
+    if node.nodeName() != operator:
+        return [node]
+    return [*_operands_of(operator, node.left()), *_operands_of(operator, node.right())]
+
+
+def _orderings(term: JavaObject) -> Iterator[tuple[JavaObject, JavaObject]]:
+    """The pairs of expressions of which the term says that the first is at most the second."""
+    kind = term.nodeName()
+    if kind in _ASCENDING:
+        yield term.left(), term.right()
+    elif kind in _DESCENDING:
+        yield term.right(), term.left()
+    elif kind == "UnresolvedFunction" and _items(term.nameParts()) == ["between"]:
+        value, low, high = _items(term.children())
+        yield from [(low, value), (value, high)]
+
+
+def _is_coerced(comparison: JavaObject) -> bool:
+    return any(operand.nodeName() == "Cast" for operand in _items(comparison.children()))
+
+
+def _items(sequence: JavaObject) -> list:
+    return [sequence.apply(place) for place in range(sequence.size())]

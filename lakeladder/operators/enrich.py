@@ -4,21 +4,24 @@ The growing result always carries its final, distinct column names. For each joi
 laid over it as a struct of that table's columns under their own names. So ``customers.iso_code``
 means the same in any later rule, however the column has been renamed, and a condition is never
 rewritten as text. Catalyst optimises the structs away.
+
+Small tables are broadcast onto the result as it flows by. Before a large one, the result so far is
+stored, so that no join runs twice. Its hot keys have to be counted there, since a key that is rare
+in its own table becomes hot once it is joined to a busy one.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeladder.errors import RuleError
 from lakeladder.functions.names import find_name, named
-from lakeladder.operators.conditions import implied_comparisons, mentions
-from lakeladder.operators.joins import balanced_join
-from lakeladder.operators.keyless_joins import block_join, fan_out, range_join
+from lakeladder.operators.conditions import JoinCondition, names_in
+from lakeladder.operators.keyless_joins import fan_out, routed_join
 from lakeladder.operators.salting import Side
 from lakeladder.rules import JoinRule
 
@@ -35,14 +38,15 @@ def enrich(
     """
     target_columns = {column: column for column in rows.columns}
     aliases: dict[str, Mapping[str, str]] = {}
-    for rule in rules:
+    for earlier, rule in enumerate(rules):
         alias = rule.join_alias.lower()
         aliases.setdefault(rule.source_alias.lower(), target_columns)
         if alias in aliases:
             raise RuleError(f"The rules for {rule.target} use the alias {rule.join_alias} twice.")
         table = read(rule.join_table)
         names = _result_names(table.columns, rows.columns, rule)
-        rows = _apply(rule, rows, aliases, table.toDF(*names.values()), {alias: names})
+        left, right = Side(rows, [], costly=earlier > 0), Side(table.toDF(*names.values()), [])
+        rows = _apply(rule, left, aliases, right, {alias: names})
         if rule.how not in ("semi", "anti"):
             aliases[alias] = names
     return rows
@@ -62,87 +66,39 @@ def _result_names(columns: list[str], taken: list[str], rule: JoinRule) -> dict[
 
 
 def _apply(
-    rule: JoinRule, left: DataFrame, left_aliases: Aliases, right: DataFrame, right_alias: Aliases
+    rule: JoinRule, left: Side, left_aliases: Aliases, right: Side, right_alias: Aliases
 ) -> DataFrame:
     if rule.how == "cross":
         return fan_out(left, right)
-    kept = left.columns if rule.how in ("semi", "anti") else left.columns + right.columns
-    condition = rule.join_condition
-    used = [alias for alias in {**left_aliases, **right_alias} if mentions(condition, alias)]
-
-    def inner_name(column: str) -> str:
-        """A column called like an alias steps aside while the join runs."""
-        return f"_column_{column}" if column.lower() in used else column
-
-    def with_aliases(rows: DataFrame, aliases: Aliases) -> DataFrame:
-        columns = [named(column).alias(inner_name(column)) for column in rows.columns]
-        for alias, names in aliases.items():
-            fields = [named(names[own]).alias(own) for own in names if mentions(condition, own)]
-            if fields and alias in used:
-                columns.append(F.struct(*fields).alias(alias))
-        return rows.select(columns)
-
-    joined = _join(rule, with_aliases(left, left_aliases), with_aliases(right, right_alias))
-    return joined.select([named(inner_name(column)).alias(column) for column in kept])
-
-
-def _join(rule: JoinRule, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join by key if the condition has equalities, or else by bucket if it has a range."""
-    text, condition = rule.join_condition, F.expr(rule.join_condition)
-
-    def side(rows: DataFrame, *keys: Column) -> Side:
-        return Side(rows, keys, tested=_columns_read(text, rows))
-
-    if _reads_ungroupable(text, left) or _reads_ungroupable(text, right):
-        return left.join(right, condition, rule.how)
-
-    if pairs := _equal_keys(text, left, right):
-        ours, theirs = zip(*pairs)
-        return balanced_join(side(left, *ours), side(right, *theirs), condition, rule.how)
+    columns = left.rows.columns + right.rows.columns
+    names = names_in(left.rows.sparkSession, rule.join_condition)
 
-    if rule.how not in ("right", "full") and (bounded := _point_in_range(text, left, right)):
-        point, low, high = bounded
-        joined = range_join(side(left, point), side(right, low, high), condition, rule.how)
-        if joined is not None:
-            return joined
+    def is_used(alias: str, field: str) -> bool:
+        if names is None or (alias,) in names and not find_name(alias, columns):
+            return True
+        return any(name[:2] == (alias, field.lower()) for name in names)
 
-    return block_join(side(left), side(right), condition, rule.how)
+    aliases = {**left_aliases, **right_alias}
+    used = {alias: [own for own in aliases[alias] if is_used(alias, own)] for alias in aliases}
 
-
-def _equal_keys(condition: str, left: DataFrame, right: DataFrame) -> list[tuple[Column, Column]]:
-    """Each left key with the right key that it has to equal. An array lets null equal null."""
-    return [
-        (F.array(F.expr(ours)), F.array(F.expr(theirs)))
-        if operator == "<=>"
-        else (F.expr(ours), F.expr(theirs))
-        for first, operator, second in implied_comparisons(condition)
-        for ours, theirs in [(first, second), (second, first)]
-        if operator != "<=" and _on_own_sides(ours, left, theirs, right)
+    def inner_name(column: str) -> str:
+        """A column called like an alias steps aside while the join runs."""
+        return f"_column_{column}" if used.get(column.lower()) else column
+
+    def with_aliases(side: Side, own_aliases: Aliases) -> DataFrame:
+        laid = [named(column).alias(inner_name(column)) for column in side.rows.columns]
+        for alias in filter(used.get, own_aliases):
+            fields = [named(aliases[alias][own]).alias(own) for own in used[alias]]
+            laid.append(F.struct(*fields).alias(alias))
+        return side.rows.select(laid)
+
+    ours, theirs = with_aliases(left, left_aliases), with_aliases(right, right_alias)
+    condition = JoinCondition(rule.join_condition, ours, theirs)
+    read = condition.columns_read()
+    sides = [
+        replace(side, rows=rows, tested=[column for column in rows.columns if column in read])
+        for side, rows in ((left, ours), (right, theirs))
     ]
-
-
-def _point_in_range(condition: str, left: DataFrame, right: DataFrame) -> list[Column]:
-    """A left value and the two right values that it has to lie between, if there are such."""
-    ordered = [(low, high) for low, sign, high in implied_comparisons(condition) if sign == "<="]
-    lows = {point: low for low, point in ordered if _on_own_sides(point, left, low, right)}
-    for point, high in ordered:
-        if point in lows and _on_own_sides(point, left, high, right):
-            return [F.expr(point), F.expr(lows[point]), F.expr(high)]
-    return []
-
-
-def _on_own_sides(ours: str, left: DataFrame, theirs: str, right: DataFrame) -> bool:
-    """Whether one expression reads only the left side and the other only the right."""
-    crosses = _columns_read(ours, right) or _columns_read(theirs, left)
-    return bool(_columns_read(ours, left) and _columns_read(theirs, right) and not crosses)
-
-
-def _reads_ungroupable(condition: str, rows: DataFrame) -> bool:
-    """Balancing groups rows by what the condition reads, which maps and variants do not allow."""
-    types = dict(rows.dtypes)
-    read = [types[column] for column in _columns_read(condition, rows)]
-    return any(re.search(r"\bmap<|\bvariant\b(?!:)", data_type) for data_type in read)
-
-
-def _columns_read(expression: str, rows: DataFrame) -> list[str]:
-    return [column for column in rows.columns if mentions(expression, column, unqualified=True)]
+    joined = routed_join(condition.routes(), *sides, F.expr(rule.join_condition), rule.how)
+    kept = left.rows.columns if rule.how in ("semi", "anti") else columns
+    return joined.select([named(inner_name(column)).alias(column) for column in kept])

@@ -11,7 +11,9 @@ from lakeladder.functions.draws import hashable_columns
 from lakeladder.functions.names import named
 
 _MERGE_TASKS = 256
-_MAX_SKETCH_ITEMS = 1_000_000
+
+# A smaller error would take a sketch of more than the million items that Spark allows.
+MIN_ERROR = 3.1e-6
 
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float, error: float) -> DataFrame:
@@ -21,7 +23,9 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float, error: flo
     The rows are read once and not shuffled: each task fills a frequent-items sketch of fixed size,
     and the sketches are merged in two steps so that no task has to read all of them.
     """
-    tracked = min(math.ceil(3 / error), _MAX_SKETCH_ITEMS)
+    if not MIN_ERROR <= error < min_share:
+        raise ValueError(f"The error must be below the share, and at least {MIN_ERROR}.")
+    tracked = math.ceil(3 / error)
     wanted = min(math.ceil(1 / (min_share - error)), tracked)
     return (
         rows.select(value.alias("value"))

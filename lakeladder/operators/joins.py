@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeladder.functions.names import named
-from lakeladder.operators.salting import Side, salted_join
+from lakeladder.operators.salting import Side, can_salt, salted_join
 from lakeladder.operators.sizes import measured
 
 _LOOKUP_KEY = "_lookup_key"
@@ -47,23 +47,43 @@ def lookup_where(
     return found.unionByName(others, allowMissingColumns=True)
 
 
+def filter_by_keys(rows: DataFrame, keys: DataFrame, on: str, how: str = "semi") -> DataFrame:
+    """The rows whose column ``on`` occurs in that of ``keys``, or with ``anti`` the others."""
+    listed = _lookup_side(keys.select(named(on)).distinct(), on)
+    return _join_unique(Side(rows, [named(on)]), listed, how)
+
+
 def balanced_join(left: Side, right: Side, condition: Column, how: str) -> DataFrame:
     """The rows of Spark's inner, left, right, full, semi or anti join, without a hot task."""
+    if left.costly and (how in ("right", "full") or not right.is_small):
+        left = left.reusable()
     if how == "inner":
         return _inner_join(left, right, condition)
     if how in ("semi", "anti"):
         return _existence_join(left, right, condition, how)
-    if how == "left":
-        return _left_join(left, right, condition)
     if how == "right":
         in_order = map(named, left.rows.columns + right.rows.columns)
-        return _left_join(right, left, condition).select(*in_order)
-    if how == "full":
-        unmatched = _existence_join(right, left, condition, "anti")
-        return _left_join(left, right, condition).unionByName(unmatched, allowMissingColumns=True)
+        return _outer_join(right, left, condition, "left").select(*in_order)
+    if how in ("left", "full"):
+        return _outer_join(left, right, condition, how)
     raise ValueError(f"Unknown join type {how!r}.")
 
 
+def rows_among(side: Side, pairs: DataFrame, how: str) -> DataFrame:
+    """The side's rows that are in some of an inner join's pairs, or with ``anti`` in none."""
+    matched = pairs.select(side.tested_values.alias("tested")).distinct()
+    return _join_unique(Side(side.rows, [side.tested_values]), _lookup_side(matched, "tested"), how)
+
+
+def distinct_tests(side: Side) -> Side:
+    """One row for each combination of values that the condition can tell apart."""
+    rows = side.rows.select(*map(named, side.tested))
+    if side.is_comparable:
+        return replace(side, rows=measured(rows.distinct()))
+    rows = rows.withColumn("_tested", side.tested_values).dropDuplicates(["_tested"])
+    return replace(side, rows=measured(rows.drop("_tested")))
+
+
 def _inner_join(left: Side, right: Side, condition: Column) -> DataFrame:
     if right.is_small:
         return left.rows.join(F.broadcast(right.rows), condition)
@@ -72,31 +92,42 @@ def _inner_join(left: Side, right: Side, condition: Column) -> DataFrame:
     return salted_join(left, right, condition, "inner")
 
 
-def _left_join(left: Side, right: Side, condition: Column) -> DataFrame:
+def _outer_join(left: Side, right: Side, condition: Column, how: str) -> DataFrame:
+    """A left or full join: one join, and an anti join for the rows that it cannot answer for."""
+    open_cases = [(left, right), (right, left)] if how == "full" else [(left, right)]
     if right.is_small:
-        return left.rows.join(F.broadcast(right.rows), condition, "left")
-    if not left.is_small and not right.hot_keys:
-        return salted_join(left, right, condition, "left")
-    # A left row's partners are spread over many tasks, so none of those can call it unmatched.
-    unmatched = _existence_join(left, right, condition, "anti")
-    return _inner_join(left, right, condition).unionByName(unmatched, allowMissingColumns=True)
+        joined = left.rows.join(F.broadcast(right.rows), condition, "left")
+        open_cases = open_cases[1:]
+    elif left.is_small:
+        kind = "right" if how == "full" else "inner"
+        joined = F.broadcast(left.rows).join(right.rows, condition, kind)
+        open_cases = open_cases[:1]
+    else:
+        joined = salted_join(left, right, condition, how)
+        open_cases = [
+            (kept.only(other.hot_keys), other.only(other.hot_keys))
+            for kept, other in open_cases
+            if can_salt(left, right) and other.hot_keys
+        ]
+    for kept, other in open_cases:
+        unmatched = _existence_join(kept, other, condition, "anti")
+        joined = joined.unionByName(unmatched, allowMissingColumns=True)
+    return joined
 
 
 def _existence_join(left: Side, right: Side, condition: Column, how: str) -> DataFrame:
-    right = _distinct_tests(right)
+    right = distinct_tests(right)
     if right.is_small:
         return left.rows.join(F.broadcast(right.rows), condition, how)
     if not right.hot_keys:
         return salted_join(left, right, condition, how)
     # One key has many distinct partners. An inner join can spread them and tell what has matched.
-    tested = F.struct(*map(named, left.tested))
-    pairs = _inner_join(_distinct_tests(left), right, condition)
-    matched = pairs.select(tested.alias("tested")).distinct()
-    return _join_unique(Side(left.rows, [tested]), _lookup_side(matched, "tested"), how)
+    return rows_among(left, _inner_join(distinct_tests(left), right, condition), how)
 
 
 def _lookup_side(rows: DataFrame, on: str) -> Side:
-    return Side(measured(rows).withColumnRenamed(on, _LOOKUP_KEY), [F.col(_LOOKUP_KEY)])
+    keyed = measured(rows).withColumnRenamed(on, _LOOKUP_KEY)
+    return Side(keyed, [F.col(_LOOKUP_KEY)], unique=True)
 
 
 def _join_unique(left: Side, lookup: Side, how: str) -> DataFrame:
@@ -105,8 +136,3 @@ def _join_unique(left: Side, lookup: Side, how: str) -> DataFrame:
     if lookup.is_small:
         return left.rows.join(F.broadcast(lookup.rows), condition, how).drop(_LOOKUP_KEY)
     return salted_join(left, lookup, condition, how).drop(_LOOKUP_KEY)
-
-
-def _distinct_tests(side: Side) -> Side:
-    """One row for each combination of values that the condition can tell apart."""
-    return replace(side, rows=measured(side.rows.select(*map(named, side.tested)).distinct()))

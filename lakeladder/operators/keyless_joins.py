@@ -1,75 +1,89 @@
-"""Joins whose condition has no equality, kept balanced and free of unchecked broadcasts."""
+"""Joins whose condition has no one key, kept balanced and free of unchecked broadcasts."""
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import NumericType
 
 from lakeladder.functions.buckets import bucket_of
 from lakeladder.functions.names import named
 from lakeladder.functions.times import from_utc_clock
-from lakeladder.operators.joins import balanced_join
+from lakeladder.operators.conditions import Route
+from lakeladder.operators.joins import balanced_join, distinct_tests, rows_among
 from lakeladder.operators.salting import Side
+from lakeladder.operators.sizes import row_bytes
+from lakeladder.session import materialize
 
 log = logging.getLogger(__name__)
 
 MAX_FAN_OUT = 10_000
+_MAX_FAN_OUT_BYTES = 8 * 1024**2
 _RANGE_BUCKETS = 4096
+# A double holds this many of a text's first bytes exactly.
+_ORDERING_BYTES = 6
 
 
-def range_join(points: Side, ranges: Side, condition: Column, how: str) -> DataFrame | None:
-    """Join points to the ranges that hold them, or return None if their types do not allow it.
+def routed_join(
+    routes: Sequence[Route], left: Side, right: Side, condition: Column, how: str
+) -> DataFrame:
+    """A join whose matching pairs each pass one of the routes; without any, a block join.
 
-    The condition must imply that the one key of ``points`` lies between the two of ``ranges``, and
-    ``how`` must not keep unmatched ranges. The axis is cut at quantiles of the lower bounds; a
-    point lies in one bucket, a range is listed in each that it overlaps, and the bucket becomes
-    the key of the join.
+    Several routes, as of ``a = b OR c = d``, are an inner join each, which leaves out the pairs of
+    the earlier ones. Unmatched rows are then those that are in no pair, and so are unmatched
+    ranges, which no single bucket can answer for.
     """
-    [point], [low, high] = points.keys, ranges.keys
-    fields = [*points.rows.select(point).schema, *ranges.rows.select(low, high).schema]
-    types = [field.dataType for field in fields]
-    kinds = {NumericType if isinstance(own, NumericType) else type(own) for own in types}
-    if kinds not in ({NumericType}, {TimestampType}, {TimestampNTZType}, {DateType}):
-        return None
-
-    def position(value: Column) -> Column:
-        zoneless = kinds & {TimestampNTZType, DateType}
-        return (from_utc_clock(value) if zoneless else value).cast("double")
-
-    cuts = _quantiles(ranges.rows.select(position(low).alias("start")))
-
-    def bucket(value: Column) -> Column:
-        return bucket_of(position(value), cuts, "double")
-
-    first, last = bucket(low), bucket(high)
-    placed = points.rows.withColumn("_point_bucket", bucket(point))
-    listed = ranges.rows.where(first <= last)
-    listed = listed.withColumn("_range_bucket", F.explode(F.sequence(first, last)))
-    return balanced_join(
-        _keyed_by(points, placed, "_point_bucket"),
-        _keyed_by(ranges, listed, "_range_bucket"),
-        condition & F.expr("_point_bucket = _range_bucket"),
-        how,
-    ).drop("_point_bucket", "_range_bucket")
-
-
-def fan_out(left: DataFrame, right: DataFrame, max_listed: int = MAX_FAN_OUT) -> DataFrame:
+    if not routes or not all(_axis(route, left, right) for route in routes if route.is_range):
+        return block_join(left, right, condition, how)
+    keeps_left, keeps_right = how not in ("inner", "right"), how in ("right", "full")
+    first, *others = routes
+    keeps_ranges = first.is_range and (keeps_left if len(first.left_keys) > 1 else keeps_right)
+    if not others and not keeps_ranges:
+        return _along(first, left, right, condition, how)
+
+    left = left.reusable()
+    sides = [distinct_tests(side) if how in ("semi", "anti") else side for side in (left, right)]
+    found = []
+    for route in routes:
+        found.append(_along(route, *sides, condition & route.test, "inner"))
+        condition &= ~route.test.eqNullSafe(True)
+    joined = reduce(DataFrame.union, found)
+    if how == "inner":
+        return joined
+    if how in ("semi", "anti"):
+        return rows_among(left, joined, how)
+    joined = pairs = materialize(joined)
+    for side in [left] * keeps_left + [right] * keeps_right:
+        joined = joined.unionByName(rows_among(side, pairs, "anti"), allowMissingColumns=True)
+    return joined
+
+
+def fan_out(left: Side, right: Side, max_listed: int = MAX_FAN_OUT) -> DataFrame:
     """Pair every row of one side with each row of the other, which is meant to be a short list.
 
-    The list is counted, packed into one array and unpacked beside each row, so nothing is
-    shuffled. If both sides are longer than ``max_listed``, they are paired block by block.
+    The list is measured, packed into one array and unpacked beside each row, so nothing is
+    shuffled. If both sides are too large for that, they are paired block by block.
     """
-    for long, short in ((left, right), (right, left)):
-        if short.limit(max_listed + 1).count() <= max_listed:
-            packed = short.agg(F.collect_list(F.struct("*"))).scalar()
-            paired = long.withColumn("_partners", packed).select("*", F.inline("_partners"))
-            return paired.select(*map(named, left.columns + right.columns))
-    return block_join(Side(left, []), Side(right, []), F.lit(True), "inner")
+
+    def is_short(side: Side) -> bool:
+        some = side.rows.limit(max_listed + 1)
+        count, size = some.agg(F.count("*"), F.sum(row_bytes(some))).first()
+        return count <= max_listed and (size or 0) <= _MAX_FAN_OUT_BYTES
+
+    long, short = left, right
+    if not is_short(right):
+        long, short = right, left.reusable()
+        if not is_short(short):
+            return block_join(short, right, F.lit(True), "inner")
+    packed = short.rows.agg(F.collect_list(F.struct("*"))).scalar()
+    paired = long.rows.withColumn("_partners", packed).select("*", F.inline("_partners"))
+    return paired.select(*map(named, left.rows.columns + right.rows.columns))
 
 
 def block_join(left: Side, right: Side, condition: Column, how: str) -> DataFrame:
@@ -84,11 +98,57 @@ def block_join(left: Side, right: Side, condition: Column, how: str) -> DataFram
     return balanced_join(
         _keyed_by(left, left.rows.withColumn("_left_key", zero), "_left_key"),
         _keyed_by(right, right.rows.withColumn("_right_key", zero), "_right_key"),
-        condition,
+        condition & F.expr("_left_key = _right_key"),
         how,
     ).drop("_left_key", "_right_key")
 
 
+def _along(route: Route, left: Side, right: Side, condition: Column, how: str) -> DataFrame:
+    """Join by one route's keys, or by buckets if it is a range.
+
+    The axis is then cut at quantiles of the lower bounds. A point lies in one bucket, and a range
+    is listed in each that it overlaps, so ``how`` must not keep unmatched ranges.
+    """
+    left, right = replace(left, keys=route.left_keys), replace(right, keys=route.right_keys)
+    if not route.is_range:
+        return balanced_join(left, right, condition, how)
+    position = _axis(route, left, right)
+    left = left.reusable() if len(left.keys) > 1 else left
+    ranges = max(left, right, key=lambda side: len(side.keys))
+    cuts = _quantiles(ranges.rows.select(position(ranges.keys[0]).alias("start")))
+
+    def in_buckets(side: Side, name: str) -> Side:
+        first, *last = (bucket_of(position(key), cuts, "double") for key in side.keys)
+        bucket = F.explode(F.when(first <= last[0], F.sequence(first, *last))) if last else first
+        return _keyed_by(side, side.rows.withColumn(name, bucket), name)
+
+    return balanced_join(
+        in_buckets(left, "_left_bucket"),
+        in_buckets(right, "_right_bucket"),
+        condition & F.expr("_left_bucket = _right_bucket"),
+        how,
+    ).drop("_left_bucket", "_right_bucket")
+
+
+def _axis(route: Route, left: Side, right: Side) -> Callable[[Column], Column] | None:
+    """What places a range's values among the doubles in their order, if their types allow it."""
+    keys = [*left.rows.select(route.left_keys).schema, *right.rows.select(route.right_keys).schema]
+    types = [key.dataType for key in keys]
+    kinds = {"number" if isinstance(own, NumericType) else own.simpleString() for own in types}
+    if kinds in ({"number"}, {"timestamp"}):
+        return lambda value: value.cast("double")
+    if kinds <= {"date", "timestamp_ntz"}:
+        return lambda value: from_utc_clock(value).cast("double")
+    if kinds == {"date", "timestamp"}:
+        return lambda value: value.cast("timestamp").cast("double")
+    return _text_position if kinds == {"string"} else None
+
+
+def _text_position(text: Column) -> Column:
+    start = F.rpad(F.hex(text), 2 * _ORDERING_BYTES, "0")
+    return F.conv(start, 16, 10).cast("double")
+
+
 def _quantiles(starts: DataFrame) -> list[float]:
     shares = ", ".join(f"{step / _RANGE_BUCKETS}D" for step in range(_RANGE_BUCKETS))
     found = starts.selectExpr(f"percentile_approx(start, array({shares}))").first()[0]

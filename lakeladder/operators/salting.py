@@ -7,8 +7,9 @@ other side has of that key. Every pair of rows then meets in exactly one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import and_
 
@@ -18,15 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from lakeladder.functions.names import named
-from lakeladder.operators.frequent import frequent_values, spread
+from lakeladder.operators.frequent import MIN_ERROR, frequent_values, spread
 from lakeladder.operators.sizes import fits_broadcast, looks_small, skew_sample
-from lakeladder.session import shuffle_partitions
+from lakeladder.session import materialize, shuffle_partitions
 
 # A hot key is cut into parts of about a quarter of an average shuffle partition.
 _PARTS_PER_PARTITION = 4
 _MIN_HOT_ROWS = 200
 _NO_KEY = 0
 
+_UNCOMPARABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True, eq=False)
 class Side:
@@ -34,13 +41,36 @@ class Side:
 
     The condition may ask for more, but it must imply that the ``keys`` of both sides are equal.
     ``tested`` names the columns that the condition reads. ``counted`` may give rows with the same
-    keys that are cheaper to read than ``rows``.
+    keys that are cheaper to read than ``rows``. A ``unique`` side has one row per key, and a
+    ``costly`` one is stored before anything reads it twice.
     """
 
     rows: DataFrame
     keys: Sequence[Column]
     tested: Sequence[str] = ()
     counted: DataFrame | None = None
+    unique: bool = False
+    costly: bool = False
+
+    def reusable(self) -> Side:
+        return replace(self, rows=materialize(self.rows), costly=False) if self.costly else self
+
+    def only(self, key_hashes: Iterable[int]) -> Side:
+        listed = f"_hash IN ({', '.join(map(str, key_hashes))})"
+        rows = self.rows.withColumn("_hash", self.key_hash).where(listed).drop("_hash")
+        return replace(self, rows=rows, counted=None)
+
+    @cached_property
+    def tested_values(self) -> Column:
+        """What the condition reads of a row, as one value to group and join by."""
+        values = F.struct(*map(named, self.tested))
+        return values if self.is_comparable else F.to_json(values, _EXACT_TIMES)
+
+    @cached_property
+    def is_comparable(self) -> bool:
+        """False if the condition reads a map or a variant, which Spark cannot test for equality."""
+        types = dict(self.rows.dtypes)
+        return not any(_UNCOMPARABLE.search(types[name]) for name in self.tested)
 
     @cached_property
     def is_small(self) -> bool:
@@ -64,6 +94,8 @@ class Side:
     @cached_property
     def parts_needed(self) -> dict[int, int]:
         """The number of parts for each hot key hash. There are a few per partition at most."""
+        if self.unique:
+            return {}
         parts = _total_parts(self.rows.sparkSession)
         rows = skew_sample(self.rows if self.counted is None else self.counted)
         found = frequent_values(rows, self.key_hash, min_share=1 / parts, error=0.5 / parts)
@@ -76,33 +108,48 @@ class Side:
         return {key: parts for key, parts in self.parts_needed.items() if key != _NO_KEY}
 
 
+def can_salt(left: Side, right: Side) -> bool:
+    """False for keys that can be equal without hashing alike, for their types or collation."""
+    return left.key_types == right.key_types and not any(" collate " in t for t in left.key_types)
+
+
 def salted_join(left: Side, right: Side, condition: Column, how: str) -> DataFrame:
-    """An inner join with the hot keys of both sides spread, or another with those of the left.
+    """One shuffled join with the hot keys spread; in a semi or anti join, those of the left.
 
-    Keys that can be equal without hashing alike, for their types or their collation, are left to
-    adaptive execution.
+    A row whose key is hot on the other side meets its partners in many tasks, none of which can
+    call it unmatched. An outer join therefore gives such a row only if it matches. Keys that cannot
+    be salted are left to adaptive execution.
     """
-    if left.key_types != right.key_types or any(" collate " in own for own in left.key_types):
+    if not can_salt(left, right):
         return _shuffled_join(left.rows, right.rows, condition, how)
-    left_parts = left.parts_needed if how in ("left", "anti") else left.hot_keys
-    right_parts = right.hot_keys if how == "inner" else {}
+    left_parts = left.parts_needed if how in ("left", "full", "anti") else left.hot_keys
+    right_parts = {}
+    if how not in ("semi", "anti"):
+        right_parts = right.parts_needed if how == "full" else right.hot_keys
     if not left_parts and not right_parts:
         return _shuffled_join(left.rows, right.rows, condition, how)
 
     grid = F.broadcast(_grid(left.rows.sparkSession, left_parts, right_parts))
 
     def dealt(rows: DataFrame, key_hash: Column, own: str, other: str) -> DataFrame:
+        copies = f"if(_{other}_hot, _{other}_parts, 1)"
         return rows.join(grid, key_hash == F.col("_hash"), "left").select(
             *map(named, rows.columns),
             F.coalesce(F.pmod(spread(rows), f"_{own}_parts"), F.lit(0)).alias(f"_{own}_part"),
-            F.expr(f"explode(sequence(0, coalesce(_{other}_parts, 1) - 1)) AS _for_{other}_part"),
+            F.expr(f"_{other}_hot IS NOT TRUE AS _{own}_once"),
+            F.expr(f"explode(sequence(0, {copies} - 1)) AS _for_{other}_part"),
         )
 
+    wanted = right.rows if how == "full" else right.rows.where(right.has_key)
     left_rows = dealt(left.rows, left.key_hash, "left", "right")
-    right_rows = dealt(right.rows.where(right.has_key), right.key_hash, "right", "left")
+    right_rows = dealt(wanted, right.key_hash, "right", "left")
     same_parts = F.expr("_left_part = _for_left_part AND _right_part = _for_right_part")
     joined = _shuffled_join(left_rows, right_rows, condition & same_parts, how)
-    return joined.drop("_left_part", "_for_left_part", "_right_part", "_for_right_part")
+    if how == "full" or (how == "left" and right_parts):
+        matched = "_left_once IS NOT NULL AND _right_once IS NOT NULL"
+        joined = joined.where(f"{matched} OR coalesce(_left_once, _right_once)")
+    added = ("_{}_part", "_{}_once", "_for_{}_part")
+    return joined.drop(*(name.format(side) for name in added for side in ("left", "right")))
 
 
 def _shuffled_join(left: DataFrame, right: DataFrame, condition: Column, how: str) -> DataFrame:
@@ -123,9 +170,11 @@ def _grid(spark: SparkSession, left: Mapping[int, int], right: Mapping[int, int]
         across, down = left.get(key, 1), right.get(key, 1)
         shrink = math.sqrt(max(across * down / most, 1))
         across, down = math.ceil(across / shrink), math.ceil(down / shrink)
-        cells.append({"_hash": key, "_left_parts": across, "_right_parts": down})
+        matches = key != _NO_KEY
+        hot = {"_left_hot": matches and key in left, "_right_hot": matches and key in right}
+        cells.append({"_hash": key, "_left_parts": across, "_right_parts": down, **hot})
     return spark.createDataFrame(pa.Table.from_pylist(cells))
 
 
 def _total_parts(spark: SparkSession) -> int:
-    return _PARTS_PER_PARTITION * shuffle_partitions(spark)
+    return min(_PARTS_PER_PARTITION * shuffle_partitions(spark), int(0.5 / MIN_ERROR))

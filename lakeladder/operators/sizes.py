@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeladder.session import materialize, shuffle_partitions
@@ -28,11 +28,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """
     if not looks_small(rows):
         return False
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _FIELD_BYTES * len(rows.columns)
-    total = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    total = rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
     return total <= _USUAL_COMPRESSION * broadcast_threshold(rows.sparkSession)
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row takes."""
+    return F.octet_length(F.struct("*").cast("string")) + _FIELD_BYTES * len(rows.columns)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Grouped rows with an estimate of their own, where Spark would go by that of their input."""
     return rows if looks_small(rows) else materialize(rows)

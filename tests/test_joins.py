@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lakeladder.operators.conditions import implied_comparisons
+from lakeladder.operators import keyless_joins, salting
+from lakeladder.operators.conditions import JoinCondition
 from lakeladder.operators.enrich import enrich
 from lakeladder.operators.frequent import frequent_values
 from lakeladder.operators.joins import lookup_join
@@ -31,6 +32,18 @@ def by_rule(left, right, condition, how):
     return enrich(left, [rule], lambda _: right)
 
 
+@pytest.fixture
+def never_all_pairs(monkeypatch):
+    monkeypatch.setattr(keyless_joins, "block_join", lambda *_: pytest.fail("All pairs are tried."))
+
+
+def routes_of(spark, condition):
+    fields = "struct<k int, j int, x int, low int, high int, flag boolean, p string, q string>"
+    sides = (frame(spark, f"{alias} {fields}") for alias in "ab")
+    routes = JoinCondition(condition, *sides).routes()
+    return [(len(route.left_keys), len(route.right_keys)) for route in routes]
+
+
 @pytest.mark.parametrize("how", JOIN_TYPES)
 @pytest.mark.parametrize("condition", ["a.k = b.j", "b.j = k AND (a.x + b.y) % 5 = 0 AND x < 2990"])
 def test_hot_keys_on_both_sides_give_the_rows_of_a_plain_join(spark, as_if_large, how, condition):
@@ -100,9 +113,11 @@ def test_a_side_that_only_looks_small_is_not_broadcast(spark, configure, how, ho
     assert_rows(joined, rows_of(plain))
 
 
-def test_keys_of_unlike_types_still_match(spark, as_if_large):
+def test_keys_of_unlike_types_match_and_are_spread(spark, as_if_large):
     left, right = skewed(spark, "k", "x", 1), frame(spark, "j string", ["01"])
-    assert by_rule(left, right, "k = j", "inner").count() == left.where("k = 1").count()
+    joined = by_rule(left, right, "k = j", "inner")
+    assert joined.count() == left.where("k = 1").count()
+    assert largest_task_share(joined) < 0.35
 
 
 def test_keys_that_are_equal_only_by_their_collation_still_match(spark, as_if_large):
@@ -134,23 +149,24 @@ def test_rows_without_a_key_are_spread_and_kept(spark, as_if_large):
     assert largest_task_share(joined) < 0.3
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("how", JOIN_TYPES)
 @pytest.mark.parametrize(
-    "condition", ["a.k >= b.low AND a.k < b.high", "k BETWEEN low AND high AND x != 2"]
+    "condition", ["a.k >= b.low AND a.k < b.high", "b.k BETWEEN low AND high AND x != 2"]
 )
-def test_ranges_are_joined_by_bucket(spark, as_if_large, how, condition):
+def test_ranges_are_joined_by_bucket(spark, as_if_large, never_all_pairs, how, condition):
     ranges = [(float(n), n + n % 9 - 1.0) for n in range(0, 480, 3)]
     ranges += [(None, 5.0), (5.0, None), (float("-inf"), 1.0), (490.0, float("nan"))]
     points, ranges = skewed(spark, "k", "x", 3), frame(spark, "low double, high double", ranges)
-    joined = by_rule(points, ranges, condition, how)
+    left, right = (points, ranges) if "a.k" in condition else (ranges, points)
+    joined = by_rule(left, right, condition, how)
     assert "NestedLoop" not in plan_of(joined) and "Cartesian" not in plan_of(joined)
-    assert_rows(joined, rows_of(points.alias("a").join(ranges.alias("b"), F.expr(condition), how)))
+    assert_rows(joined, rows_of(left.alias("a").join(right.alias("b"), F.expr(condition), how)))
 
 
 @pytest.mark.parametrize(
     "axis", ["date_from_unix_date(int({}))", "timestamp_seconds({})", "string({})"]
 )
-def test_ranges_of_other_types(spark, axis):
+def test_ranges_of_other_types(spark, never_all_pairs, axis):
     points = spark.range(40).selectExpr(f"{axis.format('id')} AS k")
     ranges = spark.range(0, 40, 7).selectExpr(
         f"{axis.format('id')} AS low", f"{axis.format('id + 9')} AS high"
@@ -165,16 +181,44 @@ def test_ranges_of_other_types(spark, axis):
 @pytest.mark.parametrize("how", ["inner", "full", "semi"])
 def test_large_sides_are_not_broadcast_for_lack_of_a_key(spark, as_if_large, how):
     left, right = skewed(spark, "k", "x", 1, 600), skewed(spark, "j", "y", 900, 300)
-    condition = "k = j OR x = y + 500"
+    condition = "k = j OR x - y = 500"
     joined = by_rule(left, right, condition, how)
     assert "NestedLoop" not in plan_of(joined) and "Cartesian" not in plan_of(joined)
     assert_rows(joined, rows_of(left.join(right, F.expr(condition), how)))
 
 
-def test_a_condition_may_read_a_map(spark):
+@pytest.mark.parametrize("how", JOIN_TYPES)
+def test_either_of_several_keys_may_match(spark, as_if_large, never_all_pairs, how):
+    left, right = skewed(spark, "k", "x", 1, 600), skewed(spark, "j", "y", 900, 300)
+    left, condition = left.union(left.where("x < 50")), "x != 7 AND (k = j OR x = y OR x = y + 500)"
+    expected = left.join(right, F.expr(condition), how)
+    assert_rows(by_rule(left, right, condition, how), rows_of(expected))
+
+
+def test_a_chain_runs_each_join_once(spark, as_if_large, monkeypatch):
+    measured, stored, sample, store = [], [], salting.skew_sample, salting.materialize
+    monkeypatch.setattr(salting, "skew_sample", lambda rows: measured.append(rows) or sample(rows))
+    monkeypatch.setattr(salting, "materialize", lambda rows: stored.append(rows) or store(rows))
+    table = dict(target_table="a", join_table="b", join_type="left")
+    rules = [JoinRule(**table, join_alias=b, join_condition=f"a.k = {b}.j") for b in "bcdef"]
+    right = spark.range(900).selectExpr("if(id < 600, -5, id - 600) AS j")
+    result = enrich(skewed(spark, "k", "x", 1), rules, lambda _: right)
+
+    [joins_per_rule] = {plan_of(rows).count("SortMergeJoin") for rows in [*stored, result]}
+    assert (len(stored), joins_per_rule) == (4, 2)
+    assert not any("Join" in plan_of(rows) for rows in measured)
+    found = [(k, x, k if k is not None and k < 300 else None) for k, x, *_ in rows_of(stored[0])]
+    assert_rows(result, [(k, x, *[j] * 5) for k, x, j in found])
+    assert len(found) == 3000
+
+
+def test_a_condition_may_read_a_map(spark, as_if_large):
     right = spark.range(3).selectExpr("map('key', id) AS attributes")
     joined = by_rule(spark.range(5).toDF("k"), right, "k = b.attributes['key']", "semi")
     assert_rows(joined, range(3))
+    joined = by_rule(right, spark.range(2).toDF("k"), "a.attributes['key'] < b.k", "left")
+    assert "NestedLoop" not in plan_of(joined)
+    assert_rows(joined.selectExpr("attributes['key']", "k"), [(0, 1), (1, None), (2, None)])
 
 
 def test_any_other_condition_gives_the_rows_of_a_plain_join(spark):
@@ -189,40 +233,36 @@ def test_any_other_condition_gives_the_rows_of_a_plain_join(spark):
 @pytest.mark.parametrize(
     "condition",
     [
-        "a.k = b.k OR a.x = b.x",
         "a.k = b.k AND a.x = 1 OR true",
-        "(a.k = b.k) OR (a.x = b.x)",
         "not(a.k = b.k)",
-        "not(a.flag) = b.flag",
         "!a.flag = b.flag",
         "a.k != b.k AND a.k <> b.j",
         "a.k = b.k IS NULL",
-        "a.k = (b.k)in(false)",
+        "a.flag = ((b.k)in(1)) OR true",
         "a.k NOT BETWEEN b.low AND b.high",
         "a.flag BETWEEN false AND a.k = b.k",
-        "CASE WHEN a.x AND a.k = b.k AND a.y THEN false ELSE true END",
+        "CASE WHEN a.flag AND a.k = b.k AND b.flag THEN false ELSE true END",
         "true -- AND a.k = b.k",
         r"a.k = b.k AND a.p = r'\' OR a.q = r'\'",
     ],
 )
-def test_conditions_that_imply_no_comparison_are_not_mistaken_for_one(condition):
-    assert implied_comparisons(condition) == []
+def test_conditions_that_imply_no_comparison_are_not_mistaken_for_one(spark, condition):
+    assert routes_of(spark, condition) == []
 
 
 @pytest.mark.parametrize(
-    ("condition", "comparisons"),
+    ("condition", "keys"),
     [
-        ("a.k == b.brand + 1", ["a.k = b.brand + 1"]),
-        ("((a.k <=> b.k)) and (a.x = 1 OR a.y = 2)", ["a.k <=> b.k"]),
-        (
-            "`a and b` = ' or \\'(' AND f(x, y = 1) > z",
-            ["`a and b` = ' or \\'('", "z <= f(x, y = 1)"],
-        ),
-        ("k BETWEEN low AND high + 1 AND x < y", ["low <= k", "k <= high + 1", "x <= y"]),
+        ("a.k == b.k + 1 -- or not", [(1, 1)]),
+        ("(a.k = b.k) OR (a.x = b.x)", [(1, 1), (1, 1)]),
+        ("((a.k <=> b.k)) and (a.x = 1 OR a.j = 2) AND b.p = a.p", [(2, 2)]),
+        ("a.k = b.k AND CASE WHEN a.flag THEN b.flag END /* or */", [(1, 1)]),
+        ("a.k BETWEEN b.low AND b.high + 1 AND a.x < b.x", [(1, 2)]),
+        ("a.k = b.k AND a.j = b.j OR a.high > b.k AND b.k >= a.low", [(2, 2), (2, 1)]),
     ],
 )
-def test_comparisons_keep_their_whole_operands(condition, comparisons):
-    assert [" ".join(found) for found in implied_comparisons(condition)] == comparisons
+def test_routes_are_found_in_any_spelling(spark, condition, keys):
+    assert routes_of(spark, condition) == keys
 
 
 @pytest.mark.parametrize("condition", ["k >= j AND x < j + 9", "j + 9 > k AND j - 1 <= k"])
@@ -235,14 +275,16 @@ def test_only_bounds_on_one_value_make_a_range(spark, condition):
 
 def test_fan_out_takes_the_short_list_from_either_side(spark):
     long, short = spark.range(MAX_FAN_OUT + 1), frame(spark, "tag string", ["a", "a", None])
+    long, short, empty = Side(long, []), Side(short, []), Side(short.limit(0), [])
     for paired in (fan_out(long, short), fan_out(short, long).select("id", "tag")):
         assert "Join" not in plan_of(paired)
         assert_rows(paired, [(n, tag) for n in range(MAX_FAN_OUT + 1) for tag in ("a", "a", None)])
-    assert fan_out(long, short.limit(0)).count() == 0
+    assert fan_out(long, empty).count() == 0
 
 
 def test_fan_out_pairs_two_long_sides_in_blocks(spark, as_if_large):
-    paired = fan_out(spark.range(210), spark.range(220).toDF("other"), max_listed=200)
+    sides = Side(spark.range(210), []), Side(spark.range(220).toDF("other"), [])
+    paired = fan_out(*sides, max_listed=200)
     assert "NestedLoop" not in plan_of(paired) and "Cartesian" not in plan_of(paired)
     assert_rows(paired, [(a, b) for a in range(210) for b in range(220)])
     assert largest_task_share(paired) < 0.3
@@ -256,3 +298,13 @@ def test_frequent_values_among_far_more_values_than_the_sketch_holds(spark):
     assert {value: count for value, count, _ in found} == pytest.approx(
         {-1: 6000, -2: 3000}, abs=240
     )
+
+
+def test_an_error_bound_that_no_sketch_can_keep_is_refused(spark):
+    with pytest.raises(ValueError, match="at least"):
+        frequent_values(spark.range(1), F.col("id"), 1e-5, 1e-6)
+
+
+def test_a_short_list_of_huge_rows_is_not_packed_into_one_value(spark):
+    huge = Side(spark.range(3).selectExpr("repeat('x', 4000000 + int(id)) AS text"), [])
+    assert "Join" in plan_of(fan_out(Side(spark.range(MAX_FAN_OUT + 1), []), huge))
