@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     DateType,
     FractionalType,
     IntegralType,
+    MapType,
     NumericType,
     StringType,
     StructField,
@@ -74,6 +75,31 @@ def lenient_cast(value: Column, source: DataType, target: DataType, match_by: st
     return value.try_cast(target)
 
 
+def lost_in_cast(value: Column, source: DataType, target: DataType, match_by: str = "") -> Column:
+    """How many present values, at any depth, :func:`lenient_cast` turns into null."""
+    if source.simpleString() == target.simpleString():
+        return F.lit(0)
+    match source, target:
+        case ArrayType(elementType=old), ArrayType(elementType=new):
+            return total_of(F.transform(value, lambda own: lost_in_cast(own, old, new, match_by)))
+        case MapType(valueType=old), MapType():
+            before, after = F.map_values(value), F.map_values(value.try_cast(target))
+            lost = F.zip_with(before, after, lambda a, b: ~is_missing(a, old) & b.isNull())
+            return total_of(lost.cast("array<int>"))
+        case StructType(), StructType():
+            losses = (
+                lost_in_cast(value[old.name], old.dataType, new.dataType, match_by)
+                for old, new in _field_pairs(source, target, match_by)
+            )
+            return sum(losses, F.lit(0))
+    return (~is_missing(value, source) & lenient_cast(value, source, target).isNull()).cast("int")
+
+
+def total_of(counts: Column) -> Column:
+    """The sum of a list of integers; zero for null."""
+    return F.zeroifnull(F.aggregate(counts, F.lit(0), lambda so_far, count: so_far + count))
+
+
 def _plain_cast_suffices(source: DataType, target: DataType, match_by: str) -> bool:
     """Whether Spark's own cast, which stays in generated code, gives the lenient result."""
     match source, target:

@@ -9,11 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+
+from lakeladder.functions.casts import total_of
+from lakeladder.functions.text import is_blank
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MARKER = "lakeladder_end_of_text"
 
+_NUMBER_MARK = "lakeladder_number_"
+_MAY_BE_RESPELLED = r'(?:"\s*+:|[,\[])\s*+(?:-0|-?\d++[.eE])'
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.\deE]++)'
+
 
 def is_json_object(text: Column | str) -> Column:
     """True if the text is one well-formed JSON object and nothing else; false for null."""
@@ -23,9 +30,39 @@ def is_json_object(text: Column | str) -> Column:
     return elements.eqNullSafe(F.expr(object_then_marker))
 
 
-def parse_json_object(text: Column | str, schema: DataType | str) -> Column:
-    """Parse a JSON object. A mistyped field is null by itself; any other text gives null."""
-    return F.when(is_json_object(text), F.from_json(text, schema, _STANDARD_JSON))
+def parse_json_object(text: Column | str, schema: StructType | MapType | str) -> Column:
+    """Parse a JSON object. A mistyped field is null by itself; any other text gives null.
+
+    A number that is read as text keeps its spelling, where Spark would turn ``1.50`` into ``1.5``.
+    Only a text with such a number, or one that the first parse cannot vouch for, is parsed again.
+    """
+    schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    carefully = F.when(is_json_object(text), F.from_json(text, schema, _STANDARD_JSON))
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    both = F.array(carefully), F.array(F.from_json(quoted, schema, _STANDARD_JSON))
+    as_written = F.zip_with(*both, lambda typed, spelled: _respelled(typed, spelled, schema))[0]
+    plainly = F.coalesce(_in_one_parse(text, schema), carefully)
+    return F.when(F.rlike(text, F.lit(_MAY_BE_RESPELLED)), as_written).otherwise(plainly)
+
+
+def lost_in_parsing(text: Column, parsed: Column, data_type: DataType) -> Column:
+    """How many values of a JSON text, at any depth, are null in what was parsed from it."""
+    match data_type:
+        case StructType(fields=fields):
+            typed = [field for field in fields if not isinstance(field.dataType, StringType)]
+            texts = F.from_json(text, "map<string,string>", _STANDARD_JSON)
+            losses = (lost_in_parsing(texts[f.name], parsed[f.name], f.dataType) for f in typed)
+            inside = sum(losses, F.lit(0))
+        case ArrayType(elementType=own):
+            texts = F.from_json(text, "array<string>", _STANDARD_JSON)
+            inside = total_of(F.zip_with(texts, parsed, lambda a, b: lost_in_parsing(a, b, own)))
+        case MapType(valueType=own):
+            texts = F.from_json(text, "map<string,string>", _STANDARD_JSON)
+            losses = F.map_zip_with(texts, parsed, lambda _, a, b: lost_in_parsing(a, b, own))
+            inside = total_of(F.map_values(losses))
+        case _:
+            inside = F.lit(0)
+    return F.when(is_blank(text), 0).when(parsed.isNull(), 1).otherwise(inside)
 
 
 def parse_json_objects(text: Column, element: StructType) -> Column:
@@ -42,3 +79,33 @@ def parse_json_objects(text: Column, element: StructType) -> Column:
     )
     objects_then_marker = marked == F.array(F.lit(False), F.lit(True))
     return F.when(objects_then_marker, F.from_json(as_array, ArrayType(element), _STANDARD_JSON))
+
+
+def _in_one_parse(text: Column | str, schema: StructType | MapType) -> Column:
+    """The parsed object if the same parse also arrives at the marker, and otherwise null."""
+    is_struct = isinstance(schema, StructType)
+    marked = StructType([*schema, StructField(_MARKER, StringType())]) if is_struct else schema
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":""}}]'))
+
+    def vouched_for(elements: Column) -> Column:
+        found, marker = F.get(elements, 0), F.get(elements, 1)[_MARKER]
+        whole = (F.array_size(elements) == 2) & marker.isNotNull() & found[_MARKER].isNull()
+        return F.when(whole, found.dropFields(_MARKER) if is_struct else found)
+
+    elements = F.from_json(wrapped, ArrayType(marked), _STANDARD_JSON)
+    return F.transform(F.array(elements), vouched_for)[0]
+
+
+def _respelled(typed: Column, spelled: Column, data_type: DataType) -> Column:
+    """The typed value, with its texts taken from the parse in which all numbers were quoted."""
+    match data_type:
+        case StringType():
+            return F.regexp_replace(spelled, f'"?{_NUMBER_MARK}([^"]*+)"?', "$1")
+        case StructType(fields=fields):
+            own = [_respelled(typed[f.name], spelled[f.name], f.dataType) for f in fields]
+            return F.when(typed.isNotNull(), F.struct(*map(Column.alias, own, data_type.names)))
+        case ArrayType(elementType=element):
+            return F.zip_with(typed, spelled, lambda a, b: _respelled(a, b, element))
+        case MapType(valueType=value):
+            return F.map_zip_with(typed, spelled, lambda _, a, b: _respelled(a, b, value))
+    return typed

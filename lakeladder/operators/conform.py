@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructField, StructType
 
 from lakeladder.errors import RuleError
-from lakeladder.functions.casts import is_missing, lenient_cast
-from lakeladder.functions.json_text import is_json_object, parse_json_object
+from lakeladder.functions.casts import is_missing, lenient_cast, lost_in_cast
+from lakeladder.functions.json_text import is_json_object, lost_in_parsing, parse_json_object
 from lakeladder.functions.names import find_name, named
 from lakeladder.functions.times import STAMP, STAMP_DAY, utc_day
 from lakeladder.operators.profile import one_row_each
@@ -43,10 +43,11 @@ def conform(rows: DataFrame, rules: Sequence[ConformRule]) -> DataFrame:
 
 
 def split_rejects(rows: DataFrame, rules: Sequence[ConformRule]) -> tuple[DataFrame, DataFrame]:
-    """Separate the rows that conform cleanly from those where a rule would null a value.
+    """Separate the rows that conform cleanly from those where a rule would null a column.
 
     Both come back as they were; the rejected ones list the offending columns in
-    ``rejected_columns``. A value that is missing already is never rejected.
+    ``rejected_columns``. A value that is missing already is never rejected, and neither is a list
+    or struct that loses only a field.
     """
     checks = []
     for rule in rules:
@@ -74,7 +75,8 @@ def rejected_values(rejected: DataFrame, source_id: str) -> DataFrame:
 def rule_effects(rows: DataFrame, rules: Sequence[ConformRule]) -> DataFrame:
     """For each rule's ``column_name``, what it would do to the values, counted in one pass.
 
-    ``nulled_count`` values would be lost, and ``altered_count`` lose their padding or decimals.
+    ``nulled_count`` values would be lost, those inside lists, structs and JSON included, and
+    ``altered_count`` plain values lose their padding or decimals.
     """
 
     def measures(rule: ConformRule) -> Column:
@@ -86,7 +88,7 @@ def rule_effects(rows: DataFrame, rules: Sequence[ConformRule]) -> DataFrame:
         return F.struct(
             F.lit(rule.output_column).alias("column_name"),
             F.count("*").alias("row_count"),
-            F.count_if(_is_lost(field, rule)).alias("nulled_count"),
+            F.zeroifnull(F.sum(_lost_values(field, rule))).alias("nulled_count"),
             F.count_if(altered).alias("altered_count"),
         )
 
@@ -125,27 +127,37 @@ def _output(field: StructField, rule: ConformRule) -> Column:
     if rule.on_bad_value == "fail":
         complaint = F.lit(f"Bad value in {rule.source}.{field.name}: ")
         failure = F.raise_error(F.concat(complaint, named(field.name).cast("string")))
-        value = F.when(_is_lost(field, rule), failure).otherwise(value)
+        value = F.when(_lost_values(field, rule) > 0, failure).otherwise(value)
     return F.explode_outer(value) if rule.explodes else value
 
 
 def _converted(field: StructField, rule: ConformRule) -> Column:
-    value, source = named(field.name), field.dataType
+    value, target = named(field.name), _target_type(field, rule)
+    if _parses_text(field, rule):
+        return parse_json_object(value, target)
+    value = lenient_cast(value, field.dataType, target, rule.match_by)
+    return F.trim(value) if rule.cast_type.lower() == "string" and not rule.struct_fields else value
+
+
+def _target_type(field: StructField, rule: ConformRule) -> DataType:
+    source = field.dataType
     if rule.struct_fields:
         struct = _parse_type(f"struct<{rule.struct_fields}>")
-        if _parses_text(field, rule):
-            return parse_json_object(value, struct)
-        if isinstance(source, StructType) and not rule.explodes:
-            return lenient_cast(value, source, struct, rule.match_by)
+        if _parses_text(field, rule) or isinstance(source, StructType) and not rule.explodes:
+            return struct
         if isinstance(source, ArrayType) and isinstance(source.elementType, StructType):
-            return lenient_cast(value, source, ArrayType(struct), rule.match_by)
+            return ArrayType(struct)
         raise RuleError(f"{rule.source}.{field.name} is {source.simpleString()} and has no fields.")
     if rule.explodes:
-        return value
-    stays_text = rule.parses_json or not rule.cast_type
-    target = StringType() if stays_text else _parse_type(rule.cast_type)
-    value = lenient_cast(value, source, target, rule.match_by)
-    return F.trim(value) if rule.cast_type.lower() == "string" else value
+        return source
+    return StringType() if rule.parses_json or not rule.cast_type else _parse_type(rule.cast_type)
+
+
+def _lost_values(field: StructField, rule: ConformRule) -> Column:
+    value, target = named(field.name), _target_type(field, rule)
+    if _parses_text(field, rule):
+        return lost_in_parsing(value, _converted(field, rule), target)
+    return lost_in_cast(value, field.dataType, target, rule.match_by)
 
 
 def _is_lost(field: StructField, rule: ConformRule) -> Column:

@@ -80,13 +80,13 @@ def load_customers(env: Environment, folder: str) -> DataFrame:
 
 
 def load_orders(env: Environment, folder: str) -> DataFrame:
-    """Create or replace the orders, with the schema that their Parquet files have."""
-    return _replace(env, "orders", read_files(env.spark, folder, "parquet"))
+    """Create or replace the orders, with every column that any of their Parquet files has."""
+    return _replace(env, "orders", _order_files(env, folder))
 
 
 def reload_orders(env: Environment, folder: str) -> DataFrame:
     """Replace the rows of the orders from their folder, keeping the table's definition."""
-    env.warehouse.replace_rows(env.bronze("orders"), read_files(env.spark, folder, "parquet"))
+    env.warehouse.replace_rows(env.bronze("orders"), _order_files(env, folder))
     return env.read_bronze("orders")
 
 
@@ -137,6 +137,10 @@ def customer_domains(env: Environment) -> DataFrame:
     return customers.selectExpr("email", f"get_url_{env.name}(email) AS domain")
 
 
+def _order_files(env: Environment, folder: str) -> DataFrame:
+    return read_files(env.spark, folder, "parquet", mergeSchema="true")
+
+
 def _with_iso_codes(env: Environment, customers: DataFrame, seed: int) -> DataFrame:
     register_functions(env, seed)
     draw = f"get_country_{env.name}(coalesce(trim(string(customer_id)), to_json(struct(*))))"

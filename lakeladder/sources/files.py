@@ -14,11 +14,6 @@ from lakeladder.functions.json_text import is_json_object, parse_json_object, pa
 from lakeladder.functions.names import find_name, named
 from lakeladder.functions.text import has_content
 
-# A large text file may arrive in pieces: "name" holds its start and "name@<n>" what follows.
-PIECE_MARK = "@"
-
-MAX_JSON_COLUMNS = 500
-
 
 def read_files(spark: SparkSession, path: str, file_format: str, **options: str) -> DataFrame:
     """Read files as Spark does by default, with the schema and types that it infers."""
@@ -46,12 +41,7 @@ def read_delimited(
     """
     declared = StructType.fromDDL(schema)
     as_text = StructType([StructField(name, StringType()) for name in declared.names])
-
-    def read(names: str, header: bool) -> DataFrame:
-        return spark.read.csv(folder, as_text, sep=separator, header=header, pathGlobFilter=names)
-
-    rows = read(pattern, header=True).where(~_file_name().rlike(rf"{PIECE_MARK}-?\d+\z"))
-    rows = rows.union(read(f"{pattern}{PIECE_MARK}*[0-9]", header=False))
+    rows = spark.read.csv(folder, as_text, sep=separator, header=True, pathGlobFilter=pattern)
     return rows.select(
         [
             lenient_cast(named(field.name), StringType(), field.dataType).alias(field.name)
@@ -60,40 +50,24 @@ def read_delimited(
     )
 
 
-def read_json_lines(
-    spark: SparkSession,
-    folder: str,
-    expected: Sequence[str] = (),
-    max_columns: int = MAX_JSON_COLUMNS,
-) -> DataFrame:
+def read_json_lines(spark: SparkSession, folder: str, expected: Sequence[str] = ()) -> DataFrame:
     """Read JSON-lines files without losing a line or a field.
 
     Every top-level field found in the files becomes a text column, after the ``expected`` ones,
     which exist even if no line has them. A line that is not a JSON object is kept whole in
-    ``corrupt_record``. If the files hold more than ``max_columns`` unexpected fields, the rarest
-    go to a map column ``other_fields``.
+    ``corrupt_record``.
     """
     line = F.col("value")
     lines = spark.read.text(folder).where(has_content(line))
     unexpected = F.array_except(F.json_object_keys(line), F.lit(list(expected)))
-    worth_counting = (F.size("keys") > 0) & is_json_object(line)
-    found = (
-        lines.withColumn("keys", unexpected)
-        .select(F.explode(F.when(worth_counting, F.col("keys"))).alias("key"))
-        .groupBy("key")
-        .count()
-        .orderBy(F.desc("count"), "key")
-        .take(max_columns + 1)
-    )
-    keys = [*expected, *sorted(row.key for row in found[:max_columns])]
+    listed = F.when((F.size("keys") > 0) & is_json_object(line), F.col("keys"))
+    found = lines.withColumn("keys", unexpected).select(F.explode(listed))
+    keys = [*expected, *sorted(key for (key,) in found.distinct().collect())]
 
-    fields = F.col("fields")
-    names = _distinct_names(keys, taken=["corrupt_record", "other_fields"])
-    columns = [fields[key].alias(name) for key, name in zip(keys, names)]
-    if len(found) > max_columns:
-        columns.append(F.map_filter(fields, lambda key, _: ~key.isin(keys)).alias("other_fields"))
+    fields, names = F.col("fields"), _distinct_names(keys, taken=["corrupt_record"])
     return lines.withColumn("fields", parse_json_object(line, "map<string,string>")).select(
-        *columns, F.when(fields.isNull(), line).alias("corrupt_record")
+        *(fields[key].alias(name) for key, name in zip(keys, names)),
+        F.when(fields.isNull(), line).alias("corrupt_record"),
     )
 
 

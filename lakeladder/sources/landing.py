@@ -7,6 +7,7 @@ writers choose their own names. Each appears by a rename, so a retried task leav
 from __future__ import annotations
 
 import re
+import shutil
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import groupby
@@ -17,10 +18,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeladder.functions.text import has_content
-from lakeladder.operators.joins import lookup_join
 from lakeladder.operators.sizes import for_costly_work
-from lakeladder.sources.files import PIECE_MARK, percent_decoded
+from lakeladder.session import scratch_folder
+from lakeladder.sources.files import percent_decoded
 from lakeladder.sources.storage import Storage
 
 
@@ -37,32 +37,21 @@ def land_lines(lines: DataFrame, folder: str) -> None:
 def land_named_lines(lines: DataFrame, folder: str) -> None:
     """Write each ``raw_line`` to the file ``file_name``, in the order of ``line_id``.
 
-    A file too large for one task is written in pieces. The piece with the first line that is not
-    blank, which may be a header, gets the file's own name.
+    Many tasks sort a large file's lines and write them as pieces, whose bytes are then strung
+    together.
     """
-    first_with_content = F.min(F.when(has_content("raw_line"), F.col("line_id")))
-    openings = lines.groupBy("file_name").agg(
-        F.coalesce(first_with_content, F.min("line_id")).alias("opening_id")
-    )
-    parts = lookup_join(lines, openings, "file_name").select(
-        "file_name",
-        F.col("line_id").alias("position"),
-        (F.col("line_id") == F.col("opening_id")).alias("opens"),
-        F.concat("raw_line", F.lit("\n")).alias("text"),
-    )
     order = ["file_name", "position"]
-    _write_parts(parts.repartitionByRange(*order).sortWithinPartitions(*order), folder)
+    text = F.concat("raw_line", F.lit("\n")).alias("text")
+    parts = lines.select("file_name", F.col("line_id").alias("position"), text)
+    in_order = parts.repartitionByRange(*order).sortWithinPartitions(*order)
+    scratch = scratch_folder(lines.sparkSession, "pieces")
+    pieces = _written(in_order, scratch, as_pieces=True)
+    _run(_written(pieces.repartition("file_name").sortWithinPartitions(*order), folder))
 
 
 def land_named_texts(files: DataFrame, folder: str) -> None:
     """Write each ``raw_text`` as the whole content of the file ``file_name``."""
-    parts = files.select(
-        "file_name",
-        F.lit(0).alias("position"),
-        F.lit(True).alias("opens"),
-        F.col("raw_text").alias("text"),
-    )
-    _write_parts(for_costly_work(parts), folder)
+    _run(_written(for_costly_work(files.selectExpr("file_name", "raw_text AS text")), folder))
 
 
 def archived_name(landed_name: Column) -> Column:
@@ -70,14 +59,22 @@ def archived_name(landed_name: Column) -> Column:
     return percent_decoded(landed_name)
 
 
-def _write_parts(parts: DataFrame, folder: str) -> None:
+def _written(parts: DataFrame, folder: str, as_pieces: bool = False) -> DataFrame:
+    """Write each file's run of ``text`` or ``piece`` rows, under its name or as a new piece."""
     storage = Storage(parts.sparkSession)
     storage.make_folder(folder)
     uri = quote(re.sub(r"^s3[an]:", "s3:", storage.qualify(folder)), safe="/:@")
-    parts.mapInArrow(_file_writer(uri), "written long").write.format("noop").mode("append").save()
+    columns = "file_name string, position long, piece string"
+    return parts.mapInArrow(_file_writer(uri, as_pieces), columns)
 
 
-def _file_writer(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _run(writes: DataFrame) -> None:
+    writes.write.format("noop").mode("append").save()
+
+
+def _file_writer(
+    uri: str, as_pieces: bool
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that writes files; self-contained, so executors need not import this module."""
 
     def runs_of_one_file(batches):
@@ -88,18 +85,26 @@ def _file_writer(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 yield name, batch.slice(start, length)
                 start += length
 
+    def append(run, stream):
+        if "text" in run.column_names:
+            stream.write("".join(run["text"].to_pylist()).encode())
+            return
+        for system, path in map(FileSystem.from_uri, run["piece"].to_pylist()):
+            with system.open_input_stream(path, compression=None) as piece:
+                shutil.copyfileobj(piece, stream)
+
     def write(batches):
         system, folder = FileSystem.from_uri(uri)
         for name, runs in groupby(runs_of_one_file(batches), key=lambda run: run[0]):
-            unfinished, opens = f"{folder}/.{uuid.uuid4().hex}.tmp", False
-            with system.open_output_stream(unfinished, compression=None) as stream:
+            hidden = f".{uuid.uuid4().hex}.tmp"
+            with system.open_output_stream(f"{folder}/{hidden}", compression=None) as stream:
                 for _, run in runs:
-                    stream.write("".join(run["text"].to_pylist()).encode())
-                    opens = opens or run["opens"].true_count > 0
-                    last = run["position"][-1].as_py()
-            visible = re.sub(r"^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
-            suffix = "" if opens else f"{PIECE_MARK}{last:019d}"
-            system.move(unfinished, f"{folder}/{visible}{suffix}")
-        yield from ()
+                    append(run, stream)
+            if as_pieces:
+                placed = run.select(["file_name", "position"]).slice(0, 1)
+                yield placed.append_column("piece", [f"{uri}/{hidden}"])
+            else:
+                shown = re.sub(r"^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
+                system.move(f"{folder}/{hidden}", f"{folder}/{shown}")
 
     return write

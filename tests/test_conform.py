@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from lakeladder.errors import RuleError
-from lakeladder.operators.conform import conform
+from lakeladder.operators.conform import conform, rule_effects, split_rejects
 from lakeladder.plans.stages import conform_all, conform_table
 from lakeladder.rules import ConformRule
 from tests.support import assert_rows, frame, partitioning_of, plan_of
@@ -48,6 +48,33 @@ def test_json_becomes_a_nested_struct(spark, rule):
     assert_rows(conform(frame(spark, "j string", texts), [parse]), [(row,) for row in expected])
 
 
+def test_json_numbers_keep_their_spelling_as_text_and_their_value_as_numbers(spark, rule):
+    fields = "n:DOUBLE,at:STRUCT<city:STRING>,tags:ARRAY<STRING>"
+    text = '{"n": 1.50, "at": {"city": 10000000.5}, "tags": [1e3, 0.12345678901234567890, "1.0"]}'
+    parse = rule("j", source_field_type="json", struct_fields=fields)
+    expected = (1.5, ("10000000.5",), ["1e3", "0.12345678901234567890", "1.0"])
+    assert_rows(conform(frame(spark, "j string", [text]), [parse]), [(expected,)])
+
+
+@pytest.mark.parametrize(
+    ("columns", "value", "fields"),
+    [
+        ("array<struct<n:bigint>>", [(2**40,), (1,), None, (None,), (-(2**40),)], "n:INT"),
+        ("string", '{"k": "x", "blank": " ", "ok": 1}', "k:INT,blank:INT,ok:INT,absent:INT"),
+        ("string", '{"at": {"n": 1.5}, "to": 3}', "at:STRUCT<n:INT>,to:STRUCT<n:INT>"),
+    ],
+)
+def test_values_lost_inside_a_column_are_counted_and_fail_a_strict_rule(
+    spark, rule, columns, value, fields
+):
+    rows, lost = frame(spark, f"x {columns}", [(value,), None]), 1 if "blank" in fields else 2
+    lenient = rule("x", source_field_type="json", struct_fields=fields)
+    assert_rows(rule_effects(rows, [lenient]), [("x", 2, lost, 0)])
+    assert split_rejects(rows, [lenient])[1].isEmpty()
+    with pytest.raises(SparkRuntimeException, match="Bad value"):
+        conform(rows, [replace(lenient, on_bad_value="fail")]).collect()
+
+
 def test_json_without_a_field_list_stays_text(spark, rule):
     keep = rule("j", source_field_type="json", cast_type="json_fields")
     assert_rows(conform(frame(spark, "j string", [" {} "]), [keep]), [" {} "])

@@ -1,8 +1,7 @@
 """File readers and landing. The broken lines and files are made up for these tests."""
 
 import gzip
-
-import pytest
+import json
 
 from lakeladder.operators.json_fields import json_fields
 from lakeladder.sources.files import (
@@ -53,15 +52,24 @@ def test_json_lines_keep_every_field_and_every_unreadable_line(spark, tmp_path):
     )
 
 
-def test_fields_beyond_the_column_limit_go_to_a_map(spark, tmp_path):
-    (tmp_path / "a.json").write_text('{"often": 1, "rare": 2}\n{"often": 3}')
-    rows = read_json_lines(spark, str(tmp_path), max_columns=1).select("often", "other_fields")
-    assert_rows(rows, [("1", [("rare", "2")]), ("3", [])])
+def test_every_field_is_a_column_at_any_width(spark, tmp_path):
+    fields = {f"field{n:03}": str(n) for n in range(600)}
+    (tmp_path / "a.json").write_text(json.dumps(fields))
+    [row] = read_json_lines(spark, str(tmp_path)).collect()
+    assert row.asDict() == fields | {"corrupt_record": None}
+
+
+def test_numbers_keep_their_spelling_and_junk_after_them_is_still_corrupt(spark, tmp_path):
+    line = '{"a": 1.50, "b":1e3, "c": 12345678.0, "d": "\\": 2.50", "e": [-0, {"f": 0.10}, true]}'
+    (tmp_path / "a.json").write_text(f"{line}\n{line} 1.0")
+    written = ("1.50", "1e3", "12345678.0", '": 2.50', '[-0,{"f":0.10},true]', None)
+    assert_rows(read_json_lines(spark, str(tmp_path)), [written, (*[None] * 5, f"{line} 1.0")])
 
 
 def test_delimited_files_are_chosen_by_pattern(spark, tmp_path):
     (tmp_path / "export_1.csv").write_text('\nname;price\n" a;\\"b\\"";1.5\nc\nd;1,5;extra\n')
-    (tmp_path / "draft_1.csv").write_text("name;price\nstray;1\n")
+    for stray in ("draft_1.csv", "export_1.csv@2"):
+        (tmp_path / stray).write_text("name;price\nstray;1\n")
     rows = read_delimited(spark, str(tmp_path), "export_*.csv", "title string, price double")
     assert_rows(rows, [(' a;"b"', 1.5), ("c", None), ("d", None)])
     assert read_delimited(spark, str(tmp_path), "none*", "title string").count() == 0
@@ -72,6 +80,11 @@ def test_plain_csv_splits_at_commas_and_keeps_the_header(spark, tmp_path):
     assert_rows(read_plain_csv(spark, str(tmp_path)), [("id;name", "more"), ("1;x", "y")])
 
 
+def test_plain_csv_keeps_a_field_whole_that_goes_on_after_its_quotes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"4,x";t\n')
+    assert_rows(read_plain_csv(spark, str(tmp_path)), ['"4,x";t'])
+
+
 def test_a_broken_array_file_gives_one_corrupt_row(spark, tmp_path):
     files = {"a b.json": '[{"id": 1},\n{"id": "2"}]', "b.json": '[{"id": 3}, {"id', "c.json": "[]"}
     land_named_texts(
@@ -94,14 +107,13 @@ def test_landing_writes_lines_in_order_under_their_file_names(spark, tmp_path):
     assert written == {"a.csv": "first\nñ\n", "%2E.%2Fb.csv": "only\n"}
 
 
-@pytest.mark.parametrize("pattern", ["big.csv", "*"])
-def test_a_large_file_lands_in_pieces_with_one_header(spark, as_if_large, tmp_path, pattern):
+def test_a_file_that_many_tasks_have_sorted_lands_whole(spark, as_if_large, tmp_path):
     texts = [""] * 300 + ["n"] + [str(n) for n in range(1000)]
     land_named_lines(
         frame(spark, LINES, [(n - 500, "big.csv", t) for n, t in enumerate(texts)]), str(tmp_path)
     )
-    assert len(list(tmp_path.iterdir())) == 8
-    assert_rows(read_delimited(spark, str(tmp_path), pattern, "n int"), range(1000))
+    assert [path.read_text().splitlines() for path in tmp_path.iterdir()] == [texts]
+    assert_rows(read_delimited(spark, str(tmp_path), "*", "n int"), range(1000))
     assert read_plain_csv(spark, str(tmp_path)).count() == 1001
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType
 from lakeladder.errors import RuleError
 from lakeladder.functions.buckets import bucket_of
 from lakeladder.functions.casts import lenient_cast
-from lakeladder.functions.json_text import is_json_object
+from lakeladder.functions.json_text import is_json_object, parse_json_object
 from lakeladder.functions.sql_functions import register_choice, register_email_url
 from lakeladder.functions.text import is_blank, match_key, words
 from lakeladder.functions.times import utc_day
@@ -109,6 +109,9 @@ def test_only_one_whole_object_is_a_json_object(spark):
     check(
         spark, "string", is_json_object, dict.fromkeys(objects, True) | dict.fromkeys(others, False)
     )
+    for schema in ("a int", "map<string,string>"):
+        verdicts = dict.fromkeys(objects, False) | dict.fromkeys(others, True)
+        check(spark, "string", lambda text: parse_json_object(text, schema).isNull(), verdicts)
 
 
 def test_only_spaces_are_padding(spark):
