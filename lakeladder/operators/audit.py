@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from lakeladder.functions.names import named
 from lakeladder.functions.text import trimmed_or_null
 
-_MAX_BIGINT = 2**63 - 1
-
 
 def stacked(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All the frames' rows, each under its frame's name in the column ``label``."""
@@ -54,14 +52,14 @@ def match_histogram(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
 def join_size(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
     """One row with the size of both sides and of their inner join. Each input is one key column.
 
-    Multiplying counts per key is exact up to the largest bigint. A sample or a sketch would be
-    least reliable where it matters most, on the few keys that make a join explode.
+    Multiplying counts per key is exact; a size beyond the largest bigint is null. A sample or a
+    sketch would be least reliable where it matters most, on the few keys that make a join explode.
     """
     pairs = "coalesce(sum(cast(left_rows AS decimal(19, 0)) * match_count), 0)"
     return _rows_per_key(left_keys, right_keys).selectExpr(
         "coalesce(sum(left_rows), 0) AS left_rows",
         "coalesce(sum(right_rows), 0) AS right_rows",
-        f"bigint(least({pairs}, {_MAX_BIGINT})) AS estimated_rows",
+        f"try_cast({pairs} AS bigint) AS estimated_rows",
     )
 
 

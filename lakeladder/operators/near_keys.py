@@ -3,6 +3,9 @@
 Every key is filed under itself and under each rest that leaving out one character gives. Two keys
 are one edit apart exactly if they leave the same rest at the same place, or one is a rest of the
 other. So the known keys can be counted per rest and place, and each unknown key adds up counts.
+
+The rests of a long key would take the square of its length. Such keys are instead joined on hashes
+of their halves, one of which an edit must leave whole, and the few candidates are verified.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from lakeladder.operators.sizes import for_costly_work
 
 # Rests that begin alike sort slowly as text, so their hash goes first.
 _REST = ["rest_hash", "rest"]
+_LONGEST_TAKEN_APART = 100
 
 
 def near_keys(unknown: DataFrame, known: DataFrame) -> DataFrame:
@@ -23,8 +27,30 @@ def near_keys(unknown: DataFrame, known: DataFrame) -> DataFrame:
     the insertion, deletion or replacement of one code point. No rest is ever hot, since the
     alphabet limits how many keys can share it.
     """
+    excess = F.length("key") - _LONGEST_TAKEN_APART
+    short = _by_rests(unknown.where(excess <= 0), known.where(excess <= 1))
+    return short.union(_by_halves(unknown.where(excess > 0), known.where(excess >= 0)))
+
+
+def _by_halves(unknown: DataFrame, known: DataFrame) -> DataFrame:
+    halves = [
+        f"xxhash64('{end}', {shorter}, {end}(key, int(({shorter}) div 2)))"
+        for end in ("left", "right")
+        for shorter in ("length(key)", "length(key) - 1")
+    ]
+    half = f"explode(array({', '.join(halves)})) AS half"
+    return (
+        unknown.selectExpr("key", half)
+        .join(known.selectExpr("key AS other", half).hint("merge"), "half")
+        .where("levenshtein(key, other, 1) = 1")
+        .groupBy("key")
+        .agg(F.count_distinct("other").alias("near_count"), F.min("other").alias("suggestion"))
+    )
+
+
+def _by_rests(unknown: DataFrame, known: DataFrame) -> DataFrame:
     filed = (
-        _rests(known, unknown)
+        _rests(known)
         .repartition(*_REST)
         .groupBy(*_REST, F.col("place").alias("known_place"))
         .agg(
@@ -35,7 +61,7 @@ def near_keys(unknown: DataFrame, known: DataFrame) -> DataFrame:
     )
     # Spark's estimate ignores how many rests a key has, and must not lead to a broadcast.
     return (
-        _rests(unknown, known)
+        _rests(unknown)
         .join(filed.hint("merge"), _REST)
         .where("place = known_place OR place = 0 OR (known_place = 0 AND starts_run)")
         .groupBy("key")
@@ -46,16 +72,13 @@ def near_keys(unknown: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _rests(keys: DataFrame, others: DataFrame) -> DataFrame:
+def _rests(keys: DataFrame) -> DataFrame:
     """Each key with the ``rest`` that leaving out each ``place`` gives; place 0 leaves nothing out.
 
-    All characters of a run give the same rest, so ``starts_run`` marks the one to count. Keys too
-    long to have a neighbour are not taken apart at all.
+    All characters of a run give the same rest, so ``starts_run`` marks the one to count.
     """
-    longest_other = others.agg(F.max(F.length("key"))).scalar()
     return (
         for_costly_work(keys)
-        .where(F.length("key") <= longest_other + 1)
         .selectExpr("key", "explode(sequence(0, length(key))) AS place")
         .selectExpr(
             "key",

@@ -7,11 +7,11 @@ Papenbrock and Naumann, "Scaling out the discovery of inclusion dependencies", 2
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
 
 from lakeladder.functions.names import named, sql_text
 from lakeladder.functions.text import trimmed_or_null
@@ -19,11 +19,11 @@ from lakeladder.operators.audit import stacked
 
 
 def overlapping_columns(tables: Mapping[str, DataFrame], min_percent: int = 30) -> DataFrame:
-    """The pairs of columns that share at least ``min_percent`` of the distinct values of each.
+    """The pairs of columns that share at least ``min_percent`` of the smaller one's values.
 
-    Text and integer columns are compared as trimmed text, without blanks. Returns ``left_column``
-    and ``right_column`` as ``table.column``, and the numbers of distinct ``left_values``,
-    ``right_values`` and ``shared_values``.
+    Text and integer columns are compared as trimmed text, without blanks, and so are the fields of
+    structs and lists. Returns ``left_column`` and ``right_column``, such as ``orders.books[].id``,
+    and the numbers of distinct ``left_values``, ``right_values`` and ``shared_values``.
     """
     pairs = (
         _values_per_column_set(tables)
@@ -40,7 +40,7 @@ def overlapping_columns(tables: Mapping[str, DataFrame], min_percent: int = 30)
     return (
         pairs.withColumns(own_values)
         .where("left[0] < right[0]")
-        .where(F.col("shared_values") * 100 >= F.greatest(*own_values) * min_percent)
+        .where(F.col("shared_values") * 100 >= F.least(*own_values) * min_percent)
         .select(
             F.array_join("left", ".").alias("left_column"),
             F.array_join("right", ".").alias("right_column"),
@@ -57,9 +57,14 @@ def _values_per_column_set(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     places, cells = [], {}
     for table, rows in tables.items():
-        columns = [f.name for f in rows.schema if isinstance(f.dataType, StringType | IntegralType)]
-        values = F.array(*(trimmed_or_null(named(column)) for column in columns))
-        numbered = rows.select(F.posexplode(values).alias("place", "value"))
+        columns = {
+            path: values
+            for field in rows.schema
+            for path, values in _leaves(field.name, F.array(named(field.name)), field.dataType)
+        }
+        listed = rows.select(F.posexplode(F.array(*columns.values())).alias("place", "values"))
+        numbered = listed.select("place", F.explode("values").alias("value"))
+        numbered = numbered.withColumn("value", trimmed_or_null("value"))
         cells[table] = numbered.withColumn("place", F.col("place") + len(places))
         places += [f"array({sql_text(table)}, {sql_text(column)})" for column in columns]
 
@@ -79,3 +84,15 @@ def _values_per_column_set(tables: Mapping[str, DataFrame]) -> DataFrame:
         .count()
         .selectExpr(f"array_compact(array({holders})) AS columns", "count")
     )
+
+
+def _leaves(path: str, values: Column, data_type: DataType) -> Iterator[tuple[str, Column]]:
+    """Each text or integer field at any depth of a list of values, with a row's list of it."""
+    match data_type:
+        case StringType() | IntegralType():
+            yield path, values.cast("array<string>")
+        case StructType(fields=fields):
+            for field in fields:
+                yield from _leaves(f"{path}.{field.name}", values[field.name], field.dataType)
+        case ArrayType(elementType=element):
+            yield from _leaves(f"{path}[]", F.flatten(F.array_compact(values)), element)

@@ -2,6 +2,7 @@
 
 from lakeladder.queries.sql_parts import (
     LINES,
+    field,
     integer,
     iso_time,
     json_object,
@@ -105,8 +106,10 @@ SELECT *, CASE WHEN value_count = 0 THEN 'string'
 FROM ({_TEXT_COUNTS})
 """
 
+_BOOKS_ORDERED = f"(SELECT book_id, copies AS quantity FROM {LINES})"
+
 _DISTINCT_VALUES = union_all(
-    f"""SELECT DISTINCT '{name}' AS owner, '{name}.{column}' AS place,
+    f"""SELECT DISTINCT split_part('{name}', '.', 1) AS owner, '{name}.{column}' AS place,
         {present(f"{column}::VARCHAR")} AS content
     FROM {table} WHERE content IS NOT NULL"""
     for name, table, columns in [
@@ -116,6 +119,7 @@ _DISTINCT_VALUES = union_all(
         ("books", "shop_books", "book_id title author category"),
         ("customers", "shop_customers", "customer_id email profile updated iso_code"),
         ("orders", "book_orders", "order_id customer_id quantity"),
+        ("orders.books[]", _BOOKS_ORDERED, "book_id quantity"),
     ]
     for column in columns.split()
 )
@@ -125,7 +129,7 @@ WITH cells AS (SELECT *, count(*) OVER (PARTITION BY place) AS own FROM ({_DISTI
 SELECT a.place AS left_column, b.place AS right_column, a.own AS left_values,
     b.own AS right_values, count(*) AS shared_values
 FROM cells a JOIN cells b ON a.content = b.content AND a.owner < b.owner
-GROUP BY ALL HAVING count(*) * 100 >= 30 * greatest(left_values, right_values)
+GROUP BY ALL HAVING count(*) * 100 >= 30 * least(left_values, right_values)
 """
 
 COLUMN_COUNTS = union_all(
@@ -157,9 +161,17 @@ _RULED_COLUMNS = [
     ("orders", "book_orders", "quantity total", whole, True),
 ]
 
+_LOST_INSIDE = {
+    "books": f"SELECT count(quantity) FROM {_BOOKS_ORDERED} WHERE {whole('quantity')} IS NULL",
+    "profile": f"""
+        SELECT count({present(field("profile", "address"))}) FROM shop_customers
+        WHERE json_type({json_object("profile")}, '$.address') != 'OBJECT'""",
+}
+
 CONFORM_DRY_RUN = union_all(
     f"""SELECT '{name}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
-        count({present(f"{column}::VARCHAR")}) FILTER ({read(column)} IS NULL) AS nulled_count,
+        count({present(f"{column}::VARCHAR")}) FILTER ({read(column)} IS NULL)
+            + ({_LOST_INSIDE.get(column, 0)}) AS nulled_count,
         count(*) FILTER ({f"{read(column)} != {column}" if comparable else False}) AS altered_count
     FROM {table}"""
     for name, table, columns, read, comparable in _RULED_COLUMNS

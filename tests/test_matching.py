@@ -1,6 +1,7 @@
 """Connected components and near keys, against brute force."""
 
 import random
+from os.path import commonprefix
 
 import pytest
 
@@ -20,8 +21,8 @@ def components_by_flooding(links):
 
 
 def one_edit_apart(a, b):
-    while a and b and a[0] == b[0]:
-        a, b = a[1:], b[1:]
+    shared = len(commonprefix([a, b]))
+    a, b = a[shared:], b[shared:]
     return a != b and (a[1:] == b[1:] or a[1:] == b or a == b[1:])
 
 
@@ -49,7 +50,8 @@ def test_an_address_on_too_many_accounts_links_nobody(spark):
 def test_near_keys_are_counted_once_each(spark):
     rng = random.Random(5)
     keys = sorted({"".join(rng.choices("aañ𝒜 ", k=rng.randint(1, 5))) for _ in range(500)})
-    known, unknown = keys[::2], keys[1::2] + ["a" * 100_000]
+    keys += [pattern.format(key) for pattern in ("x" * 98 + "{}", "{}" + "y" * 99) for key in keys]
+    known, unknown = keys[::2] + ["b" * 100_001], keys[1::2] + ["b" * 100_000]
     near = {key: [other for other in known if one_edit_apart(key, other)] for key in unknown}
     found = near_keys(frame(spark, "key string", unknown), frame(spark, "key string", known))
     assert_rows(found, [(key, len(others), min(others)) for key, others in near.items() if others])

@@ -25,4 +25,5 @@ def test_overlaps_are_found_across_types_and_among_many_columns(spark):
     wide = spark.range(10).selectExpr(*(f"id + {100 * n} AS c{n}" for n in range(70)))
     rows = [(" 1 ", 6900), ("2", 6901), ("3", 6902), ("3", None), ("", 500), (None, 501)]
     found = overlapping_columns({"a": wide, "b": frame(spark, "code string, n int", rows)})
-    assert_rows(found, [("a.c0", "b.code", 10, 3, 3), ("a.c69", "b.n", 10, 5, 3)])
+    numbers = [("a.c5", "b.n", 10, 5, 2), ("a.c69", "b.n", 10, 5, 3)]
+    assert_rows(found, [("a.c0", "b.code", 10, 3, 3), *numbers])
