@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from itertools import batched
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -32,7 +33,7 @@ class TableVersion:
     columns: str
     partition_by: list[str]
     partitions: dict[str, str] = field(default_factory=dict)
-    properties: dict[str, str | int] = field(default_factory=dict)
+    properties: dict[str, Any] = field(default_factory=dict)
     streamed: bool = False
 
     @property
@@ -63,7 +64,7 @@ def check_replaceable(spark: SparkSession, table: str) -> None:
     """Refuse to take the name of a view or managed table, whose files would go with it."""
     name = sql_name(table)
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise TableExistsError(f"{table} is a managed table or a view; write to another name.")
+        raise TableExistsError(f"{table} is managed or a view; replacing it takes a table format.")
 
 
 def register(spark: SparkSession, table: str, home: str, version: TableVersion) -> None:

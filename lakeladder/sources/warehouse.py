@@ -21,6 +21,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,6 +30,7 @@ from lakeladder.errors import PipelineError, SchemaChangeError, TableExistsError
 from lakeladder.functions.names import find_name
 from lakeladder.sources import catalog
 from lakeladder.sources.catalog import PARTITION_ZONE, TableVersion, sql_name
+from lakeladder.sources.managed import ManagedTable
 from lakeladder.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -47,6 +49,10 @@ def table_key(table: str) -> str:
     return f"{_schema_key(schema)}.{name.lower()}"
 
 
+def new_data_folder() -> str:
+    return f"data-{uuid.uuid4().hex[:12]}"
+
+
 def in_few_files(rows: DataFrame) -> DataFrame:
     """Gather rows that are thinly spread over tasks, which would each write a tiny file."""
     return rows.hint("rebalance")
@@ -55,11 +61,14 @@ def in_few_files(rows: DataFrame) -> DataFrame:
 class Warehouse:
     """The tables under one root folder. Each table takes one writer at a time.
 
-    Tables that other tools keep, in any catalog of the session, can be read by name as well.
+    Tables that other tools keep, in any catalog of the session, can be read by name as well. A name
+    in another configured catalog is also written there. With a ``table_format``, such as ``orc`` or
+    ``delta``, every table is left to its catalog in that format, and managed tables are replaced.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, table_format: str | None = None):
         self.spark = spark
+        self.table_format = table_format
         self.storage = Storage(spark)
         self.root = self.storage.qualify(root)
         self._provided: dict[str, DataFrame] = {}
@@ -70,8 +79,19 @@ class Warehouse:
         """Let rules read a DataFrame under a table's name, until such a table is stored."""
         self._provided[table_key(table)] = rows
 
+    def managed(self, table: str) -> ManagedTable | None:
+        """The table, if it is for a catalog to keep and not for this warehouse's folder."""
+        if self._is_in_other_catalog(table):
+            return ManagedTable(self.spark, table, self.table_format, in_session_catalog=False)
+        if self.table_format:
+            key = table_key(table)
+            return ManagedTable(self.spark, key, self.table_format, in_session_catalog=True)
+        return None
+
     def exists(self, table: str) -> bool:
         """Whether the table is stored here or known to the catalog."""
+        if managed := self.managed(table):
+            return managed.exists()
         return bool(self.version(table)) or self.spark.catalog.tableExists(self._sql_name(table))
 
     def tables(self, schema: str) -> list[str]:
@@ -83,6 +103,8 @@ class Warehouse:
         """The table's current rows."""
         key = table_key(table)
         with self._entry_locks[key]:
+            if (managed := self.managed(table)) and managed.exists():
+                return managed.read()
             version = self.version(table)
             if version is None:
                 provided = self._provided.get(key)
@@ -106,8 +128,10 @@ class Warehouse:
         version = self.version(table)
         return [catalog.partition_values(path) for path in version.partitions] if version else []
 
-    def properties(self, table: str) -> dict[str, str | int]:
+    def properties(self, table: str) -> dict[str, Any]:
         """What jobs have recorded together with the table's rows, such as how far they got."""
+        if managed := self.managed(table):
+            return managed.properties()
         version = self.version(table)
         return version.properties if version else {}
 
@@ -137,15 +161,21 @@ class Warehouse:
         table: str,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
-        properties: Mapping[str, str | int] | None = None,
+        properties: Mapping[str, Any] | None = None,
     ) -> None:
         """Create the table or replace its rows, schema and partitioning. The rows may read it."""
+        if managed := self.managed(table):
+            managed.replace(rows, partition_by, properties or {})
+            return
         version = self._write_version(table, rows, partition_by)
         self.publish(table, replace(version, properties=dict(properties or {})))
 
     def rewrite(self, table: str, rows: DataFrame) -> None:
         """Replace the rows and schema, and keep the partitioning and what jobs have recorded."""
-        self.replace(table, rows, self.partition_columns(table), self.properties(table))
+        recorded = self.properties(table)
+        # An ingest stream cannot go on with files that it has not written.
+        recorded.pop("stream", None)
+        self.replace(table, rows, self.partition_columns(table), recorded)
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Replace the rows and keep the columns, types and partitioning, like INSERT OVERWRITE."""
@@ -156,7 +186,7 @@ class Warehouse:
         table: str,
         rows: DataFrame,
         partition_by: Sequence[str],
-        properties: Mapping[str, str | int] | None = None,
+        properties: Mapping[str, Any] | None = None,
     ) -> None:
         """Replace or add the partitions that occur in the rows; the others keep their files.
 
@@ -197,14 +227,14 @@ class Warehouse:
         """The table's current version, or None if it is not stored here."""
         records = f"{self._home(table)}/_versions"
         newest = self.storage.find_last(records, "*.json")
-        if newest is None:
+        if newest is None or self.table_format:
             return None
         return TableVersion(**json.loads(self.storage.read_text(f"{records}/{newest}")))
 
     def draft(self, table: str, schema: StructType, partition_by: Sequence[str]) -> TableVersion:
         """The table's next version, with a new data folder. It counts once it is published."""
-        if self._is_in_other_catalog(table):
-            raise PipelineError(f"{table} belongs to another catalog; write to another name.")
+        if self.managed(table):
+            raise PipelineError(f"This job cannot leave {table} to a catalog or table format.")
         catalog.check_replaceable(self.spark, table_key(table))
         spelled = [find_name(column, schema.names) for column in partition_by]
         if None in spelled:
@@ -212,7 +242,7 @@ class Warehouse:
         current = self.version(table)
         return TableVersion(
             number=current.number + 1 if current else 1,
-            folder=f"data-{uuid.uuid4().hex[:12]}",
+            folder=new_data_folder(),
             columns=schema.toNullable().toDDL(),
             partition_by=spelled,
         )

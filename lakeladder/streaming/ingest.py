@@ -1,7 +1,7 @@
 """Landing folders to append-only bronze tables.
 
-Spark's file source and file sink make the append exactly-once. A checkpoint is named after the data
-folder that it feeds, so the two can only ever be replaced together.
+Spark's file source and its sinks make the append exactly-once. A checkpoint is named after the run
+of data that it feeds, so the two can only ever be replaced together.
 """
 
 from __future__ import annotations
@@ -10,19 +10,17 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from lakeladder.errors import CheckpointError, RuleError, SchemaChangeError, TableExistsError
-from lakeladder.functions.names import find_name, named
 from lakeladder.operators.conform import stamp, with_partition_column
 from lakeladder.rules import IngestRule, rules_for, targets_of
 from lakeladder.session import in_parallel
-from lakeladder.sources.catalog import PARTITION_ZONE, TableVersion
-from lakeladder.sources.warehouse import Warehouse
+from lakeladder.sources.catalog import PARTITION_ZONE
+from lakeladder.sources.warehouse import Warehouse, new_data_folder
+from lakeladder.streaming.arrivals import Arrivals, widened
 from lakeladder.streaming.runs import parquet_stream, run_until_caught_up
 
 
@@ -56,108 +54,73 @@ def ingest_table(
 ) -> DataFrame:
     """Append the files that are new since the last run, and return the table.
 
-    Rows get ``ExtractedAt`` and the constant columns in ``tags``. A column or nested field that is
-    new in the files is added to the table, and is null in older rows. With ``reset`` the whole
-    folder is read again into a new version of the table, which takes over once it is complete.
+    Rows get ``ExtractedAt`` and the constant columns in ``tags``. The table remembers its columns:
+    a column or nested field that is new in the files is added and is null in older rows, and one
+    that they lack stays. With ``reset`` the whole folder is read again. A table of the warehouse
+    takes the new rows once they are complete; a catalog's own table is emptied first.
     """
-    spark, table = warehouse.spark, rule.target
-    current = None if reset else _streamed_version(warehouse, table)
-    known = StructType.fromDDL(current.properties["landed_columns"]) if current else StructType()
-    files = _landed_files(spark, rule.source_folder, may_be_empty=current is not None)
-    landed = _widened(known, files.schema, table)
-    rows = stamp(parquet_stream(spark, rule.source_folder, landed, max_files))
-    rows = rows.withColumns({name: F.lit(value) for name, value in (tags or {}).items()})
-    rows = with_partition_column(rows, rule.partition_column)
-
-    version = _version_to_write(warehouse, rule, current, landed, rows.schema)
-    location = warehouse.location(table, version)
-    checkpoint = f"{rule.checkpoint_path}/checkpoint/{rule.table_name}/{version.folder}"
-    storage = warehouse.storage
-    if storage.exists(f"{location}/_spark_metadata") and not storage.exists(checkpoint):
+    table, storage = rule.target, warehouse.storage
+    partition_by = [rule.partition_column] if rule.partition_column else []
+    resumed = {} if reset else _earlier_ingest(warehouse, table, partition_by)
+    stream = resumed.get("stream") or new_data_folder()
+    checkpoint = f"{rule.checkpoint_path}/checkpoint/{rule.table_name}/{stream}"
+    if resumed and not storage.exists(checkpoint):
         # The sink would take the new checkpoint's batches for ones it has, and skip them.
         raise CheckpointError(f"The checkpoint of {table} is gone; ingest it with a reset.")
 
-    storage.make_folder(checkpoint)
-    storage.make_folder(location)
-    if version != current and not reset:
-        warehouse.publish(table, version)
-    writer = rows.writeStream.format("parquet").options(path=location, **PARTITION_ZONE)
-    run_until_caught_up(writer.outputMode("append").partitionBy(version.partition_by), checkpoint)
-    if reset:
-        warehouse.publish(table, version)
-    stored = warehouse.read(table)
-    if current and (added := landed.names[len(known) :]):
-        _check_none_missed(files, stored, added, table)
-    return stored
-
-
-def _streamed_version(warehouse: Warehouse, table: str) -> TableVersion | None:
-    version = warehouse.version(table)
-    if not (version and version.streamed) and warehouse.exists(table):
-        raise TableExistsError(f"{table} was not made by ingest; a reset would replace it.")
-    return version
-
-
-def _landed_files(spark: SparkSession, folder: str, may_be_empty: bool) -> DataFrame:
-    """The files that are there now, with all the columns that any of them has."""
-    try:
-        return spark.read.option("mergeSchema", True).parquet(folder)
-    except (PySparkException, Py4JJavaError) as error:
-        if "CANNOT_MERGE" in str(error):
-            complaint = f"A column has changed its type between the files in {folder}."
-            raise SchemaChangeError(complaint) from error
-        if may_be_empty and "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return spark.range(0).select()
-        raise
-
-
-def _check_none_missed(files: DataFrame, stored: DataFrame, added: list[str], table: str) -> None:
-    """A file that lands just as a run starts is taken with the columns found a moment before."""
-    counts = [F.count(named(column)) for column in added]
-    compared = zip(added, files.agg(*counts).first(), stored.agg(*counts).first())
-    if missed := [column for column, landed, kept in compared if kept < landed]:
-        raise SchemaChangeError(f"{table} took files before it had {missed}; ingest with a reset.")
-
-
-def _version_to_write(
-    warehouse: Warehouse,
-    rule: IngestRule,
-    current: TableVersion | None,
-    landed: StructType,
-    schema: StructType,
-) -> TableVersion:
-    """The current version, its successor in the same folder if the schema grew, or a first one."""
-    if current:
-        schema = _widened(StructType.fromDDL(current.columns), schema, rule.target)
-    partition_by = [rule.partition_column] if rule.partition_column else []
+    arrivals = Arrivals(warehouse.spark, rule.source_folder, checkpoint)
+    known = StructType.fromDDL(resumed["landed_columns"]) if resumed else StructType()
+    landed = arrivals.grown(known)
+    rows = stamp(parquet_stream(warehouse.spark, rule.source_folder, landed, max_files))
+    rows = rows.withColumns({name: F.lit(value) for name, value in (tags or {}).items()})
+    rows = with_partition_column(rows, rule.partition_column)
     properties = {
+        "stream": stream,
         "landed_columns": landed.toDDL(),
         "system_source": rule.system_source,
         "table_type": rule.table_type,
     }
-    draft = warehouse.draft(rule.target, schema, partition_by)
-    draft = replace(draft, properties=properties, streamed=True)
-    if current is None:
-        return draft
-    if draft.partition_by != current.partition_by:
-        raise SchemaChangeError(f"Changing the partitioning of {rule.target} takes a reset.")
-    grown = replace(draft, folder=current.folder)
-    return current if replace(grown, number=current.number) == current else grown
-
-
-def _widened(known: DataType, incoming: DataType, path: str) -> DataType:
-    """The known fields followed by the new ones, at any depth; a known field must keep its type."""
-    match known, incoming:
-        case StructType(), StructType():
-            types = {field.name: field.dataType for field in known}
-            for field in incoming:
-                if name := find_name(field.name, known.names):
-                    types[name] = _widened(types[name], field.dataType, f"{path}.{name}")
-                else:
-                    types[field.name] = field.dataType
-            return StructType([StructField(name, own) for name, own in types.items()])
-        case ArrayType(), ArrayType():
-            return ArrayType(_widened(known.elementType, incoming.elementType, path))
-    if (old := known.simpleString()) != (new := incoming.simpleString()):
-        raise SchemaChangeError(f"{path} has changed its type from {old} to {new}.")
-    return known
+
+    storage.make_folder(checkpoint)
+    if managed := warehouse.managed(table):
+        writer = managed.sink(rows, partition_by, properties, afresh=not resumed)
+        run_until_caught_up(writer, checkpoint, managed.name)
+    else:
+        _append_to_folder(warehouse, table, rows, partition_by, properties, checkpoint, reset)
+    arrivals.confirm(landed)
+    return warehouse.read(table)
+
+
+def _earlier_ingest(warehouse: Warehouse, table: str, partition_by: list[str]) -> dict[str, str]:
+    """What the last ingest recorded with the table; nothing if there is no table yet."""
+    if not warehouse.exists(table):
+        return {}
+    recorded, version = warehouse.properties(table), warehouse.version(table)
+    if not (version.streamed if version else "stream" in recorded):
+        raise TableExistsError(f"{table} was not made by ingest; a reset would replace it.")
+    if [*map(str.lower, warehouse.partition_columns(table))] != [*map(str.lower, partition_by)]:
+        raise SchemaChangeError(f"Changing the partitioning of {table} takes a reset.")
+    return {**recorded, "stream": version.folder} if version else recorded
+
+
+def _append_to_folder(
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    partition_by: list[str],
+    properties: dict[str, str],
+    checkpoint: str,
+    reset: bool,
+) -> None:
+    current = None if reset else warehouse.version(table)
+    known = StructType.fromDDL(current.columns) if current else StructType()
+    version = warehouse.draft(table, widened(known, rows.schema, table), partition_by)
+    version = replace(version, folder=properties["stream"], properties=properties, streamed=True)
+    location = warehouse.location(table, version)
+    warehouse.storage.make_folder(location)
+    if not reset and replace(version, number=version.number - 1) != current:
+        warehouse.publish(table, version)
+    writer = rows.writeStream.format("parquet").options(path=location, **PARTITION_ZONE)
+    run_until_caught_up(writer.partitionBy(version.partition_by), checkpoint)
+    if reset:
+        warehouse.publish(table, version)

@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+# State lies on the executors' disks, and a batch uploads only what it has changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType | None = None, max_files: int | None = None
@@ -19,9 +27,10 @@ def parquet_stream(
     return reader.parquet(path)
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, table: str = "") -> None:
     """Process all input that the checkpoint has not seen, wait for it, and raise if it fails."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    query = writer.toTable(table) if table else writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -75,7 +75,7 @@ def test_a_column_that_lands_while_a_run_starts_is_not_lost_unnoticed(env, rule,
         land(rule, n=[2], late=["x"])
         run_stream(*args)
 
-    with monkeypatch.context() as patch:
+    with monkeypatch.context() as patch, pytest.raises(SchemaChangeError, match="late.*reset"):
         patch.setattr(ingest, "run_until_caught_up", land_and_run)
         ingest_table(env.warehouse, rule)
     with pytest.raises(SchemaChangeError, match="late.*reset"):
@@ -84,6 +84,16 @@ def test_a_column_that_lands_while_a_run_starts_is_not_lost_unnoticed(env, rule,
     assert_rows(stored.select("n", "late"), [(1, None), (2, "x")])
 
 
+def test_an_ingested_file_is_never_opened_again(env, rule, tmp_path, configure):
+    configure("spark.sql.streaming.fileSource.log.compactInterval", 2)
+    rule = replace(rule, landing_path=str(tmp_path / "a b+c%20"))
+    for n in range(4):
+        landed = land(rule, **{f"c{n}": [n]})
+        stored = ingest_table(env.warehouse, rule)
+        landed.write_text("spoiled on purpose for this test")
+    assert_rows(stored.selectExpr("coalesce(c0, c1, c2, c3)"), range(4))
+
+
 def test_an_emptied_landing_folder_leaves_the_table_as_it_is(env, rule):
     archived = land(rule, n=[1])
     ingest_table(env.warehouse, rule)

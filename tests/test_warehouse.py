@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakeladder.errors import PipelineError, SchemaChangeError, TableExistsError
+from lakeladder.errors import SchemaChangeError, TableExistsError
 from lakeladder.session import in_parallel
 from lakeladder.shop.geography import partition_towns_by_code
 from lakeladder.sources.storage import Storage
@@ -176,7 +176,7 @@ def test_replacing_partitions_carries_the_others_over(spark, warehouse, table):
     assert_rows(spark.read.parquet(replaced), [2])
 
 
-def test_a_managed_table_can_be_read_and_appended_to_but_is_never_dropped(spark, env, warehouse):
+def test_a_managed_table_is_read_and_appended_to_but_not_dropped_unasked(spark, env, warehouse):
     managed = f"default.{env.name}"
     frame(spark, COLUMNS, [(1, "a")]).write.partitionBy("part").saveAsTable(managed)
     warehouse.write(managed, frame(spark, COLUMNS, [(2, "b")]), "append")
@@ -194,12 +194,6 @@ def test_a_catalog_that_the_session_lacks_becomes_part_of_the_schema(spark, ware
     assert not warehouse.exists(table)
 
 
-def test_nothing_is_stored_in_the_name_of_a_configured_catalog(spark, warehouse, table, configure):
-    configure("spark.sql.catalog.theirs", "made.up.Catalog")
-    with pytest.raises(PipelineError, match="another catalog"):
-        warehouse.replace(f"theirs.{table}", spark.range(1))
-
-
 def test_a_temporary_view_can_be_read_by_name(spark, env, warehouse):
     spark.range(2).createTempView(env.name)
     assert_rows(warehouse.read(env.name), [0, 1])
