@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeladder.plans.environment import Environment
 from lakeladder.queries.snapshot import bronze_environment, silver_environment, stream_table
 from lakeladder.shop import streams
+from lakeladder.shop.category_sales import update_category_sales
 
 
 def stream_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +86,9 @@ def stream_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = stream_table(spark, data_dir, "book_orders")
     late = streams.set_aside_late_orders(Environment.scratch(spark), orders)
     return late.select("order_id", "order_timestamp", "delivery_no", "seen_until")
+
+
+def feeds_to_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by each book's current category, from the order feed and the change feed together."""
+    feeds = [stream_table(spark, data_dir, feed) for feed in ("order_feed", "book_changes")]
+    return update_category_sales(bronze_environment(spark, data_dir, "books"), *feeds)

@@ -12,6 +12,7 @@ from lakeladder.queries.sql_parts import (
     json_number,
     json_object,
     present,
+    trim,
 )
 
 STREAM_ORDER_FEED = f"""
@@ -86,3 +87,28 @@ SELECT order_id, order_timestamp, delivery_no, seen_until
 FROM {RAW_ORDERS} JOIN progress USING (delivery_no)
 WHERE order_timestamp < seen_until - INTERVAL 24 HOUR
 """
+
+FEEDS_TO_CATEGORY_SALES = f"""
+WITH sent AS (
+    SELECT {json_number("line", "order_id", "BIGINT")} AS order_id, line
+    FROM (SELECT line_id, {json_object("raw_line")} AS line FROM order_feed)
+    WHERE order_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY line_id DESC) = 1
+), sales AS (
+    SELECT order_id, {present(field("sale", "book_id"))} AS book_id,
+        {json_number("sale", "subtotal", "DOUBLE")} AS subtotal
+    FROM (SELECT order_id, unnest(json_extract(line, '$.books[*]')) AS sale FROM sent)
+    WHERE json_type(sale) = 'OBJECT'
+), refiled AS (
+    SELECT book_id, CASE WHEN change_type != 'delete' THEN {trim("category")} END AS category
+    FROM {CHANGES}
+    QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY changed_at DESC, change_id DESC) = 1
+), standing AS (
+    SELECT {trim("book_id")} AS book_id, min({present("category")}) FROM shop_books GROUP BY 1
+)
+SELECT category, count(*) AS sale_count, count(DISTINCT order_id) AS order_count,
+    coalesce(fsum(subtotal), 0) AS revenue
+FROM sales
+LEFT JOIN (FROM refiled UNION ALL FROM standing ANTI JOIN refiled USING (book_id)) USING (book_id)
+GROUP BY category
+"""

@@ -17,6 +17,7 @@ from lakeladder.operators.versions import latest_per_key
 from lakeladder.plans.environment import Environment
 from lakeladder.plans.stages import apply_fills
 from lakeladder.rules import rules_for
+from lakeladder.session import configured
 from lakeladder.shop.catalogue import usable_changes
 from lakeladder.shop.rules import conform_rules, join_rules
 from lakeladder.shop.silver import shop_fills
@@ -24,6 +25,7 @@ from lakeladder.sources.warehouse import in_few_files
 from lakeladder.streaming.batches import Batch, cached, for_each_batch
 from lakeladder.streaming.lateness import route_late_rows
 from lakeladder.streaming.merges import KeyedTable
+from lakeladder.streaming.runs import LARGE_STATE
 
 # The books are read as text first: a mistyped element would derail the parse of the whole order.
 FEED_ORDER = (
@@ -81,15 +83,20 @@ def enrich_landed_orders(env: Environment, orders: DataFrame) -> DataFrame:
 
 
 def append_unseen_towns(env: Environment, towns: DataFrame) -> DataFrame:
-    """Trim and fill landed towns, and append to ``towns_distinct`` those it does not have yet."""
+    """Trim and fill landed towns, and append to ``towns_distinct`` those it does not have yet.
+
+    There is no watermark, so a repeat is recognised however late it comes. The rows seen are
+    looked up in the stream's state, and the table is never read.
+    """
     table = env.silver("towns_distinct")
     filled = apply_fills(conform(towns, conform_rules(env, "towns")), shop_fills()["towns"])
-    for_each_batch(
-        env.warehouse,
-        filled.select("country", "town", "cod_town"),
-        env.checkpoint("towns_distinct"),
-        lambda batch: batch.append_unseen(table, batch.rows),
-    )
+    with configured(env.spark, LARGE_STATE):
+        for_each_batch(
+            env.warehouse,
+            filled.select("country", "town", "cod_town").dropDuplicates(),
+            env.checkpoint("towns_distinct"),
+            lambda batch: batch.append(table, batch.rows),
+        )
     return env.warehouse.read(table)
 
 
@@ -102,14 +109,14 @@ def upsert_orders(env: Environment, orders: DataFrame) -> DataFrame:
         first_delivery=F.min("first_delivery"),
         times_sent=F.sum("times_sent"),
     )
-    table = KeyedTable(env.silver("orders_current"), "order_id", last_delivered, rising_key=True)
+    table = KeyedTable(env.silver("orders_current"), "order_id", last_delivered)
     for_each_batch(
         env.warehouse,
         orders.selectExpr("*", "delivery_no AS first_delivery", "1L AS times_sent"),
         env.checkpoint("orders_current"),
         lambda batch: batch.merge(table, batch.rows),
     )
-    return env.warehouse.read(table.name)
+    return table.read(env.warehouse)
 
 
 def merge_book_changes(env: Environment, changes: DataFrame) -> DataFrame:
@@ -133,7 +140,7 @@ def merge_book_changes(env: Environment, changes: DataFrame) -> DataFrame:
         env.checkpoint("catalogue"),
         lambda batch: batch.merge(table, batch.rows),
     )
-    return env.warehouse.read(table.name).where(~F.col("deleted"))
+    return table.read(env.warehouse).where(~F.col("deleted"))
 
 
 def update_daily_sales(env: Environment, orders: DataFrame) -> DataFrame:

@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeladder.errors import CheckpointError
-from lakeladder.functions.names import quoted
-from lakeladder.operators.sizes import fits_broadcast
 from lakeladder.sources.warehouse import Warehouse
 from lakeladder.streaming.merges import KeyedTable
 from lakeladder.streaming.runs import run_until_caught_up
@@ -34,36 +32,29 @@ class Batch:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, as a partition of their own."""
-        if not self._is_in(table):
+        if self.is_in(table):
+            # A stream with state moves it on only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
             numbered = rows.withColumn(BATCH, F.lit(self.number).cast("bigint"))
             self.warehouse.replace_partitions(table, numbered, [BATCH], self._progress)
 
-    def append_unseen(self, table: str, rows: DataFrame) -> None:
-        """Add the distinct rows that the table lacks, null being equal to null.
-
-        The table is the only memory, so a repeat is recognised however late it comes. For a
-        small batch the table is only scanned and not shuffled.
-        """
-        unseen = rows.distinct().alias("new")
-        if self.warehouse.exists(table):
-            names = map(quoted, rows.columns)
-            same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in names))
-            seen = self.warehouse.read(table).alias("old")
-            if fits_broadcast(unseen):
-                seen = seen.join(F.broadcast(unseen), same, "semi")
-            unseen = unseen.join(seen, same, "anti")
-        self.append(table, unseen)
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Replace a small table with rows that may be made from its own."""
+        if not self.is_in(table):
+            self.warehouse.replace(table, rows, properties=self._progress)
 
     def merge(self, table: KeyedTable, rows: DataFrame) -> None:
         """Fold rows into a table that has one row per key."""
-        if not self._is_in(table.name):
+        if not self.is_in(table.name):
             table.merge(self.warehouse, rows, self._progress)
 
     @property
     def _progress(self) -> dict[str, str | int]:
         return {"stream_id": self.stream_id, "last_batch": self.number}
 
-    def _is_in(self, table: str) -> bool:
+    def is_in(self, table: str) -> bool:
+        """Whether the table has taken this batch already."""
         progress = self.warehouse.properties(table)
         if progress.get("stream_id", self.stream_id) != self.stream_id:
             raise CheckpointError(f"{table} was written with another checkpoint.")

@@ -1,82 +1,61 @@
-"""Tables with one row per key, into which new rows are merged without rewriting all the others.
+"""Tables with one current row per key, into which a batch is merged at the cost of its own size.
 
-The keys are dealt into buckets, each a partition, and a merge rewrites the buckets that it touches.
-A table starts with one bucket. When buckets outgrow their size, their number is doubled as often
-as needed and the table is rewritten once, so nobody has to foresee how large it will get.
+A batch's rows are appended as a partition of their own, and readers let them override the settled
+rows. Only when the appended rows have become a good share of the table are they folded into it, so
+on average a row is rewritten a fixed number of times.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeladder.functions.names import named, quoted
+from lakeladder.functions.names import named
+from lakeladder.operators.joins import filter_by_keys
 from lakeladder.sources.warehouse import Warehouse
 
-BUCKET = "bucket_no"
-ROWS_PER_BUCKET = 2**24
-
-_RUNS_PER_BUCKET = 16
-_MAX_FILES_PER_TASK = 4
+PART = "part_no"
+MAX_PARTS = 256
+MAX_APPENDED_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table, its key, and ``combine``, which reduces stored and new rows to one per key.
-
-    With ``rising_key``, neighbouring integer keys share a bucket, so that a batch of recent keys
-    touches few buckets. Otherwise keys are dealt by their hash.
-    """
+    """A table, its key, and ``combine``, which reduces rows to one per key in any grouping."""
 
     name: str
     key: str
     combine: Callable[[DataFrame], DataFrame]
-    rising_key: bool = False
-    rows_per_bucket: int = ROWS_PER_BUCKET
 
     def merge(
         self, warehouse: Warehouse, rows: DataFrame, progress: Mapping[str, str | int] | None = None
     ) -> None:
-        """Fold rows into the table, and record ``progress`` in its properties in the same step.
-
-        A table that was written some other way is put into buckets by its first merge.
-        """
-        layout = warehouse.properties(self.name)
-        bucketed, buckets = "buckets" in layout, layout.get("buckets", 1)
-        run_length = layout.get("run_length", self._first_run_length())
+        """Add rows to the table, and record ``progress`` in its properties in the same step."""
         rows = rows.where(named(self.key).isNotNull())
-        new_keys, touched = rows.agg(
-            F.approx_count_distinct(named(self.key)),
-            F.collect_set(self._bucket(buckets, run_length)),
-        ).first()
-
-        stored = warehouse.read(self.name) if warehouse.exists(self.name) else rows.limit(0)
-        affected = stored.where(F.col(BUCKET).isin(touched)) if bucketed else stored
-        growth = self._growth((affected.count() + new_keys) / max(len(touched), 1))
-        if bucketed and growth == 1:
-            rewritten, store = affected, warehouse.replace_partitions
-        else:
-            rewritten, store, buckets = stored, warehouse.replace, buckets * growth
-
-        merged = self.combine(rewritten.drop(BUCKET).unionByName(rows))
-        merged = merged.withColumn(BUCKET, self._bucket(buckets, run_length))
-        if buckets > _MAX_FILES_PER_TASK:
-            merged = merged.hint("rebalance", BUCKET)
-        properties = {**layout, **(progress or {}), "buckets": buckets, "run_length": run_length}
-        store(self.name, merged, [BUCKET], properties)
-
-    def _growth(self, bucket_size: float) -> int:
-        """The power of two by which buckets of this size have to be multiplied to fit."""
-        return 2 ** math.ceil(math.log2(max(bucket_size / self.rows_per_bucket, 1)))
-
-    def _first_run_length(self) -> int:
-        """How many neighbouring keys stay together; 0 stands for dealing by hash."""
-        return max(self.rows_per_bucket // _RUNS_PER_BUCKET, 1) if self.rising_key else 0
-
-    def _bucket(self, buckets: int, run_length: int) -> Column:
-        run = F.expr(f"{quoted(self.key)} div {run_length}") if run_length else named(self.key)
-        return F.pmod(F.xxhash64(run), buckets).cast("int")
+        recorded, sizes, store = warehouse.properties(self.name), [], warehouse.replace
+        if warehouse.exists(self.name):
+            stored = warehouse.read(self.name)
+            if (counted := recorded.get("part_sizes")) is not None:
+                sizes = [*counted, stored.where(F.col(PART) == len(counted)).count()]
+            if 0 < len(sizes) < MAX_PARTS and sum(sizes[1:]) < MAX_APPENDED_SHARE * sizes[0]:
+                store = warehouse.replace_partitions
+            else:
+                rows, sizes = stored.drop(PART).unionByName(rows), []
+        part = self.combine(rows).withColumn(PART, F.lit(len(sizes)))
+        store(self.name, part, [PART], {**recorded, **(progress or {}), "part_sizes": sizes})
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current row of every key. Only keys with appended rows are grouped."""
+        stored = warehouse.read(self.name)
+        if not warehouse.properties(self.name).get("part_sizes"):
+            return stored.drop(PART)
+        appended = stored.where(F.col(PART) > 0)
+        untouched = filter_by_keys(stored.where(F.col(PART) == 0), appended, self.key, "anti")
+        return untouched.drop(PART).unionByName(self.read_keys(warehouse, appended))
+
+    def read_keys(self, warehouse: Warehouse, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``keys``."""
+        return self.combine(filter_by_keys(warehouse.read(self.name), keys, self.key).drop(PART))

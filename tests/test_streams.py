@@ -2,6 +2,8 @@
 
 import json
 import os
+from collections import Counter
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -15,12 +17,14 @@ from lakeladder.plans.environment import Environment
 from lakeladder.plans.stages import fill_table
 from lakeladder.queries import streams as queries
 from lakeladder.queries import streams_sql
+from lakeladder.queries.snapshot import bronze_environment, read_table
 from lakeladder.shop import streams
+from lakeladder.shop.category_sales import update_category_sales
 from lakeladder.sources.warehouse import Warehouse
-from lakeladder.streaming.batches import for_each_batch
+from lakeladder.streaming.batches import BATCH, for_each_batch
 from lakeladder.streaming.merges import KeyedTable
 from lakeladder.streaming.runs import parquet_stream
-from tests.support import assert_matches_sql, assert_rows, frame, stop_at
+from tests.support import assert_matches_sql, assert_rows, files_under, frame, rows_of, stop_at
 
 
 @pytest.mark.parametrize(
@@ -73,23 +77,57 @@ def test_a_merge_takes_over_a_plain_table_and_a_fill_keeps_its_progress(spark, e
     assert env.warehouse.properties(table.name)["last_batch"] == 4
 
     table.merge(env.warehouse, frame(spark, columns, [(2, 1)]))
-    assert_rows(env.read_silver("t").select("id", "times"), [(1, 2), (2, 11)])
+    assert_rows(table.read(env.warehouse), [(1, 2), (2, 11)])
 
 
-@pytest.mark.parametrize("rising_key", [True, False])
-def test_buckets_grow_with_the_table_and_only_touched_ones_are_rewritten(spark, env, rising_key):
-    table = KeyedTable(env.silver("t"), "id", summed, rising_key, rows_per_bucket=64)
+def test_a_small_batch_writes_only_itself_until_enough_has_gathered(spark, env):
+    table = KeyedTable(env.silver("t"), "id", summed)
 
-    def deliver(*ids):
+    def rows_written(*ids):
+        before = files_under(env.warehouse.root)
         table.merge(env.warehouse, frame(spark, "id bigint, times bigint", [(n, 1) for n in ids]))
-        return env.warehouse.version(table.name).partitions
-
-    assert len(deliver(*range(10), None)) == 1
-    grown = deliver(*range(300))
-    assert len(grown) == 8 and deliver() == grown
-    assert len(deliver(7, 7).items() - grown.items()) == 1
-    expected = [(n, 1 + (n < 10) + 2 * (n == 7)) for n in range(300)]
-    assert_rows(env.read_silver("t").select("id", "times"), expected)
+        written = files_under(env.warehouse.root).keys() - before
+        return sum(pq.read_metadata(path).num_rows for path in written)
+
+    batches = [[*range(1000), None], [7, 7, 500, 999], [], [7, 2000], range(300), [1]]
+    sent = Counter()
+    for ids, expected in zip(batches, [1000, 3, 0, 2, 300, 1001]):
+        assert rows_written(*ids) == expected
+        sent.update(n for n in ids if n is not None)
+        assert_rows(table.read(env.warehouse), sent.items())
+
+
+def test_unseen_towns_are_found_without_reading_the_table(spark, env, tmp_path):
+    def deliver(*towns):
+        rows = [("ES", town, None) for town in towns]
+        landed = frame(spark, "country string, town string, cod_town string", rows)
+        landed.write.mode("append").parquet(str(tmp_path))
+        return streams.append_unseen_towns(env, parquet_stream(spark, str(tmp_path)))
+
+    for path in deliver("Lugo", "Vigo").inputFiles():
+        Path(path.removeprefix("file:")).write_text("spoiled on purpose for this test")
+    assert_rows(deliver(" Vigo", "Jaca").where("batch_no = 1").select("town"), ["Jaca"])
+
+
+def test_category_sales_follow_both_feeds_through_stops(spark, data_root, tmp_path, monkeypatch):
+    folder = str(data_root / "sf0.01")
+    env = bronze_environment(spark, folder, "books")
+
+    def deliver(**thirds):
+        for feed, third in thirds.items():
+            rows = read_table(spark, folder, feed).where(f"pmod(hash(*), 3) = {third}")
+            rows.write.mode("append").parquet(str(tmp_path / feed))
+        feeds = (parquet_stream(spark, str(tmp_path / x)) for x in ("order_feed", "book_changes"))
+        return update_category_sales(env, *feeds)
+
+    deliver(order_feed=0, book_changes=0)
+    stop_at(monkeypatch, Warehouse, "publish", call=3)
+    with pytest.raises(StreamingQueryException, match="Stop"):
+        deliver(order_feed=1, book_changes=1)
+    sales = deliver(order_feed=2, book_changes=2)
+    assert_matches_sql(sales, streams_sql.FEEDS_TO_CATEGORY_SALES, folder)
+    for feed in ("order_feed", "book_changes"):
+        assert_rows(env.read_bronze(feed).drop(BATCH), rows_of(read_table(spark, folder, feed)))
 
 
 def test_a_late_older_change_does_not_revive_a_deleted_book(spark, env, tmp_path):
