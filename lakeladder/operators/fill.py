@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType
 
@@ -15,9 +15,11 @@ from lakeladder.functions.text import match_key, trimmed_or_null
 from lakeladder.functions.times import STAMP, STAMP_DAY
 from lakeladder.operators.joins import lookup_where
 from lakeladder.operators.ordered import last_known
+from lakeladder.session import shuffle_partitions
 
 # The approximate median is off by at most one rank in this many.
 _MEDIAN_ACCURACY = 1000
+_COPIES_PER_RUN = 10_000
 
 
 class Fill:
@@ -99,20 +101,28 @@ def fill_at_random(
 ) -> DataFrame:
     """Cast the column, and give each gap a uniform number rounded to two decimals and then cast.
 
-    The draw follows from the ``key`` columns, by default all scalar columns but the ingest stamps,
-    so a rerun fills in the same numbers.
+    A rerun fills in the same numbers, however the rows are ordered or split. With a ``key``, the
+    draw follows from those columns and nothing is shuffled. Without one, it follows from the row's
+    scalar columns but for the ingest stamps, and from its number among the rows equal in those.
     """
     if low > high:
         raise ValueError(f"The fill range from {low} to {high} is empty.")
+
+    def drawn(*by: Column) -> Column:
+        return F.round(low + (high - low) * uniform(by, seed), 2).cast(data_type)
+
+    value = named(column)
+    rows = rows.withColumn(column, lenient_cast(value, _type_of(rows, column), data_type))
+    if key:
+        return rows.withColumn(column, F.coalesce(value, drawn(*map(named, key))))
     passing = {column.lower(), STAMP.lower(), STAMP_DAY.lower()}
-    key = key or [
-        name
-        for name in hashable_columns(rows)
-        if name.lower() not in passing and not name.startswith("_")
-    ]
-    drawn = F.round(low + (high - low) * uniform(map(named, key), seed), 2).cast(data_type)
-    present = lenient_cast(named(column), _type_of(rows, column), data_type)
-    return rows.withColumn(column, F.coalesce(present, drawn))
+    scalars = [name for name in hashable_columns(rows) if not name.startswith("_")]
+    content = [name for name in scalars if name.lower() not in passing]
+    gaps = _numbered_copies(rows.where(value.isNull()), content)
+    # A hash passes over nulls, so it is also told where they are.
+    nulls = [named(name).isNull() for name in content]
+    filled = gaps.withColumn(column, drawn(*map(named, content), *nulls, F.col("_copy")))
+    return rows.where(value.isNotNull()).union(filled.select(*map(named, rows.columns)))
 
 
 def fill_by_vote(rows: DataFrame, column: str, key: str) -> DataFrame:
@@ -159,6 +169,25 @@ def fill_forward(
     return _put(traced, column, known["value"]).drop("_known")
 
 
+def _numbered_copies(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Add ``_copy``, which tells apart the rows that are equal in the ``content`` columns.
+
+    Copies are counted and then made anew in short runs, so no task has to hold all of one row's.
+    """
+    columns = [named(name) for name in rows.columns]
+    alike = Window.partitionBy(*map(named, content)).orderBy(F.struct(columns).cast("string"))
+    runs = F.sequence(F.col("_last") - F.col("_copies") + 1, "_last", F.lit(_COPIES_PER_RUN))
+    run = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_RUN - 1, "_last"))
+    return (
+        rows.groupBy(columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_last", F.sum("_copies").over(alike.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_first", F.explode(runs))
+        .repartition(shuffle_partitions(rows.sparkSession), *map(named, content), "_first")
+        .withColumn("_copy", F.explode(run))
+    )
+
+
 def _put_by_key(
     rows: DataFrame, column: str, key: Column, values: DataFrame, overwrite: bool = False
 ) -> DataFrame:

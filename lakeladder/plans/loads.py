@@ -9,16 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from hashlib import sha256
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeladder.functions.times import STAMP
+from lakeladder.operators.fill import Fill
 from lakeladder.rules import ConformRule
 from lakeladder.sources.warehouse import Warehouse
 
 
 def load_recipe(
-    warehouse: Warehouse, rules: Sequence[ConformRule], *settings: object
+    warehouse: Warehouse, rules: Sequence[ConformRule], fills: Sequence[Fill], quarantine: bool
 ) -> dict[str, str]:
     """Table properties that stay the same for as long as earlier loads need not be redone.
 
@@ -29,7 +30,9 @@ def load_recipe(
         return {}
     if not source.partition_by == [rules[0].partition_column] == [STAMP]:
         return {}
-    described = repr((source.folder, source.columns, rules, settings))
+    options = [option for fill in fills for option in fill.options.values()]
+    lookups = [_checksum(option) for option in options if isinstance(option, DataFrame)]
+    described = repr((source.folder, source.columns, rules, fills, lookups, quarantine))
     return {"recipe": sha256(described.encode()).hexdigest()}
 
 
@@ -37,3 +40,8 @@ def is_new_load(warehouse: Warehouse, table: str) -> Column:
     """True for the rows whose load is not in the table. It prunes partitions when planned."""
     taken = ", ".join(f"TIMESTAMP '{values[STAMP]}Z'" for values in warehouse.partitions(table))
     return F.expr(f"{STAMP} NOT IN ({taken})") if taken else F.lit(True)
+
+
+def _checksum(rows: DataFrame) -> str:
+    """A digest of the rows' content that does not depend on their order."""
+    return str(rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)"))).first()[0])

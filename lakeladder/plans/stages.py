@@ -56,8 +56,8 @@ def conform_table(
     ``quarantine``, rows that would lose a value go to ``<target>_quarantine`` as they came.
 
     With ``incremental``, a table whose source is fed by ingest only gains the loads that it lacks,
-    and the fills see only those. It is still rebuilt whenever its rules, its fills or its source's
-    columns have changed, or the source has been reset.
+    and the fills see only those. It is still rebuilt whenever its rules, its fills, the rows of a
+    table among their options or its source's columns have changed, or the source has been reset.
     """
     own = _agreeing(rules_for(rules, target))
     source, target, partition = own[0].source, own[0].target, own[0].partition_column
@@ -149,9 +149,21 @@ def enriched_rows(
 def enrich_table(
     warehouse: Warehouse, rules: Sequence[JoinRule], target: str, *, stamped: bool = True
 ) -> DataFrame:
-    """Store one enriched target under the name that its first rule gives, and return it."""
-    output = rules_for(rules, target)[0].output_table
-    warehouse.replace(output, enriched_rows(warehouse, rules, target, stamped=stamped))
+    """Store one enriched target under the name that its first rule gives, and return it.
+
+    A table that is enriched in place records its joins with its rows, so a rerun changes nothing.
+    """
+    own = rules_for(rules, target)
+    output, applied = own[0].output_table, []
+    joins = [[rule.how, rule.join_table, rule.join_alias, rule.join_condition] for rule in own]
+    if table_key(output) == table_key(own[0].target):
+        applied = warehouse.properties(output).get("joins", [])
+    done = [join in applied for join in joins]
+    if not any(done):
+        rows = enriched_rows(warehouse, rules, target, stamped=stamped)
+        warehouse.replace(output, rows, properties={"joins": applied + joins})
+    elif not all(done):
+        raise RuleError(f"{output} already holds some of these joins; conform it again first.")
     return warehouse.read(output)
 
 

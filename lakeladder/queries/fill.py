@@ -98,7 +98,7 @@ def fill_method_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = conformed(bronze_environment(spark, data_dir, "currency"), "currency")
     in_order = ["delivery_no", "row_id"]
     fills = {
-        "random": Fill("value", fill_at_random),
+        "random": Fill("value", fill_at_random, key=["row_id"]),
         "median": Fill("value", fill_with_median, key="currency"),
         "last_known": Fill("value", fill_forward, key="country", order=in_order, origin="row_id"),
     }

@@ -38,7 +38,7 @@ def shop_fills(
             Fill("oceans", fill_from_map, key="country", values=COUNTRY_SEAS),
         ],
         "towns": [Fill("cod_town", fill_from_map, key="town", values=TOWN_AIRPORTS)],
-        "currency": [Fill("value", fill_at_random, low=low, high=high, seed=seed)],
+        "currency": [Fill("value", _fill_quotes, low=low, high=high, seed=seed)],
     }
 
 
@@ -80,3 +80,9 @@ def fill_blank_country_fields(
         return warehouse.read(table), reports
     rows = warehouse.read(table)
     return apply_fills(rows, fills), preview_fills(rows, fills)
+
+
+def _fill_quotes(quotes: DataFrame, column: str, **options: float) -> DataFrame:
+    """Quotes that were numbered on landing need no shuffle to get a draw each."""
+    key = [name for name in quotes.columns if name == "row_id"]
+    return fill_at_random(quotes, column, key=key, **options)

@@ -74,13 +74,18 @@ def test_the_stamp_is_renewed_and_the_first_rule_names_the_output(env, join):
     assert "home" not in row and env.warehouse.tables(env.silver_schema) == [env.silver("first")]
 
 
-def test_enriching_in_place_a_second_time_is_refused(env, join):
-    rule = join("people", "p", "orders.buyer = p.id")
-    env.warehouse.replace(rule.target, env.warehouse.read(rule.target))
-    enrich_table(env.warehouse, [rule], "orders")
-    with pytest.raises(RuleError, match="ID_p twice"):
-        enrich_table(env.warehouse, [rule], "orders")
-    assert_rows(env.read_silver("orders").select("id", "ID_p"), [(1, 7)])
+@pytest.mark.parametrize("key", ["id", "person"])
+def test_enriching_in_place_a_second_time_changes_nothing(spark, env, join, key):
+    env.warehouse.provide(env.silver("people"), frame(spark, f"{key} int", [7, 7]))
+    rule = join("people", "p", f"orders.buyer = p.{key}")
+    source = env.warehouse.read(rule.target)
+    for conformed_again in (True, False, True):
+        if conformed_again:
+            env.warehouse.replace(rule.target, source)
+        enriched = enrich_table(env.warehouse, [rule], "orders", stamped=False)
+        assert_rows(enriched, [(1, "web", 7, THEN, 7)] * 2)
+    with pytest.raises(RuleError, match="already holds"):
+        enrich_table(env.warehouse, [rule, join("country", "c", "true")], "orders")
 
 
 def test_an_alias_names_one_table(env, join):

@@ -22,7 +22,7 @@ from lakeladder.queries.snapshot import bronze_environment, read_table
 from lakeladder.shop.catalogue import learn_categories, learn_prices
 from lakeladder.shop.rules import conform_rules
 from lakeladder.shop.silver import fill_blank_country_fields, fill_silver
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, largest_task_share, rows_of
 
 KEYED = [
     ("España", None),
@@ -65,7 +65,7 @@ def test_random_fill_is_repeatable_and_keeps_present_values(spark):
         rows = spark.range(2000, numPartitions=partitions).selectExpr(
             "id", "if(id = 0, '500', if(id % 2 = 0, '', null)) AS v", "now() AS ExtractedAt"
         )
-        return [v for (v,) in rows_of(fill_at_random(rows, "v", 10, 20, **options).select("v"))]
+        return [v for _, v, _ in sorted(rows_of(fill_at_random(rows, "v", 10, 20, **options)))]
 
     first = filled(1)
     assert first == filled(9) != filled(1, seed=1)
@@ -76,6 +76,18 @@ def test_random_fill_is_repeatable_and_keeps_present_values(spark):
         fill_at_random(spark.range(1), "id", 2, 1)
 
 
+def test_equal_rows_get_a_draw_each_and_share_out_the_work(spark, as_if_large):
+    def filled(partitions):
+        columns = ["'ES' AS country", "int(null) AS v", "timestamp_seconds(id % 3) AS ExtractedAt"]
+        return fill_at_random(spark.range(0, 190_000, 1, partitions).selectExpr(columns), "v")
+
+    counts = dict(rows_of(filled(1).groupBy("v").count()))
+    assert counts == dict(rows_of(filled(7).groupBy("v").count()))
+    assert sum(counts.values()) == 190_000 and any(count % 3 for count in counts.values())
+    assert all(1800 < counts[value] < 2200 for value in range(5, 100))
+    assert largest_task_share(filled(1)) < 0.4
+
+
 def test_a_tied_vote_goes_to_the_smallest_value(spark):
     rows = [
         ("a", "Y"),

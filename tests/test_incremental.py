@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from lakeladder.operators.fill import Fill, fill_at_random
+from lakeladder.operators.fill import Fill, fill_at_random, fill_from_table
 from lakeladder.plans.stages import conform_table
 from lakeladder.rules import ConformRule
 from lakeladder.shop.bronze import ingest_rules
@@ -62,6 +62,17 @@ def test_other_rules_or_fills_rebuild_the_table(env, rule, deliver):
     assert_rows(update(env, replace(rule, cast_type="double")).select("value"), [7.5])
 
 
+def test_a_changed_lookup_rebuilds_the_table_and_an_equal_one_does_not(spark, env, rule, deliver):
+    deliver(("1", "Roma", None), columns="value string, town string, code string")
+    files = []
+    for code in ("CIA", "FCO", "FCO"):
+        lookup = frame(spark, "town string, code string", [("Roma", code)])
+        stored = update(env, rule, [Fill("code", fill_from_table, key="town", lookup=lookup)])
+        assert_rows(stored.select("code"), [code])
+        files.append(stored.inputFiles())
+    assert files[0] != files[1] == files[2]
+
+
 def test_a_new_column_or_a_reset_of_the_source_rebuilds_the_table(env, rule, deliver):
     deliver("1")
     update(env, rule)
