@@ -7,7 +7,7 @@ value on to the next.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,18 +18,26 @@ from lakeladder.session import materialize, shuffle_partitions
 
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 16
+_END_OF_TIME = 2**63 - 1
 
+# How a block's own total and the one handed to it make one.
+_COMBINED = {
+    F.max: "greatest(_within, _handed)",
+    F.sum: "coalesce(_within + _handed, _within, _handed)",
+}
 
-def running_max(
+
+def running(
     rows: DataFrame,
     key: Column,
     order: Sequence[Column],
     value: Column,
     name: str,
     *,
+    total: Callable[[str], Column] = F.max,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``name``: the greatest non-null ``value`` among the key's rows up to each row.
+    """Add ``name``: the ``total``, ``max`` or ``sum``, of the key's values up to each row.
 
     ``order`` lists integer columns. They must tell a key's rows with a value apart; a row without
     one comes after a row with one at the same place. ``inclusive`` counts a row's own value.
@@ -45,7 +53,8 @@ def running_max(
     cut_hashes = [cut[0] for cut in cuts]
     spans_blocks = F.expr(f"_hash IN ({', '.join(map(str, set(cut_hashes))) or 'null'})")
     block = F.when(spans_blocks, bucket_of(F.col("_place"), cuts, "array<bigint>")).otherwise(0)
-    handed = _handed_over(suppliers.where(spans_blocks).withColumn("_block", block), cut_hashes)
+    suppliers = suppliers.where(spans_blocks).withColumn("_block", block)
+    handed = _handed_over(suppliers, cut_hashes, total)
 
     earlier = (
         Window.partitionBy("_key", "_block")
@@ -54,10 +63,10 @@ def running_max(
     )
     return (
         placed.withColumn("_block", block)
-        .withColumn("_within", F.max("_value").over(earlier))
+        .withColumn("_within", total("_value").over(earlier))
         # One row is handed over at each cut point, so this broadcast does not grow with the data.
         .join(F.broadcast(handed), F.expr("_key <=> _to_key AND _block = _to_block"), "left")
-        .select(*rows.columns, F.greatest("_within", "_handed").alias(name))
+        .select(*rows.columns, F.expr(_COMBINED[total]).alias(name))
     )
 
 
@@ -67,7 +76,7 @@ def last_known(
     """Add ``name``: the row's own ``value``, or else the nearest earlier one of its key."""
     steps = [step.alias(f"step{index}") for index, step in enumerate(order)]
     positioned = F.when(value.isNotNull(), F.struct(*steps, value.alias("value")))
-    return running_max(rows, key, order, positioned, name).withColumn(name, F.col(name)["value"])
+    return running(rows, key, order, positioned, name).withColumn(name, F.col(name)["value"])
 
 
 def as_of_join(
@@ -93,10 +102,40 @@ def as_of_join(
 def with_next_time(rows: DataFrame, key: str, time: str, tiebreak: str, name: str) -> DataFrame:
     """Add ``name``: the time of the key's next row by time and ``tiebreak``; null on its last."""
     backwards = [F.bitwise_not(F.unix_micros(time)), F.bitwise_not(tiebreak)]
-    found = running_max(rows, F.col(key), backwards, backwards[0], name, inclusive=False)
+    found = running(rows, F.col(key), backwards, backwards[0], name, inclusive=False)
     return found.withColumn(name, F.timestamp_micros(F.bitwise_not(name)))
 
 
+def count_within(
+    periods: DataFrame, start: str, end: str, events: DataFrame, keys: Mapping[str, Column]
+) -> DataFrame:
+    """Add to distinct periods, under each name in ``keys``, the events of that key within them.
+
+    ``events`` has a key and a time. A period includes its start but not its end, and a null end
+    never comes. A count is the difference of two running counts, so however much the periods
+    overlap, none is ever paired with its events.
+    """
+    counted = (
+        events.toDF("_of", "_time")
+        .dropna()
+        .groupBy("_of", F.unix_micros("_time").alias("_at"))
+        .agg(F.count("*").alias("_events"))
+    )
+    ends = {-1: F.unix_micros(start), 1: F.coalesce(F.unix_micros(end), F.lit(_END_OF_TIME))}
+    probes = [
+        F.struct(F.lit(name), F.lit(sign), key, time - 1)
+        .cast(f"struct<_name string, _sign int, _of {events.dtypes[0][1]}, _at bigint>")
+        for name, key in keys.items()
+        for sign, time in ends.items()
+    ]
+    asking = periods.select("*", F.inline(F.array(*probes)))
+    timeline = materialize(asking.unionByName(counted, allowMissingColumns=True))
+    found = running(timeline, F.col("_of"), [F.col("_at")], F.col("_events"), "_sum", total=F.sum)
+    signed = F.col("_sign") * F.zeroifnull("_sum")
+    counts = [F.sum(F.when(F.col("_name") == name, signed)).alias(name) for name in keys]
+    return found.where("_events IS NULL").groupBy(periods.columns).agg(*counts)
+
+
 def _cut_points(places: DataFrame) -> list[list[int | None]]:
     """Block boundaries inside the busy keys, from a sample of fixed size.
 
@@ -110,16 +149,18 @@ def _cut_points(places: DataFrame) -> list[list[int | None]]:
     return sorted(found, key=lambda place: [(step is not None, step) for step in place])
 
 
-def _handed_over(suppliers: DataFrame, cut_hashes: list[int]) -> DataFrame:
-    """For each block that a key continues into, the key's greatest value in earlier blocks."""
+def _handed_over(
+    suppliers: DataFrame, cut_hashes: list[int], total: Callable[[str], Column]
+) -> DataFrame:
+    """For each block that a key continues into, the key's total in earlier blocks."""
     in_order = Window.partitionBy("_key", "_hash").orderBy("_block")
     last_block_of_key = bucket_of(F.col("_hash"), cut_hashes, "bigint")
     return (
         suppliers.groupBy("_key", "_hash", "_block")
-        .agg(F.max("_value").alias("_value"))
+        .agg(total("_value").alias("_value"))
         .select(
             F.col("_key").alias("_to_key"),
-            F.max("_value").over(in_order).alias("_handed"),
+            total("_value").over(in_order).alias("_handed"),
             (F.col("_block") + 1).alias("_first"),
             F.coalesce(F.lead("_block").over(in_order), last_block_of_key).alias("_last"),
         )

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeladder.functions.names import named
+from lakeladder.functions.casts import lenient_cast
+from lakeladder.functions.names import find_name, named
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], **totals: Column) -> DataFrame:
@@ -27,25 +28,26 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], **totals: Co
     )
 
 
-def merge_newer(
-    standing: DataFrame, incoming: DataFrame, key: str, version: str, keep: Sequence[str] = ()
-) -> DataFrame:
+def merge_newer(standing: DataFrame, incoming: DataFrame, key: str, version: str) -> DataFrame:
     """Insert unknown keys and update those whose incoming ``version`` is strictly greater.
 
-    Both sides have one row per non-null key. The columns in ``keep`` are never taken from the
-    incoming row. ``action`` tells whether a row was ``inserted``, ``updated`` or ``kept``.
+    Both sides have one row per non-null key. The result has the columns of both, in the standing
+    types, and an update leaves alone those that the incoming side lacks. ``action`` tells whether a
+    row was ``inserted``, ``updated`` or ``kept``.
     """
     old, new = F.col("old"), F.col("new")
     is_newer = F.struct(new[version].alias("v")) > F.struct(old[version].alias("v"))
     action = F.when(old.isNull(), "inserted").when(is_newer, "updated").otherwise("kept")
-    is_kept = F.col("action") == "kept"
-    merged = [
-        (old[name] if name in keep else F.when(is_kept, old[name]).otherwise(new[name])).alias(name)
-        for name in standing.columns
-        if name != key
-    ]
+    is_taken = F.col("action") != "kept"
+    merged = {name: old[name] for name in standing.columns}
+    for field in incoming.schema:
+        if name := find_name(field.name, standing.columns):
+            sent = lenient_cast(new[field.name], field.dataType, standing.schema[name].dataType)
+            merged[name] = F.when(is_taken, sent).otherwise(old[name])
+        else:
+            merged[field.name] = F.when(is_taken, new[field.name])
     paired = _side_by_side(standing, incoming, key).withColumn("action", action)
-    return paired.select(key, *merged, "action")
+    return paired.select(*(value.alias(name) for name, value in merged.items()), "action")
 
 
 def differences(old: DataFrame, new: DataFrame, key: str, changed: str = "changed") -> DataFrame:

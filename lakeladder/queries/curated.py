@@ -68,6 +68,12 @@ def order_lines_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.lines_with_list_price(read_table(spark, data_dir, "book_orders"), changes)
 
 
+def price_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every period in which a book had one price, its orders against all the shop's."""
+    changes = read_table(spark, data_dir, "book_changes")
+    return orders.orders_per_price_period(read_table(spark, data_dir, "book_orders"), changes)
+
+
 def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order, once, with the version of its customer that was current when it was placed."""
     env = bronze_environment(spark, data_dir, "orders", "customers")

@@ -10,6 +10,7 @@ from lakeladder.queries.sql_parts import (
     LINES,
     ORDERS,
     QUOTES,
+    RAW_ORDERS,
     TOWNS,
     iso_time,
     lines_of,
@@ -156,3 +157,16 @@ FROM {lines_of("(SELECT DISTINCT order_id, customer_id, books FROM book_orders)"
 LEFT JOIN categories USING (book_id) LEFT JOIN {_CUSTOMER_CODES} USING (customer_id)
 GROUP BY iso_code, category
 """
+
+PRICE_PERIOD_SALES = f"""
+WITH placed AS (
+    SELECT order_timestamp, list_transform(books, lambda line: {trim("line.book_id")}) AS bought
+    FROM {RAW_ORDERS}
+)
+SELECT change_id, book_id, price, valid_from, valid_to, count(order_timestamp) AS all_orders,
+    count(*) FILTER (list_contains(bought, book_id)) AS orders_with_book
+FROM ({BOOK_HISTORY})
+LEFT JOIN placed
+    ON order_timestamp >= valid_from AND order_timestamp < coalesce(valid_to, 'infinity')
+GROUP BY ALL
+"""

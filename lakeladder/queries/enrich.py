@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeladder.functions.text import match_key
+from lakeladder.functions.times import STAMP
 from lakeladder.operators.audit import stacked
 from lakeladder.plans.environment import Environment
 from lakeladder.plans.stages import enrich_all, enrich_table
-from lakeladder.queries.snapshot import read_table, silver_environment
+from lakeladder.queries.snapshot import read_table, restore_deliveries, silver_environment
 from lakeladder.rules import JoinRule
+from lakeladder.session import materialize
+from lakeladder.shop.bronze import CUSTOMER_FOLDER, read_customer_export
+from lakeladder.shop.customers import comparable_identities
 from lakeladder.shop.orders import order_lines
 from lakeladder.shop.rules import join_rules
 
@@ -150,6 +154,35 @@ def enrich_total_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.select("order_id", "total", "band", "band_from")
 
 
+def enrich_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with the landed rows of their home town, by a rule on both country and town."""
+    env = silver_environment(spark, data_dir, "customers", "towns")
+    address = "customers.profile.address"
+    at_home = f"{address}.country = towns.country AND {address}.city = towns.town"
+    return _enrich(env, "customers", ("left", "towns", "towns", at_home)).selectExpr(
+        "customer_id",
+        "profile.address.country AS address_country",
+        "profile.address.city",
+        "row_id",
+        "country",
+        "town",
+        "cod_town",
+    )
+
+
+def enrich_either_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported customers with the standing rows that have the same id or the same e-mail."""
+    env = silver_environment(spark, data_dir, "customers")
+    source = restore_deliveries(env, data_dir, "customer_export")
+    export = read_customer_export(spark, f"{source}/{CUSTOMER_FOLDER}")
+    standing = env.read_silver("customers").select("customer_id", "email", "iso_code")
+    sent = export.where("corrupt_record IS NULL").select("customer_id", "email")
+    for name, rows in {"sent": sent, "standing": standing}.items():
+        env.warehouse.provide(env.silver(name), materialize(comparable_identities(rows, standing)))
+    either = "sent.customer_id = standing.customer_id OR sent.email = standing.email"
+    return _enrich(env, "sent", ("left", "standing", "standing", either)).drop(STAMP)
+
+
 def enrich_chain_orders_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with their customers, and then with the countries that those customers bring in."""
     env = silver_environment(spark, data_dir, "orders", "customers", "country")

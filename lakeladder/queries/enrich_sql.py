@@ -4,10 +4,12 @@ from lakeladder.queries.sql_parts import (
     BOOKS,
     COUNTRIES,
     CUSTOMERS,
+    EXPORTED_CUSTOMERS,
     FILLED_COUNTRIES,
     LINES,
     ORDERS,
     TOWNS,
+    trim,
     trimmed,
     union_all,
 )
@@ -82,6 +84,29 @@ FROM {ORDERS} LEFT JOIN (
 ) AS bands(band, band_from, band_to) ON total >= band_from AND total < band_to
 """
 
+ENRICH_COMPOSITE_KEY = f"""
+SELECT c.customer_id, c.country AS address_country, c.city, t.row_id, t.country, t.town, t.cod_town
+FROM {CUSTOMERS} c LEFT JOIN {TOWNS} t ON c.country = t.country AND c.city = t.town
+"""
+
+ENRICH_EITHER_KEY = f"""
+WITH sides AS (
+    SELECT customer_id AS id, lower(email) AS address, iso_code, true AS standing FROM {CUSTOMERS}
+    UNION ALL
+    SELECT {trim("customer_id")}, lower({trim("email")}), NULL, false
+    FROM {EXPORTED_CUSTOMERS} WHERE corrupt_record IS NULL
+), prepared AS (
+    SELECT *, CASE WHEN contains(address, '@')
+        AND count(DISTINCT id) FILTER (standing) OVER (PARTITION BY address) <= 10
+        THEN address END AS email
+    FROM sides
+)
+SELECT a.id AS customer_id, a.email, b.id AS customer_id_standing, b.email AS email_standing,
+    b.iso_code
+FROM (FROM prepared WHERE NOT standing) a
+LEFT JOIN (FROM prepared WHERE standing) b ON a.id = b.id OR a.email = b.email
+"""
+
 ENRICH_CHAIN_ORDERS_COUNTRY = f"""
 SELECT o.order_id, o.delivery_no, o.customer_id, c.customer_id AS customer_id_customers, c.iso_code,
     k.row_id, k.delivery_no AS delivery_no_country, k.country, k.continent

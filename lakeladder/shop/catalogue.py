@@ -27,19 +27,20 @@ def usable_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def build_book_history(env: Environment, changes: DataFrame) -> DataFrame:
-    """Store ``book_history``: every version of a book, valid until its next change or deletion."""
+def book_periods(changes: DataFrame) -> DataFrame:
+    """Every version of a book, from ``valid_from`` until ``valid_to``, its next change if any."""
     usable = usable_changes(changes).select(
         "change_id", "book_id", "title", "category", "price", "deleted", "changed_at"
     )
     once = materialize(usable.distinct())
     periods = with_next_time(once, "book_id", "changed_at", "change_id", "valid_to")
-    history = (
-        periods.where(~F.col("deleted"))
-        .drop("deleted")
-        .withColumnRenamed("changed_at", "valid_from")
-        .withColumn("is_current", F.isnull("valid_to"))
-    )
+    versions = periods.where("NOT deleted").drop("deleted")
+    return versions.withColumnRenamed("changed_at", "valid_from")
+
+
+def build_book_history(env: Environment, changes: DataFrame) -> DataFrame:
+    """Store ``book_history``: every version of a book, valid until its next change or deletion."""
+    history = book_periods(changes).withColumn("is_current", F.isnull("valid_to"))
     return env.store(env.silver("book_history"), history)
 
 

@@ -12,7 +12,7 @@ from lakeladder.operators.joins import lookup_join
 from lakeladder.operators.ordered import as_of_join
 from lakeladder.operators.versions import latest_per_key, merge_newer
 from lakeladder.plans.environment import Environment
-from lakeladder.shop.bronze import CUSTOMER_FIELDS, read_customer_export
+from lakeladder.shop.bronze import read_customer_export
 from lakeladder.shop.rules import conform_rules
 from lakeladder.shop.silver import conformed
 
@@ -33,18 +33,34 @@ def merge_customer_export(env: Environment, folder: str) -> DataFrame:
 
     The register starts as the latest bronze version of each customer. An export adds unknown ids
     and replaces rows that it is strictly newer than, but never touches an assigned ``iso_code``.
+    The register has the columns of both sides, and one that the export lacks keeps its values.
     ``action`` tells what the last merge did to a row.
     """
     table = env.silver("customer_register")
     if not env.warehouse.exists(table):
-        standing = env.read_bronze("customers").select(*CUSTOMER_FIELDS, "iso_code")
-        env.warehouse.replace(table, _latest(env, standing))
-    export = read_customer_export(env.spark, folder).select(
-        *CUSTOMER_FIELDS, F.lit(None).cast("string").alias("iso_code")
-    )
+        env.warehouse.replace(table, _latest(env, _registered(env.read_bronze("customers"))))
     standing = env.warehouse.read(table).drop("action")
-    merged = merge_newer(standing, _latest(env, export), "customer_id", "updated", ["iso_code"])
-    return env.store(table, merged)
+    export = _registered(read_customer_export(env.spark, folder))
+    sent = _latest(env, export.withColumn("iso_code", F.lit(None).cast("string"))).drop("iso_code")
+    return env.store(table, merge_newer(standing, sent, "customer_id", "updated"))
+
+
+def comparable_identities(customers: DataFrame, standing: DataFrame) -> DataFrame:
+    """Trim ``customer_id`` as text, and lower-case ``email`` or null it if it names no one person.
+
+    That is so without an ``@``, and for an address on too many of the ``standing`` accounts.
+    """
+    placeholders = (
+        standing.groupBy(match_key("email").alias("email"))
+        .agg(F.count_distinct("customer_id").alias("_accounts"))
+        .where(F.col("_accounts") > MAX_ACCOUNTS_PER_EMAIL)
+    )
+    address = F.when(F.col("email").contains("@") & F.isnull("_accounts"), match_key("email"))
+    return (
+        lookup_join(customers, placeholders, "email", match_key("email"))
+        .withColumns({"customer_id": F.trim(F.col("customer_id").cast("string")), "email": address})
+        .drop("_accounts")
+    )
 
 
 def with_customer_at_order_time(env: Environment, orders: DataFrame) -> DataFrame:
@@ -83,6 +99,10 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     )
 
 
+def _registered(customers: DataFrame) -> DataFrame:
+    return customers.drop("corrupt_record").withColumnRenamed("action", "source_action")
+
+
 def _latest(env: Environment, customers: DataFrame, **totals: Column) -> DataFrame:
     """Conform and keep the latest version of each id. Only the winners' profiles are parsed."""
     rules = conform_rules(env, "customers")

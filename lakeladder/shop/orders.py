@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,10 @@ from lakeladder.functions.text import match_key
 from lakeladder.functions.times import utc_day
 from lakeladder.operators.conform import conform
 from lakeladder.operators.joins import lookup_join
-from lakeladder.operators.ordered import as_of_join
+from lakeladder.operators.ordered import as_of_join, count_within
 from lakeladder.operators.versions import latest_per_key
 from lakeladder.plans.environment import Environment
-from lakeladder.shop.catalogue import usable_changes
+from lakeladder.shop.catalogue import book_periods, usable_changes
 from lakeladder.shop.customers import customer_countries
 from lakeladder.shop.rules import conform_rules
 
@@ -60,6 +62,17 @@ def lines_with_list_price(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return priced.select(*lines.columns, "change.change_id", "change.list_price")
 
 
+def orders_per_price_period(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each price period, with ``all_orders`` placed in it and those ``orders_with_book``."""
+    # No book has the empty id, so it can stand for the whole shop.
+    shop = F.array(F.lit(""))
+    bought = F.coalesce(F.transform("books.book_id", lambda book: F.trim(book)), shop)
+    events = orders.select(F.explode(F.array_union(bought, shop)), "order_timestamp")
+    periods = book_periods(changes).drop("title", "category")
+    keys = {"all_orders": F.lit(""), "orders_with_book": F.col("book_id")}
+    return count_within(periods, "valid_from", "valid_to", events, keys)
+
+
 def sales_summary(orders: DataFrame, customers: DataFrame, books: DataFrame) -> DataFrame:
     """Lines, customers and revenue per country and category. A re-sent order counts once."""
     once = orders.select("order_id", "customer_id", "books").distinct()
@@ -105,29 +118,37 @@ def unreconciled_orders(orders: DataFrame) -> DataFrame:
 
 
 def refresh_daily_orders(env: Environment, orders: DataFrame) -> int | None:
-    """Conform the deliveries that ``orders_by_day`` lacks and add them to their days.
+    """Conform the landed orders that ``orders_by_day`` lacks and add them to their days.
 
-    Within a day every load has a partition of its own, so even a late order rewrites nothing. The
-    last delivery is recorded together with the rows; a delivery has to be complete by then.
+    Within a day every load has a partition of its own, so even a late order rewrites nothing. Each
+    delivery's row count and checksum are recorded together with the rows. Where they have changed,
+    as when a delivery lands in parts, its rows are compared with the stored ones, copy for copy.
     Returns the number of the load, or None if nothing was new.
     """
-    table = env.silver(DAILY_ORDERS)
-    progress = env.warehouse.properties(table)
-    if "last_delivery" in progress:
-        orders = orders.where(F.col("delivery_no") > progress["last_delivery"])
-    newest = orders.agg(F.max("delivery_no")).first()[0]
-    if newest is None and env.warehouse.exists(table):
+    warehouse, table = env.warehouse, env.silver(DAILY_ORDERS)
+    progress = warehouse.properties(table)
+    known = progress.get("deliveries", {})
+    summed = orders.groupBy("delivery_no").agg(F.count("*"), F.sum(F.hash("order_id")))
+    changed = {str(no): own for no, *own in summed.collect() if known.get(str(no)) != own}
+    if not changed and warehouse.exists(table):
         return None
 
+    def delivered(rows: DataFrame, numbers: Iterable[str]) -> DataFrame:
+        return rows.where(F.col("delivery_no").isin([int(number) for number in numbers]))
+
+    typed = conform(orders, conform_rules(env, "orders"))
+    # A table that has not recorded its deliveries may hold a part of any.
+    begun = changed.keys() & (known or changed) if progress else set()
+    rows = delivered(typed, changed.keys() - begun)
+    if begun:
+        stored = warehouse.read(table).select(typed.columns)
+        rows = rows.union(delivered(typed, begun).exceptAll(delivered(stored, begun)))
+
     load_no = progress.get("last_load", 0) + 1
-    rows = (
-        conform(orders.where(F.col("delivery_no") <= newest), conform_rules(env, "orders"))
-        .withColumns({"order_date": utc_day("order_timestamp"), "load_no": F.lit(load_no)})
-        .hint("rebalance", "order_date")
-    )
-    reached = {} if newest is None else {"last_delivery": newest, "last_load": load_no}
-    store = env.warehouse.replace_partitions if progress else env.warehouse.replace
-    store(table, rows, ["order_date", "load_no"], reached)
+    rows = rows.withColumns({"order_date": utc_day("order_timestamp"), "load_no": F.lit(load_no)})
+    reached = {"deliveries": known | changed, "last_load": load_no} if changed else {}
+    store = warehouse.replace_partitions if progress else warehouse.replace
+    store(table, rows.hint("rebalance", "order_date"), ["order_date", "load_no"], reached)
     return reached.get("last_load")
 
 

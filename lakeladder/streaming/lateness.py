@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeladder.operators.joins import lookup_join
-from lakeladder.operators.ordered import running_max
+from lakeladder.operators.ordered import running
 from lakeladder.session import in_parallel
 from lakeladder.sources.warehouse import in_few_files
 from lakeladder.streaming.batches import Batch
@@ -47,7 +47,7 @@ def _seen_until(batch: Batch, progress_table: str, time: str, delivery: str) ->
         times = times.unionByName(warehouse.read(progress_table))
     furthest = times.groupBy(delivery).agg(F.max("reached").alias("reached"))
     warehouse.replace(progress_table, furthest)
-    return running_max(
+    return running(
         warehouse.read(progress_table),
         key=F.lit(0),
         order=[F.col(delivery)],

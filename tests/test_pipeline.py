@@ -1,3 +1,4 @@
+import json
 from collections import Counter
 
 import pytest
@@ -7,11 +8,13 @@ from lakeladder.cli import main
 from lakeladder.plans.environment import Environment
 from lakeladder.queries.snapshot import bronze_environment, read_table, restore_deliveries
 from lakeladder.shop import pipeline
-from lakeladder.shop.bronze import assign_iso_codes
+from lakeladder.shop.bronze import assign_iso_codes, load_orders
+from lakeladder.shop.catch_up import actions_since, catch_up
 from lakeladder.shop.customers import merge_customer_export
 from lakeladder.shop.lookups import COUNTRY_CODES
 from lakeladder.shop.orders import DAILY_ORDERS, daily_order_report, refresh_daily_orders
 from lakeladder.shop.pipeline import run_pipeline
+from lakeladder.sources.landing import land_rows
 from lakeladder.sources.warehouse import Warehouse
 from tests.support import Stop, assert_rows, files_under, frame, rows_of, stop_at
 
@@ -132,3 +135,64 @@ def test_a_refresh_rewrites_nothing_and_doubles_nothing(
     assert_rows(totals, [(orders.count(), orders.where("delivery_no > 8").count())])
     assert old_files.items() <= files_under(env.warehouse.root).items()
     assert old_paths.items() <= env.warehouse.version(env.silver(DAILY_ORDERS)).partitions.items()
+
+
+def test_a_delivery_that_lands_in_parts_is_stored_whole_and_once(spark, env):
+    early = [(1, 7, 1), (2, 7, 8), (3, 7, 9)]
+    late = [(2, 7, 8), (4, 7, 8), (5, 7, 3)]
+    refresh_daily_orders(env, orders_of(spark, early))
+    assert refresh_daily_orders(env, orders_of(spark, early + late)) == 2
+    assert refresh_daily_orders(env, orders_of(spark, late + early)) is None
+    stored = env.read_silver(DAILY_ORDERS).select("order_id", "load_no")
+    assert_rows(stored, [(1, 1), (2, 1), (3, 1), (2, 2), (4, 2), (5, 2)])
+
+
+@pytest.mark.parametrize("stop_after_publishing", [False, True])
+def test_a_catch_up_touches_only_affected_orders_and_can_be_repeated(
+    spark, env, monkeypatch, stop_after_publishing
+):
+    def run(orders, records):
+        columns = "customer_id bigint, email string, updated string"
+        return catch_up(env, orders_of(spark, orders), frame(spark, columns, records))
+
+    orders = [(10, 1, 1), (20, 2, 1), (20, 2, 1), (30, 3, 1), (40, None, 1)]
+    first = run(orders, [(1, "same", "2025-01-01"), (2, "old", None)])
+    orders.append((11, 1, 2))
+    records = [(1, " same", "2025-01-01"), (1, "stale", None), (2, "other", None), (3, None, None)]
+    stop_at(monkeypatch, Warehouse, "publish", call=3, after=stop_after_publishing)
+    with pytest.raises(Stop):
+        run(orders, records)
+    run(orders, records)
+    assert_rows(
+        actions_since(env, first).select("order_id", "email", "action"),
+        [(10, "same", "kept"), (11, "same", "inserted"), (30, None, "inserted")]
+        + [(20, "other", "updated")] * 2,
+    )
+
+
+def test_the_register_gains_the_exports_other_fields(spark, env, tmp_path):
+    columns = "customer_id bigint, email string, profile string, updated string, iso_code string"
+    standing = [(n, None, None, "2025-01-02", "ES", "web") for n in (1, 2)]
+    env.warehouse.provide(env.bronze("customers"), frame(spark, f"{columns}, via string", standing))
+    sent = [{"customer_id": n, "updated": f"2025-01-0{n + 1}", "tier": n} for n in (1, 2, 3)]
+    (tmp_path / "export.json").write_text("\n".join(map(json.dumps, sent)))
+    assert_rows(
+        merge_customer_export(env, str(tmp_path)).select("customer_id", "iso_code", "via", "tier"),
+        [("1", "ES", "web", None), ("2", "ES", "web", "2"), ("3", None, None, "3")],
+    )
+
+
+def test_orders_keep_a_column_that_only_some_files_have(spark, env, tmp_path):
+    for column in ("early", "late"):
+        land_rows(frame(spark, f"{column} int", [1]), str(tmp_path))
+    assert_rows(load_orders(env, str(tmp_path)).select("early", "late"), [(1, None), (None, 1)])
+
+
+def orders_of(spark, rows):
+    return frame(spark, "order_id bigint, customer_id bigint, delivery_no int", rows).selectExpr(
+        "*",
+        "timestamp'2025-01-01' AS order_timestamp",
+        "1L AS quantity",
+        "2D AS total",
+        "array(named_struct('book_id', 'B', 'quantity', 1L, 'subtotal', 2D)) AS books",
+    )

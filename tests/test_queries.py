@@ -115,6 +115,15 @@ def test_approx_column_profile(spark, snapshot):
     assert found == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_suggested_keys_include_the_shops_own_joins(spark, data_root):
+    found = {row[:2] for row in rows_of(audits.suggest_join_keys(spark, data_root / "sf0.01"))}
+    assert found >= {
+        ("country.country_code", "customers.iso_code"),
+        ("customers.customer_id", "orders.customer_id"),
+        ("books.book_id", "orders.books[].book_id"),
+    }
+
+
 def test_approx_hot_join_keys(spark, snapshot):
     found = {row[:2]: row[2] for row in rows_of(audits.approx_hot_join_keys(spark, snapshot))}
     for key, value, count, total in rows_of(run_sql(audits_sql.JOIN_KEY_COUNTS, snapshot)):
@@ -180,6 +189,8 @@ def test_learned_fills_predict_for_awkward_books(spark, odd_snapshot):
         "stream_late_orders",
         "stream_book_changes_merge",
         "order_lines_price_as_of",
+        "price_period_sales",
+        "feeds_to_category_sales",
         "customer_identity_groups",
         "fill_book_price_learned",
         "approx_hot_join_keys",
