@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from lakeladder.errors import PipelineError
+from lakeladder.plans.comparison import differing_rows
 from lakeladder.plans.environment import Environment
 from lakeladder.plans.stages import conform_all, enrich_all, preview_conform
 from lakeladder.rules import ConformRule, IngestRule, JoinRule, Rule, read_rules, rules_for
@@ -25,7 +26,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lakeladder").setLevel(logging.INFO)
-    env = Environment(args.env, Warehouse(spark or build_session(), args.warehouse))
+    warehouse = Warehouse(spark or build_session(), args.warehouse, args.table_format)
+    env = Environment(args.env, warehouse)
     try:
         args.run(env, args)
     except PipelineError as error:
@@ -84,6 +86,11 @@ def _sql(env: Environment, args: argparse.Namespace) -> None:
         env.warehouse.write(table, rows, args.mode, args.partition_by)
 
 
+def _compare(env: Environment, args: argparse.Namespace) -> None:
+    both = {env.name: env, args.other: Environment(args.other, env.warehouse)}
+    differing_rows(both, {args.table: args.columns}).show(args.rows, truncate=False)
+
+
 def _unused(env: Environment, args: argparse.Namespace) -> None:
     for table in env.tables():
         for folder in env.warehouse.unused_folders(table):
@@ -105,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakeladder", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="root folder of tables and checkpoints")
     parser.add_argument("--env", required=True, help="environment name, such as dev or prod")
+    parser.add_argument("--table-format", help="keep managed tables of this format, such as orc")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name, run, summary):
@@ -138,7 +146,6 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _sql, "print or store the result of a query on tables or files")
     sql.add_argument("query", help="such as SELECT * FROM silver_{env}.orders")
-    sql.add_argument("--rows", type=int, default=20, help="number of rows to print")
     sql.add_argument("--into", default="", help="table to store it in, even one that it reads")
     sql.add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN")
     sql.add_argument(
@@ -148,8 +155,15 @@ def _parser() -> argparse.ArgumentParser:
         help="a save mode, or rows to replace the rows and keep the table's definition",
     )
 
+    compare = command("compare", _compare, "list the rows in which two environments differ")
+    compare.add_argument("other", help="name of the other environment")
+    compare.add_argument("table", help="silver table, without its schema")
+    compare.add_argument("columns", nargs="+", help="columns to compare")
+
     command("unused", _unused, "list the data folders that no table uses any more")
 
+    for stage in (sql, compare):
+        stage.add_argument("--rows", type=int, default=20, help="number of rows to print")
     for stage in (run, load):
         stage.add_argument("--source", required=True, help="folder that holds the exports")
     for stage in (run, conform):

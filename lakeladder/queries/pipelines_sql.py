@@ -27,3 +27,27 @@ FROM events
 LEFT JOIN customer ON user_id = c_custkey
 LEFT JOIN nation ON c_nationkey = n_nationkey
 """
+
+COMPARE_ENVIRONMENTS = f"""
+WITH customers AS (
+    SELECT env, customer_id::VARCHAR AS customer_id,
+        CASE env WHEN 'prod' THEN {trim("email")} ELSE email END AS email
+    FROM shop_customers, unnest(['prod', 'dev']) AS environments(env)
+), placed AS (
+    SELECT env, order_id, customer_id::VARCHAR AS customer_id,
+        CASE env WHEN 'prod' THEN {whole("total")} ELSE try_cast(trunc(total) AS BIGINT) END
+            AS total
+    FROM book_orders, unnest(['prod', 'dev']) AS environments(env)
+)
+SELECT table_name, order_id, customer_id, total, email,
+    count(*) FILTER (env = 'prod') AS prod_count, count(*) FILTER (env = 'dev') AS dev_count
+FROM (
+    SELECT 'customers' AS table_name, * FROM customers
+    UNION ALL BY NAME
+    SELECT 'orders' AS table_name, * FROM placed
+    UNION ALL BY NAME
+    SELECT 'enriched' AS table_name, placed.*, email
+    FROM placed LEFT JOIN customers USING (env, customer_id)
+    WHERE placed.env = 'dev' OR customers.env IS NOT NULL)
+GROUP BY ALL HAVING prod_count != dev_count
+"""
