@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -53,7 +53,8 @@ def run_sql(sql, data_dir):
 
 def assert_matches_sql(result, sql, data_dir):
     expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names
+    types = [field.dataType.simpleString() for field in from_arrow_schema(expected.schema, False)]
+    assert result.dtypes == list(zip(expected.column_names, types))
     found, wanted = Counter(rows_of(result)), Counter(rows_of(expected))
     assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])
 
