@@ -2,7 +2,7 @@
 
 Each source is a queue of tokens, and deficit round-robin merges the queues into one stream that is
 cut into windows. A document's place in its queue comes from per-task totals, so no source is ever
-sorted in one place, and token ids are shuffled once: straight to the task that fills their windows.
+sorted in one place, and its ids are sent straight to the tasks that fill their windows.
 """
 
 from __future__ import annotations
@@ -125,13 +125,11 @@ def _cut_at_segments(
     for batch in batches:
         queues, sizes = batch["queue"].to_numpy(), batch["size"].to_numpy()
         places = batch["run_start"].to_numpy() + batch["before"].to_numpy()
-        first = order.value.position_of(queues, places) // segment
-        spanned = order.value.position_of(queues, places + sizes - 1) // segment - first + 1
-        doc, segments = owners(offsets(spanned)), ranges(first, spanned)
-
-        edges, edge = np.unique([segments, segments + 1], return_inverse=True)
-        given = order.value.given_before(edges * segment)[edge.reshape(2, -1), queues[doc]]
-        starts, ends = (given - places[doc]).clip(0, sizes[doc])
+        doc, segments = _segments_reached(order.value, queues, places, sizes, segment)
+        starts, ends = (
+            (order.value.given_by(queues[doc], edge * segment) - places[doc]).clip(0, sizes[doc])
+            for edge in (segments, segments + 1)
+        )
         ids = [np.frombuffer(own, id_type) for own in batch["ids"].to_pylist()]
         cut = {
             "doc_tokens": sizes[doc],
@@ -144,6 +142,18 @@ def _cut_at_segments(
         yield pa.record_batch(known | cut).filter(ends > starts)
 
 
+def _segments_reached(
+    order: RoundRobin, queues: np.ndarray, places: np.ndarray, sizes: np.ndarray, segment: int
+) -> np.ndarray:
+    """Each document with the segments that it may reach, which are never more than its tokens."""
+    first = order.position_of(queues, places) // segment
+    counts = np.minimum(order.position_of(queues, places + sizes - 1) // segment - first + 1, sizes)
+    doc, segments = owners(offsets(counts)), ranges(first, counts)
+    thin = (counts == sizes)[doc]
+    segments[thin] = order.position_of(queues[doc[thin]], ranges(places, counts)[thin]) // segment
+    return np.unique([doc, segments], axis=1)
+
+
 def _fill_windows(
     fragments: pa.Table,
     order: Broadcast[RoundRobin],

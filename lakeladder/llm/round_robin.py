@@ -15,6 +15,8 @@ import numpy as np
 # Credit is counted in this many parts of a token, so that all arithmetic is exact.
 UNIT = 1 << 16
 
+_ROWS_AT_ONCE = 2048
+
 
 def quanta_for(waiting: np.ndarray, weights: np.ndarray, cycle_tokens: int) -> np.ndarray:
     """Share a cycle among the queues with tokens ``waiting``. Those of weight zero go last."""
@@ -42,26 +44,35 @@ class RoundRobin:
     def position_of(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Where in the stream each given token of a queue comes."""
         cycles = self._last_cycle(lambda cycles: self._given(cycles, queues) <= tokens, len(tokens))
-        ahead = self._queues < queues[:, None]
-        others = self._given(cycles[:, None] + ahead, self._queues).sum(axis=1)
-        return others + tokens - self._given(cycles, queues)
-
-    def given_before(self, positions: np.ndarray) -> np.ndarray:
-        """For each position in the stream, how many tokens each queue has given before it."""
-        cycles = self._cycle_at(positions)[:, None]
-        before = self._given(cycles, self._queues)
-        turns = self._given(cycles + 1, self._queues) - before
-        into_cycle = (positions - before.sum(axis=1))[:, None]
-        return before + np.clip(into_cycle - (turns.cumsum(axis=1) - turns), 0, turns)
+        positions = tokens - self._given(cycles, queues)
+        for some in _in_steps(len(tokens)):
+            ahead = self._queues < queues[some, None]
+            positions[some] += self._given(cycles[some, None] + ahead, self._queues).sum(axis=1)
+        return positions
+
+    def given_by(self, queues: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """How many tokens each of these queues has given before its position in the stream."""
+        given = np.zeros_like(positions)
+        for some in _in_steps(len(positions)):
+            distinct, position = np.unique(positions[some], return_inverse=True)
+            given[some] = self._given_before(distinct)[position, queues[some]]
+        return given
 
     def queues_between(self, start: int, stop: int) -> np.ndarray:
         """The queue that gives each token of this stretch of the stream."""
         ends = np.array([start, stop])
         first, last = self._cycle_at(ends)
         given = self._given(np.arange(first, last + 2)[:, None], self._queues)
-        turns = np.diff(given.clip(*self.given_before(ends)), axis=0)
+        turns = np.diff(given.clip(*self._given_before(ends)), axis=0)
         return np.tile(self._queues.astype(np.int16), len(turns)).repeat(turns.ravel())
 
+    def _given_before(self, positions: np.ndarray) -> np.ndarray:
+        cycles = self._cycle_at(positions)[:, None]
+        before = self._given(cycles, self._queues)
+        turns = self._given(cycles + 1, self._queues) - before
+        into_cycle = (positions - before.sum(axis=1))[:, None]
+        return before + np.clip(into_cycle - (turns.cumsum(axis=1) - turns), 0, turns)
+
     def _given(self, cycles: np.ndarray, queues: np.ndarray) -> np.ndarray:
         """The tokens that the queues have given before these cycles."""
         phase = np.searchsorted(self._cycles, cycles, "right") - 1
@@ -81,3 +92,8 @@ class RoundRobin:
             further = np.minimum(found + (1 << bit), self._cycles[-1])
             found = np.where(holds(further), further, found)
         return found
+
+
+def _in_steps(count: int) -> list[slice]:
+    """Slices short enough for a table with a column for every queue."""
+    return [slice(start, start + _ROWS_AT_ONCE) for start in range(0, count, _ROWS_AT_ONCE)]

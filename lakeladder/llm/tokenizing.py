@@ -69,6 +69,8 @@ class Encoder:
         return [ids[start:end] for start, end in zip(ends, ends[1:])]
 
     def _ids_of(self, chunks: list[str]) -> list[bytes]:
+        if len(self._remembered) > _REMEMBERED_CHUNKS:
+            self._remembered.clear()
         found = list(map(self._remembered.get, chunks))
         new = [at for at, ids in enumerate(found) if ids is None]
         for start in range(0, len(new), _CHUNKS_PER_CALL):
@@ -77,7 +79,7 @@ class Encoder:
             encodings = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
             for at, chunk, encoding in zip(some, asked, encodings):
                 found[at] = np.array(encoding.ids, self.id_type).tobytes()
-                if len(chunk) <= _LONGEST_REMEMBERED and len(self._remembered) < _REMEMBERED_CHUNKS:
+                if len(chunk) <= _LONGEST_REMEMBERED:
                     self._remembered[chunk] = found[at]
         return found
 

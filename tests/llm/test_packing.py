@@ -124,6 +124,14 @@ def test_odd_rows_unpack_to_their_own_ids(spark, tokenizer_file, ids_of):
     assert sorted(unpacked, key=repr) == sorted(expected, key=repr)
 
 
+def test_a_tiny_source_is_spread_over_more_tasks_than_it_has_tokens(spark, tokenizer_file):
+    docs = frame(spark, SOURCED, [(1, prose(1, 600), "large"), (2, "a b c", "tiny")])
+    windows = sorted(rows_of(pack_by_mixture(docs, tokenizer_file, window=16, tokens_per_task=16)))
+    assert windows == sorted(rows_of(pack_by_mixture(docs, tokenizer_file, window=16)))
+    holding = [number for number, _, _, pieces in windows for piece in pieces if piece[0] == 2]
+    assert np.diff(holding) == pytest.approx([len(windows) / 4] * 3, abs=1.5)
+
+
 def test_negative_weights_are_refused(spark, tokenizer_file):
     with pytest.raises(ValueError, match="weights"):
         pack_by_mixture(frame(spark, SOURCED), tokenizer_file, {"a": -1})
