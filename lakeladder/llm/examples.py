@@ -37,7 +37,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     """The ``text``, ``label``, ``weight`` and ``fold`` of up to ``max_examples`` labelled ids.
 
     ``labels`` has ``doc_id`` and ``label``. Null ids, labels other than 0 and 1, and ids with both
-    labels are left out. Copies of a text become one example, so that no fold sees another's texts.
+    labels are left out. An id gives one text at most, and copies of a text become one example, so
+    that no fold sees another's texts.
     """
     texts = isolated(docs).select("doc_id", whole_text().alias("text"))
     known = (
@@ -52,6 +53,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     chosen = balanced_sample(known, max_examples).orderBy("draw").limit(max_examples)
     return materialize(
         texts.join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "label", "weight")
+        .agg(F.min("text").alias("text"))
         .groupBy("text", "label")
         .agg(F.max("weight").alias("weight"))
         .withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS)))

@@ -76,7 +76,9 @@ class Vocabulary:
 class Lattice:
     """All segmentations of some words: for each length of prefix, the pieces that end there."""
 
-    def __init__(self, vocabulary: Vocabulary, points: np.ndarray, starts, sizes):
+    def __init__(
+        self, vocabulary: Vocabulary, points: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ):
         self._bounds = offsets(sizes + 2)
         self._arcs: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         words = np.arange(len(starts))

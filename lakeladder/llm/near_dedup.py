@@ -33,8 +33,8 @@ SHARD_SIZE = 2048
 _HASH_SEED = 42
 _TREE_SIZE = 128
 _FOREST = "buckets array<long>, fingerprints array<long>, parents array<int>, edges array<byte>"
-# A node's four values, and the overhead of a row for the case that the node is alone in its shard.
-_NODE_BYTES = 160
+# A node's four values take 21 bytes. The rest is its share of the row that holds its shard.
+_NODE_BYTES = 32
 
 
 def near_duplicates(

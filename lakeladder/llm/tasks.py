@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from lakeladder.llm.arrays import slices_within
-from lakeladder.session import materialize, scratch_folder
+from lakeladder.session import configured, materialize, scratch_folder
 from lakeladder.sources.storage import Storage
 
 BATCH_BYTES = 1 << 20
@@ -82,13 +82,8 @@ def map_groups(
 
 def stored(rows: DataFrame) -> DataFrame:
     """Materialise rows, and free the shuffle files behind them at once instead of some time."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with configured(rows.sparkSession, {_FREE_SHUFFLES: "true"}):
         return materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 def _supply_library(spark: SparkSession) -> None:
