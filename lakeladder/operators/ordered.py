@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeladder.functions.buckets import bucket_of
 from lakeladder.operators.frequent import spread
+from lakeladder.operators.sizes import skew_sample
 from lakeladder.session import materialize, shuffle_partitions
 
 _BLOCKS_PER_PARTITION = 4
@@ -137,11 +138,12 @@ def count_within(
 
 
 def _cut_points(places: DataFrame) -> list[list[int | None]]:
-    """Block boundaries inside the busy keys, from a sample of fixed size.
+    """Block boundaries inside the busy keys, from a sample that takes one pass.
 
     They steer the work and never the result, and there are a few per shuffle partition at most.
     """
     wanted = _SAMPLES_PER_BLOCK * _BLOCKS_PER_PARTITION * shuffle_partitions(places.sparkSession)
+    places = materialize(skew_sample(places))
     drawn = places.sample(wanted / max(places.count(), wanted), seed=0)
     rank = F.row_number().over(Window.partitionBy("_hash").orderBy("_place"))
     cuts = drawn.withColumn("_rank", rank).where(F.col("_rank") % _SAMPLES_PER_BLOCK == 0)

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from lakeladder.operators.ordered import as_of_join, last_known, running_max, with_next_time
+from lakeladder.operators.ordered import as_of_join, last_known, running, with_next_time
 from tests.support import assert_rows, frame, largest_task_share
 
 KEYS = ["hot"] * 6 + ["warm"] * 2 + ["a", "b", "", None]
@@ -19,7 +19,7 @@ def moment(seconds):
 
 @pytest.mark.parametrize("inclusive", [True, False])
 @pytest.mark.parametrize("share_known", [0, 0.004, 0.6])
-def test_running_max(spark, inclusive, share_known):
+def test_running(spark, inclusive, share_known):
     rng = random.Random(1)
     steps = sorted(rng.sample(range(-(10**15), 10**15), 2000))
     rows = [
@@ -32,7 +32,7 @@ def test_running_max(spark, inclusive, share_known):
         expected.append((key, step, value, max(seen[key] + own * inclusive, default=None)))
         seen[key] += own
     table = frame(spark, "k string, step bigint, v int", rng.sample(rows, len(rows)))
-    found = running_max(table, F.col("k"), [F.col("step")], F.col("v"), "top", inclusive=inclusive)
+    found = running(table, F.col("k"), [F.col("step")], F.col("v"), "top", inclusive=inclusive)
     assert_rows(found, expected)
 
 
