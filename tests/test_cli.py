@@ -1,6 +1,7 @@
 import pytest
 
 from lakeladder.cli import main
+from lakeladder.plans.environment import Environment
 from tests.support import assert_rows, frame
 
 RULE_HEADER = "source_schema,source_table,source_column_name,target_schema,target_table,cast_type"
@@ -40,6 +41,15 @@ def test_a_dry_run_counts_and_stores_nothing(spark, env, run, tmp_path, capsys):
     assert env.tables() == [env.bronze("t")]
 
 
+def test_compare_counts_the_rows_that_differ_between_environments(spark, env, run, capsys):
+    other = Environment(f"{env.name}_b", env.warehouse)
+    env.store(env.silver("t"), frame(spark, "n int", [1, 1, None, 7]))
+    other.store(other.silver("t"), frame(spark, "n bigint", [1, None, 7]))
+    run("compare", other.name, "t", "n")
+    printed = capsys.readouterr().out.replace(" ", "").splitlines()
+    assert [line for line in printed if line.startswith("|t|")] == ["|t|1|2|1|"]
+
+
 def test_a_mistake_in_the_rules_ends_the_command_with_its_message(run):
     with pytest.raises(SystemExit, match="lakeladder: There are no rules for the table nope"):
         run("conform", "--table", "nope")
