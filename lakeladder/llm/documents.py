@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lakeladder.functions.names import find_name
 
+DOC_KEY = "struct<no_id: boolean, doc_id: bigint, text_hash: bigint>"
+
 _OTHER = "_other_"
 
 # The Bloom filter is at most this many 64-bit words, however many ids it stands for.
@@ -40,9 +42,8 @@ def whole_text() -> Column:
 
 def doc_key() -> Column:
     """Tells documents apart even if ids are null or repeat. It sorts by id, with null ids last."""
-    return F.struct(
-        F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(whole_text()).alias("text_hash")
-    )
+    # With the very type that it has once it is stored, a join can reuse a partitioning by it.
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text())).cast(DOC_KEY)
 
 
 def first_of_each(rows: DataFrame, key: str, *order: Column) -> DataFrame:
@@ -53,17 +54,17 @@ def first_of_each(rows: DataFrame, key: str, *order: Column) -> DataFrame:
 
 
 def sifted(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Add ``listed``, which is true for every ``doc_id`` in ``ids`` and false for most others.
+    """Add ``listed``, true for all values of the one column of ``ids`` and for few others.
 
     This is a broadcast Bloom filter of bounded size, so an exact join need shuffle only the rows
     that are listed. With more ids than the filter can tell apart, all rows are listed.
     """
-    count = ids.count()
+    count, [column] = ids.count(), ids.columns
     if count > _MAX_FILTER_WORDS * _MOST_IDS_PER_WORD:
         return rows.withColumn("listed", F.lit(True))
     words = min(count // _BEST_IDS_PER_WORD + 1, _MAX_FILTER_WORDS)
-    word = F.pmod(F.xxhash64("doc_id"), F.lit(words))
-    each = [F.expr(f"shiftleft(1L, hash(doc_id, {seed}) & 63)") for seed in range(_BITS_PER_ID)]
+    word = F.pmod(F.xxhash64(column), F.lit(words))
+    each = [F.expr(f"shiftleft(1L, hash({column}, {seed}) & 63)") for seed in range(_BITS_PER_ID)]
     bits = reduce(Column.bitwiseOR, each)
     bloom = ids.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     return (

@@ -18,9 +18,10 @@ from lakeladder.llm import simhash
 from lakeladder.llm.arrays import mixed, offsets, owners, ranges, row_hashes, run_bounds, sets_of
 from lakeladder.llm.bk_trees import hamming
 from lakeladder.llm.characters import DIGIT, Characters
-from lakeladder.llm.documents import doc_key, first_of_each, isolated, restored, sifted
+from lakeladder.llm.documents import DOC_KEY, doc_key, first_of_each, isolated, restored, sifted
 from lakeladder.llm.edit_distance import is_similar
 from lakeladder.llm.tasks import Batches, map_batches, map_groups, stored, text_batches
+from lakeladder.operators.audit import stacked
 
 MAX_DISTANCE = 6
 MIN_SIMILARITY = 0.8
@@ -30,8 +31,8 @@ _CHARS_PER_WEIGHT = 512
 _BUCKET_SIZE = 4096
 # Between these lengths a line's character trigrams lose their vote, and its words alone decide.
 _SHORT_LINE, _LONG_LINE = 128, 288
-# Lines that share both blocks with more than this many are all verified, without a first sifting.
-_LONGEST_SIFTED_RUN = 512
+# More lines than this with both blocks in common may be one family, so their pairs are not listed.
+_LONGEST_PAIRED_RUN = 160
 
 _SUSPECT = "shard long, node long, fingerprint long, bucket long"
 
@@ -70,7 +71,7 @@ def drop_repeated_lines(
     for name, (hidden, own_type) in zip(docs.columns, isolated(docs).dtypes):
         if name == length_column:
             rows = rows.withColumn(hidden, F.length("text").cast(own_type))
-    return restored(rows.where("kept IS NOT NULL OR n_removed = 0"), docs)
+    return restored(rows.where("array_size(kept) > 0 OR n_removed = 0"), docs)
 
 
 def normalised(lines: list[str]) -> Characters:
@@ -118,21 +119,25 @@ def _deduplicated(docs: DataFrame, radius: int, similarity: float, shard_weight:
     sift = partial(_having_neighbours, masks=masks, radius=radius)
     whole = dealt.where("parts = 1").select("shard", "node", "fingerprint", "table")
     found = map_groups(whole, ["shard"], sift, _SUSPECT)
-    suspects = stored(found.unionByName(dealt.where("parts > 1"), allowMissingColumns=True))
-    lines = _lines_of(stored(forms.join(suspects, "node", "semi")), rows)
     visit = partial(_verify_meetings, radius=radius, similarity=similarity)
-    groups = simhash.linked_groups(stored(suspects.join(lines, "node")), visit, shard_weight)
-
-    winners = forms.join(groups, "node").groupBy("group_id").agg(F.min("first").alias("first"))
-    staying = forms.join(groups, "node", "anti").select("first.*").union(winners.select("first.*"))
-    kept = staying.groupBy("doc").agg(F.collect_list("line_no").alias("kept"))
+    if not dealt.where("parts > 1").isEmpty():
+        # Empty lines are all alike, so this links the crowded buckets by fingerprint alone.
+        crowded = stored(dealt.where("parts > 1"))
+        close = simhash.linked_groups(crowded.withColumn("line", F.lit("")), visit, shard_weight)
+        found = found.unionByName(crowded.join(close, "node", "semi"), allowMissingColumns=True)
+
+    suspects = stored(found.to(dealt.schema.toNullable()))
+    nodes = suspects.select("node")
+    suspected = stored(sifted(forms, nodes).where("listed").join(nodes, "node", "semi"))
+    with_lines = stored(suspects.join(_lines_of(suspected, rows), "node"))
+    groups = simhash.linked_groups(with_lines, visit, shard_weight)
+    kept = _kept_lines(forms, suspected.join(groups, "node"))
     return _rewritten(first_of_each(rows, "doc").join(kept, "doc", "left"))
 
 
 def _distinct_forms(rows: DataFrame) -> DataFrame:
     """Each normalised line once: ``node``, ``fingerprint``, ``weight`` and ``first`` occurrence."""
-    key_type = rows.schema["doc"].dataType.simpleString()
-    schema = f"doc {key_type}, line_no int, digest long, fingerprint long, weight int"
+    schema = f"doc {DOC_KEY}, line_no int, digest long, fingerprint long, weight int"
     return stored(
         map_batches(rows.select("doc", "text"), _hash_lines, schema)
         .groupBy("digest", "fingerprint", "weight")
@@ -156,6 +161,17 @@ def _lines_of(forms: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def _kept_lines(forms: DataFrame, linked: DataFrame) -> DataFrame:
+    """For each ``doc``, its first occurrences, less those that lose to another of their group."""
+    winners = linked.groupBy("group_id").agg(F.min("first").alias("first"))
+    roles = {"form": forms, "linked": linked, "winner": winners}
+    firsts, contested, won = (
+        F.collect_list(F.when(F.col("role") == role, F.col("first.line_no"))) for role in roles
+    )
+    kept = F.concat(F.array_except(firsts, contested), won)
+    return stacked(roles, "role").groupBy("first.doc").agg(kept.alias("kept"))
+
+
 def _rewritten(rows: DataFrame) -> DataFrame:
     """Cut each text down to its ``kept`` lines and those without a word."""
     wordless = F.transform("lines", lambda line, at: F.when(~line.rlike(r"[\p{L}\p{M}\p{N}]"), at))
@@ -211,15 +227,29 @@ def _having_neighbours(members: pa.Table, masks: np.ndarray, radius: int) -> pa.
         # These blocks take bits in turn, so each has its share of those that a bucket leaves open.
         mask = (1 << np.arange(block, simhash.BITS, radius + 1)).sum()
         keys = mixed(buckets ^ (fingerprints & mask)).astype(np.uint16)
-        long = np.bincount(keys)[keys] > _LONGEST_SIFTED_RUN
-        short = np.flatnonzero(~long)
+        is_long = np.bincount(keys) > _LONGEST_PAIRED_RUN
+        for key in np.flatnonzero(is_long).tolist():
+            run = np.flatnonzero(keys == key)
+            suspect[run] |= _has_close(fingerprints[run], radius)
+        short = np.flatnonzero(~is_long[keys])
         left, right = short[_close_pairs(keys[short], fingerprints[short], radius)]
         agreeing = ((fingerprints[left] ^ fingerprints[right])[:, None] & masks) == 0
         new = (agreeing.argmax(axis=1) == tables[left]) & (buckets[left] == buckets[right])
-        suspect[long] = suspect[left[new]] = suspect[right[new]] = True
+        suspect[left[new]] = suspect[right[new]] = True
     return members.drop_columns("table").append_column("bucket", [buckets]).filter(suspect)
 
 
+def _has_close(fingerprints: np.ndarray, radius: int) -> np.ndarray:
+    """Which fingerprints have a close one. Those that are known to have one do not search."""
+    found = np.zeros(len(fingerprints), bool)
+    for start in range(0, len(found), _LONGEST_PAIRED_RUN):
+        asking = start + np.flatnonzero(~found[start : start + _LONGEST_PAIRED_RUN])
+        close = hamming(fingerprints[asking, None], fingerprints) <= radius
+        close[np.arange(len(asking)), asking] = False
+        found[asking[close.any(axis=1)]] = found[close.any(axis=0)] = True
+    return found
+
+
 def _close_pairs(keys: np.ndarray, fingerprints: np.ndarray, radius: int) -> np.ndarray:
     """Join on the keys: sort by them, and compare fingerprints that lie ever further apart."""
     order = np.argsort(keys, kind="stable")
