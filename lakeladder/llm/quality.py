@@ -175,11 +175,11 @@ def _solve(batches: Batches, max_ngrams: int, cost: float) -> Batches:
     plenty = np.bincount(labels, minlength=2).min() >= _MIN_PER_FOLD * FOLDS
     for fold in range(FOLDS):
         rest = np.flatnonzero(folds != fold)
-        judge = model
+        scorer = model
         if plenty:
-            judge = fit_support_vectors([sets[at] for at in rest], labels[rest], cost)
+            scorer = fit_support_vectors([sets[at] for at in rest], labels[rest], cost)
         for at in np.flatnonzero(folds == fold):
-            (margins[at],) = judge.margins(sets[at], np.array([0, len(sets[at])]))
+            (margins[at],) = scorer.margins(sets[at], np.array([0, len(sets[at])]))
     arrays = {"ratios": model.ratios.tobytes(), "weights": model.weights.tobytes()}
     numbers = {"bias": model.bias, **vars(Sigmoid.fit(margins, labels, weights))}
     yield pa.RecordBatch.from_pylist([arrays | numbers])

@@ -29,7 +29,7 @@ from lakeladder.session import materialize
 
 TOLL = 0.03
 
-# A word that is too rare to be judged scores as the longest of these beginnings that is not.
+# A word that is too rare to be rated scores as the longest of these beginnings that is not.
 _STEM_LENGTHS = (4, 5, 6)
 _MIN_DOCUMENTS = 3
 _PRIOR_DOCUMENTS = 1.0
@@ -55,7 +55,7 @@ class Lexicon:
 
     @classmethod
     def of(cls, units: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Lexicon:
-        """Judge units by how many clean and how many toxic documents have them.
+        """Rate units by how many clean and how many toxic documents have them.
 
         Among very many words some lean towards toxic texts by chance, so the log-odds are weighted
         by the posterior probability that the difference is real.
@@ -66,8 +66,8 @@ class Lexicon:
         log_ratio = (counts * np.log(counts.clip(1) / expected)).sum(axis=1)
         scores = log_odds * Sigmoid(1, _PRIOR_LOG_ODDS)(log_ratio)
         toxic = (log_odds > _MIN_LOG_ODDS) & (scores > log_odds / 10)
-        judged = toxic | (counts[:, 0] >= _MIN_DOCUMENTS)
-        return cls(pd.Index(units[judged]), (scores * toxic)[judged])
+        rated = toxic | (counts[:, 0] >= _MIN_DOCUMENTS)
+        return cls(pd.Index(units[rated]), (scores * toxic)[rated])
 
     def segments(self, texts: list[str]) -> Iterator[tuple[int, list[Segment]]]:
         """Each text's number of words, and its maximal segments with their ends in characters."""
@@ -142,9 +142,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     the lowest score. Nothing is shuffled.
     """
     spark = docs.sparkSession
-    judge = partial(_judge, shared=spark.sparkContext.broadcast(model), significance=significance)
-    judged = isolated(docs).select("doc_id", text_column(spark, judge, _RESULT).alias("own"))
-    return judged.select("doc_id", "own.*")
+    assess = partial(_assess, shared=spark.sparkContext.broadcast(model), significance=significance)
+    rated = isolated(docs).select("doc_id", text_column(spark, assess, _RESULT).alias("own"))
+    return rated.select("doc_id", "own.*")
 
 
 def maximal_segments(scores: np.ndarray) -> list[Segment]:
@@ -262,7 +262,7 @@ def _weigh_examples(batches: Batches, extremes: ExtremeValues) -> Batches:
         yield batch.select(["label", "weight"]).add_column(0, "evidence", pa.array(evidence))
 
 
-def _judge(texts: list[str], shared: Broadcast[ToxicityModel], significance: float) -> pa.Array:
+def _assess(texts: list[str], shared: Broadcast[ToxicityModel], significance: float) -> pa.Array:
     model, results = shared.value, []
     for words, segments in model.lexicon.segments(texts):
         scores = np.array([score for _, _, score in segments])
