@@ -7,7 +7,7 @@ here only decide where rows are sent.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -28,12 +28,13 @@ class Route:
     """A ``test`` by which rows can find their partners without trying all pairs.
 
     Either both sides' keys are equal one by one, or one side has a single key that lies between the
-    other side's two.
+    other side's two. A route by equality may be ``narrowed`` by a range that must hold as well.
     """
 
     test: Column
     left_keys: list[Column]
     right_keys: list[Column]
+    narrowed: Route | None = None
 
     @property
     def is_range(self) -> bool:
@@ -72,7 +73,7 @@ class JoinCondition:
     def _routes(self, node: JavaObject) -> list[Route]:
         terms = _operands_of("And", node)
         if route := self._by_equality(terms):
-            return [route]
+            return [replace(route, narrowed=self._by_range(terms))]
         for choice in (term for term in terms if term.nodeName() == "Or"):
             branches = [self._routes(branch) for branch in _operands_of("Or", choice)]
             if all(branches):

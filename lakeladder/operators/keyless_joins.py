@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Sequence, Set
 from dataclasses import replace
 from functools import reduce
 
@@ -17,7 +17,7 @@ from lakeladder.functions.names import named
 from lakeladder.functions.times import from_utc_clock
 from lakeladder.operators.conditions import Route
 from lakeladder.operators.joins import balanced_join, distinct_tests, rows_among
-from lakeladder.operators.salting import Side
+from lakeladder.operators.salting import Side, can_salt
 from lakeladder.operators.sizes import row_bytes
 from lakeladder.session import materialize
 
@@ -29,6 +29,10 @@ _RANGE_BUCKETS = 4096
 # A double holds this many of a text's first bytes exactly.
 _ORDERING_BYTES = 6
 
+# The join types that have to tell, for each row of a side, whether it has any partner.
+_KEEP_LEFT = ("left", "full", "semi", "anti")
+_KEEP_RIGHT = ("right", "full")
+
 
 def routed_join(
     routes: Sequence[Route], left: Side, right: Side, condition: Column, how: str
@@ -41,11 +45,8 @@ def routed_join(
     """
     if not routes or not all(_axis(route, left, right) for route in routes if route.is_range):
         return block_join(left, right, condition, how)
-    keeps_left, keeps_right = how not in ("inner", "right"), how in ("right", "full")
-    first, *others = routes
-    keeps_ranges = first.is_range and (keeps_left if len(first.left_keys) > 1 else keeps_right)
-    if not others and not keeps_ranges:
-        return _along(first, left, right, condition, how)
+    if len(routes) == 1 and not _keeps_ranges(routes[0], how):
+        return _along(routes[0], left, right, condition, how)
 
     left = left.reusable()
     sides = [distinct_tests(side) if how in ("semi", "anti") else side for side in (left, right)]
@@ -59,7 +60,7 @@ def routed_join(
     if how in ("semi", "anti"):
         return rows_among(left, joined, how)
     joined = pairs = materialize(joined)
-    for side in [left] * keeps_left + [right] * keeps_right:
+    for side in [left] * (how in _KEEP_LEFT) + [right] * (how in _KEEP_RIGHT):
         joined = joined.unionByName(rows_among(side, pairs, "anti"), allowMissingColumns=True)
     return joined
 
@@ -104,32 +105,53 @@ def block_join(left: Side, right: Side, condition: Column, how: str) -> DataFram
 
 
 def _along(route: Route, left: Side, right: Side, condition: Column, how: str) -> DataFrame:
-    """Join by one route's keys, or by buckets if it is a range.
+    """Join by one route. Keys that are hot on both sides also go by the range that narrows it."""
+    if route.is_range:
+        return _by_buckets(route, left, right, condition, how)
+    left, right = replace(left, keys=route.left_keys), replace(right, keys=route.right_keys)
+    span = route.narrowed
+    if span and _axis(span, left, right) and not _keeps_ranges(span, how) and not right.is_small:
+        left = left.reusable()
+        if can_salt(left, right) and (crowded := left.hot_keys.keys() & right.hot_keys):
+            return _by_buckets(span, left, right, condition, how, crowded)
+    return balanced_join(left, right, condition, how)
+
+
+def _by_buckets(
+    span: Route, left: Side, right: Side, condition: Column, how: str, only: Set[int] = frozenset()
+) -> DataFrame:
+    """Add a bucket of the range's axis to the sides' keys, or ``only`` to those with these hashes.
 
-    The axis is then cut at quantiles of the lower bounds. A point lies in one bucket, and a range
-    is listed in each that it overlaps, so ``how`` must not keep unmatched ranges.
+    The axis is cut at quantiles of the lower bounds. A point lies in one bucket, and a range is
+    listed in each that it overlaps, so ``how`` must not keep unmatched ranges.
     """
-    left, right = replace(left, keys=route.left_keys), replace(right, keys=route.right_keys)
-    if not route.is_range:
-        return balanced_join(left, right, condition, how)
-    position = _axis(route, left, right)
-    left = left.reusable() if len(left.keys) > 1 else left
-    ranges = max(left, right, key=lambda side: len(side.keys))
-    cuts = _quantiles(ranges.rows.select(position(ranges.keys[0]).alias("start")))
-
-    def in_buckets(side: Side, name: str) -> Side:
-        first, *last = (bucket_of(position(key), cuts, "double") for key in side.keys)
+    position = _axis(span, left, right)
+    ranges, [low, *_] = right, span.right_keys
+    if len(span.left_keys) > 1:
+        ranges = left = left.reusable()
+        low = span.left_keys[0]
+    cut_rows = (ranges.only(only) if only else ranges).rows
+    cuts = _quantiles(cut_rows.select(position(low).alias("start")))
+
+    def in_buckets(side: Side, values: list[Column], name: str) -> Side:
+        is_cut = side.has_hash_in(only) if only else F.lit(True)
+        buckets = (bucket_of(position(value), cuts, "double") for value in values)
+        first, *last = (F.when(is_cut, bucket).otherwise(0) for bucket in buckets)
         bucket = F.explode(F.when(first <= last[0], F.sequence(first, *last))) if last else first
         return _keyed_by(side, side.rows.withColumn(name, bucket), name)
 
     return balanced_join(
-        in_buckets(left, "_left_bucket"),
-        in_buckets(right, "_right_bucket"),
+        in_buckets(left, span.left_keys, "_left_bucket"),
+        in_buckets(right, span.right_keys, "_right_bucket"),
         condition & F.expr("_left_bucket = _right_bucket"),
         how,
     ).drop("_left_bucket", "_right_bucket")
 
 
+def _keeps_ranges(route: Route, how: str) -> bool:
+    return route.is_range and how in (_KEEP_LEFT if len(route.left_keys) > 1 else _KEEP_RIGHT)
+
+
 def _axis(route: Route, left: Side, right: Side) -> Callable[[Column], Column] | None:
     """What places a range's values among the doubles in their order, if their types allow it."""
     keys = [*left.rows.select(route.left_keys).schema, *right.rows.select(route.right_keys).schema]
@@ -156,4 +178,4 @@ def _quantiles(starts: DataFrame) -> list[float]:
 
 
 def _keyed_by(side: Side, rows: DataFrame, column: str) -> Side:
-    return replace(side, rows=rows, keys=[F.col(column)], tested=[*side.tested, column])
+    return replace(side, rows=rows, keys=[*side.keys, F.col(column)], tested=[*side.tested, column])

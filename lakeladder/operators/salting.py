@@ -56,9 +56,10 @@ class Side:
         return replace(self, rows=materialize(self.rows), costly=False) if self.costly else self
 
     def only(self, key_hashes: Iterable[int]) -> Side:
-        listed = f"_hash IN ({', '.join(map(str, key_hashes))})"
-        rows = self.rows.withColumn("_hash", self.key_hash).where(listed).drop("_hash")
-        return replace(self, rows=rows, counted=None)
+        return replace(self, rows=self.rows.where(self.has_hash_in(key_hashes)), counted=None)
+
+    def has_hash_in(self, key_hashes: Iterable[int]) -> Column:
+        return self.key_hash.isin([F.expr(f"{own}L") for own in key_hashes])
 
     @cached_property
     def tested_values(self) -> Column:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from lakeladder.functions.names import named
 from lakeladder.session import materialize, shuffle_partitions
 
 # The threshold is meant for compressed files, whose rows may take this many times their size.
 _USUAL_COMPRESSION = 8
 _FIELD_BYTES = 16
+_FIXED_WIDTH = BooleanType | DateType | NumericType | TimestampType
 
 _COSTLY_BYTES_PER_TASK = 64 * 1024
 _SAMPLE_BYTES = 32 * 1024**2
@@ -34,7 +37,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory each row takes."""
-    return F.octet_length(F.struct("*").cast("string")) + _FIELD_BYTES * len(rows.columns)
+    varying = [own.name for own in rows.schema if not isinstance(own.dataType, _FIXED_WIDTH)]
+    texts = F.concat_ws("", *(named(name).cast("string") for name in varying))
+    return F.octet_length(texts) + _FIELD_BYTES * len(rows.columns)
 
 
 def measured(rows: DataFrame) -> DataFrame:

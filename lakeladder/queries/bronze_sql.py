@@ -43,7 +43,7 @@ WITH parsed AS (
     SELECT file_name, CASE json_type(content)
         WHEN 'OBJECT' THEN [content] WHEN 'ARRAY' THEN json_extract(content, '$[*]') END AS items
     FROM parsed
-), judged AS (
+), checked AS (
     SELECT *, items IS NULL OR len(list_filter(
         items, lambda item: json_type(item) IS DISTINCT FROM 'OBJECT')) > 0 AS corrupt
     FROM listed
@@ -51,7 +51,7 @@ WITH parsed AS (
 SELECT file_name, {json_number("item", "book_id", "BIGINT")} AS book_id,
     json_extract_string(item, '$.title') AS title, json_extract_string(item, '$.author') AS author,
     {json_number("item", "price", "DOUBLE")} AS price, corrupt
-FROM (SELECT *, unnest(CASE WHEN corrupt THEN [NULL::JSON] ELSE items END) AS item FROM judged)
+FROM (SELECT *, unnest(CASE WHEN corrupt THEN [NULL::JSON] ELSE items END) AS item FROM checked)
 """
 
 CUSTOMER_EMAIL_URL = """

@@ -135,10 +135,9 @@ def enrich_cross_book_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_time_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders placed within 30 days after a change to their customer's record."""
     env = silver_environment(spark, data_dir, "orders", "customers")
-    soon_after = (
-        f"{_SAME_CUSTOMER} AND orders.order_timestamp >= customers.updated AND "
-        "unix_micros(orders.order_timestamp) - unix_micros(customers.updated) < 720 * 3600000000"
-    )
+    placed, changed = "unix_micros(orders.order_timestamp)", "unix_micros(customers.updated)"
+    within = f"{placed} >= {changed} AND {placed} < {changed} + 720 * 3600000000"
+    soon_after = f"{_SAME_CUSTOMER} AND {within}"
     orders = _enrich(env, "orders", ("inner", "customers", "customers", soon_after))
     return orders.select("order_id", "order_timestamp", "customer_id", "email", "updated")
 

@@ -88,6 +88,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are used several times; a lost executor only means computing them again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs at once, wait for all of them, and raise if any has failed."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

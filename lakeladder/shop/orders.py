@@ -13,8 +13,10 @@ from lakeladder.functions.times import utc_day
 from lakeladder.operators.conform import conform
 from lakeladder.operators.joins import lookup_join
 from lakeladder.operators.ordered import as_of_join, count_within
+from lakeladder.operators.sizes import skew_sample
 from lakeladder.operators.versions import latest_per_key
 from lakeladder.plans.environment import Environment
+from lakeladder.session import cached
 from lakeladder.shop.catalogue import book_periods, usable_changes
 from lakeladder.shop.customers import customer_countries
 from lakeladder.shop.rules import conform_rules
@@ -169,9 +171,10 @@ def _with_details(
     lines: DataFrame, books: DataFrame, customers: DataFrame, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Add the buyer's short country code first, so that no shuffle has to carry the book's text."""
-    keys_from = lines if keys_from is None else keys_from
-    placed = lookup_join(lines, customer_countries(customers), "customer_id", keys_from=keys_from)
-    detailed = lookup_join(placed, books, "book_id", keys_from=keys_from)
+    keys = (lines if keys_from is None else keys_from).select("customer_id", "book_id")
+    with cached(skew_sample(keys)) as sample:
+        placed = lookup_join(lines, customer_countries(customers), "customer_id", keys_from=sample)
+        detailed = lookup_join(placed, books, "book_id", keys_from=sample)
     return detailed.select(*lines.columns, *books.drop("book_id").columns, "iso_code")
 
 

@@ -17,12 +17,12 @@ from lakeladder.operators.versions import latest_per_key
 from lakeladder.plans.environment import Environment
 from lakeladder.plans.stages import apply_fills
 from lakeladder.rules import rules_for
-from lakeladder.session import configured
+from lakeladder.session import cached, configured
 from lakeladder.shop.catalogue import usable_changes
 from lakeladder.shop.rules import conform_rules, join_rules
 from lakeladder.shop.silver import shop_fills
 from lakeladder.sources.warehouse import in_few_files
-from lakeladder.streaming.batches import Batch, cached, for_each_batch
+from lakeladder.streaming.batches import Batch, for_each_batch
 from lakeladder.streaming.lateness import route_late_rows
 from lakeladder.streaming.merges import KeyedTable
 from lakeladder.streaming.runs import LARGE_STATE

@@ -42,7 +42,7 @@ class Arrivals:
         confirmed = int(self._storage.find_last(self._marks, "[0-9]*") or -1)
         last = max(self._batches(), default=-1)
         if last > confirmed:
-            unseen = self._taken(after=confirmed) - self._inspected
+            unseen = [*filter(self._storage.exists, self._taken(after=confirmed) - self._inspected)]
             found = widened(known, self._columns_of(unseen), self._folder) if unseen else known
             had = {field.simpleString() for field in known}
             if missed := [field.name for field in found if field.simpleString() not in had]:

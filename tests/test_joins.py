@@ -163,6 +163,15 @@ def test_ranges_are_joined_by_bucket(spark, as_if_large, never_all_pairs, how, c
     assert_rows(joined, rows_of(left.alias("a").join(right.alias("b"), F.expr(condition), how)))
 
 
+@pytest.mark.parametrize("how", JOIN_TYPES)
+def test_a_range_narrows_a_key_that_is_hot_on_both_sides(spark, as_if_large, how):
+    left, right = skewed(spark, "k", "x", 1), skewed(spark, "j", "y", 1, rows=2400)
+    condition = "k = j AND x > y AND x <= y + 4"
+    joined = by_rule(left, right, condition, how)
+    assert ("_left_bucket" in plan_of(joined)) == (how not in ("right", "full"))
+    assert_rows(joined, rows_of(left.join(right, F.expr(condition), how)))
+
+
 @pytest.mark.parametrize(
     "axis", ["date_from_unix_date(int({}))", "timestamp_seconds({})", "string({})"]
 )
