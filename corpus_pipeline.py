@@ -7,6 +7,8 @@ columns. A null text counts as empty, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeladder.llm.decontamination import drop_contaminated
@@ -17,7 +19,7 @@ from lakeladder.llm.quality import drop_low_quality
 from lakeladder.llm.queries import MIN_QUALITY, PACKING_TOKENIZER, quality_model
 from lakeladder.llm.tokenizing import tokenizer_path
 from lakeladder.queries.snapshot import read_table
-from lakeladder.session import materialize
+from lakeladder.session import build_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         rows = materialize(stage(spark, rows, sf_dir))
     return rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training windows.")
+    parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the windows")
+    folders = parser.parse_args()
+    run(build_session(), folders.corpus).write.parquet(folders.output)
