@@ -90,7 +90,7 @@ class JoinCondition:
                 for side, operand in operands.items():
                     key = self._column(operand)
                     if compared.nodeName() in _EQUALITIES and _is_coerced(compared):
-                        key = key.try_cast(compared.left().dataType().sql())
+                        key = self._coerced(key, compared.left().dataType().sql())
                     # An array lets null equal null.
                     keys[side].append(F.array(key) if term.nodeName() == "EqualNullSafe" else key)
         return Route(reduce(and_, tests), keys["left"], keys["right"]) if tests else None
@@ -109,6 +109,11 @@ class JoinCondition:
                 return Route(value.between(*bounds), *keys)
         return None
 
+    def _coerced(self, key: Column, sql_type: str) -> Column:
+        """The key as Spark compares it, but without failing on a row that the join would skip."""
+        is_strict = self._spark.conf.get("spark.sql.ansi.enabled").lower() == "true"
+        return key.try_cast(sql_type) if is_strict else key.cast(sql_type)
+
     def _side(self, node: JavaObject) -> str | None:
         """The side that an expression reads, unless it reads both or neither."""
         sides = {"left" if name in self._left_columns else "right" for name in self._reads(node)}

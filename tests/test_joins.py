@@ -113,8 +113,10 @@ def test_a_side_that_only_looks_small_is_not_broadcast(spark, configure, how, ho
     assert_rows(joined, rows_of(plain))
 
 
-def test_keys_of_unlike_types_match_and_are_spread(spark, as_if_large):
-    left, right = skewed(spark, "k", "x", 1), frame(spark, "j string", ["01"])
+@pytest.mark.parametrize(("ansi", "text"), [(True, "01"), (False, "1.5")])
+def test_keys_of_unlike_types_match_and_are_spread(spark, as_if_large, configure, ansi, text):
+    configure("spark.sql.ansi.enabled", ansi)
+    left, right = skewed(spark, "k", "x", 1), frame(spark, "j string", [text])
     joined = by_rule(left, right, "k = j", "inner")
     assert joined.count() == left.where("k = 1").count()
     assert largest_task_share(joined) < 0.35
