@@ -7,6 +7,7 @@ Only those that turn out to have a neighbour fetch their text, to be verified by
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -111,26 +112,14 @@ def _deduplicated(docs: DataFrame, radius: int, similarity: float, shard_weight:
     if not 0 <= similarity <= 1:
         raise ValueError("The similarity must be between 0 and 1.")
     rows = isolated(docs).withColumn("doc", doc_key())
-    forms = _distinct_forms(rows)
-    count, weight = forms.agg(F.count("*"), F.sum("weight")).first()
-    masks = simhash.table_masks(radius, count, _BUCKET_SIZE)
-    dealt = simhash.deal(forms.drop("first"), masks, weight or 0, shard_weight)
-
-    sift = partial(_having_neighbours, masks=masks, radius=radius)
-    whole = dealt.where("parts = 1").select("shard", "node", "fingerprint", "table")
-    found = map_groups(whole, ["shard"], sift, _SUSPECT)
     visit = partial(_verify_meetings, radius=radius, similarity=similarity)
-    if not dealt.where("parts > 1").isEmpty():
-        # Empty lines are all alike, so this links the crowded buckets by fingerprint alone.
-        crowded = stored(dealt.where("parts > 1"))
-        close = simhash.linked_groups(crowded.withColumn("line", F.lit("")), visit, shard_weight)
-        found = found.unionByName(crowded.join(close, "node", "semi"), allowMissingColumns=True)
+    link = partial(simhash.linked_groups, visit=visit, shard_weight=shard_weight)
 
-    suspects = stored(found.to(dealt.schema.toNullable()))
+    forms = _distinct_forms(rows)
+    suspects = _suspects(forms, link, radius, shard_weight)
     nodes = suspects.select("node")
     suspected = stored(sifted(forms, nodes).where("listed").join(nodes, "node", "semi"))
-    with_lines = stored(suspects.join(_lines_of(suspected, rows), "node"))
-    groups = simhash.linked_groups(with_lines, visit, shard_weight)
+    groups = link(stored(suspects.join(_lines_of(suspected, rows), "node")))
     kept = _kept_lines(forms, suspected.join(groups, "node"))
     return _rewritten(first_of_each(rows, "doc").join(kept, "doc", "left"))
 
@@ -146,6 +135,25 @@ def _distinct_forms(rows: DataFrame) -> DataFrame:
     )
 
 
+def _suspects(
+    forms: DataFrame, link: Callable[[DataFrame], DataFrame], radius: int, shard_weight: int
+) -> DataFrame:
+    """The forms as members of shards, only where they have a close fingerprint beside them."""
+    count, weight = forms.agg(F.count("*"), F.sum("weight")).first()
+    masks = simhash.table_masks(radius, count, _BUCKET_SIZE)
+    dealt = simhash.deal(forms.drop("first"), masks, weight or 0, shard_weight)
+
+    sift = partial(_having_neighbours, masks=masks, radius=radius)
+    uncut = dealt.where("parts = 1").select("shard", "node", "fingerprint", "table")
+    found = map_groups(uncut, ["shard"], sift, _SUSPECT)
+    if not dealt.where("parts > 1").isEmpty():
+        crowded = stored(dealt.where("parts > 1"))
+        # Empty lines are all alike, so this links the crowded buckets by fingerprint alone.
+        close = link(crowded.withColumn("line", F.lit("")))
+        found = found.unionByName(crowded.join(close, "node", "semi"), allowMissingColumns=True)
+    return stored(found.to(dealt.schema.toNullable()))
+
+
 def _lines_of(forms: DataFrame, rows: DataFrame) -> DataFrame:
     """The ``node`` and ``line`` of these forms, taken from the documents where they first occur."""
     wanted = forms.groupBy("first.doc").agg(
