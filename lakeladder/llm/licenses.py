@@ -9,6 +9,7 @@ shingle containment. Only documents with a candidate are shuffled.
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ SHINGLE_WORDS = 3
 PIECE = 4
 WINDOW = 2 * PIECE
 
+_SEED = 0
 # Templates of this many characters have about a million band keys. More are joined by a shuffle.
 _MAX_BROADCAST_CHARS = 500_000
 
@@ -122,16 +124,18 @@ def _template_index(
 
 def _band_keys(windows: DataFrame, size: int, bands: int) -> DataFrame:
     """Three keys for each band of each window: ``kind`` 0 for both its hashes, then each alone."""
-
-    def min_hash(row: int) -> Column:
-        seed = F.hash(F.col("band") * 2 + row)
-        shingles = (F.get("shingles", F.col("start") + place) for place in range(size))
-        # Hashing null, beyond the last shingle, would give a number.
-        return F.least(*(F.when(own.isNotNull(), F.hash(own.bitwiseXOR(seed))) for own in shingles))
-
-    banded = windows.withColumn("band", F.explode(F.lit(list(range(bands)))))
-    signed = banded.withColumns({"upper": min_hash(0), "lower": min_hash(1)})
-    keys = F.array(F.xxhash64("upper", "lower"), F.col("upper"), F.col("lower"))
+    draw = random.Random(_SEED)
+    seeds = (f"struct({draw.getrandbits(31)}, {draw.getrandbits(31)})" for _ in range(bands))
+    banded = windows.selectExpr("*", f"inline(array({', '.join(seeds)})) AS (upper, lower)")
+    # A window that would reach beyond the last shingle repeats that one.
+    places = [f"least(start + {place}, size(shingles) - 1)" for place in range(size)]
+    signed = banded.withColumns(
+        {
+            row: F.least(*(F.expr(f"hash(shingles[{place}] ^ {row})") for place in places))
+            for row in ("upper", "lower")
+        }
+    )
+    keys = F.expr("array(shiftleft(bigint(upper), 32) ^ lower, upper, lower)")
     return signed.select("*", F.posexplode(keys).alias("kind", "key"))
 
 
