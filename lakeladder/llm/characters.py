@@ -20,7 +20,7 @@ _UNSPACED_RANGES = ((0x3040, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00), (0x200
 _END_OF_LETTERS = 0x34000
 
 _HASH_BASE = 0xD1342543DE82EF95
-_USUAL_POWERS = 1 << 21
+_POWERS_STEP = 1 << 20
 # Long strings can be built to collide under a polynomial hash, so they get another one.
 _LONGEST_POLYNOMIAL = 256
 
@@ -81,7 +81,7 @@ class Characters:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each stretch, which depends on its characters alone."""
-        _, inverses = _powers(max(len(self.points), _USUAL_POWERS))
+        _, inverses = _powers(len(self.points) // _POWERS_STEP + 1)
         hashes = mixed((self._prefix_sums[ends] - self._prefix_sums[starts]) * inverses[starts])
         for long in np.flatnonzero(ends - starts > _LONGEST_POLYNOMIAL):
             hashes[long] = xxhash.xxh64_intdigest(self.points[starts[long] : ends[long]].tobytes())
@@ -89,16 +89,16 @@ class Characters:
 
     @cached_property
     def _prefix_sums(self) -> np.ndarray:
-        powers, _ = _powers(max(len(self.points), _USUAL_POWERS))
+        powers, _ = _powers(len(self.points) // _POWERS_STEP + 1)
         terms = np.zeros(len(self.points) + 1, np.uint64)
         np.multiply(self.points + 1, powers[: len(self.points)], out=terms[1:])
         return np.cumsum(terms, out=terms)
 
 
 @lru_cache(maxsize=1)
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers(steps: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of the hash base and of its inverse, modulo 2 to the 64."""
-    inverse = pow(_HASH_BASE, -1, 1 << 64)
+    inverse, count = pow(_HASH_BASE, -1, 1 << 64), steps * _POWERS_STEP
     return tuple(np.full(count, base, np.uint64).cumprod() for base in (_HASH_BASE, inverse))
 
 

@@ -44,6 +44,8 @@ def text_batches(
         for rows in slices_within(sizes + _ROW_BYTES, limit):
             texts = [(text or b"").decode(errors="replace") for text in encoded[rows].to_pylist()]
             yield batch[rows], texts
+            # Workers outlive their tasks, and would each hold on to the most they ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def text_column(

@@ -4,27 +4,29 @@ from __future__ import annotations
 
 import json
 import os
+import string
+from collections.abc import Container
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from lakeladder.llm.arrays import offsets
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_REMEMBERED_CHUNKS = 1_000_000
-_LONGEST_REMEMBERED = 40
-_CHUNKS_PER_CALL = 4096
+_REMEMBERED_BYTES = 40 << 20
+_CHUNKS_PER_CALL = 256
 
-_BYTES = np.arange(256)
-_IS_GAP = np.isin(_BYTES, list(b" \n"))
-_IS_STOP = np.isin(_BYTES, list(b".,;:!?"))
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in _BYTES])
-_IS_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
+_GAPS = b" \n"
+_STOPS = b".,;:!?"
+_LETTERS = string.ascii_letters.encode()
+_VISIBLE = range(0x21, 0x7F)
 # First bytes of the characters U+00C0 to U+07FF, among which there is no white space.
-_STARTS_VISIBLE_PAIR = (_BYTES >= 0xC3) & (_BYTES <= 0xDF)
+_VISIBLE_PAIRS = range(0xC3, 0xE0)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -45,7 +47,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _is_plain_byte_level(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = self._encoded(pa.array([], pa.large_string()))
         self.id_count = max(self._tokenizer.get_vocab().values()) + 1
         self.id_type = np.min_scalar_type(self.id_count - 1)
 
@@ -56,32 +58,34 @@ class Encoder:
         bounds = np.frombuffer(text_offsets, np.int64, len(texts) + 1)
         is_cut = np.zeros(bounds[-1] + 1, bool)
         if self._may_cut:
-            is_cut[:-1] = _starts_chunk(np.frombuffer(content, np.uint8, bounds[-1]))
+            is_cut[:-1] = _starts_chunk(content[: bounds[-1]].to_pybytes())
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
 
         coded = chunks.dictionary_encode()
-        distinct = self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = pa.array(distinct, pa.large_binary()).take(coded.indices).buffers()[2].to_pybytes()
-        sizes = np.fromiter(map(len, distinct), np.int64)[coded.indices.to_numpy()]
-        ends = offsets(sizes)[np.searchsorted(cuts, bounds)].tolist()
-        return [ids[start:end] for start, end in zip(ends, ends[1:])]
-
-    def _ids_of(self, chunks: list[str]) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_CHUNKS:
-            self._remembered.clear()
-        found = list(map(self._remembered.get, chunks))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        for start in range(0, len(new), _CHUNKS_PER_CALL):
-            some = new[start : start + _CHUNKS_PER_CALL]
-            asked = [chunks[at] for at in some]
-            encodings = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-            for at, chunk, encoding in zip(some, asked, encodings):
-                found[at] = np.array(encoding.ids, self.id_type).tobytes()
-                if len(chunk) <= _LONGEST_REMEMBERED:
-                    self._remembered[chunk] = found[at]
-        return found
+        _, id_offsets, ids = self._ids_of(coded.dictionary).take(coded.indices).buffers()
+        ends = np.frombuffer(id_offsets, np.int64, len(cuts))[np.searchsorted(cuts, bounds)]
+        return [ids[start:end].to_pybytes() for start, end in pairwise(ends.tolist())]
+
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        known = self._remembered.filter(pc.is_in(self._remembered["chunk"], chunks))
+        new = self._encoded(chunks.filter(pc.invert(pc.is_in(chunks, known["chunk"]))))
+        earlier = known if self._remembered.nbytes > _REMEMBERED_BYTES else self._remembered
+        self._remembered = pa.concat_tables([earlier, new])
+        both = pa.concat_tables([known, new])
+        return both["ids"].combine_chunks().take(pc.index_in(chunks, both["chunk"]))
+
+    def _encoded(self, chunks: pa.Array) -> pa.Table:
+        ids, sizes = bytearray(), np.zeros(len(chunks), np.int64)
+        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
+            some = chunks[start : start + _CHUNKS_PER_CALL].to_pylist()
+            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += np.array(found.ids, self.id_type).tobytes()
+            np.add.at(sizes, start + np.array(found.word_ids, np.int64), self.id_type.itemsize)
+        buffers = [None, pa.py_buffer(offsets(sizes)), pa.py_buffer(ids)]
+        listed = pa.Array.from_buffers(pa.large_binary(), len(chunks), buffers)
+        return pa.table({"chunk": chunks, "ids": listed})
 
 
 @lru_cache(maxsize=1)
@@ -91,15 +95,18 @@ def shared_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _starts_chunk(content: np.ndarray) -> np.ndarray:
-    last, last_but_one = np.roll(content, 1), np.roll(content, 2)
-    after_visible = _IS_VISIBLE.take(last) | _STARTS_VISIBLE_PAIR.take(last_but_one)
-    return after_visible & _IS_GAP.take(content) | _IS_LETTER.take(last) & _IS_STOP.take(content)
+def _starts_chunk(content: bytes) -> np.ndarray:
+    def among(wanted: Container[int], earlier: int = 0) -> np.ndarray:
+        flags = content.translate(bytes(byte in wanted for byte in range(256)))
+        return np.roll(np.frombuffer(flags, bool), earlier)
+
+    after_visible = among(_VISIBLE, earlier=1) | among(_VISIBLE_PAIRS, earlier=2)
+    return after_visible & among(_GAPS) | among(_LETTERS, earlier=1) & among(_STOPS)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
     def survives_cuts(token: dict) -> bool:
-        is_cut = _starts_chunk(np.frombuffer(token["content"].encode(), np.uint8))[1:].any()
+        is_cut = _starts_chunk(token["content"].encode())[1:].any()
         return not (is_cut or token["lstrip"] or token["rstrip"] or token["single_word"])
 
     splitter = definition["pre_tokenizer"] or {}
