@@ -24,8 +24,15 @@ from lakeladder.llm.arrays import mixed, owners, row_hashes, sums
 from lakeladder.llm.characters import Characters
 from lakeladder.llm.documents import isolated
 from lakeladder.llm.hash_arrays import BLOCK, Counts, HashTable, gathered, write_shard
-from lakeladder.llm.tasks import BATCH_BYTES, Batches, map_batches, text_batches, text_column
-from lakeladder.session import materialize, scratch_folder, shuffle_partitions
+from lakeladder.llm.tasks import (
+    BATCH_BYTES,
+    Batches,
+    map_batches,
+    stored,
+    text_batches,
+    text_column,
+)
+from lakeladder.session import scratch_folder, shuffle_partitions
 from lakeladder.sources.storage import Storage
 
 ORDER = 3
@@ -90,7 +97,7 @@ def train_language_model(
 
     shards = shuffle_partitions(spark)
     words = map_batches(texts, partial(_count_words, shards=shards, limit=tokens_per_shard), BLOCK)
-    _, paths, tally = _stored(words, 1, shards, partial(_store_words, folder=folder, shards=shards))
+    _, paths, tally = _tabled(words, 1, shards, partial(_store_words, folder=folder, shards=shards))
     vocabulary, (vocabulary_size, train_tokens) = HashTable(paths, 2), tally[:2]
 
     shards = max(train_tokens // tokens_per_shard + 1, spark.sparkContext.defaultParallelism)
@@ -99,7 +106,7 @@ def train_language_model(
     blocks, grams, discounts = map_batches(texts, count, BLOCK), [], []
     for length in range(order, 0, -1):
         store = partial(_store_grams, folder=folder, shards=shards)
-        blocks, paths, (distinct, total, *rare) = _stored(blocks, length, shards, store)
+        blocks, paths, (distinct, total, *rare) = _tabled(blocks, length, shards, store)
         grams.insert(0, HashTable(paths, 1 if length == order else _GRAM_VALUES))
         discounts.insert(0, modified_discounts(rare))
 
@@ -135,7 +142,7 @@ def modified_discounts(rare: list[int]) -> list[float]:
     return found if min(found) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _stored(
+def _tabled(
     blocks: DataFrame, key_count: int, shards: int, store: Callable[[int, Counts], list[dict]]
 ) -> tuple[DataFrame, list[str | None], list[int]]:
     """Shuffle blocks to their shards and store each: the next blocks, the files and the tally."""
@@ -145,12 +152,12 @@ def _stored(
             yield pa.RecordBatch.from_pylist(store(shard, counts), _STORED)
 
     by_shard = blocks.repartitionById(shards, "shard").sortWithinPartitions("shard")
-    stored = materialize(map_batches(by_shard, store_all, _STORED))
+    written = stored(map_batches(by_shard, store_all, _STORED))
     paths, tally = [None] * shards, np.zeros(_TALLIES, np.int64)
-    for file in stored.where("path IS NOT NULL").select("shard", "path", "tally").collect():
+    for file in written.where("path IS NOT NULL").select("shard", "path", "tally").collect():
         paths[file.shard] = file.path
         tally += file.tally
-    return stored.where("path IS NULL").drop("path", "tally"), paths, tally.tolist()
+    return written.where("path IS NULL").drop("path", "tally"), paths, tally.tolist()
 
 
 def _count_words(batches: Batches, shards: int, limit: int) -> Batches:
