@@ -7,7 +7,6 @@ Only those that turn out to have a neighbour fetch their text, to be verified by
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -16,7 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeladder.llm import simhash
-from lakeladder.llm.arrays import mixed, offsets, owners, ranges, row_hashes, run_bounds, sets_of
+from lakeladder.llm.arrays import (
+    mixed,
+    numbered,
+    offsets,
+    owners,
+    ranges,
+    row_hashes,
+    run_bounds,
+    sets_of,
+    slices_within,
+)
 from lakeladder.llm.bk_trees import hamming
 from lakeladder.llm.characters import DIGIT, Characters
 from lakeladder.llm.documents import DOC_KEY, doc_key, first_of_each, isolated, restored, sifted
@@ -27,15 +36,18 @@ from lakeladder.operators.audit import stacked
 MAX_DISTANCE = 6
 MIN_SIMILARITY = 0.8
 SHARD_WEIGHT = 32_768
+# Without their texts a task holds far more lines, and large buckets need few tables.
+SIFTED_AT_ONCE = 1 << 21
 
 _CHARS_PER_WEIGHT = 512
-_BUCKET_SIZE = 4096
+_BUCKETS_PER_SHARD = 8
 # Between these lengths a line's character trigrams lose their vote, and its words alone decide.
 _SHORT_LINE, _LONG_LINE = 128, 288
 # More lines than this with both blocks in common may be one family, so their pairs are not listed.
 _LONGEST_PAIRED_RUN = 160
-
-_SUSPECT = "shard long, node long, fingerprint long, bucket long"
+_RUN_LENGTH = 64
+_PAIRS_AT_ONCE = 1 << 17
+_ROWS_IN_CACHE = 1 << 17
 
 
 def dedup_lines(
@@ -112,46 +124,55 @@ def _deduplicated(docs: DataFrame, radius: int, similarity: float, shard_weight:
     if not 0 <= similarity <= 1:
         raise ValueError("The similarity must be between 0 and 1.")
     rows = isolated(docs).withColumn("doc", doc_key())
-    visit = partial(_verify_meetings, radius=radius, similarity=similarity)
-    link = partial(simhash.linked_groups, visit=visit, shard_weight=shard_weight)
-
     forms = _distinct_forms(rows)
-    suspects = _suspects(forms, link, radius, shard_weight)
+    suspects = _suspects(forms, radius)
     nodes = suspects.select("node")
     suspected = stored(sifted(forms, nodes).where("listed").join(nodes, "node", "semi"))
-    groups = link(stored(suspects.join(_lines_of(suspected, rows), "node")))
+    with_lines = stored(suspects.join(_lines_of(suspected, rows), "node"))
+    groups = _verified_groups(with_lines, radius, similarity, shard_weight)
     kept = _kept_lines(forms, suspected.join(groups, "node"))
     return _rewritten(first_of_each(rows, "doc").join(kept, "doc", "left"))
 
 
 def _distinct_forms(rows: DataFrame) -> DataFrame:
-    """Each normalised line once: ``node``, ``fingerprint``, ``weight`` and ``first`` occurrence."""
-    schema = f"doc {DOC_KEY}, line_no int, digest long, fingerprint long, weight int"
+    """Each normalised line once: its ``node``, ``fingerprint`` and ``first`` occurrence."""
+    schema = f"doc {DOC_KEY}, line_no int, digest long, fingerprint long"
     return stored(
         map_batches(rows.select("doc", "text"), _hash_lines, schema)
-        .groupBy("digest", "fingerprint", "weight")
+        .groupBy("digest", "fingerprint")
         .agg(F.min(F.struct("doc", "line_no")).alias("first"))
-        .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "weight", "first")
+        .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first")
     )
 
 
-def _suspects(
-    forms: DataFrame, link: Callable[[DataFrame], DataFrame], radius: int, shard_weight: int
-) -> DataFrame:
-    """The forms as members of shards, only where they have a close fingerprint beside them."""
-    count, weight = forms.agg(F.count("*"), F.sum("weight")).first()
-    masks = simhash.table_masks(radius, count, _BUCKET_SIZE)
-    dealt = simhash.deal(forms.drop("first"), masks, weight or 0, shard_weight)
-
-    sift = partial(_having_neighbours, masks=masks, radius=radius)
-    uncut = dealt.where("parts = 1").select("shard", "node", "fingerprint", "table")
-    found = map_groups(uncut, ["shard"], sift, _SUSPECT)
-    if not dealt.where("parts > 1").isEmpty():
-        crowded = stored(dealt.where("parts > 1"))
-        # Empty lines are all alike, so this links the crowded buckets by fingerprint alone.
-        close = link(crowded.withColumn("line", F.lit("")))
-        found = found.unionByName(crowded.join(close, "node", "semi"), allowMissingColumns=True)
-    return stored(found.to(dealt.schema.toNullable()))
+def _suspects(forms: DataFrame, radius: int) -> DataFrame:
+    """Each form with every ``bucket`` in which it has to meet a close fingerprint."""
+    count = forms.count()
+    masks = simhash.table_masks(radius, count, SIFTED_AT_ONCE // _BUCKETS_PER_SHARD)
+    dealt = simhash.deal(forms, masks, count, SIFTED_AT_ONCE)
+
+    def sift(members: DataFrame, *keys: str) -> DataFrame:
+        narrow = members.select(*keys, "node", "fingerprint", "table")
+        search = partial(_having_neighbours, masks=masks, radius=radius)
+        return map_groups(narrow, [*keys], search, "node long, fingerprint long, bucket long")
+
+    found, crowded = stored(sift(dealt, "shard")), dealt.where("parts > 1")
+    if crowded.isEmpty():
+        return found
+    # Only those without a neighbour in their own shard have to look in the bucket's others.
+    lonely = stored(crowded.join(found, ["node", "bucket"], "anti"))
+    meetings = _meetings(crowded, simhash.on_tour(lonely, SIFTED_AT_ONCE))
+    return stored(found.union(sift(meetings, "shard", "party")).distinct())
+
+
+def _verified_groups(lines: DataFrame, radius: int, similarity: float, limit: int) -> DataFrame:
+    def visit(hosts: DataFrame, visitors: DataFrame) -> DataFrame:
+        verify = partial(_verified_links, radius=radius, similarity=similarity)
+        return map_groups(_meetings(hosts, visitors), ["shard", "party"], verify, simhash.LINKS)
+
+    weighed = lines.withColumn("weight", F.ceil(F.length("line") / _CHARS_PER_WEIGHT))
+    total = weighed.agg(F.sum("weight")).first()[0] or 0
+    return simhash.linked_groups(simhash.sharded(weighed, total, limit), visit, limit)
 
 
 def _lines_of(forms: DataFrame, rows: DataFrame) -> DataFrame:
@@ -193,13 +214,10 @@ def _rewritten(rows: DataFrame) -> DataFrame:
     )
 
 
-def _verify_meetings(
-    hosts: DataFrame, visitors: DataFrame, radius: int, similarity: float
-) -> DataFrame:
+def _meetings(hosts: DataFrame, visitors: DataFrame) -> DataFrame:
+    """For each ``shard`` and each ``party`` that visits it, the members of both."""
     hosting = hosts.join(visitors.select("shard", "party").distinct(), "shard")
-    present = hosting.unionByName(visitors.where("party != shard"))
-    verify = partial(_verified_links, radius=radius, similarity=similarity)
-    return map_groups(present, ["shard", "party"], verify, simhash.LINKS)
+    return hosting.unionByName(visitors.where("party != shard"))
 
 
 def _hash_lines(batches: Batches) -> Batches:
@@ -221,7 +239,6 @@ def _hash_lines(batches: Batches) -> Batches:
                 "line_no": places["line_no"],
                 "digest": lines.hashes(starts, ends).view(np.int64),
                 "fingerprint": line_fingerprints(lines),
-                "weight": (1 + (ends - starts) // _CHARS_PER_WEIGHT).astype(np.int32),
             }
             yield pa.record_batch(hashed).filter(ends > starts)
 
@@ -230,38 +247,56 @@ def _having_neighbours(members: pa.Table, masks: np.ndarray, radius: int) -> pa.
     """The members with a close fingerprint in their bucket that no earlier table has shown them."""
     fingerprints, tables = members["fingerprint"].to_numpy(), members["table"].to_numpy()
     buckets = row_hashes([tables, fingerprints & masks[tables]]).view(np.int64)
-    suspect = np.zeros(members.num_rows, bool)
-    for block in range(radius + 1):
-        # These blocks take bits in turn, so each has its share of those that a bucket leaves open.
-        mask = (1 << np.arange(block, simhash.BITS, radius + 1)).sum()
+    bucket, suspect = numbered(buckets)[0], np.zeros(members.num_rows, bool)
+    sizes = np.bincount(bucket)
+    for some in slices_within(sizes, _ROWS_IN_CACHE):
+        own = np.flatnonzero((bucket >= some.start) & (bucket < some.stop))
+        finer = simhash.table_masks(radius, sizes[some].max(), _RUN_LENGTH, woven=True)
+        columns = buckets[own], fingerprints[own], tables[own]
+        suspect[own] = _join_on_finer_blocks(*columns, masks, finer, radius)
+    found = members.select(["node", "fingerprint"]).append_column("bucket", [buckets])
+    return found.filter(suspect)
+
+
+def _join_on_finer_blocks(
+    buckets: np.ndarray,
+    fingerprints: np.ndarray,
+    tables: np.ndarray,
+    masks: np.ndarray,
+    finer: np.ndarray,
+    radius: int,
+) -> np.ndarray:
+    suspect = np.zeros(len(buckets), bool)
+    for mask in finer:
         keys = mixed(buckets ^ (fingerprints & mask)).astype(np.uint16)
-        is_long = np.bincount(keys) > _LONGEST_PAIRED_RUN
-        for key in np.flatnonzero(is_long).tolist():
-            run = np.flatnonzero(keys == key)
+        order = np.argsort(keys, kind="stable")
+        bounds = run_bounds(keys[order])
+        is_long = np.diff(bounds) > _LONGEST_PAIRED_RUN
+        for run in (order[bounds[at] : bounds[at + 1]] for at in np.flatnonzero(is_long)):
             suspect[run] |= _has_close(fingerprints[run], radius)
-        short = np.flatnonzero(~is_long[keys])
+        short = order[~is_long.repeat(np.diff(bounds))]
         left, right = short[_close_pairs(keys[short], fingerprints[short], radius)]
-        agreeing = ((fingerprints[left] ^ fingerprints[right])[:, None] & masks) == 0
-        new = (agreeing.argmax(axis=1) == tables[left]) & (buckets[left] == buckets[right])
+        new, differing = buckets[left] == buckets[right], fingerprints[left] ^ fingerprints[right]
+        for earlier, key_bits in enumerate(masks):
+            new &= (differing & key_bits != 0) | (tables[left] <= earlier)
         suspect[left[new]] = suspect[right[new]] = True
-    return members.drop_columns("table").append_column("bucket", [buckets]).filter(suspect)
+    return suspect
 
 
 def _has_close(fingerprints: np.ndarray, radius: int) -> np.ndarray:
     """Which fingerprints have a close one. Those that are known to have one do not search."""
-    found = np.zeros(len(fingerprints), bool)
-    for start in range(0, len(found), _LONGEST_PAIRED_RUN):
-        asking = start + np.flatnonzero(~found[start : start + _LONGEST_PAIRED_RUN])
-        close = hamming(fingerprints[asking, None], fingerprints) <= radius
-        close[np.arange(len(asking)), asking] = False
-        found[asking[close.any(axis=1)]] = found[close.any(axis=0)] = True
+    found, step = np.zeros(len(fingerprints), bool), _PAIRS_AT_ONCE // len(fingerprints) + 1
+    for start in range(0, len(found), step):
+        if len(asking := start + np.flatnonzero(~found[start : start + step])):
+            close = hamming(fingerprints[asking, None], fingerprints) <= radius
+            close[np.arange(len(asking)), asking] = False
+            found[asking[close.any(axis=1)]] = found[close.any(axis=0)] = True
     return found
 
 
-def _close_pairs(keys: np.ndarray, fingerprints: np.ndarray, radius: int) -> np.ndarray:
-    """Join on the keys: sort by them, and compare fingerprints that lie ever further apart."""
-    order = np.argsort(keys, kind="stable")
-    bounds, ordered = run_bounds(keys[order]), fingerprints[order]
+def _close_pairs(keys: np.ndarray, ordered: np.ndarray, radius: int) -> np.ndarray:
+    """Join on sorted keys, by comparing the fingerprints that lie ever further apart."""
+    bounds = run_bounds(keys)
     followers = (bounds[1:].repeat(np.diff(bounds)) - np.arange(len(keys)) - 1).astype(np.int16)
     most_first = np.argsort(-followers, kind="stable")
     leading, found = ordered[most_first], [most_first[:0]]
@@ -269,7 +304,7 @@ def _close_pairs(keys: np.ndarray, fingerprints: np.ndarray, radius: int) -> np.
         left = most_first[:count]
         found.append(left[hamming(leading[:count], ordered[gap:].take(left)) <= radius])
     left, gaps = np.concatenate(found), owners(offsets([len(own) for own in found]))
-    return order[[left, left + gaps]]
+    return np.stack([left, left + gaps])
 
 
 def _verified_links(members: pa.Table, radius: int, similarity: float) -> pa.Table:

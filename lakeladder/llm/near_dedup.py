@@ -101,7 +101,7 @@ def _with_groups(docs: DataFrame, shingle_words: int, radius: int, shard_size: i
 
     count = distinct.count()
     masks = simhash.table_masks(radius, count, _TREE_SIZE)
-    nodes = distinct.selectExpr("fingerprint AS node", "fingerprint", "1 AS weight")
+    nodes = distinct.selectExpr("fingerprint AS node", "fingerprint")
     fits = count * len(masks) * _NODE_BYTES <= broadcast_threshold(spark)
     visit = partial(_search_trees, radius=radius, broadcast=fits)
     groups = simhash.linked_groups(simhash.deal(nodes, masks, count, shard_size), visit, shard_size)

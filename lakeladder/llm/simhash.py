@@ -49,32 +49,38 @@ def fingerprints_of(votes: np.ndarray) -> np.ndarray:
     return np.packbits(votes > 0, bitorder="little").view(np.int64)
 
 
-def table_masks(radius: int, count: int, bucket_size: int) -> np.ndarray:
-    """The key bits of the fewest tables that give ``count`` fingerprints buckets of this size."""
+def table_masks(radius: int, count: int, bucket_size: int, woven: bool = False) -> np.ndarray:
+    """The key bits of the fewest tables that give ``count`` fingerprints buckets of this size.
+
+    ``woven`` blocks take bits in turn, so they can cut up a bucket of the ordinary ones.
+    """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"The bit distance must be between 0 and {MAX_RADIUS}.")
     key_bits = min(math.log2(max(count / bucket_size, 1)), _LONGEST_KEY)
     keyed = max(1, math.ceil(radius * key_bits / (BITS - key_bits)))
-    blocks = [block.sum() for block in np.array_split(1 << np.arange(BITS), radius + keyed)]
-    return np.array([sum(chosen) for chosen in combinations(blocks, keyed)])
+    bits, cuts = 1 << np.arange(BITS), radius + keyed
+    blocks = [bits[at::cuts] for at in range(cuts)] if woven else np.array_split(bits, cuts)
+    return np.array([np.concatenate(chosen).sum() for chosen in combinations(blocks, keyed)])
 
 
-def deal(nodes: DataFrame, masks: np.ndarray, total_weight: int, shard_weight: int) -> DataFrame:
-    """Place each ``node``, with its ``fingerprint`` and ``weight``, in one shard of every table.
+def deal(nodes: DataFrame, masks: np.ndarray, count: int, shard_size: int) -> DataFrame:
+    """Place each ``node`` by its ``fingerprint`` in a ``bucket`` and shard of every ``table``."""
+    entries = nodes.select("node", "fingerprint", F.posexplode(F.lit(masks)).alias("table", "mask"))
+    placed = entries.selectExpr("*", "xxhash64(table, fingerprint & mask) AS bucket", "1 AS weight")
+    return sharded(placed.drop("mask"), count * len(masks), shard_size)
 
-    Adds ``table``, ``bucket``, ``shard`` and ``parts``, the shards that the bucket is cut into.
-    """
-    entries = nodes.select("*", F.posexplode(F.lit(masks)).alias("table", "mask"))
-    entries = entries.withColumn("bucket", F.expr("xxhash64(table, fingerprint & mask)"))
+
+def sharded(entries: DataFrame, total_weight: int, shard_weight: int) -> DataFrame:
+    """Add ``shard``, and ``parts``: how many shards the ``weight`` of a ``bucket`` calls for."""
     parts = F.ceil(F.sum("weight") / shard_weight).alias("parts")
     crowded = entries.groupBy("bucket").agg(parts).where("parts > 1")
     shards = max(
-        math.ceil(total_weight * len(masks) / shard_weight),
-        _SHARDS_PER_PARTITION * shuffle_partitions(nodes.sparkSession),
+        math.ceil(total_weight / shard_weight),
+        _SHARDS_PER_PARTITION * shuffle_partitions(entries.sparkSession),
     )
     shard = F.when(F.isnull("parts"), F.pmod("bucket", F.lit(shards)))
     return (
-        lookup_join(entries.drop("mask"), materialize(crowded), "bucket")
+        lookup_join(entries, materialize(crowded), "bucket")
         .withColumn("shard", shard.otherwise(_shard_of(_share_among("parts"))))
         .fillna({"parts": 1})
     )
@@ -101,17 +107,22 @@ def linked_groups(
     groups = connected_components(visit(members, at_home.unionByName(next_door)))
     groups = materialize(groups.select("node", "group_id"))
 
-    strays = materialize(_outside_largest_group(crowded, groups))
+    strays = materialize(_outside_largest_group(crowded, groups).select(members.columns))
     if strays.isEmpty():
         return groups
+    links = visit(crowded, on_tour(strays, shard_weight)).union(groups)
+    return connected_components(links).select("node", "group_id")
+
+
+def on_tour(strays: DataFrame, shard_weight: int) -> DataFrame:
+    """Members of crowded buckets as visitors, each ``party`` to every ``shard`` of its bucket."""
     parties = strays.groupBy("bucket").agg(F.ceil(F.sum("weight") / shard_weight).alias("parties"))
-    on_tour = (
+    return (
         lookup_join(strays, parties, "bucket")
         .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
         .withColumns({"party": _share_among("parties"), "shard": _shard_of(F.col("part"))})
+        .select(*strays.columns, "party")
     )
-    links = visit(crowded, on_tour.select(*at_home.columns)).union(groups)
-    return connected_components(links).select("node", "group_id")
 
 
 def spanning_links(nodes: np.ndarray, groups: np.ndarray) -> pa.Table:

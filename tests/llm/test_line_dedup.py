@@ -1,11 +1,13 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lakeladder.llm import queries
+from lakeladder.llm import line_dedup, queries
 from lakeladder.llm.edit_distance import is_similar, levenshtein
 from lakeladder.llm.line_dedup import (
     dedup_lines,
@@ -13,6 +15,7 @@ from lakeladder.llm.line_dedup import (
     line_fingerprints,
     normalised,
 )
+from lakeladder.llm.simhash import table_masks
 from tests.llm.corpus import DOCS, ODD_ROWS, components, edited, odd_docs, prose, table
 from tests.support import assert_rows, frame
 
@@ -63,7 +66,8 @@ def test_the_job_matches_brute_force(spark, data_root):
 
 
 @pytest.mark.parametrize("shard_weight", [8, 32_768])
-def test_families_of_lines_match_brute_force(spark, as_if_large, shard_weight):
+def test_families_of_lines_match_brute_force(spark, as_if_large, monkeypatch, shard_weight):
+    monkeypatch.setattr(line_dedup, "SIFTED_AT_ONCE", shard_weight)
     families, shuffled = [prose(seed, 12 + 14 * seed) for seed in range(3)], prose(9, 30).split()
     rows = []
     for doc_id in range(150):
@@ -75,6 +79,18 @@ def test_families_of_lines_match_brute_force(spark, as_if_large, shard_weight):
     assert_rows(found, by_brute_force(rows, similarity=0.9))
 
 
+@pytest.mark.parametrize("count", [2000, 200_000])
+def test_sifting_a_bucket_of_any_size_finds_every_planted_neighbour(count):
+    draw, masks = np.random.default_rng(0), table_masks(6, 0, 1)
+    prints = draw.integers(-(2**63), 2**63, count) & ~masks[0]
+    for at in range(600):
+        flipped = (1 << draw.choice(np.arange(10, 64), 6, replace=False)).sum()
+        prints[600 + at] = prints[min(at, 99)] ^ flipped
+    members = pa.table({"node": range(count), "fingerprint": prints, "table": [0] * count})
+    found = set(line_dedup._having_neighbours(members, masks, 6)["node"].to_pylist())
+    assert found >= {*range(100), *range(600, 1200)} and len(found) < 900
+
+
 @pytest.mark.parametrize(("words", "recall"), [(15, 0.6), (60, 0.85), (200, 0.97)])
 def test_most_lines_stay_close_to_themselves_with_a_typing_error(words, recall):
     lines = [prose(seed, words) for seed in range(300)]
