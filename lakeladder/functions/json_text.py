@@ -18,7 +18,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _MARKER = "lakeladder_end_of_text"
 
 _NUMBER_MARK = "lakeladder_number_"
-_MAY_BE_RESPELLED = r'(?:"\s*+:|[,\[])\s*+(?:-0|-?\d++[.eE])'
+_MAY_BE_RESPELLED = r"[:,\[]\s*+(?:-0|-?\d++[.eE][-+\deE]++)\s*+[,}\]]"
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.\deE]++)'
 
 

@@ -138,12 +138,13 @@ def count_within(
 
 
 def _cut_points(places: DataFrame) -> list[list[int | None]]:
-    """Block boundaries inside the busy keys, from a sample that takes one pass.
+    """Block boundaries inside the busy keys, from one pass over a large table.
 
     They steer the work and never the result, and there are a few per shuffle partition at most.
     """
     wanted = _SAMPLES_PER_BLOCK * _BLOCKS_PER_PARTITION * shuffle_partitions(places.sparkSession)
-    places = materialize(skew_sample(places))
+    if (sample := skew_sample(places)) is not places:
+        places = materialize(sample)
     drawn = places.sample(wanted / max(places.count(), wanted), seed=0)
     rank = F.row_number().over(Window.partitionBy("_hash").orderBy("_place"))
     cuts = drawn.withColumn("_rank", rank).where(F.col("_rank") % _SAMPLES_PER_BLOCK == 0)
