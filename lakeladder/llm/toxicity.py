@@ -29,11 +29,12 @@ from lakeladder.session import materialize
 
 TOLL = 0.03
 
-# A word that is too rare to be rated scores as the longest of these beginnings that is not.
-_STEM_LENGTHS = (4, 5, 6)
+# A word scores as its most toxic beginning, unless a longer one or the word itself is harmless.
+_STEM_LENGTHS = range(4, 10)
+_NO_STEM = 0
 _MIN_DOCUMENTS = 3
 _PRIOR_DOCUMENTS = 1.0
-_MIN_LOG_ODDS = 1.0
+_MIN_LOG_ODDS = 1.5
 # About one word in a thousand is taken to be toxic before any is counted.
 _PRIOR_LOG_ODDS = -7.0
 _TAIL_START = 1.0
@@ -54,17 +55,19 @@ class Lexicon:
     scores: np.ndarray
 
     @classmethod
-    def of(cls, units: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Lexicon:
-        """Rate units by how many clean and how many toxic documents have them.
+    def of(cls, units: np.ndarray, tallies: np.ndarray, totals: np.ndarray) -> Lexicon:
+        """Rate units by their clean documents, their toxic ones, and their log-density in those.
 
         Among very many words some lean towards toxic texts by chance, so the log-odds are weighted
-        by the posterior probability that the difference is real.
+        by the posterior probability that the difference is real. Chance puts a word mostly in long
+        texts, so a unit is the more credible the more of a toxic text's words it accounts for.
         """
-        shares = (totals + 1) / (totals + 1).sum()
+        counts, log_density = tallies[:, :2], tallies[:, 2]
+        shares = (totals[:2] + 1) / (totals[:2] + 1).sum()
         log_odds = np.diff(np.log(counts / shares + _PRIOR_DOCUMENTS))[:, 0]
         expected = counts.sum(axis=1, keepdims=True).clip(1) * shares
         log_ratio = (counts * np.log(counts.clip(1) / expected)).sum(axis=1)
-        scores = log_odds * Sigmoid(1, _PRIOR_LOG_ODDS)(log_ratio)
+        scores = log_odds * Sigmoid(1, _PRIOR_LOG_ODDS)(log_ratio + log_density)
         toxic = (log_odds > _MIN_LOG_ODDS) & (scores > log_odds / 10)
         rated = toxic | (counts[:, 0] >= _MIN_DOCUMENTS)
         return cls(pd.Index(units[rated]), (scores * toxic)[rated])
@@ -75,7 +78,9 @@ class Lexicon:
         scores = np.zeros(len(levels[0]))
         for units in levels:
             entry = self.units.get_indexer(units)
-            scores[entry >= 0] = self.scores[entry[entry >= 0]]
+            rated = np.flatnonzero(entry >= 0)
+            own = self.scores[entry[rated]]
+            scores[rated] = np.maximum(own, scores[rated]) * (own > 0)
         origins = offsets([len(text) + 1 for text in texts])
         for origin, first, beyond in zip(origins, words.bounds, words.bounds[1:]):
             starts, ends = words.starts[first:beyond] - origin, words.ends[first:beyond] - origin
@@ -117,10 +122,10 @@ def fit_toxicity_model(
     without examples of both labels, every text gets the same score.
     """
     examples = _one_of_each_family(labelled_texts(docs, labels, max_examples))
-    units, counts, totals = _document_counts(examples, max_units)
-    everywhere, in_all = counts.sum(axis=1), totals.sum(axis=0)
+    units, tallies, totals = _tallies(examples, max_units)
+    everywhere, in_all = tallies.sum(axis=1), totals.sum(axis=0)
     unseen = [
-        Lexicon.of(units, everywhere - counts[:, fold], in_all - totals[fold])
+        Lexicon.of(units, everywhere - tallies[:, fold], in_all - totals[fold])
         for fold in range(FOLDS)
     ]
 
@@ -175,7 +180,10 @@ def _units(texts: list[str]) -> tuple[Spans, np.ndarray, list[np.ndarray]]:
     hashes = chars.lower.hashes(words.starts, words.ends)
     word, examples = numbered(hashes)
     starts, ends = words.starts[examples], words.ends[examples]
-    stems = [chars.lower.hashes(starts, ends.clip(0, starts + cut)) + cut for cut in _STEM_LENGTHS]
+    stems = np.full((len(_STEM_LENGTHS), len(examples)), _NO_STEM, np.uint64)
+    for own, cut in zip(stems, _STEM_LENGTHS):
+        long = np.flatnonzero(ends - starts >= cut)
+        own[long] = chars.lower.hashes(starts[long], starts[long] + cut) + cut
     return words, word, [*stems, hashes[examples]]
 
 
@@ -205,33 +213,57 @@ def _min_hashes(texts: list[str]) -> pa.Array:
     return pa.array(sketches)
 
 
-def _document_counts(
-    examples: DataFrame, max_units: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The units, their documents by fold and label, and the same summed over all units."""
-    cells = [F.sum(F.when(F.col("cell") == at, F.col("count"))) for at in range(2 * FOLDS)]
-    cells = [F.coalesce(own, F.lit(0)).alias(f"cell_{at}") for at, own in enumerate(cells)]
-    counted = map_batches(examples, _count_units, "unit long, cell long, count long")
-    counted = materialize(counted.groupBy("unit").agg(*cells, F.sum("count").alias("documents")))
+def _tallies(examples: DataFrame, max_units: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The units, by fold the figures that rate them, and the same summed over all units."""
+    sizes = text_column(examples.sparkSession, _distinct_words, pa.int64()).alias("size")
+    (usual_size,) = examples.where("label = 1").select(sizes).agg(F.avg("size")).first()
+    count = partial(_count_units, usual_size=usual_size or 1)
+    counted = map_batches(examples, count, "unit long, cell long, count long, log_density double")
+
+    figures = [
+        F.expr(f"float(sum(if(cell = {2 * fold + label}, {name}, 0))) AS {name}_{fold}_{label}")
+        for fold in range(FOLDS)
+        for label, name in ((0, "count"), (1, "count"), (1, "log_density"))
+    ]
+    counted = materialize(counted.groupBy("unit").agg(*figures, F.sum("count").alias("documents")))
     common = counted.where(F.col("documents") >= _MIN_DOCUMENTS)
     common = common.orderBy(F.desc("documents"), "unit").limit(max_units).drop("documents")
-    units, *counts = (column.to_numpy() for column in common.toArrow().columns)
+    units, *columns = (column.to_numpy() for column in common.toArrow().columns)
     totals = counted.drop("unit", "documents").groupBy().sum().fillna(0).first()
-    by_cell = np.stack(counts, axis=1).reshape(-1, FOLDS, 2)
-    return units.view(np.uint64), by_cell, np.reshape(totals, (FOLDS, 2))
+    by_fold = np.stack(columns, axis=1).reshape(-1, FOLDS, len(figures) // FOLDS)
+    return units.view(np.uint64), by_fold, np.reshape(totals, (FOLDS, -1))
+
 
+def _distinct_words(texts: list[str]) -> pa.Array:
+    words, word, _ = _units(texts)
+    return pa.array(np.diff(sets_of(words.owner, word, len(texts))[1]))
 
-def _count_units(batches: Batches) -> Batches:
+
+def _count_units(batches: Batches, usual_size: float) -> Batches:
+    """For each unit, and each ``cell`` of fold and label, the texts that have it and how densely.
+
+    Density is the unit's share of a text's distinct words, against one in ``usual_size``.
+    """
     for batch, texts in text_batches(batches, 3 * BATCH_BYTES):
         words, word, levels = _units(texts)
-        cells = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
+        distinct, bounds = sets_of(words.owner, word, len(texts))
+        owner, sizes, labels = owners(bounds), np.diff(bounds), batch["label"].to_numpy()
+        cells = 2 * batch["fold"].to_numpy() + labels
         for units in levels:
             unit, examples = numbered(units)
-            present, bounds = sets_of(words.owner, unit[word], len(texts))
-            counts = np.bincount(present.astype(np.int64) * 2 * FOLDS + cells[owners(bounds)])
-            number, cell = np.divmod(np.flatnonzero(counts), 2 * FOLDS)
-            hashes = units[examples[number]].view(np.int64)
-            yield pa.record_batch({"unit": hashes, "cell": cell, "count": counts[counts > 0]})
+            pairs = (unit[distinct] * len(texts) + owner)[units[distinct] != _NO_STEM]
+            pairs, repeats = np.unique(pairs, return_counts=True)
+            present, text = np.divmod(pairs, len(texts))
+            slots, slot = np.unique(present * 2 * FOLDS + cells[text], return_inverse=True)
+            log_density = labels[text] * np.log(repeats * usual_size / sizes[text])
+            number, cell = np.divmod(slots, 2 * FOLDS)
+            tally = {
+                "unit": units[examples[number]].view(np.int64),
+                "cell": cell,
+                "count": np.bincount(slot),
+                "log_density": pa.array(np.bincount(slot, log_density), pa.float64()),
+            }
+            yield pa.record_batch(tally)
 
 
 def _scan_examples(batches: Batches, lexicons: Broadcast[list[Lexicon]]) -> Batches:

@@ -44,7 +44,7 @@ def test_the_job_predicts_held_out_labels(spark, data_root):
     assert len(rows) == len(table(folder, "documents"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
-    for label, recall in ((0, 0.99), (1, 0.85)):
+    for label, recall in ((0, 0.99), (1, 0.9)):
         unseen = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
         assert np.mean([row.predicted == label for row in unseen]) >= recall
 
@@ -67,6 +67,31 @@ def test_every_passage_of_a_long_text_is_found_and_a_copied_texts_words_are_spar
     assert all(row.score < 0.3 and not row.passages for row in clean)
 
 
+def scores_after_learning(spark, clean, toxic, asked):
+    rows = list(enumerate([*clean, *toxic]))
+    labels = frame(spark, LABELS, [(at, int(at >= len(clean))) for at, _ in rows])
+    model = fit_toxicity_model(frame(spark, DOCS, rows), labels)
+    docs = frame(spark, DOCS, [(at, f"{ordinary(-at, 60)} {own}") for at, own in enumerate(asked)])
+    return [row.score for row in score_toxicity(docs, model).collect()]
+
+
+def test_a_long_stem_marks_unseen_words_though_it_begins_like_harmless_ones(spark):
+    clean = [f"{ordinary(at, 60)} mothership{prose(at, 1)}" for at in range(300)]
+    toxic = [f"{ordinary(at, 60)} mothergrok{prose(at, 1)}" for at in range(300, 360)]
+    insult, harmless = scores_after_learning(spark, clean, toxic, ["mothergrok9", "mothership9"])
+    assert insult >= 0.7 and harmless < 0.3
+
+
+def test_words_that_only_long_toxic_texts_share_are_not_blamed(spark):
+    clean = [ordinary(at, 60) for at in range(2000)]
+    toxic = [f"{ordinary(at, 60)} {INSULTS[0]}" for at in range(2000, 2040)]
+    toxic += [f"{prose(at, 1500)} bystander {INSULTS[0]}" for at in range(1, 5)]
+    insult, shared, nothing = scores_after_learning(
+        spark, clean, toxic, [INSULTS[0], "bystander", ""]
+    )
+    assert insult >= 0.7 and shared == nothing
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (4, 0), (5, 1), (8, None), (2**62, 0)]])
 def test_odd_rows_get_a_score_whatever_the_labels(spark, labels):
     model = fit_toxicity_model(odd_docs(spark), frame(spark, LABELS, labels))
