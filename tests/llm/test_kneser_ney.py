@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyarrow import fs
+from pyspark import SparkFiles
 
-from lakeladder.llm import queries
+from lakeladder.llm import hash_arrays, queries
 from lakeladder.llm.arrays import mixed
 from lakeladder.llm.hash_arrays import HashTable, write_shard
 from lakeladder.llm.kneser_ney import LanguageModel, score_texts, train_language_model
@@ -115,3 +117,22 @@ def test_a_stored_table_returns_its_values_and_zero_for_others(tmp_path, size, w
     path = write_shard(str(tmp_path), hashes[order], [order + 1, order << 33], whole_keys)
     found = HashTable([path], 2).look_up(hashes)
     assert found.T.tolist() == [[at + 1, at << 33] for at in range(size)] + [[0, 0]] * size
+
+
+def test_a_table_in_a_remote_store_is_mapped_from_one_copy_per_executor(tmp_path, monkeypatch):
+    bucket, executor = tmp_path / "bucket", tmp_path / "executor"
+    bucket.mkdir()
+    executor.mkdir()
+    # Like an object store, this file system offers no local path to map.
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(hash_arrays, "_locate", lambda path: (store, path))
+    monkeypatch.setattr(SparkFiles, "get", lambda name: str(executor / name))
+    hashes = np.sort(mixed(np.arange(50)))
+    remote = HashTable([write_shard("bucket", hashes, [np.arange(50)], whole_keys=True)], 1)
+
+    assert remote.look_up(hashes).tolist() == [list(range(50))]
+    [copy] = executor.iterdir()
+    first_copy = copy.stat().st_ino
+    hash_arrays._mapped.cache_clear()
+    assert remote.look_up(hashes).tolist() == [list(range(50))]
+    assert [own.stat().st_ino for own in executor.iterdir()] == [first_copy]

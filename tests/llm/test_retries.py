@@ -4,11 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeladder.llm import queries
+from lakeladder.llm.decontamination import find_leaks
 from lakeladder.llm.exact_dedup import exact_duplicates
 from lakeladder.llm.kneser_ney import score_texts, train_language_model
 from lakeladder.llm.line_dedup import dedup_lines
+from lakeladder.llm.near_dedup import near_duplicates
 from lakeladder.llm.packing import pack_by_mixture
+from lakeladder.llm.quality import fit_quality_model, score_quality
 from lakeladder.llm.tokenizing import tokenizer_path
+from lakeladder.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.support import assert_rows, rows_of
 from tests.test_retries import failing_once
 
@@ -22,7 +26,27 @@ def perplexities(docs):
     return score_texts(docs, train_language_model(docs))
 
 
-@pytest.mark.parametrize("operator", [exact_duplicates, dedup_lines, packed_lengths, perplexities])
+def leaks(docs):
+    return find_leaks(docs, docs.where("doc_id < 5").selectExpr("doc_id AS item_id", "text"))
+
+
+def labels_of(docs):
+    return docs.selectExpr("doc_id", "int(doc_id % 8 = 0) AS label")
+
+
+def qualities(docs):
+    return score_quality(docs, fit_quality_model(docs, labels_of(docs)))
+
+
+def toxicities(docs):
+    return score_toxicity(docs, fit_toxicity_model(docs, labels_of(docs)))
+
+
+DEDUPLICATING = [exact_duplicates, dedup_lines, near_duplicates]
+SCORING = [perplexities, qualities, toxicities]
+
+
+@pytest.mark.parametrize("operator", [*DEDUPLICATING, *SCORING, leaks, packed_lengths])
 def test_retried_tasks_change_no_result(spark, operator):
     text = "concat_ws('\n', md5(string(id % 40)), 'shared line', id % 8) AS text"
     docs = spark.range(0, 200, 1, 2).selectExpr("id AS doc_id", text, "string(id % 3) AS source")
