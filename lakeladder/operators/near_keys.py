@@ -10,7 +10,7 @@ of their halves, one of which an edit must leave whole, and the few candidates a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeladder.operators.sizes import for_costly_work
@@ -42,12 +42,23 @@ def _by_halves(unknown: DataFrame, known: DataFrame) -> DataFrame:
     return (
         unknown.selectExpr("key", half)
         .join(known.selectExpr("key AS other", half).hint("merge"), "half")
-        .where("levenshtein(key, other, 1) = 1")
+        .where(_one_edit_apart(F.col("key"), F.col("other")))
         .groupBy("key")
         .agg(F.count_distinct("other").alias("near_count"), F.min("other").alias("suggestion"))
     )
 
 
+def _one_edit_apart(left: Column, right: Column) -> Column:
+    """Whether two unequal keys agree after their first difference.
+
+    This takes linear time, where ``levenshtein`` takes quadratic time even with a threshold.
+    """
+    agreeing = F.zip_with(F.split(left, ""), F.split(right, ""), lambda a, b: a.eqNullSafe(b))
+    after = F.greatest(F.length(left), F.length(right)) - F.array_position(agreeing, False)
+    same_end = F.right(left, after.cast("int")) == F.right(right, after.cast("int"))
+    return (F.abs(F.length(left) - F.length(right)) <= 1) & same_end
+
+
 def _by_rests(unknown: DataFrame, known: DataFrame) -> DataFrame:
     filed = (
         _rests(known)

@@ -1,6 +1,7 @@
 """Connected components and near keys, against brute force."""
 
 import random
+from itertools import product
 from os.path import commonprefix
 
 import pytest
@@ -55,3 +56,12 @@ def test_near_keys_are_counted_once_each(spark):
     near = {key: [other for other in known if one_edit_apart(key, other)] for key in unknown}
     found = near_keys(frame(spark, "key string", unknown), frame(spark, "key string", known))
     assert_rows(found, [(key, len(others), min(others)) for key, others in near.items() if others])
+
+
+def test_long_keys_are_compared_by_code_point_at_either_end(spark):
+    ends = ["".join(own) for size in range(4) for own in product("aé😀", repeat=size)]
+    keys = sorted({key for end in ends for key in (end + "a" * 120, "a" * 120 + end)})
+    unknown, known = keys[::2], keys[1::2]
+    near = {key: [other for other in known if one_edit_apart(key, other)] for key in unknown}
+    found = near_keys(frame(spark, "key string", unknown), frame(spark, "key string", known))
+    assert_rows(found, [(key, len(own), min(own)) for key, own in near.items() if own])
