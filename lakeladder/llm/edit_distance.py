@@ -5,9 +5,35 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import numpy as np
+
+from lakeladder.llm.arrays import slices_within, sums
+from lakeladder.llm.characters import Characters
+
 _LEAP = 40
 _ANCHOR = 8
 _ANCHOR_REACH = 48
+_CHARS_AT_ONCE = 1 << 16
+
+
+def similar_among(line: str, others: list[str], similarity: float) -> list[int]:
+    """The places of the others that are similar to the line.
+
+    From the first that is no plain near copy, they are sifted together: each character of the
+    longer string that is outside the longest common subsequence takes an edit.
+    """
+    lengths = np.maximum([len(other) for other in others], len(line))
+    allowed, plain = (1 - similarity) * lengths + 1e-9, 0
+    while plain < len(others):
+        if sum(max(map(len, gap)) for gap in _unshared(line, others[plain])) > allowed[plain]:
+            break
+        plain += 1
+    found, rest = list(range(plain)), np.arange(plain, len(others))
+    for own in (rest[some] for some in slices_within(lengths[rest], _CHARS_AT_ONCE)):
+        common = _common_subsequences(line, [others[at] for at in own])
+        possible = own[lengths[own] - common <= allowed[own]].tolist()
+        found += [at for at in possible if is_similar(line, others[at], similarity)]
+    return found
 
 
 def is_similar(left: str, right: str, similarity: float) -> bool:
@@ -40,6 +66,24 @@ def levenshtein(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
+def _common_subsequences(line: str, others: list[str]) -> np.ndarray:
+    """The longest one's length with each other, side by side in one integer (Hyyrö, 2004)."""
+
+    def as_bits(flags: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+    chars = Characters.of(others)
+    inside = np.ones(len(chars.points), bool)
+    inside[chars.bounds[1:] - 1] = False
+    places = {char: as_bits(chars.points == ord(char)) for char in set(line)}
+    unused = columns = as_bits(inside)
+    for char in line:
+        equal = unused & places[char]
+        unused = ((unused + equal) | (unused ^ equal)) & columns
+    used = np.frombuffer((columns ^ unused).to_bytes(len(inside) // 8 + 1, "little"), np.uint8)
+    return sums(np.unpackbits(used, bitorder="little"), chars.bounds, np.int64)
+
+
 def _unshared(left: str, right: str) -> list[tuple[str, str]]:
     """What a quick alignment leaves on either side between the stretches that they share."""
     gaps, start, left_done, right_done = [], 0, 0, 0

@@ -2,11 +2,13 @@
 
 Lines that are equal once normalised are reduced to one form before any search. Forms are joined on
 pigeonhole blocks of their SimHash, first across the cluster and then on finer blocks in each task.
+Many similar lines are further apart than that reaches, so forms are also joined on MinHash bands.
 Only those that turn out to have a neighbour fetch their text, to be verified by edit similarity.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeladder.llm import simhash
+from lakeladder.llm import line_bands, simhash
 from lakeladder.llm.arrays import (
     mixed,
     numbered,
@@ -29,7 +31,7 @@ from lakeladder.llm.arrays import (
 from lakeladder.llm.bk_trees import hamming
 from lakeladder.llm.characters import DIGIT, Characters
 from lakeladder.llm.documents import DOC_KEY, doc_key, first_of_each, isolated, restored, sifted
-from lakeladder.llm.edit_distance import is_similar
+from lakeladder.llm.edit_distance import similar_among
 from lakeladder.llm.tasks import Batches, map_batches, map_groups, stored, text_batches
 from lakeladder.operators.audit import stacked
 
@@ -59,11 +61,12 @@ def dedup_lines(
     """For each document: ``doc_id``, the remaining ``text``, ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds, and are normalised to their words in lower case with single spaces.
-    Two are linked if their fingerprints differ in ``max_distance`` bits at most and their edit
-    similarity reaches ``min_similarity``. Of a connected group, the earliest line of the document
-    with the smallest id stays; a null id counts as the largest. Lines without a letter or digit
-    always stay. A null text stays null and has no lines. Rows that are equal in id and text are one
-    document and come back once. ``shard_weight`` bounds a task's lines and changes no result.
+    Two are linked if their edit similarity reaches ``min_similarity`` and a search brings them
+    together: that of :mod:`line_bands`, or that for fingerprints within ``max_distance`` bits. Of a
+    connected group, the earliest line of the document with the smallest id stays; a null id counts
+    as the largest. Lines without a letter or digit always stay. A null text stays null and has no
+    lines. Rows that are equal in id and text are one document and come back once. ``shard_weight``
+    bounds a task's lines and changes no result.
     """
     rows = _deduplicated(docs, max_distance, min_similarity, shard_weight)
     return rows.select("doc_id", "text", "n_lines", "n_removed")
@@ -125,7 +128,8 @@ def _deduplicated(docs: DataFrame, radius: int, similarity: float, shard_weight:
         raise ValueError("The similarity must be between 0 and 1.")
     rows = isolated(docs).withColumn("doc", doc_key())
     forms = _distinct_forms(rows)
-    suspects = _suspects(forms, radius)
+    banded = _band_suspects(rows, forms, similarity)
+    suspects = _suspects(forms, radius).unionByName(banded, allowMissingColumns=True)
     nodes = suspects.select("node")
     suspected = stored(sifted(forms, nodes).where("listed").join(nodes, "node", "semi"))
     with_lines = stored(suspects.join(_lines_of(suspected, rows), "node"))
@@ -135,13 +139,13 @@ def _deduplicated(docs: DataFrame, radius: int, similarity: float, shard_weight:
 
 
 def _distinct_forms(rows: DataFrame) -> DataFrame:
-    """Each normalised line once: its ``node``, ``fingerprint`` and ``first`` occurrence."""
+    """Each normalised line once: ``node``, ``digest``, ``fingerprint`` and ``first`` place."""
     schema = f"doc {DOC_KEY}, line_no int, digest long, fingerprint long"
     return stored(
         map_batches(rows.select("doc", "text"), _hash_lines, schema)
         .groupBy("digest", "fingerprint")
         .agg(F.min(F.struct("doc", "line_no")).alias("first"))
-        .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first")
+        .select(F.monotonically_increasing_id().alias("node"), "digest", "fingerprint", "first")
     )
 
 
@@ -165,6 +169,14 @@ def _suspects(forms: DataFrame, radius: int) -> DataFrame:
     return stored(found.union(sift(meetings, "shard", "party")).distinct())
 
 
+def _band_suspects(rows: DataFrame, forms: DataFrame, similarity: float) -> DataFrame:
+    """Each form with every ``bucket`` in which it has to meet a like ``sketch``."""
+    sign = partial(_sign_lines, similarity=similarity)
+    signed = map_batches(rows.select("doc", "text"), sign, line_bands.SIGNATURE)
+    found = line_bands.suspects(signed, similarity).join(forms, "digest")
+    return stored(found.select("node", "fingerprint", "bucket", "sketch"))
+
+
 def _verified_groups(lines: DataFrame, radius: int, similarity: float, limit: int) -> DataFrame:
     def visit(hosts: DataFrame, visitors: DataFrame) -> DataFrame:
         verify = partial(_verified_links, radius=radius, similarity=similarity)
@@ -220,7 +232,7 @@ def _meetings(hosts: DataFrame, visitors: DataFrame) -> DataFrame:
     return hosting.unionByName(visitors.where("party != shard"))
 
 
-def _hash_lines(batches: Batches) -> Batches:
+def _normalised_lines(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Characters]]:
     for batch, texts in text_batches(batches):
         bounds = offsets([text.count("\n") + 1 for text in texts])
         doc = owners(bounds)
@@ -232,15 +244,29 @@ def _hash_lines(batches: Batches) -> Batches:
             }
         )
         for places, some in text_batches([numbered]):
-            lines = normalised(some)
-            starts, ends = lines.bounds[:-1], lines.bounds[1:] - 1
-            hashed = {
-                "doc": places["doc"],
-                "line_no": places["line_no"],
-                "digest": lines.hashes(starts, ends).view(np.int64),
-                "fingerprint": line_fingerprints(lines),
-            }
-            yield pa.record_batch(hashed).filter(ends > starts)
+            yield places, normalised(some)
+
+
+def _hash_lines(batches: Batches) -> Batches:
+    for places, lines in _normalised_lines(batches):
+        starts, ends = lines.bounds[:-1], lines.bounds[1:] - 1
+        hashed = {
+            "doc": places["doc"],
+            "line_no": places["line_no"],
+            "digest": lines.hashes(starts, ends).view(np.int64),
+            "fingerprint": line_fingerprints(lines),
+        }
+        yield pa.record_batch(hashed).filter(ends > starts)
+
+
+def _sign_lines(batches: Batches, similarity: float) -> Batches:
+    for _, lines in _normalised_lines(batches):
+        starts, ends = lines.bounds[:-1], lines.bounds[1:] - 1
+        digests = lines.hashes(starts, ends).view(np.int64)
+        own = numbered(digests)[1]
+        own = own[ends[own] > starts[own]]
+        forms = lines.strings(starts[own], ends[own])
+        yield from line_bands.signatures(forms, digests[own], similarity)
 
 
 def _having_neighbours(members: pa.Table, masks: np.ndarray, radius: int) -> pa.Table:
@@ -315,6 +341,14 @@ def _verified_links(members: pa.Table, radius: int, similarity: float) -> pa.Tab
         chars = normalised(some)
         lines += chars.strings(chars.bounds[:-1], chars.bounds[1:] - 1)
 
+    sketches = line_bands.unpacked(members["sketch"], line_bands.SKETCH)
+
+    def is_close(line: int, others: np.ndarray) -> np.ndarray:
+        if sketches["length"][line]:
+            own = sketches[line : line + 1]
+            return line_bands.may_be_similar(own, sketches.take(others), similarity)
+        return hamming(fingerprints[others], fingerprints[line]) <= radius
+
     groups = np.arange(len(lines))
     for waiting in np.split(groups.copy(), run_bounds(members["bucket"].to_numpy())):
         frontier: list[int] = []
@@ -322,8 +356,9 @@ def _verified_links(members: pa.Table, radius: int, similarity: float) -> pa.Tab
             if not frontier:
                 frontier, waiting = [waiting[0]], waiting[1:]
             line = frontier.pop()
-            close = waiting[hamming(fingerprints[waiting], fingerprints[line]) <= radius].tolist()
-            if linked := [at for at in close if is_similar(lines[line], lines[at], similarity)]:
+            close = waiting[is_close(line, waiting)].tolist()
+            similar = close and similar_among(lines[line], [lines[at] for at in close], similarity)
+            if linked := [close[at] for at in similar]:
                 groups[linked] = groups[line]
                 frontier += linked
                 waiting = waiting[groups[waiting] == waiting]

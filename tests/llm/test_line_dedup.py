@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -7,8 +8,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lakeladder.llm import line_dedup, queries
-from lakeladder.llm.edit_distance import is_similar, levenshtein
+from lakeladder.llm import line_bands, line_dedup, queries
+from lakeladder.llm.edit_distance import is_similar, levenshtein, similar_among
 from lakeladder.llm.line_dedup import (
     dedup_lines,
     drop_repeated_lines,
@@ -34,13 +35,15 @@ def by_brute_force(rows, similarity=0.8):
         return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
     def linked(a, b):
-        close = ((prints[a] ^ prints[b]) % 2**64).bit_count() <= 6
-        longest = max(len(forms[a]), len(forms[b]))
-        return close and 1 - levenshtein(forms[a], forms[b]) / longest >= similarity - 1e-12
+        shortest, longest = sorted([len(forms[a]), len(forms[b])])
+        edits = (1 - similarity) * longest + 1e-9
+        # An edit changes the length by one and takes away two pairs of characters at most.
+        possible = longest - shortest <= edits and (pairs[a] - pairs[b]).total() <= 2 * edits
+        return possible and levenshtein(forms[a], forms[b]) <= edits
 
     texts = {doc_id: text.split("\n") for doc_id, text in sorted(rows)}
     forms = list(dict.fromkeys(filter(None, (form(x) for lines in texts.values() for x in lines))))
-    prints = line_fingerprints(normalised(forms)).tolist()
+    pairs = [Counter(zip(own, own[1:])) for own in forms]
     unseen = {forms[first]: True for first in components(len(forms), linked)}
     for doc_id, lines in texts.items():
         kept = [line for line in lines if not form(line) or unseen.pop(form(line), False)]
@@ -59,6 +62,12 @@ def test_edit_distance_matches_the_plain_table(left, right, similarity):
     assert is_similar(left, right, similarity) == (distance <= (1 - similarity) * longest + 1e-9)
 
 
+@given(st.lists(st.text("ab\n", max_size=20), min_size=1), st.sampled_from([0, 0.5, 0.8, 1]))
+def test_sifting_lines_together_loses_no_similar_one(lines, similarity):
+    expected = [at for at, other in enumerate(lines) if is_similar(lines[-1], other, similarity)]
+    assert similar_among(lines[-1], lines, similarity) == expected
+
+
 def test_the_job_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows = [(doc["doc_id"], doc["text"]) for doc in table(folder, "documents")]
@@ -79,6 +88,18 @@ def test_families_of_lines_match_brute_force(spark, as_if_large, monkeypatch, sh
     assert_rows(found, by_brute_force(rows, similarity=0.9))
 
 
+def test_similar_lines_go_however_far_apart_their_fingerprints_are(spark, monkeypatch):
+    monkeypatch.setattr(line_bands, "_ENTRIES_PER_PASS", 8000)
+    # Lines and their corrupted copies are made up for the test.
+    lines = [prose(seed, [2, 8, 15, 30, 60, 200][seed % 6]) for seed in range(180)]
+    copies = [edited(line, at, len(line.split()) // 8) for at, line in enumerate(lines, 1000)]
+    pairs = [(line, mistyped(copy, at)) for at, (line, copy) in enumerate(zip(lines, copies))]
+    similar = [levenshtein(*pair) <= 0.2 * max(map(len, pair)) for pair in pairs]
+    docs = frame(spark, DOCS, [(at, "\n".join(pair)) for at, pair in enumerate(pairs)])
+    assert sum(similar) > 170
+    assert_rows(dedup_lines(docs).select("doc_id", "n_removed"), [*enumerate(map(int, similar))])
+
+
 @pytest.mark.parametrize("count", [2000, 200_000])
 def test_sifting_a_bucket_of_any_size_finds_every_planted_neighbour(count):
     draw, masks = np.random.default_rng(0), table_masks(6, 0, 1)
