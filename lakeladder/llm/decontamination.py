@@ -18,17 +18,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeladder.llm.arrays import offsets, owners, ranges, row_hashes, slices_within
+from lakeladder.llm.arrays import offsets, owners, ranges, row_hashes, run_bounds, slices_within
 from lakeladder.llm.documents import isolated, restored
-from lakeladder.llm.slots import WORD, Templates, canonicalise, is_consistent
+from lakeladder.llm.slots import NAME, WORD, Templates, canonicalise, is_consistent
 from lakeladder.llm.tasks import text_batches, text_column
 from lakeladder.session import materialize
 
 WINDOW = 5
 INDEX_BYTES = 8 << 20
 
-_MIN_WORDS_IN_WINDOW = 3
-_MIN_HITS = 3
+# Keys are this short so that a passage with every fifth token changed still shares some.
+_KEY_TOKENS = 3
+# In place of a key's width, for items that only a whole text can give away.
+_WHOLE_TEXT = 0
 # Hits belong to one passage if the tokens inserted or left out between them are at most this many.
 _MAX_DRIFT = 3
 _FILTER_SLOTS_PER_KEY = 16
@@ -99,43 +101,61 @@ class _Index:
     place: np.ndarray
     hits_needed: np.ndarray
     occupied: np.ndarray
+    widths: list[int]
 
     @classmethod
-    def of(cls, items: pa.Table) -> _Index:
+    def of(cls, items: pa.Table, rule: LeakRule) -> _Index:
         """Index each item as it is written and then in lower case, where names look like words."""
         item_ids, parts = [], [canonicalise([])[0]]
         for batch, texts in text_batches(items.to_batches()):
             item_ids += batch["item_id"].to_pylist()
             parts.append(canonicalise([form for text in texts for form in (text, text.lower())])[0])
         templates = Templates.joined(parts)
-        keys, item, place = _windows(templates)
-        _, distinct = np.unique(row_hashes([keys, item]), return_index=True)
-        order = distinct[np.argsort(keys[distinct])]
-        needed = np.minimum(np.bincount(item[order], minlength=2 * len(item_ids)), _MIN_HITS)
+        sizes, owner = np.diff(templates.bounds), owners(templates.bounds)
+        variable = np.diff(offsets(templates.roles == WORD)[templates.bounds]) >= rule.min_words
+        variable[1::2] = False
+        width, needed = _guaranteed_hits(sizes, variable, rule)
+        # Where only copies count, slots are keyed by their values like any word.
+        keyed = replace(templates, roles=np.where(variable[owner], templates.roles, WORD))
+        widths = np.unique(width).tolist() or [_WHOLE_TEXT]
+        found = (some for own in widths for some in _windows(keyed, own, width == own))
+        keys, item, place = map(np.concatenate, zip(*found))
+        order = np.argsort(keys)
         occupied = np.zeros(_FILTER_SLOTS_PER_KEY * len(order) + 1, bool)
         occupied[keys % len(occupied)] = True
         where = (column[order].astype(np.int32) for column in (item, place))
-        return cls(item_ids, templates, keys[order], *where, needed, occupied)
+        return cls(item_ids, templates, keys[order], *where, needed, occupied, widths)
 
     def passages(self, texts: Templates) -> Iterator[tuple[int, int, np.ndarray]]:
         """Each text and item with enough hits close together, and the shifts that align them."""
-        keys, text, place = _windows(texts)
-        likely = np.flatnonzero(self.occupied[keys % len(self.occupied)])
-        first = np.searchsorted(self.keys, keys[likely])
-        counts = np.searchsorted(self.keys, keys[likely], "right") - first
-        by_text = np.searchsorted(text[likely], np.arange(len(texts.bounds)))
-        for some in slices_within(np.diff(offsets(counts)[by_text]), len(keys)):
-            own = slice(by_text[some.start], by_text[some.stop])
-            window, entry = likely[own].repeat(counts[own]), ranges(first[own], counts[own])
-            hits = np.stack([text[window], self.item[entry], place[window] - self.place[entry]])
+        for hits in self._hits(texts):
             hits = hits[:, np.lexsort(hits[::-1])]
             steps = np.diff(hits, prepend=-1)
             starts = np.flatnonzero(steps[:2].any(axis=0) | (steps[2] > _MAX_DRIFT))
-            ends = np.append(starts, len(window))[1:]
+            ends = np.append(starts, hits.shape[1])[1:]
             enough = ends - starts >= self.hits_needed[hits[1, starts]]
             for start, end in zip(starts[enough], ends[enough]):
                 yield hits[0, start], hits[1, start], np.unique(hits[2, start:end])
 
+    def _hits(self, texts: Templates) -> Iterator[np.ndarray]:
+        """The text, item and shift of each pair of windows with one key, a few items at a time."""
+        found = (some for width in self.widths for some in _windows(texts, width))
+        keys, text, place = map(np.concatenate, zip(*found))
+        likely = np.flatnonzero(self.occupied[keys % len(self.occupied)])
+        likely = likely[np.argsort(keys[likely])]
+        bounds = run_bounds(keys[likely])
+        distinct = keys[likely[bounds[:-1]]]
+        first = np.searchsorted(self.keys, distinct)
+        listed = np.searchsorted(self.keys, distinct, "right") - first
+        entries, key = ranges(first, listed), owners(offsets(listed))
+        order = np.argsort(self.item[entries])
+        entries, starts, counts = entries[order], bounds[key[order]], np.diff(bounds)[key[order]]
+        by_item = run_bounds(self.item[entries])
+        for some in slices_within(np.diff(offsets(counts)[by_item]), len(keys)):
+            own = slice(by_item[some.start], by_item[some.stop])
+            at, entry = likely[ranges(starts[own], counts[own])], entries[own].repeat(counts[own])
+            yield np.stack([text[at], self.item[entry], place[at] - self.place[entry]])
+
 
 def _leak_columns(items: DataFrame, rule: LeakRule, index_bytes: int) -> Iterator[Column]:
     """For each part of the items that is small enough to broadcast, a text's list of leaks."""
@@ -144,25 +164,54 @@ def _leak_columns(items: DataFrame, rule: LeakRule, index_bytes: int) -> Iterato
     parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / index_bytes)
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        index = spark.sparkContext.broadcast(_Index.of(own.toArrow()))
+        index = spark.sparkContext.broadcast(_Index.of(own.toArrow(), rule))
         yield text_column(spark, partial(_leaks, shared=index, rule=rule), pa.list_(_LEAK))
 
 
-def _windows(templates: Templates) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The key, text and place of each window. A text shorter than a window is one.
+def _guaranteed_hits(
+    sizes: np.ndarray, variable: np.ndarray, rule: LeakRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each item, a width of windows and how many of them any leak must share with it.
 
-    A window that is mostly slots would match anywhere, so its key is made of the values instead.
+    A stretch of matching tokens has a window for each but its last ``width - 1``. Only ``variable``
+    items can leak in several stretches: each missing token starts one, and each run beyond an
+    insertion, which has ``WINDOW`` tokens at least, starts two at most.
+    """
+    covered = np.maximum(np.ceil(min(rule.min_coverage, 1) * sizes - 1e-9), rule.min_words)
+    widths, needed = np.ones_like(sizes), np.ones_like(sizes)
+    for width in range(1, _KEY_TOKENS + 1):
+        lost = width - 1
+        copied = np.minimum(rule.min_copied, sizes) - lost
+        in_line = covered - lost * (sizes - covered + 1)
+        followed = np.ceil(in_line * (WINDOW - lost) / (WINDOW + lost))
+        hits = np.where(variable, np.minimum(copied, followed), copied)
+        widths[hits > 0], needed[hits > 0] = width, hits[hits > 0]
+    widths[sizes < WINDOW], needed[sizes < WINDOW] = _WHOLE_TEXT, 1
+    return widths, needed
+
+
+def _windows(
+    templates: Templates, width: int, wanted: np.ndarray | bool = True
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The key, text and place of the ``wanted`` texts' windows, for each way to read their slots.
+
+    A window is read with placeholders and with its values. A name may also be a plain word with a
+    capital, so each one is read both ways.
     """
-    sizes = np.diff(templates.bounds)
-    counts = np.maximum(sizes - WINDOW + 1, sizes > 0)
+    sizes, whole, width = np.diff(templates.bounds), width == _WHOLE_TEXT, max(width, 1)
+    counts = (sizes * (sizes < WINDOW) if whole else np.maximum(sizes - width + 1, 0)) * wanted
     text, first = owners(offsets(counts)), ranges(templates.bounds[:-1], counts)
-    beyond = np.minimum(first + WINDOW, templates.bounds[text + 1])
-    words = offsets(templates.roles == WORD)
-    literal = words[beyond] - words[first] < _MIN_WORDS_IN_WINDOW
-    tokens = np.append(templates.canonical, templates.values)
-    start, last = (at + literal * len(templates.values) for at in (first, beyond - 1))
-    keys = row_hashes(tokens[np.minimum(start + step, last)] for step in range(WINDOW))
-    return keys, text, first - templates.bounds[text]
+    tokens, steps = (templates.canonical, templates.values), range(width)
+    names, slots = (
+        sum(flags[first + step].view(np.uint8) << step for step in steps)
+        for flags in (templates.roles == NAME, templates.roles != WORD)
+    )
+    for literal in range(1 << width):
+        own = np.flatnonzero((names & literal == literal) | (slots == literal))
+        owner, starts = text[own], first[own]
+        columns = [tokens[literal >> step & 1][starts + step] for step in steps]
+        keys = row_hashes([sizes[owner], *columns] if whole else columns)
+        yield keys, owner, starts - templates.bounds[owner]
 
 
 def _leaks(texts: list[str], shared: Broadcast[_Index], rule: LeakRule) -> pa.Array:

@@ -1,9 +1,10 @@
 import re
+from itertools import combinations
 
 import pytest
 
 from lakeladder.llm import queries
-from lakeladder.llm.decontamination import drop_contaminated, find_leaks
+from lakeladder.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from tests.llm.corpus import DOCS, ODD_ROWS, odd_docs, prose, table
 from tests.support import assert_rows, frame, rows_of
 
@@ -60,6 +61,34 @@ def test_changed_slots_count_only_if_they_are_consistent(spark, index_bytes):
     assert leaks[0][4:] == (1, 0)
 
 
+def test_an_item_dense_in_slots_is_found_with_other_values(spark):
+    # A benchmark question that is made up for the test.
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who ran faster?"
+    passages = [
+        race.format("Raj", 6, 25, "Eva", 9, 40),
+        race.format("tom", 6, 25, "Eva", 9, 40).replace("faster", "Faster"),
+        race.format("Raj", 6, 25, "Raj", 9, 40),
+    ]
+    docs = frame(spark, DOCS, [(at, f"{prose(at, 30)}. {own}") for at, own in enumerate(passages)])
+    items = frame(spark, ITEMS, [(1, race.format("Tom", 5, 20, "Ann", 8, 35))])
+    leaks = find_leaks(docs, items).select("doc_id", "coverage", "changed_slots")
+    assert_rows(leaks, [(0, 1.0, 6), (1, 1.0, 5)])
+
+
+@pytest.mark.parametrize(("size", "changes", "share"), [(10, 2, 0.8), (15, 3, 0.8), (10, 5, 0.5)])
+def test_a_leak_is_found_wherever_its_changed_words_lie(spark, size, changes, share):
+    item = prose(3, size).split()
+    texts = [
+        " ".join("other" if at in changed else word for at, word in enumerate(item))
+        for count in (changes, changes + 1)
+        for changed in combinations(range(size), count)
+    ]
+    docs = frame(spark, DOCS, [*enumerate(texts)])
+    items = frame(spark, ITEMS, [(1, " ".join(item))])
+    leaks = find_leaks(docs, items, LeakRule(min_coverage=share)).select("doc_id")
+    assert_rows(leaks, [at for at, text in enumerate(texts) if text.count("other") == changes])
+
+
 def test_odd_rows_match_only_items_that_are_the_whole_text(spark):
     items = [(1, None), (2, ""), (3, "?!"), (None, "one two!"), (5, "another text"), (6, "漢字")]
     docs, items = odd_docs(spark), frame(spark, ITEMS, items)
