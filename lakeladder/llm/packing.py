@@ -7,6 +7,7 @@ sorted in one place, and its ids are sent straight to the tasks that fill their
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from functools import partial
 from pathlib import Path
@@ -19,13 +20,13 @@ from pyspark.sql import functions as F
 
 from lakeladder.llm.arrays import offsets, owners, ranges, run_bounds
 from lakeladder.llm.documents import isolated
-from lakeladder.llm.round_robin import RoundRobin
+from lakeladder.llm.round_robin import Order, RoundRobin, in_proportion
 from lakeladder.llm.tasks import BATCH_BYTES, Batches, map_batches, map_groups, text_batches
 from lakeladder.llm.tokenizing import shared_encoder
 from lakeladder.operators.joins import lookup_join
 from lakeladder.session import materialize
 
-MAX_QUEUES = 255
+MAX_WEIGHTS = 255
 
 _TOKENIZED = "doc_id long, source string, queue int, task int, before long, size long, ids binary"
 _FRAGMENT = """doc_id long, source string, queue int, doc_tokens long, segment long, place long,
@@ -51,7 +52,8 @@ def pack_by_mixture(
     ``weights`` are the target proportions by ``source``; by default, the corpus's own. Each window
     is within two tokens of every target until a source runs dry; then the others take up its share.
     Sources without a weight, null included, wait in one common queue until the rest are used up.
-    Without weights, that queue is for null and for all but the 255 sources with most documents.
+    Without weights, null and every source have a queue each, however many they are. Over 255 of
+    them are served in nested halves, and are off by at most one token for each halving.
     With several ``windows_per_cycle`` the proportions hold over so many windows, and pieces are
     that much longer. Queues are in storage order. A null or empty text is the end id alone, and a
     repeated row is packed each time. ``tokens_per_task`` changes no result.
@@ -66,17 +68,20 @@ def pack_by_mixture(
 
     rows = isolated(docs, "source").selectExpr("bigint(doc_id)", "string(source)", "text")
     sources = _sources_with_a_queue(rows, weights)
-    queue = F.array_position(F.lit(sources).cast("array<string>"), F.col("source")).cast("int")
-    tokenize = partial(_tokenize, definition=context.broadcast(definition), end_id=end_id)
-    rows = rows.withColumn("queue", F.coalesce(queue, F.lit(0)))
+    queues = context.broadcast({name.encode(): at for at, name in enumerate(sources, start=1)})
+    shared = context.broadcast(definition)
+    tokenize = partial(_tokenize, definition=shared, queues=queues, end_id=end_id)
     tokenized = materialize(map_batches(rows, tokenize, _TOKENIZED))
 
     runs = materialize(_runs(tokenized))
     sizes = np.zeros(len(sources) + 1, np.int64)
     for number, size in runs.groupBy("run.queue").sum("tokens").collect():
         sizes[number] = size
-    targets = sizes if weights is None else np.array([0, *(weights[name] for name in sources)])
-    order = context.broadcast(RoundRobin(sizes, targets.astype(float), window * windows_per_cycle))
+    if weights is None:
+        order = context.broadcast(in_proportion(sizes, window * windows_per_cycle))
+    else:
+        targets = np.array([0, *(weights[name] for name in sources)], float)
+        order = context.broadcast(RoundRobin(sizes, targets, window * windows_per_cycle))
 
     placed = lookup_join(tokenized, runs.drop("tokens"), "run", F.struct("queue", "task"))
     segment = window * max(tokens_per_task // window, 1)
@@ -88,10 +93,9 @@ def pack_by_mixture(
 
 def _sources_with_a_queue(rows: DataFrame, weights: Mapping[str, float] | None) -> list[str]:
     if weights is None:
-        largest = rows.groupBy("source").count().dropna().orderBy(F.desc("count"), "source")
-        return sorted(row.source for row in largest.limit(MAX_QUEUES).collect())
-    if len(weights) > MAX_QUEUES or not all(0 <= weight < np.inf for weight in weights.values()):
-        raise ValueError(f"A mixture takes up to {MAX_QUEUES} finite weights of zero or more.")
+        return sorted(row.source for row in rows.select("source").dropna().distinct().collect())
+    if len(weights) > MAX_WEIGHTS or not all(0 <= weight < np.inf for weight in weights.values()):
+        raise ValueError(f"A mixture takes up to {MAX_WEIGHTS} finite weights of zero or more.")
     return sorted(weights)
 
 
@@ -102,24 +106,29 @@ def _runs(tokenized: DataFrame) -> DataFrame:
     return runs.agg(F.sum("size").alias("tokens")).withColumn("run_start", so_far - F.col("tokens"))
 
 
-def _tokenize(batches: Batches, definition: Broadcast[str], end_id: int) -> Batches:
+def _tokenize(
+    batches: Batches, definition: Broadcast[str], queues: Broadcast[dict[bytes, int]], end_id: int
+) -> Batches:
     """Each document's ids, and how many of its queue came ``before`` it in this task."""
     encoder = shared_encoder(definition.value)
     end = np.array([end_id], encoder.id_type).tobytes()
-    queued = [0] * (MAX_QUEUES + 1)
+    queued: Counter[int] = Counter()
     for batch, texts in text_batches(batches, 4 * BATCH_BYTES):
         ids = [own + end for own in encoder.encode(texts)]
         sizes, before = [len(own) // len(end) for own in ids], []
-        for queue, size in zip(batch["queue"].to_pylist(), sizes):
+        names = batch["source"].cast(pa.large_binary()).to_pylist()
+        numbers = [queues.value.get(name, 0) for name in names]
+        for queue, size in zip(numbers, sizes):
             before.append(queued[queue])
             queued[queue] += size
         task = np.full(len(ids), TaskContext.get().partitionId(), np.int32)
         found = {"task": task, "before": before, "size": sizes, "ids": ids}
-        yield pa.record_batch({name: batch[name] for name in ("doc_id", "source", "queue")} | found)
+        known = {name: batch[name] for name in ("doc_id", "source")}
+        yield pa.record_batch(known | {"queue": np.array(numbers, np.int32)} | found)
 
 
 def _cut_at_segments(
-    batches: Batches, order: Broadcast[RoundRobin], segment: int, id_type: np.dtype
+    batches: Batches, order: Broadcast[Order], segment: int, id_type: np.dtype
 ) -> Batches:
     """Cut each document into the fragments that fall into different segments of the stream."""
     for batch in batches:
@@ -143,7 +152,7 @@ def _cut_at_segments(
 
 
 def _segments_reached(
-    order: RoundRobin, queues: np.ndarray, places: np.ndarray, sizes: np.ndarray, segment: int
+    order: Order, queues: np.ndarray, places: np.ndarray, sizes: np.ndarray, segment: int
 ) -> np.ndarray:
     """Each document with the segments that it may reach, which are never more than its tokens."""
     first = order.position_of(queues, places) // segment
@@ -156,7 +165,7 @@ def _segments_reached(
 
 def _fill_windows(
     fragments: pa.Table,
-    order: Broadcast[RoundRobin],
+    order: Broadcast[Order],
     segment: int,
     id_type: np.dtype,
     window: int,

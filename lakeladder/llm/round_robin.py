@@ -12,10 +12,14 @@ from collections.abc import Callable
 
 import numpy as np
 
+from lakeladder.llm.arrays import offsets
+
 # Credit is counted in this many parts of a token, so that all arithmetic is exact.
 UNIT = 1 << 16
 
 _ROWS_AT_ONCE = 2048
+# One round-robin's tables grow with the square of its queues.
+_MOST_IN_ONE_RING = 256
 
 
 def quanta_for(waiting: np.ndarray, weights: np.ndarray, cycle_tokens: int) -> np.ndarray:
@@ -94,6 +98,73 @@ class RoundRobin:
         return found
 
 
+class NestedRoundRobin:
+    """The order of very many queues, each served in proportion to its size.
+
+    A cycle is shared between the two halves of the queues, and each half's share between its own
+    halves. Every half carries its deficit on, so cycles are always full and no table is needed.
+    """
+
+    def __init__(self, sizes: np.ndarray, cycle_tokens: int):
+        self._levels = range((len(sizes) - 1).bit_length())[::-1]
+        self._bounds = offsets(np.pad(sizes, (0, (1 << len(self._levels)) - len(sizes))))
+        self._cycle, self.total = cycle_tokens, int(sizes.sum())
+
+    def position_of(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        cycles = np.zeros(len(tokens), np.int64)
+        for bit in reversed(range((self.total // self._cycle).bit_length())):
+            further = cycles + (1 << bit)
+            cycles = np.where(self._turns(further, queues)[0] <= tokens, further, cycles)
+        before, _, start = self._turns(cycles, queues)
+        return start + tokens - before
+
+    def given_by(self, queues: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        before, after, start = self._turns(positions // self._cycle, queues)
+        return np.clip(before + positions - start, before, after)
+
+    def queues_between(self, start: int, stop: int) -> np.ndarray:
+        cycles = np.arange(start // self._cycle, stop // self._cycle + 1)
+        first, given = np.zeros_like(cycles), self._ends(cycles)
+        for level in self._levels:
+            lower = self._from_lower_half(first, level, given)
+            first = np.stack([first, first + (1 << level)], axis=-1).ravel()
+            given = np.stack([lower, given - lower], axis=-1).reshape(2, -1)
+            first, given = first[given[1] > given[0]], given[:, given[1] > given[0]]
+        return first.repeat(given[1] - given[0])[start % self._cycle :][: stop - start]
+
+    def _turns(self, cycles: np.ndarray, queues: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What the queues have given before and after these cycles, and where their turns start."""
+        given = self._ends(cycles)
+        start = given[0]
+        for level in self._levels:
+            lower = self._from_lower_half(queues & -(2 << level), level, given)
+            is_upper = queues >> level & 1
+            start = start + is_upper * (lower[1] - lower[0])
+            given = np.where(is_upper, given - lower, lower)
+        return *given, start
+
+    def _ends(self, cycles: np.ndarray) -> np.ndarray:
+        return np.minimum(np.stack([cycles, cycles + 1]) * self._cycle, self.total)
+
+    def _from_lower_half(self, first: np.ndarray, level: int, given: np.ndarray) -> np.ndarray:
+        """Of the tokens ``given`` by two halves from the ``first`` queue on, the lower one's."""
+        lower, upper = np.diff([self._bounds[first + (at << level)] for at in range(3)], axis=0)
+        # Rounding the smaller share can never make either half's count go back.
+        share = np.minimum(lower, upper) / np.maximum(lower + upper, 1)
+        smaller = (given * share + 0.5).astype(np.int64)
+        return np.where(lower <= upper, smaller, given - smaller)
+
+
+Order = RoundRobin | NestedRoundRobin
+
+
+def in_proportion(sizes: np.ndarray, cycle_tokens: int) -> Order:
+    """The order in which any number of queues are each served in proportion to their size."""
+    if len(sizes) > _MOST_IN_ONE_RING:
+        return NestedRoundRobin(sizes, cycle_tokens)
+    return RoundRobin(sizes, sizes.astype(float), cycle_tokens)
+
+
 def _in_steps(count: int) -> list[slice]:
     """Slices short enough for a table with a column for every queue."""
     return [slice(start, start + _ROWS_AT_ONCE) for start in range(0, count, _ROWS_AT_ONCE)]

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from lakeladder.llm import queries
 from lakeladder.llm.packing import pack_by_mixture
-from lakeladder.llm.round_robin import UNIT, RoundRobin, quanta_for
+from lakeladder.llm.round_robin import UNIT, NestedRoundRobin, RoundRobin, quanta_for
 from lakeladder.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.corpus import DOCS, ODD_ROWS, prose, table, with_clashing_columns
 from tests.support import frame, rows_of
@@ -72,6 +72,18 @@ def test_resuming_anywhere_matches_serving_from_the_start(queues, data):
     assert order.position_of(np.array(stream, int), earlier).tolist() == list(range(len(stream)))
 
 
+@given(st.lists(st.integers(0, 60), min_size=1, max_size=20), st.integers(1, 12), st.data())
+def test_nested_queues_give_every_token_once_and_resume_anywhere(sizes, cycle_tokens, data):
+    order = NestedRoundRobin(np.array(sizes), cycle_tokens)
+    stream, places = order.queues_between(0, sum(sizes)), np.arange(sum(sizes))
+    assert np.bincount(stream, minlength=len(sizes)).tolist() == sizes
+    start, stop = sorted(data.draw(st.integers(0, len(stream))) for _ in range(2))
+    assert order.queues_between(start, stop).tolist() == stream[start:stop].tolist()
+    earlier = np.array([(stream[:at] == queue).sum() for at, queue in enumerate(stream)], int)
+    assert order.position_of(stream, earlier).tolist() == places.tolist()
+    assert order.given_by(stream, places).tolist() == earlier.tolist()
+
+
 def test_the_job_covers_every_id_once_and_leaves_no_gap(spark, sample, ids_of):
     ids = {doc["doc_id"]: ids_of(doc["text"]) for doc in table(sample, "documents")}
     pieces = queries.mixture_packing(spark, sample).orderBy("sequence_id", "offset").toArrow()
@@ -108,6 +120,22 @@ def test_every_window_keeps_the_mixture_across_tasks(spark, as_if_large, tokeniz
     assert set(mixes[-1]) == {None} and not so_far[None]
 
 
+def test_each_of_hundreds_of_sources_keeps_its_share(spark, tokenizer_file, ids_of):
+    rows = [(at, prose(at, 8), f"site {at // 2}") for at in range(1200)]
+    rows.append((1200, prose(1200, 4000), "one long book"))
+    ids, sizes, unpacked = {at: ids_of(text) for at, text, _ in rows}, Counter(), defaultdict(list)
+    for at, _, source in rows:
+        sizes[source] += len(ids[at])
+    packed = pack_by_mixture(frame(spark, SOURCED, rows), tokenizer_file, tokens_per_task=8192)
+    for _, used, content, pieces in sorted(rows_of(packed)):
+        window, mix, share = np.frombuffer(content, "<u4").tolist(), Counter(), used / sizes.total()
+        for doc_id, source, _, _, length, offset in pieces:
+            unpacked[doc_id] += window[offset : offset + length]
+            mix[source] += length
+        assert max(abs(mix[source] - size * share) for source, size in sizes.items()) <= 4
+    assert unpacked == ids
+
+
 def test_odd_rows_unpack_to_their_own_ids(spark, tokenizer_file, ids_of):
     rows = [(*row, [None, "", "web"][at % 3]) for at, row in enumerate(ODD_ROWS)]
     docs = with_clashing_columns(frame(spark, SOURCED, rows))
