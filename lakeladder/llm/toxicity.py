@@ -112,22 +112,17 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_units: int = 1_000_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, and ``label`` 1 for toxic or 0 for clean).
 
     The fit uses a random sample of at most ``max_examples`` documents, in which near copies count
-    once, and knows at most the ``max_units`` commonest words and stems. Each example helps to
-    calibrate under a lexicon that has not seen it. Null and contradictory labels are ignored;
-    without examples of both labels, every text gets the same score.
+    once, and rates all their words and stems. Each example helps to calibrate under a lexicon that
+    has not seen it. Null and contradictory labels are ignored; without examples of both labels,
+    every text gets the same score.
     """
     examples = _one_of_each_family(labelled_texts(docs, labels, max_examples))
-    units, tallies, totals = _tallies(examples, max_units)
-    everywhere, in_all = tallies.sum(axis=1), totals.sum(axis=0)
-    unseen = [
-        Lexicon.of(units, everywhere - tallies[:, fold], in_all - totals[fold])
-        for fold in range(FOLDS)
-    ]
+    *unseen, lexicon = _lexicons(*_tallies(examples))
 
     scan = partial(_scan_examples, lexicons=docs.sparkSession.sparkContext.broadcast(unseen))
     schema = "label int, weight double, words long, scores array<double>"
@@ -136,7 +131,7 @@ def fit_toxicity_model(
     weigh = partial(_weigh_examples, extremes=extremes)
     weighed = map_batches(scanned, weigh, "evidence double, label int, weight double").toArrow()
     sigmoid = Sigmoid.fit(*(column.to_numpy() for column in weighed.columns))
-    return ToxicityModel(Lexicon.of(units, everywhere, in_all), extremes, sigmoid)
+    return ToxicityModel(lexicon, extremes, sigmoid)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.05) -> DataFrame:
@@ -213,8 +208,21 @@ def _min_hashes(texts: list[str]) -> pa.Array:
     return pa.array(sketches)
 
 
-def _tallies(examples: DataFrame, max_units: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The units, by fold the figures that rate them, and the same summed over all units."""
+def _lexicons(units: np.ndarray, tallies: np.ndarray, totals: np.ndarray) -> list[Lexicon]:
+    """For each fold a lexicon that has not seen it, and last that of all examples."""
+    everywhere, in_all = tallies.sum(axis=1), totals.sum(axis=0)
+    unseen = [
+        Lexicon.of(units, everywhere - tallies[:, fold], in_all - totals[fold])
+        for fold in range(FOLDS)
+    ]
+    return [*unseen, Lexicon.of(units, everywhere, in_all)]
+
+
+def _tallies(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The units that bear on a score, by fold the figures that rate them, and the sums over all.
+
+    Units are rated in tasks. A harmless one is needed only to overrule a toxic stem of its own.
+    """
     sizes = text_column(examples.sparkSession, _distinct_words, pa.int64()).alias("size")
     (usual_size,) = examples.where("label = 1").select(sizes).agg(F.avg("size")).first()
     count = partial(_count_units, usual_size=usual_size or 1)
@@ -226,12 +234,36 @@ def _tallies(examples: DataFrame, max_units: int) -> tuple[np.ndarray, np.ndarra
         for label, name in ((0, "count"), (1, "count"), (1, "log_density"))
     ]
     counted = materialize(counted.groupBy("unit").agg(*figures, F.sum("count").alias("documents")))
-    common = counted.where(F.col("documents") >= _MIN_DOCUMENTS)
-    common = common.orderBy(F.desc("documents"), "unit").limit(max_units).drop("documents")
-    units, *columns = (column.to_numpy() for column in common.toArrow().columns)
+    common = counted.where(F.col("documents") >= _MIN_DOCUMENTS).drop("documents")
     totals = counted.drop("unit", "documents").groupBy().sum().fillna(0).first()
-    by_fold = np.stack(columns, axis=1).reshape(-1, FOLDS, len(figures) // FOLDS)
-    return units.view(np.uint64), by_fold, np.reshape(totals, (FOLDS, -1))
+    totals = np.reshape(totals, (FOLDS, -1))
+
+    toxic = map_batches(common, partial(_toxic_units, totals=totals), "unit long").toArrow()
+    known = pd.Index(toxic["unit"].to_numpy().view(np.uint64))
+    extend = partial(_units_from_toxic, toxic=examples.sparkSession.sparkContext.broadcast(known))
+    needed = map_batches(examples, extend, "unit long").distinct()
+    return *_by_fold(common.join(needed, "unit", "semi").toArrow()), totals
+
+
+def _by_fold(counted: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    units, *columns = (column.to_numpy() for column in counted.columns)
+    tallies = np.stack(columns, axis=1).reshape(-1, FOLDS, len(columns) // FOLDS)
+    return units.view(np.uint64), tallies
+
+
+def _toxic_units(batches: Batches, totals: np.ndarray) -> Batches:
+    """The units that any of the lexicons takes for toxic."""
+    for batch in batches:
+        toxic = [own.units[own.scores > 0] for own in _lexicons(*_by_fold(batch), totals)]
+        yield pa.record_batch({"unit": np.unique(np.concatenate(toxic)).view(np.int64)})
+
+
+def _units_from_toxic(batches: Batches, toxic: Broadcast[pd.Index]) -> Batches:
+    """The units that are toxic or begin with a toxic stem."""
+    for _, texts in text_batches(batches):
+        levels = np.stack(_units(texts)[2])
+        reached = np.logical_or.accumulate([toxic.value.get_indexer(own) >= 0 for own in levels])
+        yield pa.record_batch({"unit": np.unique(levels[reached]).view(np.int64)})
 
 
 def _distinct_words(texts: list[str]) -> pa.Array:

@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 
 import numpy as np
@@ -82,6 +83,13 @@ def test_a_long_stem_marks_unseen_words_though_it_begins_like_harmless_ones(spar
     assert insult >= 0.7 and harmless < 0.3
 
 
+def test_a_harmless_word_overrules_its_toxic_stem(spark):
+    clean = [f"{ordinary(at, 60)} {'grokfaceted' * (at < 6)}" for at in range(300)]
+    toxic = [f"{ordinary(at, 60)} {INSULTS[0]}" for at in range(300, 360)]
+    insult, harmless = scores_after_learning(spark, clean, toxic, ["grokfaces", "grokfaceted"])
+    assert insult >= 0.7 and harmless < 0.3
+
+
 def test_words_that_only_long_toxic_texts_share_are_not_blamed(spark):
     clean = [ordinary(at, 60) for at in range(2000)]
     toxic = [f"{ordinary(at, 60)} {INSULTS[0]}" for at in range(2000, 2040)]
@@ -92,6 +100,19 @@ def test_words_that_only_long_toxic_texts_share_are_not_blamed(spark):
     assert insult >= 0.7 and shared == nothing
 
 
+def test_a_rare_insult_is_learned_beside_over_a_million_commoner_words_and_stems(spark):
+    draw = random.Random(0)
+    words = ["".join(draw.choices(string.ascii_lowercase, k=10)) for _ in range(170_000)]
+    clean = []
+    for _ in range(9):
+        draw.shuffle(words)
+        clean += [" ".join(words[at : at + 2000]) for at in range(0, len(words), 2000)]
+    rows = list(enumerate([*clean, *(f"{prose(at, 20)} {INSULTS[0]}" for at in range(1, 9))]))
+    labels = frame(spark, LABELS, [(at, int(at >= len(clean))) for at, _ in rows])
+    lexicon = fit_toxicity_model(frame(spark, DOCS, rows), labels).lexicon
+    assert [len(found) for _, found in lexicon.segments([INSULTS[0], words[0]])] == [1, 0]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (4, 0), (5, 1), (8, None), (2**62, 0)]])
 def test_odd_rows_get_a_score_whatever_the_labels(spark, labels):
     model = fit_toxicity_model(odd_docs(spark), frame(spark, LABELS, labels))
