@@ -87,6 +87,20 @@ class Characters:
             hashes[long] = xxhash.xxh64_intdigest(self.points[starts[long] : ends[long]].tobytes())
         return hashes
 
+    def window_hashes(self, width: int) -> np.ndarray:
+        """The :meth:`hashes` of all stretches of a small width, and of each shorter text."""
+        _, inverses = _powers(len(self.points) // _POWERS_STEP + 1)
+        starts, ends = self.bounds[:-1], self.bounds[1:] - 1
+        sums = self._prefix_sums[width:] - self._prefix_sums[:-width]
+        sums *= inverses[: len(sums)]
+        inside = np.ones(len(self.points), bool)
+        inside[np.maximum(ends[:, None] - np.arange(width), starts[:, None])] = False
+        hashes, short = mixed(sums[inside[: len(sums)]]), ends - starts < width
+        if not short.any():
+            return hashes
+        places = offsets(np.maximum(ends - starts - width + 1, 0))[:-1]
+        return np.insert(hashes, places[short], self.hashes(starts[short], ends[short]))
+
     @cached_property
     def _prefix_sums(self) -> np.ndarray:
         powers, _ = _powers(len(self.points) // _POWERS_STEP + 1)

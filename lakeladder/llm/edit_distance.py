@@ -6,14 +6,47 @@ import math
 from collections import defaultdict
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from lakeladder.llm.arrays import slices_within, sums
 from lakeladder.llm.characters import Characters
 
+LETTERS = 63
+
 _LEAP = 40
 _ANCHOR = 8
 _ANCHOR_REACH = 48
 _CHARS_AT_ONCE = 1 << 16
+_CELLS_AT_ONCE = 1 << 20
+# From these lengths on, a pair is first aligned quickly, first tried in a narrow band, left alone.
+_ALIGNED_LENGTH, _NARROWED_LENGTH, _LONE_LENGTH = 256, 2048, 1 << 15
+
+
+def allowed_edits(lengths: np.ndarray, similarity: float) -> np.ndarray:
+    """The most edits between similar strings of which the longer has this length."""
+    return ((1 - similarity) * lengths + 1e-9).astype(lengths.dtype)
+
+
+def similar_pairs(pairs: list[tuple[str, str]], similarity: float) -> np.ndarray:
+    """:func:`is_similar` for many pairs. Those of about one length are worked out side by side."""
+    pairs = [sorted(pair, key=len) for pair in pairs]
+    shorter, longer = (np.array([len(pair[side]) for pair in pairs], np.int64) for side in (0, 1))
+    allowed, found = allowed_edits(longer, similarity), np.zeros(len(pairs), bool)
+    possible = longer - shorter <= allowed
+    for at in np.flatnonzero(possible & (longer >= _ALIGNED_LENGTH)).tolist():
+        if longer[at] >= _LONE_LENGTH:
+            found[at] = possible[at] = bool(similar_among(pairs[at][0], pairs[at][1:], similarity))
+        else:
+            found[at] = sum(max(map(len, gap)) for gap in _unshared(*pairs[at])) <= allowed[at]
+    narrow = np.minimum(longer - shorter + 2 * np.sqrt(longer).astype(np.int64), allowed)
+    scales = np.frexp(longer)[1]
+    for tried, reach in ((longer >= _NARROWED_LENGTH, narrow), (True, allowed)):
+        waiting = np.flatnonzero(tried & possible & ~found)
+        waiting = waiting[np.argsort(longer[waiting])]
+        for alike in (waiting[scales[waiting] == scale] for scale in np.unique(scales[waiting])):
+            for own in (alike[some] for some in slices_within(longer[alike], _CHARS_AT_ONCE)):
+                found[own] = _within_band([pairs[at] for at in own], reach[own], allowed[own])
+    return found
 
 
 def similar_among(line: str, others: list[str], similarity: float) -> list[int]:
@@ -66,17 +99,83 @@ def levenshtein(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
-def _common_subsequences(line: str, others: list[str]) -> np.ndarray:
-    """The longest one's length with each other, side by side in one integer (Hyyrö, 2004)."""
+def common_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The length of the longest common subsequence of each pair of short strings.
+
+    The last axes spell them in up to 64 letters from 1 to ``LETTERS``, padded with zeros. The other
+    axes broadcast.
+    """
+    count, width = left[..., 0].size, left.shape[-1]
+    rows = np.arange(count).reshape(left.shape[:-1]) * (LETTERS + 1)
+    places = np.zeros(count * (LETTERS + 1), np.uint64)
+    bits = np.tile(1 << np.arange(width, dtype=np.uint64), count)
+    np.add.at(places, (rows[..., None] + left).ravel(), bits)
+    places[rows] = 0
+    unused = ~np.zeros(np.broadcast_shapes(rows.shape, right.shape[:-1]), np.uint64)
+    for letters in np.rollaxis(right, -1).astype(np.intp, order="C"):
+        equal = places.take(rows + letters)
+        equal &= unused
+        carried = unused + equal
+        unused ^= equal
+        unused |= carried
+    return np.bitwise_count(~unused)
+
+
+def _within_band(pairs: list[list[str]], reach: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """Which shorter and longer strings align in the allowed edits, straying by ``reach`` at most.
+
+    Only those diagonals of the table are kept (Hyyrö, 2003); with a reach of all the allowed edits
+    no alignment is missed. Each pair has a lane of bits in one integer, whose highest bit catches
+    the carry, and gives it up as soon as the diagonal that leads to its end settles the matter.
+    """
+    shorter, longer = (np.array([len(pair[side]) for pair in pairs]) for side in (0, 1))
+    steps, width = int(shorter.max()), (int(reach.max()) + 9) // 8 * 8
+    edits = longer - shorter
+    above = (reach - edits) // 2
+    last_byte, last_bit = np.divmod(above + edits, 8)
+    # Both strings go on with the same filler, which adds nothing to their distance.
+    across = [short.ljust(steps) for short, _ in pairs]
+    down = [(" " * by + long).ljust(steps + width) for by, (_, long) in zip(above.tolist(), pairs)]
+    columns, rows = (Characters.of(own).points.reshape(len(pairs), -1) for own in (across, down))
+    rows = np.where(np.arange(rows.shape[1]) < above[:, None], ~np.uint32(0), rows)
+    windows = sliding_window_view(rows, width, axis=1).swapaxes(0, 1)
+
+    inside, before = np.arange(width) < width - 1, np.arange(width) < above[:, None]
+    state = np.packbits([inside | before, inside ^ before, before], axis=2, bitorder="little")
+    done, own = 0, np.arange(len(pairs))
+    while len(own):
+        size = len(own) * width // 8
+        some = slice(done, min(done + min(_CELLS_AT_ONCE // (8 * size), steps // 8) + 8, steps))
+        matches = np.equal(windows[some, own], columns.T[some, own, None], order="C")
+        packed, levels = np.packbits(matches, bitorder="little").tobytes(), []
+        lanes, rises, falls = (int.from_bytes(bits[own].tobytes(), "little") for bits in state)
+        for start in range(0, len(packed), size):
+            equal = int.from_bytes(packed[start : start + size], "little") | falls
+            level = ((((equal & rises) + rises) ^ rises) | equal) & lanes
+            gains, below = falls | lanes ^ (level | rises), level >> 1 & lanes
+            rises, falls = level & rises | lanes ^ (below | gains), below & gains
+            levels.append(level)
+        packed = b"".join(bits.to_bytes(size, "little") for bits in (rises, falls, *levels))
+        table = np.frombuffer(packed, np.uint8).reshape(-1, len(own), width // 8)
+        state[1:, own], done = table[:2], done + len(levels)
+        free = table[2:, np.arange(len(own)), last_byte[own]] >> last_bit[own] & 1
+        edits[own] += len(levels) - free.sum(axis=0)
+        spare = allowed[own] - edits[own]
+        own = own[(spare >= 0) & (spare < shorter[own] - done)]
+    return edits <= allowed
+
+
+def _as_bits(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 
-    def as_bits(flags: np.ndarray) -> int:
-        return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 
+def _common_subsequences(line: str, others: list[str]) -> np.ndarray:
+    """The longest one's length with each other, side by side in one integer (Hyyrö, 2004)."""
     chars = Characters.of(others)
     inside = np.ones(len(chars.points), bool)
     inside[chars.bounds[1:] - 1] = False
-    places = {char: as_bits(chars.points == ord(char)) for char in set(line)}
-    unused = columns = as_bits(inside)
+    places = {char: _as_bits(chars.points == ord(char)) for char in set(line)}
+    unused = columns = _as_bits(inside)
     for char in line:
         equal = unused & places[char]
         unused = ((unused + equal) | (unused ^ equal)) & columns

@@ -8,23 +8,36 @@ tenths they all but always do. A small sketch of each line sorts out those that
 from __future__ import annotations
 
 import math
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from lakeladder.llm.arrays import mixed, offsets, owners, ranges, row_hashes, run_bounds
+from pyspark.sql import functions as F
+
+from lakeladder.llm.arrays import (
+    mixed,
+    numbered,
+    offsets,
+    owners,
+    ranges,
+    row_hashes,
+    run_bounds,
+    slices_within,
+)
 from lakeladder.llm.characters import Characters
-from lakeladder.llm.tasks import Batches, map_batches, map_groups, stored
-from lakeladder.session import shuffle_partitions
+from lakeladder.llm.edit_distance import LETTERS, allowed_edits, common_lengths
+from lakeladder.llm.tasks import Batches, map_batches, map_groups
 
 BANDS = [f"band_{number}" for number in range(48)]
-SIGNATURE = ", ".join(["digest long", "sketch binary", *(f"{band} int" for band in BANDS)])
+SIGNATURES = ", ".join(["n_lines long", *(f"{name} binary" for name in ["lines", *BANDS])])
 SKETCH = np.dtype([("length", "<i4"), ("shingle", "<i4"), ("bits", "<u8", 6)])
 
-_SUSPECT = "digest long, sketch binary, bucket long"
-_ENTRY = np.dtype([("key", "<u8"), ("digest", "<i8"), ("sketch", SKETCH)])
+_BLOCK = "shard long, keys binary, lines binary"
+_SUSPECT = "digest long, shingle int, bucket long"
+_LINE = np.dtype([("digest", "<i8"), ("sketch", SKETCH)])
 _HASHES_PER_BAND = 4
 _MULTIPLIERS = mixed(np.arange(_HASHES_PER_BAND * len(BANDS))).astype(np.uint32) | 1
 # Two lines are compared by the shortest shingles that allow for the length of the longer one.
@@ -34,152 +47,201 @@ _LISTED_SHINGLE = 3
 # Two bits of a MinHash differ this often between lines that share three tenths of their shingles.
 _MOST_DIFFERING = 0.7 * 0.75 * len(_MULTIPLIERS)
 _LONGEST_PAIRED_RUN = 48
-_PAIRS_AT_ONCE = 1 << 15
+_PAIRS_AT_ONCE = 1 << 14
+_LINES_ASKING = 64
+_CHARS_IN_CACHE = 1 << 16
+_LINES_PER_ROW = 1 << 10
 _ENTRIES_PER_SHARD = 1 << 18
 _ENTRIES_PER_PASS = 1 << 22
 _FEWEST_BANDS_PER_PASS = 3
 
 
-def signatures(lines: list[str], digests: np.ndarray, similarity: float) -> Batches:
-    """A ``SIGNATURE`` of each line for every shingle length that a similar line may call for."""
-    lengths, shortest = np.array([len(line) for line in lines]), 1
+def signatures(lines: list[str], digests: np.ndarray, similarity: float) -> Iterator[dict]:
+    """Rows of ``SIGNATURES``, with each line for every shingle length that a similar one may have.
+
+    A row holds many lines: their digests and sketches end to end, and their keys for each band.
+    """
+    lengths, shortest = np.array([len(line) for line in lines], np.int64), 1
     for shingle, longest in _LONGEST_LINE_BY_SHINGLE.items():
-        own = np.flatnonzero((lengths <= longest) & (lengths + 1e-9 >= similarity * shortest))
+        fitting = np.flatnonzero((lengths <= longest) & (lengths + 1e-9 >= similarity * shortest))
         shortest = longest + 1
-        if len(own):
-            sketches, bands = _signed([lines[at] for at in own], shingle)
-            known = {"digest": digests[own], "sketch": _packed(sketches)}
-            yield pa.record_batch(known | dict(zip(BANDS, bands)))
+        for own in _in_portions(fitting, lengths):
+            known = np.empty(len(own), _LINE)
+            known["digest"] = digests[own]
+            known["sketch"], bands = _signed([lines[at] for at in own], shingle)
+            keys = {name: band.tobytes() for name, band in zip(BANDS, bands)}
+            yield {"n_lines": len(own), "lines": known.tobytes()} | keys
+
+
+def sketches_of(lines: list[str], shingles: np.ndarray) -> np.ndarray:
+    """Each line's sketch for its length of shingles. A length of zero gives a record of zeros."""
+    lengths, sketches = np.array([len(line) for line in lines]), np.zeros(len(lines), SKETCH)
+    for shingle in _LONGEST_LINE_BY_SHINGLE:
+        for own in _in_portions(np.flatnonzero(shingles == shingle), lengths):
+            sketches[own] = _signed([lines[at] for at in own], shingle)[0]
+    return sketches
 
 
-def suspects(signed: DataFrame, similarity: float) -> DataFrame:
-    """The ``digest`` and ``sketch`` of lines, with each ``bucket`` in which a like one waits.
+def suspects(signed: DataFrame, similarity: float) -> Iterator[DataFrame]:
+    """The ``digest`` and ``shingle`` of stored lines, with each ``bucket`` where a like one waits.
 
-    A large corpus is shuffled a few bands at a time, which bounds the disk and changes no result.
+    They come in parts, once for each band that finds them. A large corpus has only a few bands in
+    a part, so that computing one part at a time bounds the disk. That changes no result.
     """
-    signed, found = stored(signed), []
-    count = signed.count()
-    step = max(_ENTRIES_PER_PASS // max(count, 1), _FEWEST_BANDS_PER_PASS)
+    count = signed.agg(F.sum("n_lines")).first()[0] or 1
+    step = max(_ENTRIES_PER_PASS // count, _FEWEST_BANDS_PER_PASS)
     sift = partial(_sifted, similarity=similarity)
     for bands in (BANDS[start : start + step] for start in range(0, len(BANDS), step)):
-        needed = math.ceil(count * len(bands) / _ENTRIES_PER_SHARD)
-        shards = max(needed, shuffle_partitions(signed.sparkSession))
-        deal = partial(_dealt, bands=bands, shards=shards)
-        own = signed.select("digest", "sketch", *bands)
-        blocks = map_batches(own, deal, "shard long, entries binary")
-        found.append(stored(map_groups(blocks, ["shard"], sift, _SUSPECT).distinct()))
-    return reduce(DataFrame.union, found).distinct()
+        deal = partial(_dealt, bands=bands, parts=math.ceil(count / _ENTRIES_PER_SHARD))
+        blocks = map_batches(signed.select("lines", *bands), deal, _BLOCK)
+        yield map_groups(blocks, ["shard"], sift, _SUSPECT)
 
 
 def may_be_similar(left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
-    """Which pairs of sketches are worth an edit distance. Of short lines, every similar pair is."""
-    allowed = (1 - similarity) * np.maximum(left["length"], right["length"]) + 1e-9
-    possible = np.abs(left["length"] - right["length"]) <= allowed
-    ours, theirs = (np.moveaxis(side["bits"], -1, 0) for side in (left, right))
-    listed, alike = left["shingle"] <= _LISTED_SHINGLE, np.zeros_like(possible)
-    if listed.any():
-        # An edit takes away one character and two pairs of them at most.
-        alike |= listed & (_lacking(ours[:2], theirs[:2]) <= allowed)
-        alike &= _lacking(ours[2:], theirs[2:]) <= 2 * np.floor(allowed)
-    if not listed.all():
-        unlike = ((ours[at] ^ theirs[at]) | (ours[at + 3] ^ theirs[at + 3]) for at in range(3))
-        alike |= ~listed & (sum(map(np.bitwise_count, unlike)) <= _MOST_DIFFERING)
-    return possible & alike
+    """Which pairs of sketches are worth an edit distance. Of short lines, every similar pair is.
+
+    The two sides broadcast, and all their sketches are for one length of shingles.
+    """
+    ours, theirs = left["length"], right["length"]
+    our_share, their_share = _least_shared(ours, similarity), _least_shared(theirs, similarity)
+    if (left["shingle"] <= _LISTED_SHINGLE).all():
+        common = common_lengths(left["bits"].view(np.uint8), right["bits"].view(np.uint8))
+        return (common >= our_share) & (common >= their_share)
+    own, other = (np.rollaxis(side["bits"], -1).copy() for side in (left, right))
+    differing = np.uint8(0)
+    for at in range(3):
+        unlike = own[at] ^ other[at]
+        unlike |= own[at + 3] ^ other[at + 3]
+        differing += np.bitwise_count(unlike)
+    alike = differing <= int(_MOST_DIFFERING)
+    return alike & (ours >= their_share) & (theirs >= our_share) if alike.any() else alike
+
+
+def _least_shared(lengths: np.ndarray, similarity: float) -> np.ndarray:
+    """How many characters of lines this long the allowed edits leave alone."""
+    return lengths - allowed_edits(lengths, similarity)
 
 
-def unpacked(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    """The records in a column of bytes, end to end. A null gives one record of zeros."""
-    return np.frombuffer(b"".join(column.fill_null(bytes(dtype.itemsize)).to_pylist()), dtype)
+def _in_portions(places: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    sizes = np.maximum(lengths[places], _CHARS_IN_CACHE // _LINES_PER_ROW)
+    return (places[some] for some in slices_within(sizes, _CHARS_IN_CACHE))
 
 
-def _packed(records: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
-    bounds = np.arange(len(records) + 1) if bounds is None else bounds
-    buffers = map(pa.py_buffer, [(bounds * records.itemsize).astype(np.int32), records.tobytes()])
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
+def _unpacked(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """The records in a column of bytes, end to end."""
+    return np.frombuffer(b"".join(block.as_buffer() for block in column), dtype)
 
 
-def _lacking(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """The most bits that either side has and the other has not."""
-    own, other, both = (sum(map(np.bitwise_count, bits)) for bits in (ours, theirs, ours & theirs))
-    return np.maximum(own, other) - both
+def _packed(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [(bounds * records.itemsize).astype(np.int32), records.view(np.uint8)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)])
 
 
 def _signed(lines: list[str], shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """The lines' sketches, and by band their keys."""
     chars = Characters.of([f" {line} " for line in lines])
     sizes = np.diff(chars.bounds) - 1
-
-    def shingles(length: int) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.maximum(sizes - length + 1, 1)
-        starts = ranges(chars.bounds[:-1], counts)
-        ends = starts + np.minimum(sizes, length).repeat(counts)
-        return chars.hashes(starts, ends).astype(np.uint32), offsets(counts)
-
-    hashes, bounds = shingles(shingle)
-    least = mixed(np.stack([np.minimum.reduceat(hashes * by, bounds[:-1]) for by in _MULTIPLIERS]))
+    counts = np.maximum(sizes - shingle + 1, 1)
+    hashes, firsts = chars.window_hashes(shingle).astype(np.uint32), offsets(counts)[:-1]
+    least, permuted = np.empty((len(_MULTIPLIERS), len(lines)), np.uint32), np.empty_like(hashes)
+    for own, by in zip(least, _MULTIPLIERS):
+        np.minimum.reduceat(np.multiply(hashes, by, out=permuted), firsts, out=own)
+    least = mixed(least)
+
+    sketches = np.zeros(len(lines), SKETCH)
+    sketches["length"], sketches["shingle"] = sizes - 2, shingle
+    content = sketches["bits"].view(np.uint8)
     if shingle <= _LISTED_SHINGLE:
-        counts = np.bincount(owners(chars.bounds) * 32 + chars.points % 32, None, 32 * len(lines))
-        pairs, (hashes, bounds) = np.zeros((len(lines), 256), bool), shingles(2)
-        pairs[owners(bounds), hashes % 256] = True
-        flags = [(counts[:, None] > np.arange(4)).reshape(len(lines), -1), pairs]
+        points = chars.points[ranges(chars.bounds[:-1] + 1, sizes - 2)]
+        # Characters that fold into one letter can only make two lines look more alike.
+        content[np.arange(content.shape[1]) < sizes[:, None] - 2] = points % LETTERS + 1
     else:
-        flags = [least.T & bit > 0 for bit in (1, 2)]
-    sketches = np.empty(len(lines), SKETCH)
-    sketches["length"], sketches["shingle"] = sizes - 2, shingle
-    sketches["bits"] = np.packbits(np.hstack(flags)).view(np.uint64).reshape(len(lines), -1)
+        low = least.astype(np.uint8).T
+        content[:] = np.packbits(np.hstack([low & 1, low & 2])).reshape(len(lines), -1)
     return sketches, row_hashes(least.reshape(_HASHES_PER_BAND, len(BANDS), -1)).astype(np.int32)
 
 
-def _dealt(batches: Batches, bands: list[str], shards: int) -> Batches:
-    """An entry for each line and band, in one block for each ``shard``."""
+def _dealt(batches: Batches, bands: list[str], parts: int) -> Batches:
+    """The lines with their keys, in one block for each of the ``parts`` shards of every band."""
     for batch in batches:
-        entries = np.empty((len(bands), batch.num_rows), _ENTRY)
-        entries["digest"] = batch["digest"].to_numpy()
-        entries["sketch"] = sketches = unpacked(batch["sketch"], SKETCH)
-        for own, band in zip(entries, bands):
-            table = sketches["shingle"] * len(BANDS) + BANDS.index(band)
-            own["key"] = row_hashes([table, batch[band].to_numpy()])
-        shard = (entries["key"].ravel() % shards).astype(np.min_scalar_type(shards))
-        order = np.argsort(shard, kind="stable")
-        bounds = run_bounds(shard[order])
-        numbers = shard[order[bounds[:-1]]].astype(np.int64)
-        yield pa.record_batch({"shard": numbers, "entries": _packed(entries.take(order), bounds)})
+        counts = pc.binary_length(batch["lines"]).to_numpy() // _LINE.itemsize
+        for rows in (batch[some] for some in slices_within(counts, _ENTRIES_PER_SHARD)):
+            lines = _unpacked(rows["lines"], _LINE)
+            for number, band in enumerate(bands):
+                keys = _unpacked(rows[band], np.uint32)
+                part = (keys % parts).astype(np.min_scalar_type(parts))
+                order = np.argsort(part, kind="stable")
+                bounds = run_bounds(part[order])
+                blocks = {
+                    "shard": part[order[bounds[:-1]]].astype(np.int64) + number * parts,
+                    "keys": _packed(keys[order], bounds),
+                    "lines": _packed(lines.take(order), bounds),
+                }
+                yield pa.record_batch(blocks)
 
 
 def _sifted(blocks: pa.Table, similarity: float) -> pa.Table:
-    """The entries that share their key with a like one.
+    """The lines that share their key in one band with a like one.
 
     A bucket is named after its least member, so those of one family merge across the bands.
     """
-    entries = unpacked(blocks["entries"], _ENTRY)
-    order = np.argsort(entries["key"])
-    sizes = np.diff(run_bounds(entries["key"][order]))
-    entries = entries.take(order[(sizes > 1).repeat(sizes)])
-    _, distinct = np.unique(row_hashes([entries["key"], entries["digest"]]), return_index=True)
-    entries = entries.take(np.sort(distinct))
-    entries = entries[_has_like(entries["sketch"].copy(), run_bounds(entries["key"]), similarity)]
-    bounds = run_bounds(entries["key"])
-    members = row_hashes([entries["sketch"]["shingle"], entries["digest"]])
-    buckets = np.minimum.reduceat(members, bounds[:-1]).view(np.int64).repeat(np.diff(bounds))
-    known = {"digest": entries["digest"].copy(), "sketch": _packed(entries["sketch"])}
-    return pa.table(known | {"bucket": buckets})
+    keys = _unpacked(blocks["keys"], np.uint32).astype(np.uint64)
+    placed = np.sort(keys << 32 | np.arange(len(keys), dtype=np.uint64))
+    sizes = np.diff(run_bounds(placed >> 32))
+    placed = placed[(sizes > 1).repeat(sizes)]
+    lines = _unpacked(blocks["lines"], _LINE).take(placed.astype(np.uint32))
+    ranks = placed >> 32 << 32 | lines["sketch"]["length"].astype(np.uint64)
+    shingles, digests, found = lines["sketch"]["shingle"].copy(), lines["digest"].copy(), []
+    for shingle in _LONGEST_LINE_BY_SHINGLE:
+        own = np.flatnonzero(shingles == shingle)
+        own = own[numbered(digests[own])[1]]
+        own = own[np.argsort(ranks[own], kind="stable")]
+        sketches, runs = lines.take(own)["sketch"].copy(), run_bounds(ranks[own] >> 32)
+        own = own[_has_like(sketches, runs, similarity)]
+        bounds, members = run_bounds(ranks[own] >> 32), row_hashes([shingles[own], digests[own]])
+        buckets = np.minimum.reduceat(members, bounds[:-1]).view(np.int64).repeat(np.diff(bounds))
+        columns = {"digest": digests[own], "shingle": shingles[own], "bucket": buckets}
+        found.append(pa.table(columns))
+    return pa.concat_tables(found).combine_chunks()
 
 
 def _has_like(sketches: np.ndarray, bounds: np.ndarray, similarity: float) -> np.ndarray:
-    """Which sketches have a like one in their run. In long runs, those known to do not search."""
-    found, sizes = np.zeros(len(sketches), bool), np.diff(bounds)
-    ends, is_long = bounds[1:].repeat(sizes), sizes > _LONGEST_PAIRED_RUN
-    left = np.flatnonzero(~is_long.repeat(sizes))
-    for gap in range(1, sizes[~is_long].max(initial=0)):
-        left = left[left + gap < ends[left]]
-        alike = left[may_be_similar(sketches.take(left), sketches.take(left + gap), similarity)]
-        found[alike] = found[alike + gap] = True
-    for first, beyond in zip(bounds[:-1][is_long], bounds[1:][is_long]):
-        run, known = sketches[first:beyond], found[first:beyond]
-        step = _PAIRS_AT_ONCE // len(run) + 1
-        for start in range(0, len(run), step):
-            if len(asking := start + np.flatnonzero(~known[start : start + step])):
-                alike = may_be_similar(run.take(asking)[:, None], run[None], similarity)
-                alike[np.arange(len(asking)), asking] = False
-                known[asking[alike.any(axis=1)]] = known[alike.any(axis=0)] = True
+    """Which sketches have a like one in their run, which is sorted by length.
+
+    Each meets only the later ones that are not too long for it. In long runs, two that are both
+    known to have a like one do not meet.
+    """
+    found, sizes, lengths = np.zeros(len(sketches), bool), np.diff(bounds), sketches["length"]
+    runs, is_long = owners(bounds) << 32, sizes > _LONGEST_PAIRED_RUN
+    ends = np.searchsorted(runs | _least_shared(lengths, similarity), runs | lengths, "right")
+    paired = np.flatnonzero(~is_long.repeat(sizes))
+    for left, right in pairs_up_to(paired, ends[paired]):
+        alike = may_be_similar(sketches.take(left), sketches.take(right), similarity)
+        found[left[alike]] = found[right[alike]] = True
+
+    def meet(left: np.ndarray, others: np.ndarray) -> None:
+        step, ours = _PAIRS_AT_ONCE // len(left), sketches.take(left)[:, None]
+        for right in (others[start : start + step] for start in range(0, len(others), step)):
+            alike = may_be_similar(ours, sketches.take(right), similarity)
+            rows, columns = np.divmod(np.flatnonzero(alike), len(right))
+            apart = left[rows] != right[columns]
+            found[left[rows[apart]]] = found[right[columns[apart]]] = True
+
+    for first, beyond in zip(bounds[:-1][is_long].tolist(), bounds[1:][is_long].tolist()):
+        for start in range(first, beyond, _LINES_ASKING):
+            asking = np.arange(start, min(start + _LINES_ASKING, beyond))
+            known, end = found[asking], ends[asking[-1]]
+            if 2 * np.count_nonzero(known) > len(known):
+                meet(asking[known], start + np.flatnonzero(~found[start:end]))
+                asking = asking[~known]
+            if len(asking):
+                meet(asking, np.arange(start, end))
     return found
+
+
+def pairs_up_to(places: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each place paired with those after it and before its end, a bounded number at a time."""
+    counts = ends - places - 1
+    for some in slices_within(counts, _PAIRS_AT_ONCE):
+        if counts[some].any():
+            yield places[some].repeat(counts[some]), ranges(places[some] + 1, counts[some])
