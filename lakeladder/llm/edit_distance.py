@@ -20,6 +20,10 @@ _CHARS_AT_ONCE = 1 << 16
 _CELLS_AT_ONCE = 1 << 20
 # From these lengths on, a pair is first aligned quickly, first tried in a narrow band, left alone.
 _ALIGNED_LENGTH, _NARROWED_LENGTH, _LONE_LENGTH = 256, 2048, 1 << 15
+# A strip of the table has a bit for each row, and leaves the word's highest for the carry.
+_STRIP = 63
+_FEWEST_IN_STRIP, _MOST_IN_STRIP = 192, 1 << 13
+_CHARS_IN_STRIPS = 1 << 22
 
 
 def allowed_edits(lengths: np.ndarray, similarity: float) -> np.ndarray:
@@ -49,6 +53,25 @@ def similar_pairs(pairs: list[tuple[str, str]], similarity: float) -> np.ndarray
     return found
 
 
+def may_align(lines: list[str], pairs: np.ndarray, similarity: float) -> np.ndarray:
+    """Which pairs of line numbers are worth an edit distance. Every similar pair is.
+
+    Lines that share a passage and little else pass any count of characters or shingles. Their
+    longest common subsequence tells them apart, and is cheap where there are many such pairs.
+    """
+    lengths = np.array([len(line) for line in lines], np.int64)[pairs]
+    pairs, longer = np.where(lengths[0] <= lengths[1], pairs, pairs[::-1]), lengths.max(axis=0)
+    possible, order, scales = np.ones(len(longer), bool), np.argsort(longer), np.frexp(longer)[1]
+    sizes = np.maximum(longer, _CHARS_IN_STRIPS // _MOST_IN_STRIP)
+    for alike in (order[scales[order] == scale] for scale in np.unique(scales)):
+        for own in np.array_split(alike, sizes[alike].sum() // _CHARS_IN_STRIPS + 1):
+            if len(own) >= _FEWEST_IN_STRIP:
+                used, numbers = np.unique(pairs[:, own].ravel(), return_inverse=True)
+                chars = Characters.of([lines[at] for at in used.tolist()])
+                possible[own] = _have_long_subsequence(chars, *numbers.reshape(2, -1), similarity)
+    return possible
+
+
 def similar_among(line: str, others: list[str], similarity: float) -> list[int]:
     """The places of the others that are similar to the line.
 
@@ -165,6 +188,69 @@ def _within_band(pairs: list[list[str]], reach: np.ndarray, allowed: np.ndarray)
     return edits <= allowed
 
 
+def _have_long_subsequence(
+    chars: Characters, short: np.ndarray, long: np.ndarray, similarity: float
+) -> np.ndarray:
+    """False for pairs whose common subsequences leave out more than the allowed edits can.
+
+    The table is filled in strips of the shorter line's characters, on the diagonals that those
+    edits can reach. A pair leaves once it is settled, and the last few are left open.
+    """
+    lengths = np.diff(chars.bounds) - 1
+    letters = np.pad((chars.points % LETTERS + 1).astype(np.uint8), (0, lengths.max() + _STRIP))
+
+    def spelled(lines: np.ndarray, start: int, stop: int) -> np.ndarray:
+        found = sliding_window_view(letters, stop - start)[chars.bounds[lines] + start]
+        ending = np.flatnonzero(lengths[lines] < stop)
+        found[ending] *= np.arange(start, stop) < lengths[lines[ending], None]
+        return found.T.copy()
+
+    surplus = lengths[long] - lengths[short]
+    spare = allowed_edits(lengths[long], similarity) - surplus
+    behind, own = spare // 2, np.flatnonzero((spare >= 0) & (spare < lengths[short]))
+    top, start, carries = 0, 0, np.zeros((0, len(own)), np.uint8)
+    while len(own) >= _FEWEST_IN_STRIP:
+        passed = max(top - behind[own].max(), 0) - start
+        start += passed
+        stop = np.minimum(top + _STRIP + surplus[own] + behind[own], lengths[long[own]]).max()
+        carries = carries[passed:][: stop - start]
+        carries = np.pad(carries, [(0, stop - start - len(carries)), (0, 0)])
+        distinct, numbers = np.unique(short[own], return_inverse=True)
+        rows, columns = spelled(distinct, top, top + _STRIP), spelled(long[own], start, stop)
+        common = _fill_strip(rows, numbers, columns, carries)
+        spare[own] -= np.minimum(lengths[short[own]] - top, _STRIP) - common
+        top += _STRIP
+        is_open = (spare[own] >= 0) & (spare[own] < lengths[short[own]] - top)
+        own, carries = own[is_open], carries.compress(is_open, axis=1)
+    return spare >= 0
+
+
+def _fill_strip(
+    rows: np.ndarray, numbers: np.ndarray, columns: np.ndarray, carries: np.ndarray
+) -> np.ndarray:
+    """What a strip adds to each pair's common subsequence. ``carries`` become those for the next.
+
+    Letters run along the first axes. ``numbers`` tell which line of ``rows`` each pair has.
+    """
+    firsts = np.arange(rows.shape[1]) * (LETTERS + 1)
+    places = np.zeros(len(firsts) * (LETTERS + 1), np.int64)
+    for bit, letters in enumerate(rows):
+        places[firsts + letters] |= 1 << bit
+    places[firsts] = 0
+    firsts, strip = firsts[numbers], np.int64((1 << _STRIP) - 1)
+    unused = np.full(len(numbers), strip)
+    for letters, carry in zip(columns, carries):
+        equal = places.take(firsts + letters, mode="clip")
+        equal &= unused
+        carried = unused + equal
+        carried += carry
+        np.less(carried, 0, out=carry.view(bool))
+        unused ^= equal
+        unused |= carried
+        unused &= strip
+    return _STRIP - np.bitwise_count(unused)
+
+
 def _as_bits(flags: np.ndarray) -> int:
     return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 

@@ -1,7 +1,8 @@
 """Verifying, in one task, the lines that a search has brought together in buckets.
 
 Pairs from many buckets are verified at once. Those that are connected already are not verified at
-all, so a family of near copies takes about one edit distance for each member.
+all, so a family of near copies takes about one edit distance for each member. Lines that only share
+a passage never connect, so where most pairs fail, a cheaper bound goes first.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from lakeladder.llm import line_bands
 from lakeladder.llm.arrays import merged, owners, row_hashes, run_bounds, slices_within
 from lakeladder.llm.bk_trees import hamming
 from lakeladder.llm.characters import Characters
-from lakeladder.llm.edit_distance import allowed_edits, similar_pairs
+from lakeladder.llm.edit_distance import allowed_edits, may_align, similar_pairs
 
 _LARGEST_PAIRED_BUCKET = 48
 _SKETCHED_AT_ONCE = 1 << 15
@@ -54,7 +55,7 @@ class _Search:
         self._counts = np.vstack([_counted(lines[some]) for some in portions])
         nodes = members["node"].to_numpy()
         _, firsts, numbers = np.unique(nodes, return_index=True, return_inverse=True)
-        self.groups = firsts[numbers]
+        self.groups, self._mostly_failing = firsts[numbers], False
 
     def close_pairs(self) -> Iterator[np.ndarray]:
         """The close pairs of each bucket, less some that are in one group by the time they come."""
@@ -91,10 +92,18 @@ class _Search:
             now[order] = np.arange(len(order)) - bounds[:-1].repeat(np.diff(bounds)) < tries
             portions = np.array_split(pairs[:, now], now.sum() // _BOUNDED_AT_ONCE + 1, axis=1)
             tried = np.hstack([some[:, self._share_enough(*some)] for some in portions])
-            texts = [(self._lines[left], self._lines[right]) for left, right in tried.T.tolist()]
-            self.groups = merged(self.groups, *tried[:, similar_pairs(texts, self._similarity)])
+            self.groups = merged(self.groups, *self._similar(tried))
             pairs, tries = self._apart(pairs[:, ~now]), 8 * tries
 
+    def _similar(self, pairs: np.ndarray) -> np.ndarray:
+        count = pairs.shape[1]
+        if self._mostly_failing:
+            pairs = pairs[:, may_align(self._lines, pairs, self._similarity)]
+        texts = [(self._lines[left], self._lines[right]) for left, right in pairs.T.tolist()]
+        pairs = pairs[:, similar_pairs(texts, self._similarity)]
+        self._mostly_failing = 2 * pairs.shape[1] <= count
+        return pairs
+
     def _apart(self, pairs: np.ndarray) -> np.ndarray:
         return pairs[:, self.groups[pairs[0]] != self.groups[pairs[1]]]
 

@@ -28,6 +28,9 @@ _LONGEST_SHAPE_GRAM = 4
 _MIN_PER_FOLD = 2
 _MAX_EPOCHS = 50
 _TOLERANCE = 0.05
+# A row is copied several times on its way out of Spark, so the model travels in small ones.
+_MODEL_PARTS = 32
+_MODEL_PART = "part int, ratios binary, weights binary, bias double, slope double, intercept double"
 
 
 @dataclass(frozen=True)
@@ -65,12 +68,13 @@ def fit_quality_model(
     schema = "label int, weight double, fold int, draw long, features binary"
     shuffled = map_batches(examples, _with_features, schema).repartition(1)
     solve = partial(_solve, max_ngrams=max_ngrams, cost=cost)
-    schema = "ratios binary, weights binary, bias double, slope double, intercept double"
-    fit = map_batches(shuffled.sortWithinPartitions("draw", "label"), solve, schema).first()
+    parts = map_batches(shuffled.sortWithinPartitions("draw", "label"), solve, _MODEL_PART)
+    arrays, fit = np.zeros((2, _MODEL_PARTS, FEATURES // _MODEL_PARTS), np.float32), None
+    for fit in parts.repartition(_MODEL_PARTS).toLocalIterator():
+        arrays[:, fit.part] = [np.frombuffer(own, np.float32) for own in (fit.ratios, fit.weights)]
     if fit is None:
         return fit_support_vectors([], np.zeros(0, int), cost)
-    ratios, weights = (np.frombuffer(values, np.float32) for values in (fit.ratios, fit.weights))
-    return QualityModel(ratios, weights, fit.bias, Sigmoid(fit.slope, fit.intercept))
+    return QualityModel(*arrays.reshape(2, -1), fit.bias, Sigmoid(fit.slope, fit.intercept))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -180,6 +184,8 @@ def _solve(batches: Batches, max_ngrams: int, cost: float) -> Batches:
             scorer = fit_support_vectors([sets[at] for at in rest], labels[rest], cost)
         for at in np.flatnonzero(folds == fold):
             (margins[at],) = scorer.margins(sets[at], np.array([0, len(sets[at])]))
-    arrays = {"ratios": model.ratios.tobytes(), "weights": model.weights.tobytes()}
+    arrays = {name: np.split(getattr(model, name), _MODEL_PARTS) for name in ("ratios", "weights")}
     numbers = {"bias": model.bias, **vars(Sigmoid.fit(margins, labels, weights))}
-    yield pa.RecordBatch.from_pylist([arrays | numbers])
+    for part in range(_MODEL_PARTS):
+        own = {name: values[part].tobytes() for name, values in arrays.items()}
+        yield pa.RecordBatch.from_pylist([{"part": np.int32(part)} | own | numbers])

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lakeladder.llm import line_bands, line_dedup, queries
+from lakeladder.llm import edit_distance, line_bands, line_dedup, line_links, queries
 from lakeladder.llm.edit_distance import is_similar, levenshtein, similar_among
 from lakeladder.llm.line_dedup import (
     dedup_lines,
@@ -68,6 +68,44 @@ def test_sifting_lines_together_loses_no_similar_one(lines, similarity):
     assert similar_among(lines[-1], lines, similarity) == expected
 
 
+@pytest.mark.parametrize("similarity", [0, 0.5, 0.8, 0.95, 1])
+@pytest.mark.parametrize("fewest", [1, 192])
+def test_pairs_at_the_edge_of_the_allowed_edits_are_judged_exactly(monkeypatch, fewest, similarity):
+    monkeypatch.setattr(edit_distance, "_FEWEST_IN_STRIP", fewest)
+    # Lines and their corrupted copies are made up for the test.
+    draw, texts = random.Random(0), []
+    for _ in range(1500):
+        alphabet = draw.choice(["ab", "abcdefghijklmnop é漢"])
+        line = draw.choices(alphabet, k=draw.choice([0, 63, 126, *draw.sample(range(400), 5)]))
+        copy, edits = line.copy(), int((1 - similarity) * len(line)) + draw.randint(-1, 2)
+        ways = draw.choices([(0, "#"), (1, "#"), (1, "")], k=2)
+        spots = draw.choices([0, 0.5, 1, None], k=2)
+        for (cut, new), spot in draw.choices([*zip(ways, spots)], k=edits):
+            at = int((draw.random() if spot is None else spot) * max(len(copy) - cut, 0))
+            copy[at : at + cut] = new
+        texts.append(("".join(line), "".join(copy)))
+    expected = [levenshtein(*own) <= (1 - similarity) * max(map(len, own)) + 1e-9 for own in texts]
+    lines, pairs = [line for own in texts for line in own], np.arange(3000).reshape(-1, 2).T
+    assert edit_distance.may_align(lines, pairs, similarity)[expected].all()
+    assert edit_distance.similar_pairs(texts, similarity).tolist() == expected
+
+
+def test_lines_that_only_share_a_passage_take_few_edit_distances(monkeypatch):
+    passage, counts = prose(0, 60), []
+    lines = [f"{prose(at, at % 40)} {passage} {prose(500 + at, 40 - at % 40)}" for at in range(400)]
+    lines += [edited(line, at, 8) for at, line in enumerate(lines[:50])]
+
+    def counting(texts, similarity):
+        counts.append(len(texts))
+        return edit_distance.similar_pairs(texts, similarity)
+
+    monkeypatch.setattr(line_links, "similar_pairs", counting)
+    members = [{"node": at, "fingerprint": 0, "bucket": 0, "shingle": 5} for at in range(450)]
+    groups = line_links.linked_lines(pa.Table.from_pylist(members), lines, 6, 0.8)
+    assert groups.tolist() == [*range(400), *range(50)]
+    assert sum(counts) < 10 * len(lines)
+
+
 def test_the_job_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows = [(doc["doc_id"], doc["text"]) for doc in table(folder, "documents")]

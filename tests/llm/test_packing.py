@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from lakeladder.llm import queries
 from lakeladder.llm.packing import pack_by_mixture
 from lakeladder.llm.round_robin import UNIT, NestedRoundRobin, RoundRobin, quanta_for
-from lakeladder.llm.tokenizing import Encoder, tokenizer_path
+from lakeladder.llm.tokenizing import Encoder, shared_encoder, tokenizer_path
 from tests.llm.corpus import DOCS, ODD_ROWS, prose, table, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -160,6 +160,13 @@ def test_a_tiny_source_is_spread_over_more_tasks_than_it_has_tokens(spark, token
     assert np.diff(holding) == pytest.approx([len(windows) / 4] * 3, abs=1.5)
 
 
+def test_only_tasks_load_the_tokenizer(spark, tokenizer_file, ids_of):
+    shared_encoder.cache_clear()
+    windows = pack_by_mixture(frame(spark, SOURCED, [(1, "a b c", "web")]), tokenizer_file)
+    assert [row.n_tokens for row in windows.collect()] == [len(ids_of("a b c"))]
+    assert shared_encoder.cache_info().currsize == 0
+
+
 def test_negative_weights_are_refused(spark, tokenizer_file):
     with pytest.raises(ValueError, match="weights"):
         pack_by_mixture(frame(spark, SOURCED), tokenizer_file, {"a": -1})

@@ -1,9 +1,10 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lakeladder.llm import queries
+from lakeladder.llm import quality, queries
 from lakeladder.llm.examples import Sigmoid, labelled_texts
 from lakeladder.llm.quality import (
     drop_low_quality,
@@ -75,6 +76,19 @@ def test_the_sample_is_bounded_and_keeps_the_rare_label(spark):
     assert sum(row.weight for row in sample) == pytest.approx(990, rel=0.4)
 
 
+def test_the_model_leaves_its_task_whole_and_in_small_rows():
+    sets = [np.array(own, np.uint32) for own in ([0, 70_000], [5, quality.FEATURES - 1])]
+    examples = [
+        {"label": label, "weight": 1.0, "fold": 0, "features": own.tobytes()}
+        for label, own in enumerate(sets)
+    ]
+    parts = list(quality._solve([pa.RecordBatch.from_pylist(examples)], 100, 1.0))
+    assert max(part.nbytes for part in parts) < 1 << 20
+    model, rows = fit_support_vectors(sets, np.arange(2), 1.0), pa.Table.from_batches(parts)
+    assert b"".join(rows["ratios"].to_pylist()) == model.ratios.tobytes()
+    assert b"".join(rows["weights"].to_pylist()) == model.weights.tobytes()
+
+
 def test_calibration_recovers_a_known_curve():
     draw = np.random.default_rng(0)
     evidence = draw.normal(size=20_000)
