@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lakeladder import session
 from lakeladder.llm import edit_distance, line_bands, line_dedup, line_links, queries
 from lakeladder.llm.edit_distance import is_similar, levenshtein, similar_among
 from lakeladder.llm.line_dedup import (
@@ -159,6 +160,16 @@ def test_most_lines_stay_close_to_themselves_with_a_typing_error(words, recall):
     assert sum(close) / len(close) >= recall
 
 
+def test_signatures_do_not_stay_in_the_shared_folder(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "SHARED_FOLDER_SETTING", "lakeladder.test.shared")
+    (earlier := tmp_path / "rows-of-an-earlier-run").write_text("kept")
+    rows = [(at, "\n".join(prose(100 * at + no, 12) for no in range(100))) for at in range(50)]
+    with session.configured(spark, {session.SHARED_FOLDER_SETTING: str(tmp_path)}):
+        assert_rows(dedup_lines(frame(spark, DOCS, rows)), [(*row, 100, 0) for row in rows])
+    bytes_per_line = sum(own.stat().st_size for own in tmp_path.rglob("*.parquet")) / 5000
+    assert 0 < bytes_per_line < 64 and earlier.read_text() == "kept"
+
+
 def test_odd_rows_keep_their_texts_and_come_back_once(spark):
     lines = [(*row, 0 if row[1] is None else row[1].count("\n") + 1, 0) for row in set(ODD_ROWS)]
     assert_rows(dedup_lines(odd_docs(spark)), lines)
