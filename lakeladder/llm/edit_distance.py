@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from lakeladder.llm.arrays import slices_within, sums
+from lakeladder.llm.arrays import mixed, offsets, owners, ranges, slices_within, sums
 from lakeladder.llm.characters import Characters
 
 LETTERS = 63
@@ -16,10 +16,11 @@ LETTERS = 63
 _LEAP = 40
 _ANCHOR = 8
 _ANCHOR_REACH = 48
+_ANCHOR_BITS, _ANCHOR_MULTIPLIER = 18, mixed(np.zeros(1)) | 1
 _CHARS_AT_ONCE = 1 << 16
 _CELLS_AT_ONCE = 1 << 20
-# From these lengths on, a pair is first aligned quickly, first tried in a narrow band, left alone.
-_ALIGNED_LENGTH, _NARROWED_LENGTH, _LONE_LENGTH = 256, 2048, 1 << 15
+# From these lengths on, a pair is first tried in a narrow band, and is worked out alone.
+_NARROWED_LENGTH, _LONE_LENGTH = 2048, 1 << 15
 # A strip of the table has a bit for each row, and leaves the word's highest for the carry.
 _STRIP = 63
 _FEWEST_IN_STRIP, _MOST_IN_STRIP = 192, 1 << 13
@@ -37,11 +38,14 @@ def similar_pairs(pairs: list[tuple[str, str]], similarity: float) -> np.ndarray
     shorter, longer = (np.array([len(pair[side]) for pair in pairs], np.int64) for side in (0, 1))
     allowed, found = allowed_edits(longer, similarity), np.zeros(len(pairs), bool)
     possible = longer - shorter <= allowed
-    for at in np.flatnonzero(possible & (longer >= _ALIGNED_LENGTH)).tolist():
+    for at in np.flatnonzero(possible & (longer >= _NARROWED_LENGTH)).tolist():
         if longer[at] >= _LONE_LENGTH:
             found[at] = possible[at] = bool(similar_among(pairs[at][0], pairs[at][1:], similarity))
         else:
             found[at] = sum(max(map(len, gap)) for gap in _unshared(*pairs[at])) <= allowed[at]
+    waiting = np.flatnonzero(possible & ~found)
+    for own in (waiting[some] for some in slices_within(longer[waiting] + 1, _CHARS_AT_ONCE)):
+        found[own] = _aligned_edits([pairs[at] for at in own]) <= allowed[own]
     narrow = np.minimum(longer - shorter + 2 * np.sqrt(longer).astype(np.int64), allowed)
     scales = np.frexp(longer)[1]
     for tried, reach in ((longer >= _NARROWED_LENGTH, narrow), (True, allowed)):
@@ -144,6 +148,53 @@ def common_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count(~unused)
 
 
+def _aligned_edits(pairs: list[list[str]]) -> np.ndarray:
+    """The edits of one alignment of each pair, so never fewer than its distance.
+
+    Both strings are cut at their anchors, and the pieces are compared character by character.
+    """
+    left, right = (Characters.of(side) for side in zip(*pairs))
+    cuts = _anchors(left, right)
+    sizes = np.diff(cuts)
+    compared = sizes.min(axis=0)
+    ours = ranges(cuts[0, :-1], compared)
+    theirs = ours + (cuts[1] - cuts[0])[:-1].repeat(compared)
+    unlike = ours[left.points.take(ours) != right.points.take(theirs)]
+    surplus = sums(np.ptp(sizes, axis=0), np.searchsorted(cuts[0], left.bounds), np.int64)
+    return surplus + np.diff(np.searchsorted(unlike, left.bounds))
+
+
+def _anchors(left: Characters, right: Characters) -> np.ndarray:
+    """Rising places on both sides: the bounds of each pair, and where it falls into step again."""
+    ours, theirs = _anchor_slots(left), _anchor_slots(right)
+    slots = np.zeros(1 << _ANCHOR_BITS, np.min_scalar_type(len(theirs)))
+    slots[theirs] = np.arange(len(theirs), dtype=slots.dtype)
+    shifts = slots.take(ours) - np.arange(len(ours))
+    steady = shifts[:-1] == shifts[1:]
+    starting = np.pad(steady[1:] > steady[:-1], (1, 2))
+    starting[left.bounds] = True
+    places = np.flatnonzero(starting)
+    pair = np.searchsorted(left.bounds, places, "right") - 1
+    is_bound = places == left.bounds[pair]
+    partners = np.where(is_bound, right.bounds[pair], places + shifts.take(places, mode="clip"))
+    own = np.flatnonzero(np.searchsorted(right.bounds, partners, "right") - 1 == pair)
+    # A stretch that occurs twice may point to the wrong one, far off the way of its neighbours.
+    for reach in (_ANCHOR_REACH, _ANCHOR_REACH, 2 * _ANCHOR):
+        shifts = (partners - places)[own]
+        own = own[is_bound[own] | (np.diff(shifts, prepend=0) != 0)]
+        steps = np.diff((partners - places)[own])
+        detours = np.pad(abs(steps[:-1]) + abs(steps[1:]) - abs(steps[:-1] + steps[1:]), 1)
+        own = own[is_bound[own] | (detours <= reach)]
+    return np.stack([places[own], np.maximum.accumulate(partners[own])])
+
+
+def _anchor_slots(chars: Characters) -> np.ndarray:
+    """A short hash of the eight characters from each place on, and of their text's number."""
+    letters = np.pad(chars.points.astype(np.uint8), (0, 7))
+    hashes = sliding_window_view(letters, 8).view(np.int64)[:, 0] + owners(chars.bounds)
+    return (hashes.view(np.uint64) * _ANCHOR_MULTIPLIER >> 64 - _ANCHOR_BITS).view(np.int64)
+
+
 def _within_band(pairs: list[list[str]], reach: np.ndarray, allowed: np.ndarray) -> np.ndarray:
     """Which shorter and longer strings align in the allowed edits, straying by ``reach`` at most.
 
@@ -160,7 +211,9 @@ def _within_band(pairs: list[list[str]], reach: np.ndarray, allowed: np.ndarray)
     across = [short.ljust(steps) for short, _ in pairs]
     down = [(" " * by + long).ljust(steps + width) for by, (_, long) in zip(above.tolist(), pairs)]
     columns, rows = (Characters.of(own).points.reshape(len(pairs), -1) for own in (across, down))
-    rows = np.where(np.arange(rows.shape[1]) < above[:, None], ~np.uint32(0), rows)
+    absent = max(rows.max(), columns.max()) + 1
+    rows = np.where(np.arange(rows.shape[1]) < above[:, None], absent, rows)
+    columns, rows = (own.astype(np.min_scalar_type(absent)) for own in (columns, rows))
     windows = sliding_window_view(rows, width, axis=1).swapaxes(0, 1)
 
     inside, before = np.arange(width) < width - 1, np.arange(width) < above[:, None]

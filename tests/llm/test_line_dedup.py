@@ -1,5 +1,6 @@
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -107,6 +108,37 @@ def test_lines_that_only_share_a_passage_take_few_edit_distances(monkeypatch):
     assert sum(counts) < 10 * len(lines)
 
 
+@given(st.lists(st.lists(st.text("aš \n", max_size=12), min_size=4, max_size=4), min_size=1))
+def test_a_quick_alignment_never_counts_too_few_edits(stretches):
+    pairs = [[a + b + c + b + a, c + d + b + a + a] for a, b, c, d in stretches]
+    assert (edit_distance._aligned_edits(pairs) >= [levenshtein(*pair) for pair in pairs]).all()
+
+
+def test_near_copies_are_settled_without_a_table_of_edits(monkeypatch):
+    # Lines and their corrupted copies are made up for the test.
+    lines, tabled = [prose(seed, 20 + seed % 100) for seed in range(300)], []
+    pairs = [(line, edited(line, at, len(line.split()) // 9)) for at, line in enumerate(lines)]
+    within_band = edit_distance._within_band
+
+    def counting(some, reach, allowed):
+        tabled.extend(some)
+        return within_band(some, reach, allowed)
+
+    monkeypatch.setattr(edit_distance, "_within_band", counting)
+    assert edit_distance.similar_pairs(pairs, 0.8).all()
+    assert len(tabled) < len(pairs) / 10
+
+
+@given(st.lists(st.text("aZ9 ,\r\n\x00É\u0301漢😀", max_size=8), min_size=1))
+def test_lines_are_normalised_to_their_words(lines):
+    def form(line):
+        plain = (char if unicodedata.category(char)[0] in "LMN" else " " for char in line.lower())
+        return " ".join("".join(plain).split()) + "\n"
+
+    chars = normalised(lines)
+    assert chars.strings(chars.bounds[:-1], chars.bounds[1:]) == [*map(form, lines)]
+
+
 def test_the_job_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows = [(doc["doc_id"], doc["text"]) for doc in table(folder, "documents")]
@@ -139,6 +171,14 @@ def test_similar_lines_go_however_far_apart_their_fingerprints_are(spark, monkey
     assert_rows(dedup_lines(docs).select("doc_id", "n_removed"), [*enumerate(map(int, similar))])
 
 
+def test_long_documents_keep_the_right_lines(spark, as_if_large):
+    # Lines and their corrupted copies are made up for the test.
+    draw, lines = random.Random(0), [prose(seed, 10) for seed in range(150)]
+    lines += [mistyped(line, at) for at, line in enumerate(lines)] + ["", "--"] * 10
+    rows = [(count, "\n".join(draw.choices(lines, k=count))) for count in (15, 16, 17, 65, 300)]
+    assert_rows(dedup_lines(frame(spark, DOCS, rows)), by_brute_force(rows))
+
+
 @pytest.mark.parametrize("count", [2000, 200_000])
 def test_sifting_a_bucket_of_any_size_finds_every_planted_neighbour(count):
     draw, masks = np.random.default_rng(0), table_masks(6, 0, 1)
