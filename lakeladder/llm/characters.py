@@ -88,18 +88,18 @@ class Characters:
         return hashes
 
     def window_hashes(self, width: int) -> np.ndarray:
-        """The :meth:`hashes` of all stretches of a small width, and of each shorter text."""
-        _, inverses = _powers(len(self.points) // _POWERS_STEP + 1)
+        """For each character, the :meth:`hashes` of the stretch of a small width that it starts.
+
+        Where too few follow, the text's first stretch stands in, or the whole of a shorter text.
+        """
         starts, ends = self.bounds[:-1], self.bounds[1:] - 1
-        sums = self._prefix_sums[width:] - self._prefix_sums[:-width]
-        sums *= inverses[: len(sums)]
-        inside = np.ones(len(self.points), bool)
-        inside[np.maximum(ends[:, None] - np.arange(width), starts[:, None])] = False
-        hashes, short = mixed(sums[inside[: len(sums)]]), ends - starts < width
-        if not short.any():
-            return hashes
-        places = offsets(np.maximum(ends - starts - width + 1, 0))[:-1]
-        return np.insert(hashes, places[short], self.hashes(starts[short], ends[short]))
+        terms = np.zeros(len(self.points) + width - 1, np.uint64)
+        terms[: len(self.points)] = self.points + 1
+        hashes, short = mixed(_window_sums(terms, width)), ends - starts < width
+        if short.any():
+            hashes[starts[short]] = self.hashes(starts[short], ends[short])
+        hashes[np.maximum(ends[:, None] - np.arange(width), starts[:, None])] = hashes[starts, None]
+        return hashes
 
     @cached_property
     def _prefix_sums(self) -> np.ndarray:
@@ -109,6 +109,17 @@ class Characters:
         return np.cumsum(terms, out=terms)
 
 
+def _window_sums(terms: np.ndarray, width: int) -> np.ndarray:
+    """The polynomial of every ``width`` terms in a row, put together from two narrower ones."""
+    if width == 1:
+        return terms
+    head = 1 if width % 2 else width // 2
+    tails = _window_sums(terms, width - head)
+    sums = tails[head:] * pow(_HASH_BASE, head, 1 << 64)
+    sums += (terms if width % 2 else tails)[: len(sums)]
+    return sums
+
+
 @lru_cache(maxsize=1)
 def _powers(steps: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of the hash base and of its inverse, modulo 2 to the 64."""

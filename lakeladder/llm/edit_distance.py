@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 
 import numpy as np
@@ -34,13 +35,14 @@ def allowed_edits(lengths: np.ndarray, similarity: float) -> np.ndarray:
 
 def similar_pairs(pairs: list[tuple[str, str]], similarity: float) -> np.ndarray:
     """:func:`is_similar` for many pairs. Those of about one length are worked out side by side."""
-    pairs = [sorted(pair, key=len) for pair in pairs]
+    whole = [sorted(pair, key=len) for pair in pairs]
+    allowed = allowed_edits(np.array([len(long) for _, long in whole], np.int64), similarity)
+    pairs = [_without_shared_ends(*pair) for pair in whole]
     shorter, longer = (np.array([len(pair[side]) for pair in pairs], np.int64) for side in (0, 1))
-    allowed, found = allowed_edits(longer, similarity), np.zeros(len(pairs), bool)
-    possible = longer - shorter <= allowed
-    for at in np.flatnonzero(possible & (longer >= _NARROWED_LENGTH)).tolist():
+    possible, found = longer - shorter <= allowed, longer <= allowed
+    for at in np.flatnonzero(possible & ~found & (longer >= _NARROWED_LENGTH)).tolist():
         if longer[at] >= _LONE_LENGTH:
-            found[at] = possible[at] = bool(similar_among(pairs[at][0], pairs[at][1:], similarity))
+            found[at] = possible[at] = bool(similar_among(whole[at][0], whole[at][1:], similarity))
         else:
             found[at] = sum(max(map(len, gap)) for gap in _unshared(*pairs[at])) <= allowed[at]
     waiting = np.flatnonzero(possible & ~found)
@@ -148,6 +150,13 @@ def common_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count(~unused)
 
 
+def _without_shared_ends(short: str, long: str) -> list[str]:
+    """Both strings less their common beginning and end, which leaves their distance as it is."""
+    start = bisect_left(range(len(short)), True, key=lambda at: short[: at + 1] != long[: at + 1])
+    end = bisect_left(range(len(short) - start), True, key=lambda at: short[~at:] != long[~at:])
+    return [short[start : len(short) - end], long[start : len(long) - end]]
+
+
 def _aligned_edits(pairs: list[list[str]]) -> np.ndarray:
     """The edits of one alignment of each pair, so never fewer than its distance.
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +32,20 @@ from lakeladder.llm.edit_distance import LETTERS, allowed_edits, common_lengths
 from lakeladder.llm.tasks import Batches, map_batches, map_groups
 
 BANDS = [f"band_{number}" for number in range(48)]
-SIGNATURES = ", ".join(["n_lines long", *(f"{name} binary" for name in ["lines", *BANDS])])
 SKETCH = np.dtype([("length", "<i4"), ("shingle", "<i4"), ("bits", "<u8", 6)])
 
-_BLOCK = "shard long, keys binary, lines binary"
+_LINE = np.dtype([("digest", "<i8"), ("bits", "<u8", 6)])
+# A shuffle's compression skips quickly over hashes, unless small numbers lie between them.
+_PACKED = {"lines": _LINE, "lengths": np.int32, "shingles": np.uint8}
+
+SIGNATURES = ", ".join(["n_lines long", *(f"{name} binary" for name in [*_PACKED, *BANDS])])
+
+_BLOCK = ", ".join(["shard long", *(f"{name} binary" for name in ["keys", *_PACKED])])
 _SUSPECT = "digest long, shingle int, bucket long"
-_LINE = np.dtype([("digest", "<i8"), ("sketch", SKETCH)])
 _HASHES_PER_BAND = 4
 _MULTIPLIERS = mixed(np.arange(_HASHES_PER_BAND * len(BANDS))).astype(np.uint32) | 1
+# Each multiplier over the one before it, modulo 2 to the 32, so hashes can be permuted in place.
+_STEPS = _MULTIPLIERS * np.uint32([1, *(pow(by, -1, 1 << 32) for by in _MULTIPLIERS[:-1].tolist())])
 # Two lines are compared by the shortest shingles that allow for the length of the longer one.
 _LONGEST_LINE_BY_SHINGLE = {2: 16, 3: 48, 4: 128, 5: 1024, 8: math.inf}
 # Lines with shingles up to this length are short enough for a sketch to list their characters.
@@ -49,9 +55,10 @@ _MOST_DIFFERING = 0.7 * 0.75 * len(_MULTIPLIERS)
 _LONGEST_PAIRED_RUN = 48
 _PAIRS_AT_ONCE = 1 << 14
 _LINES_ASKING = 64
-_CHARS_IN_CACHE = 1 << 16
+_CHARS_IN_CACHE = 1 << 17
 _LINES_PER_ROW = 1 << 10
-_ENTRIES_PER_SHARD = 1 << 18
+_ENTRIES_PER_BLOCK = 1 << 10
+_ENTRIES_PER_SHARD = 1 << 19
 _ENTRIES_PER_PASS = 1 << 22
 _FEWEST_BANDS_PER_PASS = 3
 
@@ -66,11 +73,12 @@ def signatures(lines: list[str], digests: np.ndarray, similarity: float) -> Iter
         fitting = np.flatnonzero((lengths <= longest) & (lengths + 1e-9 >= similarity * shortest))
         shortest = longest + 1
         for own in _in_portions(fitting, lengths):
+            sketches, bands = _signed([lines[at] for at in own.tolist()], shingle)
             known = np.empty(len(own), _LINE)
-            known["digest"] = digests[own]
-            known["sketch"], bands = _signed([lines[at] for at in own], shingle)
-            keys = {name: band.tobytes() for name, band in zip(BANDS, bands)}
-            yield {"n_lines": len(own), "lines": known.tobytes()} | keys
+            known["digest"], known["bits"] = digests[own], sketches["bits"]
+            columns = known, sketches["length"], sketches["shingle"].astype(np.uint8), *bands
+            packed = {name: column.tobytes() for name, column in zip([*_PACKED, *BANDS], columns)}
+            yield {"n_lines": len(own)} | packed
 
 
 def sketches_of(lines: list[str], shingles: np.ndarray) -> np.ndarray:
@@ -90,10 +98,12 @@ def suspects(signed: DataFrame, similarity: float) -> Iterator[DataFrame]:
     """
     count = signed.agg(F.sum("n_lines")).first()[0] or 1
     step = max(_ENTRIES_PER_PASS // count, _FEWEST_BANDS_PER_PASS)
-    sift = partial(_sifted, similarity=similarity)
+    parts, sift = math.ceil(count / _ENTRIES_PER_SHARD), partial(_sifted, similarity=similarity)
+    # Spark would plan tasks by the size of all the bands, of which each part reads only a few.
+    tasks = max(parts, signed.sparkSession.sparkContext.defaultParallelism)
     for bands in (BANDS[start : start + step] for start in range(0, len(BANDS), step)):
-        deal = partial(_dealt, bands=bands, parts=math.ceil(count / _ENTRIES_PER_SHARD))
-        blocks = map_batches(signed.select("lines", *bands), deal, _BLOCK)
+        deal = partial(_dealt, bands=bands, parts=parts)
+        blocks = map_batches(signed.select(*_PACKED, *bands).coalesce(tasks), deal, _BLOCK)
         yield map_groups(blocks, ["shard"], sift, _SUSPECT)
 
 
@@ -127,9 +137,39 @@ def _in_portions(places: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray
     return (places[some] for some in slices_within(sizes, _CHARS_IN_CACHE))
 
 
-def _unpacked(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    """The records in a column of bytes, end to end."""
-    return np.frombuffer(b"".join(block.as_buffer() for block in column), dtype)
+def _unpacked(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """The records in a column of bytes, end to end. A single chunk is not copied."""
+    chunks = [_content(chunk) for chunk in column.chunks if len(chunk)]
+    return (chunks[0] if len(chunks) == 1 else np.concatenate(chunks)).view(dtype)
+
+
+def _selected(column: pa.ChunkedArray, dtype: np.dtype, places: np.ndarray) -> np.ndarray:
+    """The records of :func:`_unpacked` at some rising places. The others are not copied."""
+    chunks = [_content(chunk).view(dtype) for chunk in column.chunks if len(chunk)]
+    found, starts = np.empty(len(places), dtype), offsets([len(chunk) for chunk in chunks])
+    for chunk, start, (first, beyond) in zip(chunks, starts, pairwise(places.searchsorted(starts))):
+        chunk.take(places[first:beyond] - start, out=found[first:beyond], mode="clip")
+    return found
+
+
+def _content(chunk: pa.Array) -> np.ndarray:
+    chunk = chunk.cast(pa.large_binary())
+    _, bounds, content = chunk.buffers()
+    start, end = np.frombuffer(bounds, np.int64)[[chunk.offset, chunk.offset + len(chunk)]]
+    return np.frombuffer(content, np.uint8)[start:end]
+
+
+def _gathered(batches: Batches, count: int) -> Iterator[pa.Table]:
+    """Rows of ``SIGNATURES`` in tables of which all but the last have ``count`` lines at least."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch["lines"].total_values_length
+        if size >= count * _LINE.itemsize:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
 
 
 def _packed(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -141,12 +181,7 @@ def _signed(lines: list[str], shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """The lines' sketches, and by band their keys."""
     chars = Characters.of([f" {line} " for line in lines])
     sizes = np.diff(chars.bounds) - 1
-    counts = np.maximum(sizes - shingle + 1, 1)
-    hashes, firsts = chars.window_hashes(shingle).astype(np.uint32), offsets(counts)[:-1]
-    least, permuted = np.empty((len(_MULTIPLIERS), len(lines)), np.uint32), np.empty_like(hashes)
-    for own, by in zip(least, _MULTIPLIERS):
-        np.minimum.reduceat(np.multiply(hashes, by, out=permuted), firsts, out=own)
-    least = mixed(least)
+    least = mixed(_min_hashes(chars.window_hashes(shingle), chars.bounds[:-1]))
 
     sketches = np.zeros(len(lines), SKETCH)
     sketches["length"], sketches["shingle"] = sizes - 2, shingle
@@ -161,23 +196,32 @@ def _signed(lines: list[str], shingle: int) -> tuple[np.ndarray, np.ndarray]:
     return sketches, row_hashes(least.reshape(_HASHES_PER_BAND, len(BANDS), -1)).astype(np.int32)
 
 
+def _min_hashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each of the multipliers, its least 32-bit product with the hashes of each line."""
+    # Unlike NumPy, Arrow aligns its buffers to cache lines, which vector instructions need.
+    permuted = np.frombuffer(pa.allocate_buffer(4 * len(hashes)), np.uint32)
+    permuted[:] = hashes
+    least = np.empty((len(_MULTIPLIERS), len(starts)), np.uint32)
+    for own, step in zip(least, _STEPS):
+        np.minimum.reduceat(np.multiply(permuted, step, out=permuted), starts, out=own)
+    return least
+
+
 def _dealt(batches: Batches, bands: list[str], parts: int) -> Batches:
     """The lines with their keys, in one block for each of the ``parts`` shards of every band."""
-    for batch in batches:
-        counts = pc.binary_length(batch["lines"]).to_numpy() // _LINE.itemsize
-        for rows in (batch[some] for some in slices_within(counts, _ENTRIES_PER_SHARD)):
-            lines = _unpacked(rows["lines"], _LINE)
-            for number, band in enumerate(bands):
-                keys = _unpacked(rows[band], np.uint32)
-                part = (keys % parts).astype(np.min_scalar_type(parts))
-                order = np.argsort(part, kind="stable")
-                bounds = run_bounds(part[order])
-                blocks = {
-                    "shard": part[order[bounds[:-1]]].astype(np.int64) + number * parts,
-                    "keys": _packed(keys[order], bounds),
-                    "lines": _packed(lines.take(order), bounds),
-                }
-                yield pa.record_batch(blocks)
+    for rows in _gathered(batches, min(parts * _ENTRIES_PER_BLOCK, _ENTRIES_PER_SHARD)):
+        columns = {name: _unpacked(rows[name], dtype) for name, dtype in _PACKED.items()}
+        for number, band in enumerate(bands):
+            keys = _unpacked(rows[band], np.uint32)
+            part = (keys % parts).astype(np.min_scalar_type(parts))
+            order = np.argsort(part, kind="stable")
+            bounds = run_bounds(part[order])
+            blocks = {
+                "shard": part[order[bounds[:-1]]].astype(np.int64) + number * parts,
+                "keys": _packed(keys[order], bounds),
+                **{name: _packed(column.take(order), bounds) for name, column in columns.items()},
+            }
+            yield pa.record_batch(blocks)
 
 
 def _sifted(blocks: pa.Table, similarity: float) -> pa.Table:
@@ -187,17 +231,19 @@ def _sifted(blocks: pa.Table, similarity: float) -> pa.Table:
     """
     keys = _unpacked(blocks["keys"], np.uint32).astype(np.uint64)
     placed = np.sort(keys << 32 | np.arange(len(keys), dtype=np.uint64))
-    sizes = np.diff(run_bounds(placed >> 32))
-    placed = placed[(sizes > 1).repeat(sizes)]
-    lines = _unpacked(blocks["lines"], _LINE).take(placed.astype(np.uint32))
-    ranks = placed >> 32 << 32 | lines["sketch"]["length"].astype(np.uint64)
-    shingles, digests, found = lines["sketch"]["shingle"].copy(), lines["digest"].copy(), []
+    repeats = np.pad((placed[1:] ^ placed[:-1]) >> 32 == 0, 1)
+    shared = np.sort(placed[repeats[1:] | repeats[:-1]].astype(np.uint32)).astype(np.int64)
+    lines, lengths, shingles = (_selected(blocks[name], _PACKED[name], shared) for name in _PACKED)
+    ranks, digests = keys[shared] << 32 | lengths.astype(np.uint64), lines["digest"].copy()
+    shingles, found = shingles.astype(np.int32), []
     for shingle in _LONGEST_LINE_BY_SHINGLE:
         own = np.flatnonzero(shingles == shingle)
         own = own[numbered(digests[own])[1]]
-        own = own[np.argsort(ranks[own], kind="stable")]
-        sketches, runs = lines.take(own)["sketch"].copy(), run_bounds(ranks[own] >> 32)
-        own = own[_has_like(sketches, runs, similarity)]
+        own = own[np.argsort(ranks[own])]
+        sketches = np.empty(len(own), SKETCH)
+        sketches["length"], sketches["shingle"] = lengths[own], shingle
+        sketches["bits"] = lines.take(own)["bits"]
+        own = own[_has_like(sketches, run_bounds(ranks[own] >> 32), similarity)]
         bounds, members = run_bounds(ranks[own] >> 32), row_hashes([shingles[own], digests[own]])
         buckets = np.minimum.reduceat(members, bounds[:-1]).view(np.int64).repeat(np.diff(bounds))
         columns = {"digest": digests[own], "shingle": shingles[own], "bucket": buckets}

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from lakeladder.llm import line_bands
-from lakeladder.llm.arrays import merged, owners, row_hashes, run_bounds, slices_within
+from lakeladder.llm.arrays import merged, numbered, owners, row_hashes, run_bounds, slices_within
 from lakeladder.llm.bk_trees import hamming
 from lakeladder.llm.characters import Characters
 from lakeladder.llm.edit_distance import allowed_edits, may_align, similar_pairs
@@ -22,7 +22,7 @@ _LARGEST_PAIRED_BUCKET = 48
 _SKETCHED_AT_ONCE = 1 << 15
 _VERIFIED_AT_ONCE = 1 << 15
 _BOUNDED_AT_ONCE = 1 << 10
-_COUNTED_AT_ONCE = 1 << 18
+_COUNTED_AT_ONCE = 1 << 16
 _CHARACTER_BINS, _PAIR_BINS = 64, 251
 
 
@@ -31,15 +31,12 @@ def linked_lines(members: pa.Table, lines: list[str], radius: int, similarity: f
 
     Those without a ``shingle`` are close by their ``fingerprint``, the others by their sketch.
     """
-    search, waiting, count = _Search(members, lines, radius, similarity), [], 0
-    for pairs in search.close_pairs():
-        waiting.append(pairs)
-        count += pairs.shape[1]
-        if count >= _VERIFIED_AT_ONCE:
-            search.verify(np.hstack(waiting))
-            waiting, count = [], 0
-    if count:
-        search.verify(np.hstack(waiting))
+    search = _Search(members, lines, radius, similarity)
+    search.link(search.shingles == 0)
+    # Sketches are costly, and many buckets need none once the close fingerprints are linked.
+    divided = search.in_divided_buckets() & (search.shingles > 0)
+    search.sketch(divided)
+    search.link(divided)
     return search.groups
 
 
@@ -48,23 +45,50 @@ class _Search:
         self._lines, self._radius, self._similarity = lines, radius, similarity
         self._lengths = np.array([len(line) for line in lines])
         self._fingerprints = members["fingerprint"].to_numpy()
-        self._shingles = members["shingle"].fill_null(0).to_numpy()
-        self._bounds = run_bounds(row_hashes([self._shingles, members["bucket"].to_numpy()]))
-        self._sketches = line_bands.sketches_of(lines, self._shingles)
-        portions = slices_within(self._lengths + _PAIR_BINS, _COUNTED_AT_ONCE)
-        self._counts = np.vstack([_counted(lines[some]) for some in portions])
+        self.shingles = members["shingle"].fill_null(0).to_numpy()
+        self._bounds = run_bounds(row_hashes([self.shingles, members["bucket"].to_numpy()]))
+        self._sketches = np.zeros(len(lines), line_bands.SKETCH)
         nodes = members["node"].to_numpy()
-        _, firsts, numbers = np.unique(nodes, return_index=True, return_inverse=True)
-        self.groups, self._mostly_failing = firsts[numbers], False
-
-    def close_pairs(self) -> Iterator[np.ndarray]:
+        _, firsts, self._numbers = np.unique(nodes, return_index=True, return_inverse=True)
+        distinct = [lines[at] for at in firsts.tolist()]
+        portions = slices_within(self._lengths[firsts] + _PAIR_BINS, _COUNTED_AT_ONCE)
+        self._counts = np.vstack([_counted(distinct[some]) for some in portions])
+        self.groups, self._mostly_failing = firsts[self._numbers], False
+
+    def in_divided_buckets(self) -> np.ndarray:
+        """Which members are in a bucket that holds more than one group."""
+        least = np.minimum.reduceat(self.groups, self._bounds[:-1])
+        most = np.maximum.reduceat(self.groups, self._bounds[:-1])
+        return (least < most).repeat(np.diff(self._bounds))
+
+    def sketch(self, wanted: np.ndarray) -> None:
+        """Give these members their sketches, working out each line's once for a shingle length."""
+        own = np.flatnonzero(wanted)
+        numbers, examples = numbered(row_hashes([self.shingles[own], self._numbers[own]]))
+        lines, shingles = [self._lines[at] for at in own[examples]], self.shingles[own[examples]]
+        self._sketches[own] = line_bands.sketches_of(lines, shingles)[numbers]
+
+    def link(self, wanted: np.ndarray) -> None:
+        """Verify the close pairs in the buckets of these members."""
+        waiting, count = [], 0
+        for pairs in self._close_pairs(wanted):
+            waiting.append(pairs)
+            count += pairs.shape[1]
+            if count >= _VERIFIED_AT_ONCE:
+                self._verify(np.hstack(waiting))
+                waiting, count = [], 0
+        if count:
+            self._verify(np.hstack(waiting))
+
+    def _close_pairs(self, wanted: np.ndarray) -> Iterator[np.ndarray]:
         """The close pairs of each bucket, less some that are in one group by the time they come."""
         sizes = np.diff(self._bounds)
         ends, is_large = self._bounds[1:].repeat(sizes), sizes > _LARGEST_PAIRED_BUCKET
-        for shingle in np.unique(self._shingles):
-            own = np.flatnonzero(~is_large.repeat(sizes) & (self._shingles == shingle))
+        for shingle in np.unique(self.shingles):
+            own = np.flatnonzero(wanted & ~is_large.repeat(sizes) & (self.shingles == shingle))
             for pairs in line_bands.pairs_up_to(own, ends[own]):
                 yield np.stack(pairs)[:, self._is_close(*pairs)]
+        is_large &= wanted[self._bounds[:-1]]
         for start, beyond in zip(self._bounds[:-1][is_large], self._bounds[1:][is_large]):
             while start < beyond:
                 later, groups = np.arange(start, beyond), self.groups[start:beyond]
@@ -81,9 +105,11 @@ class _Search:
                 yield pairs[:, pairs[0] < pairs[1]]
                 start += len(asking)
 
-    def verify(self, pairs: np.ndarray) -> None:
+    def _verify(self, pairs: np.ndarray) -> None:
         """Join the groups of the similar pairs. In each turn a group tries more of its partners."""
         pairs = self._apart(pairs)
+        left, right = self._numbers[pairs]
+        pairs = pairs[:, numbered(np.minimum(left, right) << 32 | np.maximum(left, right))[1]]
         pairs, tries = pairs[:, np.argsort(np.ptp(self._lengths[pairs], axis=0), kind="stable")], 1
         while pairs.size:
             asking = self.groups[pairs].max(axis=0)
@@ -108,7 +134,7 @@ class _Search:
         return pairs[:, self.groups[pairs[0]] != self.groups[pairs[1]]]
 
     def _is_close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        if not self._shingles[right[0]]:
+        if not self.shingles[right[0]]:
             return hamming(self._fingerprints[left], self._fingerprints[right]) <= self._radius
         ours, theirs = self._sketches.take(left), self._sketches.take(right)
         return line_bands.may_be_similar(ours, theirs, self._similarity)
@@ -117,7 +143,7 @@ class _Search:
         """An edit takes away one character and two pairs of them at most."""
         longer = np.maximum(self._lengths[left], self._lengths[right])
         allowed = allowed_edits(longer, self._similarity)
-        shared = np.minimum(self._counts[left], self._counts[right])
+        shared = np.minimum(self._counts[self._numbers[left]], self._counts[self._numbers[right]])
         characters, pairs = (own.sum(1, np.int64) for own in np.hsplit(shared, [_CHARACTER_BINS]))
         return (characters >= longer - allowed) & (pairs >= longer - 2 * allowed)
 

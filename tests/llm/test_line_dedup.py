@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from lakeladder import session
 from lakeladder.llm import edit_distance, line_bands, line_dedup, line_links, queries
+from lakeladder.llm.characters import Characters
 from lakeladder.llm.edit_distance import is_similar, levenshtein, similar_among
 from lakeladder.llm.line_dedup import (
     dedup_lines,
@@ -19,6 +20,7 @@ from lakeladder.llm.line_dedup import (
     normalised,
 )
 from lakeladder.llm.simhash import table_masks
+from lakeladder.llm.tasks import stored_briefly
 from tests.llm.corpus import DOCS, ODD_ROWS, components, edited, odd_docs, prose, table
 from tests.support import assert_rows, frame
 
@@ -139,6 +141,61 @@ def test_lines_are_normalised_to_their_words(lines):
     assert chars.strings(chars.bounds[:-1], chars.bounds[1:]) == [*map(form, lines)]
 
 
+@given(st.lists(st.lists(st.text("ab ", max_size=12), min_size=4, max_size=4), min_size=1))
+def test_shared_ends_count_towards_the_similarity(stretches):
+    pairs = [(head + a + tail, head + b + tail) for head, a, b, tail in stretches]
+    expected = [plain_levenshtein(*pair) <= 0.2 * max(map(len, pair)) + 1e-9 for pair in pairs]
+    assert edit_distance.similar_pairs(pairs, 0.8).tolist() == expected
+
+
+@given(st.lists(st.text("ab \n漢😀", max_size=12), min_size=1), st.sampled_from([2, 3, 4, 5, 8]))
+def test_min_hashes_are_the_least_products_over_a_lines_own_shingles(lines, width):
+    def plain(line):
+        starts = np.arange(max(len(line) - width + 1, 1))
+        hashes = Characters.of([line]).hashes(starts, np.minimum(starts + width, len(line)))
+        return np.outer(hashes.astype(np.uint32), line_bands._MULTIPLIERS).min(axis=0).tolist()
+
+    chars = Characters.of(lines)
+    least = line_bands._min_hashes(chars.window_hashes(width), chars.bounds[:-1])
+    assert least.T.tolist() == [*map(plain, lines)]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 300])
+def test_a_band_finds_the_same_lines_in_any_number_of_shards(monkeypatch, parts):
+    monkeypatch.setattr(line_bands, "_ENTRIES_PER_BLOCK", 100)
+    lines = [prose(seed % 1500, 8 + seed % 50) for seed in range(2000)]
+    rows = pa.Table.from_pylist([*line_bands.signatures(lines, np.arange(2000), 0.8)])
+    blocks = pa.Table.from_batches(line_bands._dealt(rows.to_batches(1), ["band_0"], parts))
+    shards = blocks["shard"].to_numpy()
+    found = [line_bands._sifted(blocks.filter(shards == own), 0.8) for own in np.unique(shards)]
+    digests = pa.concat_tables(found)["digest"].to_pylist()
+    assert set(digests) == {*range(500), *range(1500, 2000)}
+
+
+def test_a_line_that_meets_its_copy_in_many_buckets_is_verified_once(spark, monkeypatch):
+    verified_groups, counts = line_dedup._verified_groups, []
+
+    def counting(lines, *limits):
+        counts.append(lines.count())
+        return verified_groups(lines, *limits)
+
+    monkeypatch.setattr(line_dedup, "_verified_groups", counting)
+    # Lines and their corrupted copies are made up for the test.
+    lines = [prose(seed, 15 + seed) for seed in range(100)]
+    rows = [(at, f"{line}\n{mistyped(line, at)}") for at, line in enumerate(lines)]
+    expected = [(at, line, 2, 1) for at, line in enumerate(lines)]
+    assert_rows(dedup_lines(frame(spark, DOCS, rows)), expected)
+    assert counts == [2 * len(lines)]
+
+
+def test_settings_for_storing_rows_do_not_reach_their_readers(spark):
+    key = "spark.sql.parquet.compression.codec"
+    before = spark.conf.get(key)
+    with stored_briefly(spark.range(3), settings={key: "gzip"}) as rows:
+        assert rows.count() == 3 and all(".gz." in name for name in rows.inputFiles())
+        assert spark.conf.get(key) == before
+
+
 def test_the_job_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows = [(doc["doc_id"], doc["text"]) for doc in table(folder, "documents")]
@@ -191,6 +248,16 @@ def test_sifting_a_bucket_of_any_size_finds_every_planted_neighbour(count):
     assert found >= {*range(100), *range(600, 1200)} and len(found) < 900
 
 
+@pytest.mark.parametrize(("families", "size"), [(50, 2), (5, 40), (1, 2000)])
+def test_close_fingerprints_share_a_cluster(families, size):
+    draw, masks, count = np.random.default_rng(0), table_masks(6, 0, 1), families * size
+    centres = draw.integers(-(2**63), 2**63, families) & ~masks[0]
+    prints = centres.repeat(size) ^ np.bitwise_or.reduce(1 << draw.integers(10, 64, (3, count)))
+    members = pa.table({"node": range(count), "fingerprint": prints, "table": [0] * count})
+    found = line_dedup._having_neighbours(members, masks, 6).sort_by("node")
+    assert found["cluster"].to_pylist() == [at - at % size for at in range(count)]
+
+
 @pytest.mark.parametrize(("words", "recall"), [(15, 0.6), (60, 0.85), (200, 0.97)])
 def test_most_lines_stay_close_to_themselves_with_a_typing_error(words, recall):
     lines = [prose(seed, words) for seed in range(300)]
