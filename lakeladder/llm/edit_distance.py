@@ -48,6 +48,9 @@ def similar_pairs(pairs: list[tuple[str, str]], similarity: float) -> np.ndarray
     waiting = np.flatnonzero(possible & ~found)
     for own in (waiting[some] for some in slices_within(longer[waiting] + 1, _CHARS_AT_ONCE)):
         found[own] = _aligned_edits([pairs[at] for at in own]) <= allowed[own]
+    waiting = np.flatnonzero(possible & ~found)
+    lines = [line for at in waiting.tolist() for line in pairs[at]]
+    possible[waiting] = _may_align(lines, np.arange(len(lines)).reshape(-1, 2).T, allowed[waiting])
     narrow = np.minimum(longer - shorter + 2 * np.sqrt(longer).astype(np.int64), allowed)
     scales = np.frexp(longer)[1]
     for tried, reach in ((longer >= _NARROWED_LENGTH, narrow), (True, allowed)):
@@ -65,6 +68,13 @@ def may_align(lines: list[str], pairs: np.ndarray, similarity: float) -> np.ndar
     Lines that share a passage and little else pass any count of characters or shingles. Their
     longest common subsequence tells them apart, and is cheap where there are many such pairs.
     """
+    used, numbers = np.unique(pairs.ravel(), return_inverse=True)
+    lines, pairs = [lines[at] for at in used.tolist()], numbers.reshape(2, -1)
+    longer = np.array([len(line) for line in lines], np.int64)[pairs].max(axis=0)
+    return _may_align(lines, pairs, allowed_edits(longer, similarity))
+
+
+def _may_align(lines: list[str], pairs: np.ndarray, allowed: np.ndarray) -> np.ndarray:
     lengths = np.array([len(line) for line in lines], np.int64)[pairs]
     pairs, longer = np.where(lengths[0] <= lengths[1], pairs, pairs[::-1]), lengths.max(axis=0)
     possible, order, scales = np.ones(len(longer), bool), np.argsort(longer), np.frexp(longer)[1]
@@ -74,7 +84,7 @@ def may_align(lines: list[str], pairs: np.ndarray, similarity: float) -> np.ndar
             if len(own) >= _FEWEST_IN_STRIP:
                 used, numbers = np.unique(pairs[:, own].ravel(), return_inverse=True)
                 chars = Characters.of([lines[at] for at in used.tolist()])
-                possible[own] = _have_long_subsequence(chars, *numbers.reshape(2, -1), similarity)
+                possible[own] = _have_long_subsequence(chars, *numbers.reshape(2, -1), allowed[own])
     return possible
 
 
@@ -251,7 +261,7 @@ def _within_band(pairs: list[list[str]], reach: np.ndarray, allowed: np.ndarray)
 
 
 def _have_long_subsequence(
-    chars: Characters, short: np.ndarray, long: np.ndarray, similarity: float
+    chars: Characters, short: np.ndarray, long: np.ndarray, allowed: np.ndarray
 ) -> np.ndarray:
     """False for pairs whose common subsequences leave out more than the allowed edits can.
 
@@ -268,7 +278,7 @@ def _have_long_subsequence(
         return found.T.copy()
 
     surplus = lengths[long] - lengths[short]
-    spare = allowed_edits(lengths[long], similarity) - surplus
+    spare = allowed - surplus
     behind, own = spare // 2, np.flatnonzero((spare >= 0) & (spare < lengths[short]))
     top, start, carries = 0, 0, np.zeros((0, len(own)), np.uint8)
     while len(own) >= _FEWEST_IN_STRIP:

@@ -2,7 +2,7 @@
 
 Pairs from many buckets are verified at once. Those that are connected already are not verified at
 all, so a family of near copies takes about one edit distance for each member. Lines that only share
-a passage never connect, so where most pairs fail, a cheaper bound goes first.
+a passage never connect, so a cheaper bound goes first on later tries and where most pairs fail.
 """
 
 from __future__ import annotations
@@ -118,12 +118,12 @@ class _Search:
             now[order] = np.arange(len(order)) - bounds[:-1].repeat(np.diff(bounds)) < tries
             portions = np.array_split(pairs[:, now], now.sum() // _BOUNDED_AT_ONCE + 1, axis=1)
             tried = np.hstack([some[:, self._share_enough(*some)] for some in portions])
-            self.groups = merged(self.groups, *self._similar(tried))
+            self.groups = merged(self.groups, *self._similar(tried, retrying=tries > 1))
             pairs, tries = self._apart(pairs[:, ~now]), 8 * tries
 
-    def _similar(self, pairs: np.ndarray) -> np.ndarray:
+    def _similar(self, pairs: np.ndarray, retrying: bool) -> np.ndarray:
         count = pairs.shape[1]
-        if self._mostly_failing:
+        if retrying or self._mostly_failing:
             pairs = pairs[:, may_align(self._lines, pairs, self._similarity)]
         texts = [(self._lines[left], self._lines[right]) for left, right in pairs.T.tolist()]
         pairs = pairs[:, similar_pairs(texts, self._similarity)]
@@ -150,10 +150,16 @@ class _Search:
 
 def _counted(lines: list[str]) -> np.ndarray:
     """How many of each line's characters, and of their pairs with the next, fall in each bin."""
-    chars, bins = Characters.of(lines), _CHARACTER_BINS + _PAIR_BINS
-    inside = np.delete(np.arange(len(chars.points)), chars.bounds[1:] - 1)
-    rows, points = owners(chars.bounds)[inside] * bins, chars.points[inside]
-    pairs = (points * 37 + chars.points[inside + 1]) % _PAIR_BINS + _CHARACTER_BINS
-    places = np.concatenate([rows + points % _CHARACTER_BINS, rows + pairs])
-    counts = np.bincount(places, minlength=bins * len(lines)).reshape(-1, bins)
+    chars = Characters.of(lines)
+    # The line feeds are counted in a spare row.
+    rows, points = owners(chars.bounds), chars.points
+    rows[chars.bounds[1:] - 1] = len(lines)
+
+    def binned(values: np.ndarray, bins: int) -> np.ndarray:
+        # NumPy has vector instructions for a division, but not for its remainder.
+        places = rows * bins + (values - values // bins * bins)
+        return np.bincount(places, minlength=bins * (len(lines) + 1)).reshape(-1, bins)[:-1]
+
+    pairs = points * 37 + np.roll(points, -1)
+    counts = np.hstack([binned(points, _CHARACTER_BINS), binned(pairs, _PAIR_BINS)])
     return counts.astype(np.min_scalar_type(counts.max()))

@@ -2,6 +2,7 @@ import random
 import re
 import unicodedata
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +111,25 @@ def test_lines_that_only_share_a_passage_take_few_edit_distances(monkeypatch):
     assert sum(counts) < 10 * len(lines)
 
 
+def test_unlike_pairs_are_ruled_out_without_a_table_of_edits(monkeypatch):
+    passage, within_band, tabled = prose(0, 40), edit_distance._within_band, []
+    others = [prose(seed, 40) for seed in range(1, 2000)]
+    pairs = [(f"{other} {passage}", f"{passage} {other}") for other in others]
+
+    def counting(some, reach, allowed):
+        tabled.extend(some)
+        return within_band(some, reach, allowed)
+
+    monkeypatch.setattr(edit_distance, "_within_band", counting)
+    assert not edit_distance.similar_pairs(pairs, 0.8).any()
+    assert len(tabled) < len(pairs) / 4
+
+
+def test_bounding_pairs_looks_at_no_other_line():
+    lines = [None, "one line", None, "one lime"]
+    assert edit_distance.may_align(lines, np.array([[3], [1]]), 0.8).tolist() == [True]
+
+
 @given(st.lists(st.lists(st.text("aš \n", max_size=12), min_size=4, max_size=4), min_size=1))
 def test_a_quick_alignment_never_counts_too_few_edits(stretches):
     pairs = [[a + b + c + b + a, c + d + b + a + a] for a, b, c, d in stretches]
@@ -258,6 +278,37 @@ def test_close_fingerprints_share_a_cluster(families, size):
     assert found["cluster"].to_pylist() == [at - at % size for at in range(count)]
 
 
+@given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 63)), max_size=40))
+def test_close_pairs_are_those_within_the_radius_that_share_a_key(members):
+    keys, prints = np.array(members := sorted(members), np.int64).reshape(-1, 2).T
+    expected = [
+        [a, b]
+        for a, b in combinations(range(len(members)), 2)
+        if keys[a] == keys[b] and (prints[a] ^ prints[b]).bit_count() <= 2
+    ]
+    assert sorted(line_dedup._close_pairs(keys, prints, 2).T.tolist()) == expected
+
+
+def test_fingerprints_are_shuffled_in_blocks_beside_a_crowded_bucket(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SIFTED_AT_ONCE", 1000)
+    draw, map_groups, counts = np.random.default_rng(0), line_dedup.map_groups, []
+
+    def counting(rows, *how):
+        counts.append(rows.count())
+        return map_groups(rows, *how)
+
+    monkeypatch.setattr(line_dedup, "map_groups", counting)
+    prints, masks = draw.integers(-(2**63), 2**63, 30_000), table_masks(6, 0, 1)
+    prints[:1500] |= masks[-1]
+    # Each of these pairs meets in one table only, and some of them in its crowded bucket.
+    for at in range(1400, 1600, 2):
+        prints[at + 1] = prints[at] ^ np.delete(masks & -masks, at % 7).sum()
+    forms = frame(spark, "node long, fingerprint long", [*enumerate(prints.tolist())]).coalesce(4)
+    found = line_dedup._suspects(forms, 6).select("node")
+    assert_rows(found, [(node,) for node in range(1400, 1600)])
+    assert sum(counts) < len(prints) / 2
+
+
 @pytest.mark.parametrize(("words", "recall"), [(15, 0.6), (60, 0.85), (200, 0.97)])
 def test_most_lines_stay_close_to_themselves_with_a_typing_error(words, recall):
     lines = [prose(seed, words) for seed in range(300)]
